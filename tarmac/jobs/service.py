@@ -8,7 +8,7 @@ from tarmac.jobs.training import train_from_lines
 from tarmac.operators.responses import with_status
 from tarmac.sources.stores import AnswerLog, ResponseFolder
 from tarmac.sources.topics import FolderTopic
-from tarmac.streaming.runner import Progress
+from tarmac.streaming.runner import Progress, running
 from tarmac.streaming.scorer import start_scorer
 
 REJECTED = "REJECTED"
@@ -48,11 +48,8 @@ def rehearse_retraining(messages: DataFrame, history_lines: DataFrame, model_pat
 
     progress = Progress(f"{path}/progress", interval="200 milliseconds")
     scorer = start_scorer(topic.stream(spark), model_path, [answers], f"{path}/quarantine", progress, follow_model=True)
-    try:
+    with running(scorer):
         topic.publish(messages.where(earlier))
         train_from_lines(history_lines, model_path)
         topic.publish(messages.where(~earlier))
-        scorer.processAllAvailable()
-    finally:
-        scorer.stop()
     return answers.read()

@@ -90,18 +90,19 @@ class OrderedGroups:
 
     def scan(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add one column per running measure."""
-        if self._hot is None:
-            partition, carried = self._keys, dict.fromkeys(columns, F.lit(None))
-            source = rows
-        else:
-            partition, carried = [*self._keys, "_slice"], {name: F.col("_carry")[name] for name in columns}
-            source = self._with_carry(self._with_slices(rows), columns)
+        sliced, partition = rows, self._keys
+        if self._hot is not None:
+            sliced, partition = self._with_carry(self._with_slices(rows), columns), [*self._keys, "_slice"]
         results = []
         for name, running in columns.items():
             value, aggregate, merge = running.measure
             in_slice = aggregate(value).over(running.window(partition, self._order))
-            results.append(merge(in_slice, carried[name]).alias(name))
-        return source.select(*rows.columns, *results)
+            carried = F.lit(None) if self._hot is None else F.col("_carry")[name]
+            if running.part == "overall":
+                # What is carried in for the whole group already includes this slice.
+                in_slice = F.when(carried.isNull(), in_slice)
+            results.append(merge(in_slice, carried).alias(name))
+        return sliced.select(*rows.columns, *results)
 
     def collect(self, rows: DataFrame, item: ColumnOrName, name: str) -> DataFrame:
         """One row per group with its items in ascending order, which must be the groups' order.
@@ -119,7 +120,7 @@ class OrderedGroups:
         return with_cuts(rows, self._keys, self._hot).withColumn("_slice", slice_number(self._position))
 
     def _with_carry(self, sliced: DataFrame, columns: dict[str, Running]) -> DataFrame:
-        """Add ``_carry``: each measure over the other slices that it covers.
+        """Add ``_carry``: each measure over the whole slices that it covers.
 
         Only hot groups have slice totals, and there are as few of those as there are cuts.
         """

@@ -33,12 +33,19 @@ def carrier_punctuality_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("carrier", F.trunc("flight_date", "month").alias("month_start"))
         .agg(*(count.alias(name) for name, count in counts.items()), F.sum(delay).alias("minutes"))
     )
-    levels = months.rollup("carrier", "month_start").agg(
-        *(or_zero(F.sum(name)).alias(name) for name in counts),
-        F.try_divide(F.sum("minutes"), F.sum("flight_count") - F.sum("unarrived")).alias("mean_arr_delay"),
+    # Spark's rollup of no rows has no grand total; a row of nulls makes sure that there is one.
+    nothing = spark.range(1, numPartitions=1).select()
+    return (
+        months.unionByName(nothing, allowMissingColumns=True)
+        .rollup("carrier", "month_start")
+        .agg(
+            F.when(F.grouping_id() == 0, "month").when(F.grouping_id() == 1, "carrier").otherwise("all").alias("grain"),
+            *(or_zero(F.sum(name)).alias(name) for name in counts),
+            F.try_divide(F.sum("minutes"), F.sum("flight_count") - F.sum("unarrived")).alias("mean_arr_delay"),
+        )
+        .where(is_known("carrier") | (F.col("grain") == "all"))
+        .select("grain", "carrier", "month_start", *counts, "mean_arr_delay")
     )
-    grain = F.when(is_known("month_start"), "month").when(is_known("carrier"), "carrier").otherwise("all")
-    return levels.select(grain.alias("grain"), "*")
 
 
 def route_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:

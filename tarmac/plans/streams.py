@@ -12,7 +12,7 @@ from tarmac.streaming import monitors
 from tarmac.streaming.deduplication import start_deduplication
 from tarmac.streaming.polls import start_poll_matching, start_poll_sessions
 from tarmac.streaming.route_totals import start_route_totals
-from tarmac.streaming.runner import Progress
+from tarmac.streaming.runner import Progress, running
 from tarmac.streaming.scorer import start_scorer
 from tarmac.workspace import new_run_folder
 
@@ -50,11 +50,8 @@ def live_topic_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     topic, store = FolderTopic(f"{run}/topic"), ResponseFolder(spark, f"{run}/responses")
     progress = Progress(f"{run}/progress", interval="200 milliseconds")
     scorer = start_scorer(topic.stream(spark), serving_model_path(data_dir), [store], f"{run}/quarantine", progress)
-    try:
+    with running(scorer):
         topic.publish(read_table(spark, data_dir, "request_messages"))
-        scorer.processAllAvailable()
-    finally:
-        scorer.stop()
     return store.read()
 
 

@@ -1,6 +1,7 @@
 """Starting a checkpointed streaming query that hands each micro-batch to a function."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -69,3 +70,15 @@ def start_stateful(
             write(rows, batch)
 
     return TableJob(start(stream, handle, progress, output_mode), table)
+
+
+@contextmanager
+def running(query: StreamingQuery) -> Iterator[None]:
+    """Let a query run during the block, then catch up with all that was sent in it, and stop it."""
+    try:
+        yield
+        # The first wait can be ended by a look at the source that began before the last input arrived.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
