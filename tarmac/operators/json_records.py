@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions.values import is_finite
+from tarmac.functions.values import finite
 from tarmac.schemas import JsonField
 
 _READ_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_trouble"}
+_NUMBER_KINDS = {"int": "^BIGINT", "double": "^(BIGINT|DECIMAL|DOUBLE)"}
 
 # Nulls are written out, and instants as ISO 8601 in UTC with microseconds and no zone.
 WRITE_OPTIONS = {
@@ -35,14 +36,14 @@ def decode_json(rows: DataFrame, text_column: str, fields: Sequence[JsonField])
     """
     text, record = F.col(text_column), F.col("_record")
     declared = ", ".join(f"`{field.name}` {field.type}" for field in fields)
-    numbers_as_text = ", ".join(f"`{field.name}` string" for field in fields if field.type != "string")
+    untyped_numbers = ", ".join(f"`{field.name}` variant" for field in fields if field.type in _NUMBER_KINDS)
 
     clean = record.isNotNull() & record["_trouble"].isNull()
     nothing_follows = text.endswith("}") & (F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text))
     findings = F.struct(
         F.when(clean & nothing_follows, True).otherwise(_is_one_object(text)).alias("well_formed"),
         record.alias("_values"),
-        F.when(~clean, F.from_json(text, numbers_as_text, _READ_OPTIONS)).alias("_last_texts"),
+        F.when(~clean, F.from_json(text, untyped_numbers, _READ_OPTIONS)).alias("_untyped"),
     )
     # Filters cannot pass a generator, so they reuse its result instead of parsing the text again.
     parsed = rows.withColumn("_record", F.from_json(text, f"{declared}, _trouble string", _READ_OPTIONS)).select(
@@ -62,11 +63,10 @@ def _is_one_object(text: Column) -> Column:
 
 
 def _value(field: JsonField) -> Column:
-    value, usable = F.col("_values")[field.name], F.col("well_formed")
-    if field.type != "string":
-        # When the last value of a repeated name is mistyped, the parser keeps an earlier one.
-        last_texts = F.col("_last_texts")
-        usable &= last_texts.isNull() | (last_texts[field.name].try_cast("double") == value)
-    if field.type == "double":
-        usable &= is_finite(value)
-    return F.when(usable, value)
+    value = F.col("_values")[field.name]
+    if field.type in _NUMBER_KINDS:
+        # When the last value of a repeated name is mistyped, the typed parse keeps an earlier one.
+        last = F.col("_untyped")[field.name]
+        retyped = F.when(F.schema_of_variant(last).rlike(_NUMBER_KINDS[field.type]), last.try_cast(field.type))
+        value = F.when(last.isNull(), value).otherwise(retyped)
+    return F.when(F.col("well_formed"), finite(value) if field.type == "double" else value)

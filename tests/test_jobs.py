@@ -148,7 +148,8 @@ def test_rerunning_a_day_replaces_only_that_day(strained, awkward_dir, tmp_path)
     assert_rows(stored, rows_of(first.where(F.col("request_day") != day).union(again)))
     schema = forms.withColumn("request_day", F.lit(day)).schema
     quarantine = DailyTable(strained, tmp_path / "quarantine", schema, "request_day").read()
-    assert_matches_sql(quarantine.drop("request_day"), BAD_FORMS, awkward_dir)
+    amended = f"SELECT * REPLACE (if(received_at::DATE = '{day}', 'amended', carrier) AS carrier) FROM ({BAD_FORMS})"
+    assert_matches_sql(quarantine.drop("request_day"), amended, awkward_dir)
 
 
 def test_rescoring_touches_only_the_class_and_only_once(spark, awkward_dir, tmp_path):
