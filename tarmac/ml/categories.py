@@ -32,9 +32,16 @@ def look_up_categories(rows: DataFrame, features: Features, table: DataFrame, co
     return found.drop("category")
 
 
+def with_frequency_index(counts: DataFrame) -> DataFrame:
+    """Add ``category_index`` to materialized counts: from 0, highest ``flight_count`` first, ties by code point."""
+    by_frequency = OrderedGroups(counts, ["feature"], [-F.col("flight_count"), "category"])
+    ranked = by_frequency.scan(counts, category_index=before(row_count()))
+    return ranked.withColumn("category_index", F.col("category_index").cast("int"))
+
+
 @dataclass(frozen=True)
 class Vocabularies:
-    """The values of the four categories, numbered from 0: most frequent first, ties by code point.
+    """The numbered values of the four categories.
 
     ``table`` has ``feature``, ``category``, ``flight_count`` and ``category_index``.
     """
@@ -46,12 +53,7 @@ class Vocabularies:
     def fit(cls, flights: DataFrame) -> "Vocabularies":
         values = category_values(flights, category_features())
         counts = materialize(values.groupBy("feature", "category").agg(F.count("*").alias("flight_count")))
-        by_frequency = OrderedGroups(counts, ["feature"], [-F.col("flight_count"), "category"])
-        ranked = by_frequency.scan(counts, category_index=before(row_count()))
-        return cls.from_table(materialize(ranked.withColumn("category_index", F.col("category_index").cast("int"))))
-
-    @classmethod
-    def from_table(cls, table: DataFrame) -> "Vocabularies":
+        table = materialize(with_frequency_index(counts))
         sizes = table.agg(*(F.count_if(F.col("feature") == name).alias(name) for name in CATEGORIES))
         return cls(table, sizes.first().asDict())
 

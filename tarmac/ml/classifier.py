@@ -1,32 +1,16 @@
-"""The delay classifier: fitting it with MLlib, saving it and loading it."""
+"""The delay classifier as it is saved, loaded and applied."""
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tarmac.functions.delay_classes import FOUR_CLASSES, DelayClasses
-from tarmac.ml.categories import Vocabularies
-from tarmac.ml.features import CATEGORIES, FEATURES, NUMBERS, flight_features, request_features
-from tarmac.ml.forest import CATEGORY, LEAF, NUMBER, Forest, most_probable
+from tarmac.ml.features import FEATURES, flight_features, request_features
+from tarmac.ml.forest import Forest, most_probable
 from tarmac.ml.model_folder import ModelFolder
 from tarmac.schemas import TABLES
-from tarmac.workspace import cached, materialize, new_run_folder
 
-SEED = 18
-_MIN_BINS = 32
-_ROWS_PER_TASK = 2_000_000
-_VOCABULARY_SCHEMA = "feature string, category string, flight_count bigint, category_index int"
-
-
-@dataclass(frozen=True)
-class ForestSettings:
-    trees: int = 20
-    depth: int = 5
-    seed: int = SEED
-    split_statistics_mb: int = 1024
+_VOCABULARY_SCHEMA = "feature string, category string, flight_count bigint, lateness double, category_index int"
 
 
 @dataclass(frozen=True)
@@ -69,97 +53,3 @@ class DelayClassifier:
         if "vocabularies" in saved.settings["tables"]:
             vocabularies = spark.read.schema(_VOCABULARY_SCHEMA).parquet(f"{saved.path}/vocabularies")
         return cls(forest, classes, vocabularies, saved.version)
-
-
-def training_vectors(
-    flights: DataFrame, vocabularies: Vocabularies, classes: DelayClasses = FOUR_CLASSES
-) -> DataFrame:
-    """Add to complete flights what the forest learns from: ``delay_class`` and ``features``."""
-    return vocabularies.assemble(flights, flight_features()).withColumn("delay_class", classes.classify())
-
-
-def fit_classifier(
-    flights: DataFrame, classes: DelayClasses = FOUR_CLASSES, settings: ForestSettings = ForestSettings()
-) -> DelayClassifier:
-    """Fit vocabularies and a random forest on complete flights."""
-    flights = flights.select("arr_delay", *NUMBERS, "carrier", "origin", "dest")
-    flight_count = flights.count()
-    if flight_count == 0:
-        raise ValueError("There are no complete flights to learn from.")
-    vocabularies = Vocabularies.fit(flights)
-
-    # MLlib searches for splits in as many tasks as its input has, and draws bootstrap samples by row
-    # position. A fixed order within each task keeps the model the same when tasks are retried.
-    tasks = max(flights.sparkSession.sparkContext.defaultParallelism, flight_count // _ROWS_PER_TASK)
-    examples = (
-        training_vectors(flights, vocabularies, classes)
-        .select("delay_class", "features")
-        .repartition(tasks)
-        .sortWithinPartitions(F.xxhash64("delay_class", "features"))
-        .select(
-            F.col("delay_class").cast("double").alias("label", metadata=_label_metadata(classes)),
-            array_to_vector("features").alias("features", metadata=_feature_metadata(vocabularies)),
-        )
-    )
-    estimator = RandomForestClassifier(
-        numTrees=settings.trees,
-        maxDepth=settings.depth,
-        impurity="gini",
-        seed=settings.seed,
-        maxBins=max(_MIN_BINS, *vocabularies.sizes.values()),
-        maxMemoryInMB=settings.split_statistics_mb,
-    )
-    with cached(examples):
-        model = estimator.fit(examples)
-    return DelayClassifier(Forest.from_table(_node_table(model, vocabularies)), classes, vocabularies.table)
-
-
-def _label_metadata(classes: DelayClasses) -> dict:
-    """Tells MLlib how many classes there are, even if the training rows lack some."""
-    return {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
-
-
-def _feature_metadata(vocabularies: Vocabularies) -> dict:
-    """Tells MLlib that the last four features are categories and not quantities."""
-    numeric = [{"idx": FEATURES.index(name), "name": name} for name in NUMBERS]
-    nominal = [{"idx": FEATURES.index(name), "name": name, "num_vals": vocabularies.sizes[name]} for name in CATEGORIES]
-    return {"ml_attr": {"attrs": {"numeric": numeric, "nominal": nominal}, "num_attrs": len(FEATURES)}}
-
-
-def _node_table(model: RandomForestClassificationModel, vocabularies: Vocabularies) -> DataFrame:
-    """The nodes that MLlib saves for a forest, with category indexes turned back into their values."""
-    spark = vocabularies.table.sparkSession
-    path = new_run_folder(spark, "fitted-forest")
-    model.save(path)
-
-    is_leaf = F.col("leftChild") < 0
-    kind = F.when(is_leaf, LEAF).when(F.col("split.numCategories") < 0, NUMBER).otherwise(CATEGORY)
-    split_values = F.col("split.leftCategoriesOrThreshold")
-    nodes = (
-        spark.read.parquet(f"{path}/data")
-        .select("treeID", "nodeData.*")
-        .select(
-            F.col("treeID").alias("tree_id"),
-            F.col("id").alias("node_id"),
-            kind.alias("node_kind"),
-            F.when(is_leaf, "").otherwise(F.get(F.lit(list(FEATURES)), "split.featureIndex")).alias("feature"),
-            F.when(kind == NUMBER, split_values[0]).otherwise(0.0).alias("threshold"),
-            F.when(kind == CATEGORY, split_values.cast("array<int>")).alias("left_indexes"),
-            F.col("leftChild").alias("left_child"),
-            F.col("rightChild").alias("right_child"),
-            F.col("impurityStats").alias("class_counts"),
-        )
-    )
-    listed = (
-        nodes.select("tree_id", "node_id", "feature", F.explode("left_indexes").alias("category_index"))
-        .join(vocabularies.table, ["feature", "category_index"])
-        .groupBy("tree_id", "node_id")
-        .agg(F.sort_array(F.collect_list("category")).alias("left_values"))
-    )
-    # With very few flights a tree's bootstrap sample can be empty. Such a tree has no opinion.
-    counts = F.when(F.array_max("class_counts") > 0, F.col("class_counts"))
-    completed = {
-        "left_values": F.coalesce("left_values", F.array()),
-        "class_counts": counts.otherwise(F.array_repeat(F.lit(1.0), model.numClasses)),
-    }
-    return materialize(nodes.join(listed, ["tree_id", "node_id"], "left").withColumns(completed).drop("left_indexes"))

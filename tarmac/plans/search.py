@@ -52,5 +52,18 @@ def search_airplanes(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.pages(log.ranked_hits(airplanes, nulls_last, keep=airplanes.columns))
 
 
+def paginate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every registry search's number of hits and the ranges of its next and previous pages."""
+    log = SearchLog(_searches(spark, data_dir, "airplanes"), AIRPLANE_SEARCH)
+    totals = log.totals(read_table(spark, data_dir, "airplanes"))
+    return with_navigation(totals, AIRPLANE_SEARCH.page_size).drop("start", "end")
+
+
+def hits_with_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``search_airplanes``, but a search with an empty page still gives a row with its total."""
+    totals = paginate(spark, data_dir).select("search_id", "total_hits")
+    return totals.join(search_airplanes(spark, data_dir).drop("total_hits"), "search_id", "left")
+
+
 def _searches(spark: SparkSession, data_dir: str, page_kind: str) -> DataFrame:
     return read_table(spark, data_dir, "search_requests").where(F.col("page_kind") == page_kind)

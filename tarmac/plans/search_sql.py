@@ -11,7 +11,18 @@ def _matches(*terms: str) -> str:
     return " AND ".join(f"(coalesce(s.{term}, '') = '' OR s.{term} = r.{term}::VARCHAR)" for term in terms)
 
 
+def _navigation(table: str, size: int, matches: str) -> str:
+    return f"""
+        SELECT search_id, total_hits, page_start + {size} AS next_start, page_end + {size} AS next_end,
+            next_end > 0 AND total_hits > next_start AS has_next,
+            greatest(page_start - {size}, 0) AS previous_start, greatest(page_end - {size}, 0) AS previous_end,
+            previous_end > 0 AND total_hits > previous_start AS has_previous
+        FROM (SELECT search_id, page_start, page_end, count(hit) AS total_hits
+            FROM {_searches(table, size)} s LEFT JOIN (SELECT *, 1 AS hit FROM {table}) r ON {matches} GROUP BY ALL)"""
+
+
 _FLIGHT_MATCHES = _matches("carrier", "origin", "dest", "flight_date", "tail_num", "flight_num")
+_AIRPLANE_MATCHES = _matches("tail_num", "manufacturer", "model_name")
 
 SEARCH_FLIGHTS = f"""
     SELECT search_id,
@@ -21,12 +32,7 @@ SEARCH_FLIGHTS = f"""
     FROM {_searches("flights", 15)} s JOIN flights r ON {_FLIGHT_MATCHES}
     QUALIFY hit_index >= page_start AND hit_index < page_end"""
 
-SEARCH_PAGE_NAVIGATION = f"""
-    SELECT search_id, total_hits, page_start + 15 AS next_start, page_end + 15 AS next_end,
-        next_end > 0 AND total_hits > next_start AS has_next, greatest(page_start - 15, 0) AS previous_start,
-        greatest(page_end - 15, 0) AS previous_end, previous_end > 0 AND total_hits > previous_start AS has_previous
-    FROM (SELECT search_id, page_start, page_end, count(flight_id) AS total_hits
-        FROM {_searches("flights", 15)} s LEFT JOIN flights r ON {_FLIGHT_MATCHES} GROUP BY ALL)"""
+SEARCH_PAGE_NAVIGATION = _navigation("flights", 15, _FLIGHT_MATCHES)
 
 FLIGHT_DETAIL = """
     SELECT search_id, flight_id, f.carrier, f.flight_num, f.origin, f.dest, f.tail_num, f.flight_date, air_time, distance
@@ -38,5 +44,11 @@ SEARCH_AIRPLANES = f"""
     SELECT search_id, row_number() OVER (PARTITION BY search_id ORDER BY r.tail_num NULLS LAST,
             r.manufacturer NULLS LAST, r.model_name NULLS LAST, build_year NULLS LAST) - 1 AS hit_index,
         count(*) OVER (PARTITION BY search_id) AS total_hits, r.tail_num, r.manufacturer, r.model_name, build_year
-    FROM {_searches("airplanes", 5)} s JOIN airplanes r ON {_matches("tail_num", "manufacturer", "model_name")}
+    FROM {_searches("airplanes", 5)} s JOIN airplanes r ON {_AIRPLANE_MATCHES}
     QUALIFY hit_index >= page_start AND hit_index < page_end"""
+
+PAGINATE = _navigation("airplanes", 5, _AIRPLANE_MATCHES)
+
+HITS_WITH_TOTAL = f"""
+    SELECT * FROM (SELECT search_id, total_hits FROM ({PAGINATE}))
+    LEFT JOIN ({SEARCH_AIRPLANES}) USING (search_id, total_hits)"""

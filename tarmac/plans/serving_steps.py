@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.delay_classes import FOUR_CLASSES, THREE_CLASSES
 from tarmac.jobs.publishing import RequestPublisher
-from tarmac.ml.classifier import DelayClassifier, fit_classifier
+from tarmac.ml.classifier import DelayClassifier
 from tarmac.ml.features import request_features
+from tarmac.ml.forest_training import fit_classifier
 from tarmac.ml.regression import fit_delay_regression
 from tarmac.operators.distances import PAIR, with_distance
 from tarmac.operators.requests import decode_messages, encode_requests, stamp, type_forms

@@ -50,20 +50,22 @@ class FolderTopic:
 class KafkaTopic:
     """A topic on a Kafka cluster. Needs Spark's Kafka connector; ``options`` are passed on to it."""
 
+    FORMAT = "kafka"
+
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
 
     def publish(self, messages: DataFrame) -> None:
         records = messages.select(F.col("payload").cast("binary").alias("value"))
-        records.write.format("kafka").options(**self._with(topic=self.name)).mode("append").save()
+        records.write.format(self.FORMAT).options(**self._with(topic=self.name)).mode("append").save()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return _as_messages(spark.read.format("kafka").options(**self._with(subscribe=self.name)).load())
+        return _as_messages(spark.read.format(self.FORMAT).options(**self._with(subscribe=self.name)).load())
 
     def stream(self, spark: SparkSession) -> DataFrame:
         options = self._with(subscribe=self.name, startingOffsets="earliest")
-        return _as_messages(spark.readStream.format("kafka").options(**options).load())
+        return _as_messages(spark.readStream.format(self.FORMAT).options(**options).load())
 
     def _with(self, **defaults: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}

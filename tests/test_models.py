@@ -8,16 +8,17 @@ from statistics import fmean, median
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from tarmac.functions.delay_classes import THREE_CLASSES
 from tarmac.jobs.training import challenge, tune_depth
-from tarmac.ml import classifier
 from tarmac.ml.categories import Vocabularies
-from tarmac.ml.classifier import DelayClassifier, fit_classifier, training_vectors
+from tarmac.ml.classifier import DelayClassifier
 from tarmac.ml.features import FEATURES, flight_features, request_features
 from tarmac.ml.forest import Forest, Node
+from tarmac.ml.forest_training import fit_classifier, training_examples
 from tarmac.ml.regression import fit_very_late_risk, least_squares_by_group, schedule_features
 from tarmac.ml.validation import FoldResult, best_depth
 from tarmac.plans import experiments, requests, serving_steps, training_steps
@@ -49,17 +50,18 @@ def test_a_request_gets_the_features_that_its_flight_had_in_training(spark, ware
     data_dir = warehouse(flights=[made_up_flight(1)], request_forms=[form], route_distances=[made_up_flight(1)])
     flights = complete_flights(spark, data_dir)
     vocabularies = Vocabularies.fit(flights)
-    learnt = training_vectors(flights, vocabularies).first()["features"]
+    learnt = vocabularies.assemble(flights, flight_features()).first()["features"]
     assert learnt == vocabularies.assemble(enriched_forms(spark, data_dir), request_features()).first()["features"]
     assert learnt == [5, 500, 15, 7, 350, 0, 0, 0, 0]
 
 
 def test_the_node_table_predicts_what_the_fitted_mllib_model_does(spark, tiny_dir, monkeypatch):
-    fitted, fit = [], classifier.RandomForestClassifier.fit
-    monkeypatch.setattr(classifier.RandomForestClassifier, "fit", lambda *args: fitted.append(fit(*args)) or fitted[0])
+    fitted, fit = [], RandomForestClassifier.fit
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda *args: fitted.append(fit(*args)) or fitted[0])
     flights = complete_flights(spark, tiny_dir)
     model = fit_classifier(flights)
-    vectors = training_vectors(flights, Vocabularies.fit(flights)).withColumn("features", array_to_vector("features"))
+    examples = training_examples(flights, model.vocabularies, model.classes)
+    vectors = examples.withColumn("features", array_to_vector("features"))
     by_mllib = fitted[0].transform(vectors).select("flight_id", vector_to_array("probability"))
     assert_rows(model.score_flights(flights).select("flight_id", "probabilities"), rows_of(by_mllib))
 
