@@ -40,7 +40,7 @@ def stand_in(format_name, root, address_options, declared_schema):
     """A data source that keeps one folder of Parquet files per address."""
     appended_at = NOON
 
-    class Files(DataSourceArrowWriter, DataSourceReader, DataSourceStreamReader):
+    class Files(DataSourceArrowWriter, DataSourceReader):
         def __init__(self, options):
             self.folder = Path(root, *(options[name] for name in address_options if name in options))
 
@@ -55,7 +55,8 @@ def stand_in(format_name, root, address_options, declared_schema):
                 row.pop("_id", None)
                 yield (row["value"], 0, offset, appended_at) if "value" in row else tuple(row.values())
 
-        def partitions(self, *offsets):
+    class StreamedFiles(Files, DataSourceStreamReader):
+        def partitions(self, start, end):
             return [InputPartition(0)]
 
         def initialOffset(self):
@@ -72,10 +73,14 @@ def stand_in(format_name, root, address_options, declared_schema):
         def schema(self):
             return declared_schema
 
-        def reader(self, schema, *overwrite):
+        def reader(self, schema):
             return Files(self.options)
 
-        streamReader = writer = reader
+        def writer(self, schema, overwrite):
+            return Files(self.options)
+
+        def streamReader(self, schema):
+            return StreamedFiles(self.options)
 
     return Source
 
