@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
 from tarmac import settings
-from tarmac.operators.skew import hot_groups, with_cuts
+from tarmac.operators.skew import HotGroups
 
 _ROW_BYTES = 32
 _FIELD_BYTES = 8
@@ -43,17 +43,17 @@ def lookup(
     table rows are copied to all of them. If ``rows`` are costly to compute, ``keys_from`` names cheaper
     rows with the same keys in which to look for the hot ones.
 
-    The salt is a hash of the whole row, so a retried task sends every row where it went before. Rows
-    should therefore carry an id or be distinct. ``how`` must not keep unmatched table rows.
+    The salt is a hash of the row and its input partition, so a retried task sends every row where it went
+    before and even identical rows are spread. ``how`` must not keep unmatched table rows.
     """
     if small is None:
         small = fits_broadcast(table)
     if small:
         return rows.join(F.broadcast(table), list(keys), how)
-    hot = hot_groups(rows if keys_from is None else keys_from, keys, position=F.lit(0))
+    hot = HotGroups.find(rows if keys_from is None else keys_from, keys)
     if hot is None:
         return rows.join(table, list(keys), how)
-    salts = F.when(F.col("_cuts").isNull(), 1).otherwise(F.size("_cuts"))
-    spread = with_cuts(rows, keys, hot).withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    copied = with_cuts(table, keys, hot).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.drop("_cuts").join(copied.drop("_cuts"), [*keys, "_salt"], how).drop("_salt")
+    salts, draw = F.col("_slices"), F.hash(F.spark_partition_id(), *rows.columns)
+    spread = hot.with_slice_count(rows).withColumn("_salt", F.pmod(draw, salts))
+    copied = hot.with_slice_count(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.drop("_slices").join(copied.drop("_slices"), [*keys, "_salt"], how).drop("_salt")

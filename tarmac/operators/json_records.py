@@ -36,20 +36,21 @@ def decode_json(rows: DataFrame, text_column: str, fields: Sequence[JsonField])
     """
     text, record = F.col(text_column), F.col("_record")
     declared = ", ".join(f"`{field.name}` {field.type}" for field in fields)
-    untyped_numbers = ", ".join(f"`{field.name}` variant" for field in fields if field.type in _NUMBER_KINDS)
-
     clean = record.isNotNull() & record["_trouble"].isNull()
-    nothing_follows = text.endswith("}") & (F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text))
+    before_first_brace = F.octet_length(F.substring_index(text, "}", 1))
     findings = F.struct(
-        F.when(clean & nothing_follows, True).otherwise(_is_one_object(text)).alias("well_formed"),
-        record.alias("_values"),
-        F.when(~clean, F.from_json(text, untyped_numbers, _READ_OPTIONS)).alias("_untyped"),
+        F.when(clean & (before_first_brace + 1 == F.octet_length(text)), True).otherwise(_is_one_object(text)),
+        F.when(clean, record).otherwise(_retyped(text, record, fields)),
     )
     # Filters cannot pass a generator, so they reuse its result instead of parsing the text again.
     parsed = rows.withColumn("_record", F.from_json(text, f"{declared}, _trouble string", _READ_OPTIONS)).select(
-        *rows.columns, F.inline(F.array(findings))
+        *rows.columns, F.inline(F.array(findings)).alias("well_formed", "_values")
     )
-    return parsed.select(*rows.columns, "well_formed", *(_value(field).alias(field.column) for field in fields))
+    values = F.when(F.col("well_formed"), F.col("_values"))
+    columns = {
+        field.column: finite(values[field.name]) if field.type == "double" else values[field.name] for field in fields
+    }
+    return parsed.withColumns(columns).drop("_values")
 
 
 def _is_one_object(text: Column) -> Column:
@@ -62,11 +63,20 @@ def _is_one_object(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\A\s*\{") & one_element, F.lit(False))
 
 
-def _value(field: JsonField) -> Column:
-    value = F.col("_values")[field.name]
-    if field.type in _NUMBER_KINDS:
-        # When the last value of a repeated name is mistyped, the typed parse keeps an earlier one.
-        last = F.col("_untyped")[field.name]
-        retyped = F.when(F.schema_of_variant(last).rlike(_NUMBER_KINDS[field.type]), last.try_cast(field.type))
-        value = F.when(last.isNull(), value).otherwise(retyped)
-    return F.when(F.col("well_formed"), finite(value) if field.type == "double" else value)
+def _retyped(text: Column, record: Column, fields: Sequence[JsonField]) -> Column:
+    """The record with its numbers read again, untyped at first.
+
+    When the last value of a repeated name is mistyped, the typed parse keeps an earlier one.
+    """
+
+    def value(untyped: Column, field: JsonField) -> Column:
+        if field.type not in _NUMBER_KINDS:
+            return record[field.name]
+        last = untyped[field.name]
+        return F.when(F.schema_of_variant(last).rlike(_NUMBER_KINDS[field.type]), last.try_cast(field.type))
+
+    def typed(untyped: Column) -> Column:
+        return F.struct(*(value(untyped, field).alias(field.name) for field in fields), F.lit("").alias("_trouble"))
+
+    numbers = ", ".join(f"`{field.name}` variant" for field in fields if field.type in _NUMBER_KINDS)
+    return F.transform(F.array(F.from_json(text, numbers, _READ_OPTIONS)), typed)[0]

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tarmac.functions.values import ColumnOrName, as_column, floor_div, or_zero
-from tarmac.operators.skew import hot_groups, slice_number, with_cuts
+from tarmac.operators.skew import HotGroups
 
 
 class Measure(NamedTuple):
@@ -80,19 +80,19 @@ class OrderedGroups:
         self._keys = list(keys)
         self._order = [as_column(column) for column in order]
         self._position = F.struct(*(column.alias(f"by_{i}") for i, column in enumerate(self._order)))
-        self._hot = hot_groups(rows, keys, self._position)
+        self._hot = HotGroups.find(rows, keys, self._position)
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``, which never falls along a group's order. Rows that tie share a slice."""
         if self._hot is None:
             return rows.withColumn("_slice", F.lit(0))
-        return self._with_slices(rows).drop("_cuts")
+        return self._hot.with_slice(rows, self._position)
 
     def scan(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add one column per running measure."""
         sliced, partition = rows, self._keys
         if self._hot is not None:
-            sliced, partition = self._with_carry(self._with_slices(rows), columns), [*self._keys, "_slice"]
+            sliced, partition = self._with_carry(self.sliced(rows), columns), [*self._keys, "_slice"]
         results = []
         for name, running in columns.items():
             value, aggregate, merge = running.measure
@@ -116,9 +116,6 @@ class OrderedGroups:
         in_order = F.sort_array(F.collect_list(F.struct("_slice", name)))
         return parts.groupBy(*self._keys).agg(F.flatten(in_order[name]).alias(name))
 
-    def _with_slices(self, rows: DataFrame) -> DataFrame:
-        return with_cuts(rows, self._keys, self._hot).withColumn("_slice", slice_number(self._position))
-
     def _with_carry(self, sliced: DataFrame, columns: dict[str, Running]) -> DataFrame:
         """Add ``_carry``: each measure over the whole slices that it covers.
 
@@ -131,7 +128,7 @@ class OrderedGroups:
             totals.append(aggregate(value).alias(name))
             carries.append(aggregate(name).over(running.window(self._keys, [F.col("_slice")])).alias(name))
         carry = (
-            sliced.where(F.col("_cuts").isNotNull())
+            sliced.where(F.col("_slice") > 0)
             .groupBy(*self._keys, "_slice")
             .agg(*totals)
             .select(slice_id.alias("_slice_id"), F.struct(*carries).alias("_carry"))

@@ -7,14 +7,15 @@ pattern, so matching is an equi-join and its size does not depend on how many se
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.values import ColumnOrName, floor_div, or_zero
+from tarmac.functions.values import ColumnOrName, all_of, floor_div, or_zero
 from tarmac.operators.joins import fits_broadcast, lookup
-from tarmac.operators.ordered import OrderedGroups
-from tarmac.workspace import materialize
+from tarmac.operators.ordered import OrderedGroups, before, row_count
+from tarmac.workspace import materialize, materialize_table
 
 _HITS_PER_BLOCK = 128
 
@@ -52,56 +53,54 @@ class SearchLog:
 
     def __init__(self, searches: DataFrame, form: SearchForm) -> None:
         self._form = form
-        self._bits = {f"_{term}": 1 << place for place, term in enumerate(form.terms)}
-        self._key = [*self._bits, "_pattern"]
-        typed = (F.coalesce(term, F.lit("")).alias(f"_{term}") for term in form.terms)
-        pattern = sum((F.col(term) != "").cast("int") * bit for term, bit in self._bits.items())
-        self._searches = (
-            with_page_range(searches, form.page_size)
-            .select("search_id", "start", "end", *typed)
-            .withColumn("_pattern", pattern)
-        )
+        self._bits = {term: 1 << place for place, term in enumerate(form.terms)}
+        self._wanted = {term: f"_wanted_{term}" for term in form.terms}
+        typed = (F.coalesce(term, F.lit("")).alias(wanted) for term, wanted in self._wanted.items())
+        self._searches = with_page_range(searches, form.page_size).select("search_id", "start", "end", *typed)
+
+        pattern = sum((F.col(self._wanted[term]) != "").cast("int") * bit for term, bit in self._bits.items())
         self._queries = materialize(
-            self._searches.groupBy(*self._key).agg(F.min("search_id").alias("query_id"), F.max("end").alias("_reach"))
+            self._searches.groupBy(*self._wanted.values())
+            .agg(F.min("search_id").alias("query_id"), F.max("end").alias("_reach"))
+            .withColumn("_pattern", pattern)
+            .withColumn("_key", self._key({term: self._hash(term, wanted) for term, wanted in self._wanted.items()}))
         )
         self._few_queries = fits_broadcast(self._queries)
 
     def totals(self, records: DataFrame) -> DataFrame:
         """``search_id``, ``start``, ``end`` and ``total_hits`` of every search."""
-        distinct = records.groupBy(*self._form.terms).agg(F.count("*").alias("copies"))
-        counts = self._matches(distinct, ["copies"]).groupBy("query_id").agg(F.sum("copies").alias("total_hits"))
+        if self._few_queries:
+            records = records.withColumn("count", F.lit(1))
+        else:
+            records = materialize_table(records.groupBy(*self._form.terms).count())
+        counts = self._matches(records, ["count"]).groupBy("query_id").agg(F.sum("count").alias("total_hits"))
         return self._with_totals(counts).drop("query_id")
 
     def ranked_hits(self, records: DataFrame, order: Sequence[ColumnOrName], keep: Sequence[str]) -> DataFrame:
         """``query_id``, ``hit_index``, ``total_hits`` and ``keep``, up to each query's last wanted page.
 
-        ``order`` may only use the ``keep`` columns. The records are cut into slices along it, so even a
-        query that matches all of them is ranked in parallel.
+        ``order`` may only use the ``keep`` columns. The records are cut into slices along it and hits are
+        first just counted per slice. Only the slices that a page reaches are then shuffled and ranked.
         """
-        sliced = OrderedGroups(records, [], order).sliced(records)
-        in_slice = Window.partitionBy("query_id", "_slice").orderBy(*order)
-        whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        rank, reach = F.col("_rank"), F.col("_reach")
-        ranked = materialize(
-            self._matches(sliced, [*keep, "_slice"])
-            .withColumns({"_rank": F.row_number().over(in_slice) - 1, "_size": F.count("*").over(whole_slice)})
-            .where(rank < reach)
-        )
-
-        slices = Window.partitionBy("query_id").orderBy("_slice")
-        all_slices = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        offsets = ranked.where(rank == 0).select(
-            "query_id",
-            "_slice",
-            (F.sum("_size").over(slices) - F.col("_size")).alias("_offset"),
-            F.sum("_size").over(all_slices).alias("total_hits"),
-        )
-        hit_index = F.col("_offset") + rank
-        return (
-            ranked.join(offsets, ["query_id", "_slice"])
-            .where(hit_index < reach)
-            .select("query_id", hit_index.alias("hit_index"), "total_hits", *keep)
+        records = records.withColumn("_all", F.lit(True))
+        matches = self._matches(OrderedGroups(records, ["_all"], order).sliced(records), [*keep, "_slice"])
+        if not self._few_queries:
+            matches = materialize_table(matches)
+
+        reach = F.col("_reach")
+        ahead = F.sum("count").over(Window.partitionBy("query_id").orderBy("_slice")) - F.col("count")
+        last_slice = F.max(F.when(F.col("ahead") < reach, F.col("_slice")))
+        extents = (
+            matches.groupBy("query_id", "_reach", "_slice")
+            .count()
+            .withColumn("ahead", ahead)
+            .groupBy("query_id")
+            .agg(F.sum("count").alias("total_hits"), last_slice.alias("_last_slice"))
         )
+        reached = lookup(matches, extents, ["query_id"], "inner", small=self._few_queries)
+        reached = materialize(reached.where(F.col("_slice") <= F.col("_last_slice")).drop("_slice", "_last_slice"))
+        ranked = OrderedGroups(reached, ["query_id"], order).scan(reached, hit_index=before(row_count()))
+        return ranked.where(F.col("hit_index") < reach).select("query_id", "hit_index", "total_hits", *keep)
 
     def pages(self, hits: DataFrame) -> DataFrame:
         """Give each ``search_id`` the rows of ``ranked_hits`` that lie on its page."""
@@ -122,30 +121,46 @@ class SearchLog:
 
     def _with_totals(self, counts: DataFrame) -> DataFrame:
         queries = self._queries.join(counts, "query_id", "left")
-        return lookup(self._searches, queries, self._key, small=self._few_queries).select(
+        return lookup(self._searches, queries, list(self._wanted.values()), small=self._few_queries).select(
             "search_id", "query_id", "start", "end", or_zero("total_hits").alias("total_hits")
         )
 
     def _matches(self, records: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row of ``query_id``, ``_reach`` and ``keep`` for each query that a record matches."""
-        records = records.select(*keep, *(F.col(term).cast("string").alias(f"_{term}") for term in self._form.terms))
-        supplied = {term: F.col("_pattern").bitwiseAND(bit) != 0 for term, bit in self._bits.items()}
+        texts = {term: f"_text_{term}" for term in self._form.terms}
+        records = records.select(*keep, *(F.col(term).cast("string").alias(text) for term, text in texts.items()))
 
         # Most patterns with a selective term can be ruled out by that term's value alone.
         noted, possible = records, F.lit(True)
-        for term in (f"_{term}" for term in self._form.selective_terms):
-            searched = self._queries.where(supplied[term]).groupBy(term)
-            searched = searched.agg(F.collect_set("_pattern").alias(f"{term}_patterns"))
-            noted = lookup(noted, searched, [term], small=self._few_queries, keys_from=records)
-            possible &= ~supplied[term] | F.array_contains(f"{term}_patterns", F.col("_pattern"))
+        for term in self._form.selective_terms:
+            searched = self._queries.where(self._supplies(term)).groupBy(F.col(self._wanted[term]).alias(texts[term]))
+            searched = searched.agg(F.collect_set("_pattern").alias(f"_patterns_{term}"))
+            noted = lookup(noted, searched, [texts[term]], small=self._few_queries, keys_from=records)
+            possible &= ~self._supplies(term) | F.array_contains(f"_patterns_{term}", F.col("_pattern"))
         if not self._few_queries:
-            noted = materialize(noted)
+            noted = materialize_table(noted)
 
         patterns = self._queries.agg(F.collect_set("_pattern")).first()[0]
         probes = (
-            noted.withColumn("_pattern", F.explode(F.lit(patterns).cast("array<int>")))
+            noted.withColumns({f"_hash_{term}": self._hash(term, text) for term, text in texts.items()})
+            .withColumn("_pattern", F.explode(F.lit(patterns).cast("array<int>")))
             .where(possible)
-            .select(*keep, "_pattern", *(F.when(used, F.col(t)).otherwise("").alias(t) for t, used in supplied.items()))
+            .withColumn("_key", self._key({term: F.col(f"_hash_{term}") for term in texts}))
+            .select("_key", *keep, *texts.values())
         )
-        matched = lookup(probes, self._queries, self._key, "inner", small=self._few_queries)
+        # Joining on one number is much cheaper than on all the terms, which then only have to be confirmed.
+        confirmed = all_of(~self._supplies(term) | (F.col(self._wanted[term]) == F.col(texts[term])) for term in texts)
+        matched = lookup(probes, self._queries, ["_key"], "inner", small=self._few_queries).where(confirmed)
         return matched.select("query_id", "_reach", *keep)
+
+    def _supplies(self, term: str) -> Column:
+        return F.col("_pattern").bitwiseAND(self._bits[term]) != 0
+
+    def _hash(self, term: str, text: str) -> Column:
+        """A hash of a term's text whose lowest bits are left free for the pattern."""
+        return F.shiftleft(F.xxhash64(F.lit(term), text), len(self._bits))
+
+    def _key(self, hashes: dict[str, Column]) -> Column:
+        """The pattern combined with the hashes of the terms that it supplies."""
+        supplied = (F.when(self._supplies(term), hashed).otherwise(0) for term, hashed in hashes.items())
+        return reduce(lambda key, hashed: key.bitwiseXOR(hashed), supplied, F.col("_pattern"))

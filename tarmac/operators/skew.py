@@ -5,7 +5,9 @@ how work is spread; every row is processed and no result depends on it.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,49 +17,63 @@ _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 25
 
 
-def group_hash(keys: Sequence[str]) -> Column:
-    """A hash of the key. Two groups that collide are merely treated as hot together."""
-    return F.xxhash64(F.lit(0), *keys)
+@dataclass(frozen=True)
+class HotGroups:
+    """The groups that fill two slices or more, a slice being a quarter of one task's fair share of the rows.
 
-
-def hot_groups(rows: DataFrame, keys: Sequence[str], position: Column) -> DataFrame | None:
-    """The groups that fill two slices or more, or None if there are none.
-
-    A slice is a quarter of one task's fair share of ``rows``. Each result row has a ``_group`` hash
-    and the ascending values of ``position`` that cut the group into slices (``_cuts``). There are
-    about four cuts per task in all, however large the data, so the result is safe to broadcast.
+    ``table`` has each group's hash and the ascending positions that cut it into slices. There are about
+    four cuts per task in all, however large the data, so the table is safe to broadcast. Two groups whose
+    hashes collide are merely cut at the same positions.
     """
-    spark = rows.sparkSession
-    total = rows.count()
-    slices = _SLICES_PER_TASK * settings.shuffle_tasks(spark)
-    slice_rows = max(total // slices, settings.min_slice_rows(spark))
-    if total < 2 * slice_rows:
-        return None
-    step = min(_SAMPLES_PER_SLICE, slice_rows)
-    found = (
-        rows.select(group_hash(keys).alias("_group"), position.alias("position"))
-        .sample(step / slice_rows, seed=0)
-        .groupBy("_group")
-        .agg(F.sort_array(F.collect_list("position")).alias("seen"))
-        .where(F.size("seen") >= 2 * step)
-        .select("_group", F.filter("seen", lambda _, index: (index + 1) % step == 0).alias("_cuts"))
-    )
-    fixed = found.toArrow()
-    return spark.createDataFrame(fixed, found.schema) if fixed.num_rows else None
-
-
-def slice_number(position: Column) -> Column:
-    """How many ``_cuts`` lie below ``position``, by binary search; 0 in a group that is not hot."""
-    cuts = F.col("_cuts")
-
-    def advance(passed: Column, bit: Column) -> Column:
-        further = passed + F.call_function("shiftleft", F.lit(1), bit)
-        return F.when(F.get(cuts, further - 1) < position, further).otherwise(passed)
-
-    bits = F.sequence(F.ceil(F.log2(F.size(cuts))).cast("int"), F.lit(0))
-    return F.when(cuts.isNull(), 0).otherwise(F.aggregate(bits, F.lit(0), advance))
-
-
-def with_cuts(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    """Add the ``_cuts`` of each row's group, null unless the group is hot."""
-    return rows.withColumn("_group", group_hash(keys)).join(F.broadcast(hot), "_group", "left").drop("_group")
+
+    keys: Sequence[str]
+    table: DataFrame
+    most_cuts: int
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str], position: Column | None = None) -> "HotGroups | None":
+        """Count and sample ``rows``. None if no group is hot."""
+        spark = rows.sparkSession
+        total = rows.count()
+        slices = _SLICES_PER_TASK * settings.shuffle_tasks(spark)
+        slice_rows = max(total // slices, settings.min_slice_rows(spark))
+        if total < 2 * slice_rows:
+            return None
+        step = min(_SAMPLES_PER_SLICE, slice_rows)
+        found = (
+            rows.select(_group_hash(keys), (F.lit(0) if position is None else position).alias("position"))
+            .sample(step / slice_rows, seed=0)
+            .groupBy("_group")
+            .agg(F.sort_array(F.collect_list("position")).alias("seen"))
+            .where(F.size("seen") >= 2 * step)
+            .select("_group", F.filter("seen", lambda _, index: (index + 1) % step == 0).alias("_cuts"))
+        )
+        fixed = found.toArrow()
+        if fixed.num_rows == 0:
+            return None
+        most_cuts = pc.max(pc.list_value_length(fixed["_cuts"])).as_py()
+        return cls(keys, spark.createDataFrame(fixed, found.schema), most_cuts)
+
+    def with_slice_count(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slices``: about how many slices the row's group fills, 1 unless it is hot."""
+        counts = self.table.select("_group", F.size("_cuts").alias("_slices"))
+        return self._joined(rows, counts).withColumn("_slices", F.coalesce("_slices", F.lit(1)))
+
+    def with_slice(self, rows: DataFrame, position: Column) -> DataFrame:
+        """Add ``_slice``: 0 in a group that is not hot, else 1 plus the number of cuts below ``position``."""
+        cuts, passed = F.col("_cuts"), F.col("_passed")
+        searched = self._joined(rows, self.table).withColumns({"_position": position, "_passed": F.lit(0)})
+        # A binary search with one projection per step. These stay in one generated stage, which reads the
+        # cuts in place; a higher-order function would end the stage and copy them into every row.
+        for bit in reversed(range(self.most_cuts.bit_length())):
+            further = passed + 2**bit
+            below = F.get(cuts, further - 1) < F.col("_position")
+            searched = searched.withColumn("_passed", F.when(below, further).otherwise(passed))
+        return searched.select(*rows.columns, (passed + cuts.isNotNull().cast("int")).alias("_slice"))
+
+    def _joined(self, rows: DataFrame, table: DataFrame) -> DataFrame:
+        return rows.select("*", _group_hash(self.keys)).join(F.broadcast(table), "_group", "left").drop("_group")
+
+
+def _group_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys).alias("_group")

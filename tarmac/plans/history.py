@@ -68,16 +68,18 @@ def merge_history_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each way in which a flight contradicts itself or the distance, airline and airplane tables."""
-    flights = checked = read_table(spark, data_dir, "flights")
+    calendar = calendar_features("flight_date", HISTORY_MONDAY)
+    flights = checked = read_table(spark, data_dir, "flights").select(
+        "flight_id", "carrier", "tail_num", *PAIR, "distance", "crs_dep_time", "crs_arr_time", "flight_date", *calendar
+    )
     registers = {
-        "route": (read_table(spark, data_dir, "route_distances").withColumnRenamed("distance", "stored_distance"), PAIR),
+        "route": (read_table(spark, data_dir, "route_distances").toDF(*PAIR, "stored_distance"), PAIR),
         "carrier": (read_table(spark, data_dir, "airlines").select("carrier").distinct(), ["carrier"]),
         "airplane": (read_table(spark, data_dir, "airplanes").select("tail_num").distinct(), ["tail_num"]),
     }
     for name, (register, keys) in registers.items():
         checked = lookup(checked, register.withColumn(f"{name}_found", F.lit(True)), keys, keys_from=flights)
 
-    calendar = calendar_features("flight_date", HISTORY_MONDAY)
     problems = {
         "calendar": ~all_of(F.col(name) == derived for name, derived in calendar.items()),
         "schedule": F.col("crs_arr_time") <= F.col("crs_dep_time"),

@@ -7,6 +7,7 @@ from tarmac.functions.values import is_filled
 from tarmac.operators.joins import lookup
 from tarmac.operators.search import SearchForm, SearchLog, with_navigation
 from tarmac.sources.warehouse import read_table
+from tarmac.workspace import materialize
 
 FLIGHT_SEARCH = SearchForm(
     terms=("carrier", "origin", "dest", "flight_date", "tail_num", "flight_num"),
@@ -49,7 +50,9 @@ def search_airplanes(spark: SparkSession, data_dir: str) -> DataFrame:
     airplanes = read_table(spark, data_dir, "airplanes")
     log = SearchLog(_searches(spark, data_dir, "airplanes"), AIRPLANE_SEARCH)
     nulls_last = [part for name in airplanes.columns for part in (F.col(name).isNull(), name)]
-    return log.pages(log.ranked_hits(airplanes, nulls_last, keep=airplanes.columns))
+    # Identical rows may come in any order, but need one so that a flood of them can be sliced.
+    numbered = materialize(airplanes.withColumn("row_id", F.monotonically_increasing_id()))
+    return log.pages(log.ranked_hits(numbered, [*nulls_last, "row_id"], keep=numbered.columns).drop("row_id"))
 
 
 def paginate(spark: SparkSession, data_dir: str) -> DataFrame:
