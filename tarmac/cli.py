@@ -18,9 +18,12 @@ from tarmac.operators.responses import with_envelope, with_status
 from tarmac.plans.catalog import named_queries
 from tarmac.settings import build_session
 from tarmac.sources.stores import CassandraResponses, Console, DocumentFolder, MongoDocuments, ResponseFolder
+from tarmac.sources.text_files import stream_lines
 from tarmac.sources.topics import FolderTopic, KafkaTopic, Topic
 from tarmac.sources.warehouse import read_table, stream_table
-from tarmac.streaming.runner import Progress
+from tarmac.streaming import monitors
+from tarmac.streaming.route_totals import start_route_totals
+from tarmac.streaming.runner import Progress, await_all
 from tarmac.streaming.scorer import start_scorer
 
 _ARGUMENTS = {
@@ -76,6 +79,28 @@ def score(spark: SparkSession, args: argparse.Namespace) -> None:
     start_scorer(messages, args.model, [*sinks, Console()], args.quarantine, progress).awaitTermination()
 
 
+def watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep the topic's health, hourly counts, route board and very-late alerts current."""
+    messages, model = _topic(args.topic).stream(spark), DelayClassifier.load(spark, args.model)
+
+    def places(name: str) -> tuple[str, Progress]:
+        return f"{args.output}/{name}", Progress(f"{args.progress}/{name}", args.interval)
+
+    jobs = [
+        monitors.start_topic_health(messages, *places("health")),
+        monitors.start_hourly_counts(messages, model, *places("hourly_counts")),
+        monitors.start_route_board(messages, model, *places("route_board")),
+        monitors.start_very_late_alerts(messages, model, *places("alerts")),
+    ]
+    await_all([job.query for job in jobs])
+
+
+def route_totals(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep monthly delay totals per route current as history files arrive in a folder."""
+    lines, progress = stream_lines(spark, args.input), Progress(args.progress, args.interval)
+    show("Totals", start_route_totals(lines, args.table, args.quarantine, progress).result())
+
+
 def status(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the JSON reply to a poll for one request."""
     stored = _store(spark, args.store).read().where(F.col("request_id") == args.id)
@@ -127,6 +152,8 @@ def _parser() -> argparse.ArgumentParser:
     add("train", train, ["input", "model"])
     add("publish", publish, ["data", "topic", "output"], ["distances", "interval"])
     add("score", score, ["topic", "model", "quarantine", "progress"], ["store", "documents", "interval"])
+    add("watch", watch, ["topic", "model", "output", "progress"], ["interval"])
+    add("route-totals", route_totals, ["input", "table", "quarantine", "progress"], ["interval"])
     add("status", status, ["store", "id"])
     add("daily", daily, ["data", "model", "output"], ["day"])
     add("serve", serve, ["data", "output"])

@@ -1,7 +1,7 @@
 """Tests and small derivations on single values. A null input gives a null result."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -62,6 +62,12 @@ def bin_index(number: ColumnOrName, edges: Sequence[float]) -> Column:
     return index.otherwise(len(edges))
 
 
+def row_per_value(values: Mapping[str, Column]) -> Column:
+    """A generator of one row per entry, with two columns: its name and its value as text."""
+    names, texts = F.lit(list(values)), F.array(*(value.cast("string") for value in values.values()))
+    return F.inline(F.arrays_zip(names, texts))
+
+
 def route(origin: ColumnOrName = "origin", dest: ColumnOrName = "dest") -> Column:
     """The two airport codes joined by a hyphen."""
     return F.concat(origin, F.lit("-"), dest)

@@ -64,7 +64,7 @@ def rescore_store(store: ResponseFolder, model: DelayClassifier) -> DataFrame:
     Returns all responses with their new ``prediction``, the ``old_prediction`` and whether it ``changed``.
     """
     rescored = materialize_table(
-        model.score_requests(store.read().withColumn("old_prediction", F.col("prediction").cast("int")))
+        model.score_requests(store.table.read().withColumn("old_prediction", F.col("prediction").cast("int")))
     ).withColumn("changed", ~F.col("prediction").eqNullSafe(F.col("old_prediction")))
-    store.upsert(rescored.where("changed"))
+    store.table.upsert(rescored.where("changed"))
     return rescored

@@ -25,7 +25,8 @@ def sift_history(lines: DataFrame, usable: Column, quarantine_path: str) -> Data
     )
     set_aside = decoded.where(is_known("reason")).select(*lines.columns, "reason")
     FolderTable(lines.sparkSession, quarantine_path, set_aside.schema).replace(set_aside)
-    return decoded.where("well_formed").withColumn("usable", ~is_known("reason")).drop("raw_line", "well_formed", "reason")
+    records = decoded.where("well_formed").withColumn("usable", ~is_known("reason"))
+    return records.drop("raw_line", "well_formed", "reason")
 
 
 def ingest_history(spark: SparkSession, input_path: str, table_path: str, quarantine_path: str) -> DataFrame:

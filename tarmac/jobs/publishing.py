@@ -76,7 +76,9 @@ def replay_unanswered(messages: DataFrame, responses: DataFrame, polls: DataFram
             F.min("appended_at").alias("first_appended_at"),
         )
     )
-    polled = polls.groupBy("request_id").agg(F.count("*").alias("poll_count"), F.max("polled_at").alias("last_polled_at"))
+    polled = polls.groupBy("request_id").agg(
+        F.count("*").alias("poll_count"), F.max("polled_at").alias("last_polled_at")
+    )
     backlog = materialize_table(
         sent.join(responses, "request_id", "left_anti")
         .join(polled, "request_id", "left")

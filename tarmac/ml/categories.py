@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions.values import ColumnOrName, is_known
+from tarmac.functions.values import ColumnOrName, is_known, row_per_value
 from tarmac.ml.features import CATEGORIES, NUMBERS, Features, category_features
 from tarmac.operators.joins import fits_broadcast, lookup
 from tarmac.operators.ordered import OrderedGroups, before, row_count
@@ -18,8 +18,7 @@ from tarmac.workspace import materialize
 
 def category_values(rows: DataFrame, features: Features, keep: Sequence[ColumnOrName] = ()) -> DataFrame:
     """One row of ``feature``, ``category`` and the ``keep`` columns for each non-null feature of a row."""
-    values = F.create_map(*(part for name, value in features.items() for part in (F.lit(name), value)))
-    return rows.select(F.explode(values).alias("feature", "category"), *keep).where(is_known("category"))
+    return rows.select(row_per_value(features).alias("feature", "category"), *keep).where(is_known("category"))
 
 
 def look_up_categories(rows: DataFrame, features: Features, table: DataFrame, column: str) -> DataFrame:

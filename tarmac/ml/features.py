@@ -1,6 +1,6 @@
 """The model features, defined once for training and for serving."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tarmac.functions.calendar import model_weekday
@@ -11,6 +11,9 @@ NUMBERS = ("dep_delay", "distance", "day_of_month", "day_of_week", "day_of_year"
 CATEGORIES = ("carrier", "origin", "dest", "route")
 FEATURES = (*NUMBERS, *CATEGORIES)
 
+# The columns of a flight that a model learns from.
+TRAINING_COLUMNS = ("arr_delay", *NUMBERS, "carrier", "origin", "dest")
+
 # How each feature is computed from the columns of some kind of row.
 Features = dict[str, Column]
 

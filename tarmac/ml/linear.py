@@ -95,7 +95,8 @@ def fit_linear(
     )
     estimator = LogisticRegression(family="binomial") if logistic else LinearRegression(solver="normal")
     fitted = estimator.setRegParam(1e-4).fit(examples)
-    return LinearModel(fitted.intercept, dict(zip(inputs, fitted.coefficients.toArray().tolist())), means, logistic, effects)
+    weights = dict(zip(inputs, fitted.coefficients.toArray().tolist()))
+    return LinearModel(fitted.intercept, weights, means, logistic, effects)
 
 
 def _number(value: Column, otherwise: float | None = None) -> Column:

@@ -1,4 +1,4 @@
-"""Joins of many rows to a lookup table that stay balanced whatever the sizes and the skew."""
+"""Joins that stay balanced whatever the sizes and the skew."""
 
 from collections.abc import Sequence
 
@@ -39,12 +39,9 @@ def lookup(
     """Join ``rows``, whose keys may be skewed, to a ``table`` with few rows per key.
 
     The table is broadcast if it measures small enough; pass ``small`` to reuse an earlier measurement.
-    Otherwise both sides are shuffled, each hot key of ``rows`` is spread over several tasks, and its
-    table rows are copied to all of them. If ``rows`` are costly to compute, ``keys_from`` names cheaper
-    rows with the same keys in which to look for the hot ones.
-
-    The salt is a hash of the row and its input partition, so a retried task sends every row where it went
-    before and even identical rows are spread. ``how`` must not keep unmatched table rows.
+    Otherwise both sides are shuffled and the hot keys of ``rows`` are salted. If ``rows`` are costly to
+    compute, ``keys_from`` names cheaper rows with the same keys in which to look for the hot ones.
+    ``how`` must not keep unmatched table rows.
     """
     if small is None:
         small = fits_broadcast(table)
@@ -53,7 +50,32 @@ def lookup(
     hot = HotGroups.find(rows if keys_from is None else keys_from, keys)
     if hot is None:
         return rows.join(table, list(keys), how)
-    salts, draw = F.col("_slices"), F.hash(F.spark_partition_id(), *rows.columns)
-    spread = hot.with_slice_count(rows).withColumn("_salt", F.pmod(draw, salts))
-    copied = hot.with_slice_count(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.drop("_slices").join(copied.drop("_slices"), [*keys, "_salt"], how).drop("_salt")
+    rows, table = _salted(rows, table, hot, "_salt")
+    return rows.join(table, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_many_to_many(larger: DataFrame, smaller: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which either side may have hot keys."""
+    if fits_broadcast(smaller):
+        return larger.join(F.broadcast(smaller), list(keys))
+    hot_in_larger, hot_in_smaller, salts = HotGroups.find(larger, keys), HotGroups.find(smaller, keys), []
+    if hot_in_larger:
+        salts.append("_larger_salt")
+        larger, smaller = _salted(larger, smaller, hot_in_larger, salts[-1])
+    if hot_in_smaller:
+        salts.append("_smaller_salt")
+        smaller, larger = _salted(smaller, larger, hot_in_smaller, salts[-1])
+    return larger.join(smaller, [*keys, *salts]).drop(*salts)
+
+
+def _salted(spread: DataFrame, copied: DataFrame, hot: HotGroups, salt: str) -> tuple[DataFrame, DataFrame]:
+    """Give each hot row of one side one of its key's salts, and copy the other side's rows to all of them.
+
+    The salt is a hash of the row and its input partition, so a retried task sends every row where it went
+    before, and even identical rows are spread.
+    """
+    salts, draw = F.col("_slices"), F.hash(F.spark_partition_id(), *spread.columns)
+    return (
+        hot.with_slice_count(spread).withColumn(salt, F.pmod(draw, salts)).drop("_slices"),
+        hot.with_slice_count(copied).withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1))).drop("_slices"),
+    )

@@ -136,6 +136,21 @@ class OrderedGroups:
         return sliced.withColumn("_slice_id", slice_id).join(F.broadcast(carry), "_slice_id", "left")
 
 
+def with_next_event(rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, event: str) -> DataFrame:
+    """A forward as-of join: add to each row the ``event`` of its key that comes first at or after its ``time``.
+
+    Of simultaneous events the least counts. Events have no null keys or times, and a row with one gets no
+    event. Rows and events are laid on one timeline, so no row is paired with its candidates.
+    """
+    is_event = F.col(event).isNotNull()
+    timeline = rows.unionByName(events.select(*keys, time, event), allowMissingColumns=True)
+    # The hash only serves to slice a crowd of rows that share one time.
+    order = [time, is_event, F.hash(*timeline.columns)]
+    following = after(least(F.when(is_event, F.struct(time, event))))
+    matched = OrderedGroups(timeline, keys, order).scan(timeline, _next=following).where(~is_event)
+    return matched.select(*rows.columns, F.when(F.col(time).isNotNull(), F.col("_next")[event]).alias(event))
+
+
 def measure_periods(
     periods: DataFrame,
     events: DataFrame,

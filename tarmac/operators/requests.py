@@ -64,7 +64,10 @@ def encode_requests(stamped: DataFrame) -> DataFrame:
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add a ``verdict`` and the 17 declared fields to a table or stream of ``payload``."""
+    """Add a ``verdict`` and the 17 declared fields to a table or stream of messages.
+
+    Only rejected messages keep their ``payload``, so the result is small enough to cache or store.
+    """
     malformed, no_id, bad_date, accepted = MESSAGE_VERDICTS
     verdict = (
         F.when(~F.col("well_formed"), malformed)
@@ -76,6 +79,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         decode_json(messages, "payload", MESSAGE_FIELDS)
         .withColumns({"request_time": iso_instant("request_time"), "flight_date": typed_date("flight_date")})
         .select(*messages.columns, verdict.alias("verdict"), *(field.column for field in MESSAGE_FIELDS))
+        .withColumn("payload", F.when(F.col("verdict") != accepted, F.col("payload")))
     )
 
 

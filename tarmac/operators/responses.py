@@ -21,8 +21,8 @@ DOCUMENT_SCHEMA = """message_id bigint, UUID string, Origin string, DayOfWeek in
     Distance double, Route string, Prediction double"""
 
 
-def as_responses(scored: DataFrame) -> DataFrame:
-    """Scored requests in the narrow types of the keyed store.
+def as_responses(scored: DataFrame, *keep: str) -> DataFrame:
+    """Scored requests in the narrow types of the keyed store, followed by the ``keep`` columns.
 
     The delay is cut toward zero, and a number that does not fit its column becomes null.
     """
@@ -40,6 +40,7 @@ def as_responses(scored: DataFrame) -> DataFrame:
         "distance",
         route().alias("route"),
         F.col("prediction").try_cast("tinyint"),
+        *keep,
     )
 
 

@@ -22,7 +22,8 @@ WEATHER_DELAY_HISTOGRAM = """
     SELECT bin_start, bin_start || coalesce('-' || bin_end, '+') AS bin_label, (
         SELECT count(*) FROM flights WHERE isfinite(weather_delay) AND weather_delay > 0
             AND weather_delay >= bin_start AND (bin_end IS NULL OR weather_delay < bin_end)) AS flight_count
-    FROM (VALUES (0, 15), (15, 30), (30, 60), (60, 120), (120, 240), (240, 480), (480, NULL)) bins(bin_start, bin_end)"""
+    FROM (VALUES (0, 15), (15, 30), (30, 60), (60, 120), (120, 240), (240, 480), (480, NULL))
+        AS bins(bin_start, bin_end)"""
 
 WEATHER_DISRUPTION_SPELLS = """
     WITH days AS (

@@ -7,7 +7,7 @@ from tarmac.functions.delay_classes import FOUR_CLASSES
 from tarmac.functions.values import bin_index, finite, route
 from tarmac.ml.categories import Vocabularies, category_values
 from tarmac.ml.evaluation import stability_indexes
-from tarmac.ml.features import NUMBERS, Features, category_features, flight_features, request_features
+from tarmac.ml.features import TRAINING_COLUMNS, Features, category_features, flight_features, request_features
 from tarmac.plans.inputs import accepted_messages, complete_flights, enriched_forms
 from tarmac.sources.tables import FolderTable
 from tarmac.sources.warehouse import read_table
@@ -33,7 +33,7 @@ def category_vocabularies(spark: SparkSession, data_dir: str, path: str | None =
 
 def training_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class and the nine-number feature vector of every complete flight."""
-    flights = complete_flights(spark, data_dir).select("flight_id", "arr_delay", *NUMBERS, "carrier", "origin", "dest")
+    flights = complete_flights(spark, data_dir).select("flight_id", *TRAINING_COLUMNS)
     vectors = Vocabularies.fit(flights).assemble(flights, flight_features())
     return vectors.select("flight_id", FOUR_CLASSES.classify().alias("delay_class"), "features")
 

@@ -25,12 +25,13 @@ def vectors(rows: str, training_rows: str, weekday: str = "day_of_week") -> str:
     )
     unseen = " + ".join(f"({index} IS NULL)::INT" for index in found.values())
     numbers = ", ".join(
-        f"coalesce({number}, 'NaN'::DOUBLE)" for number in ("dep_delay", "distance", "day_of_month", weekday, "day_of_year")
+        f"coalesce({number}, 'NaN'::DOUBLE)"
+        for number in ("dep_delay", "distance", "day_of_month", weekday, "day_of_year")
     )
     return f"""(
         WITH vocabulary AS MATERIALIZED ({vocabularies(training_rows)})
         SELECT *, [{numbers}, carrier_index, origin_index, dest_index, route_index] AS features
-        FROM (SELECT COLUMNS(lambda name: name NOT LIKE '%_index'), {indexes}, {unseen} AS unseen_features FROM {rows}))"""
+        FROM (SELECT *, {indexes}, {unseen} AS unseen_features FROM {rows}))"""
 
 
 def _bins(rows: str, weekday: str) -> str:
@@ -40,7 +41,8 @@ def _bins(rows: str, weekday: str) -> str:
     return f"""
         SELECT feature, bin, count(*) / (SELECT count(*) FROM {rows}) AS share
         FROM (SELECT unnest(['dep_delay', 'distance', 'day_of_week', 'carrier', 'origin', 'dest']) AS feature,
-                unnest([{binned("dep_delay", "[-15, 0, 15, 30, 60]")}, {binned("distance", "[1, 250, 500, 1000, 2000]")},
+                unnest([{binned("dep_delay", "[-15, 0, 15, 30, 60]")},
+                    {binned("distance", "[1, 250, 500, 1000, 2000]")},
                     ({weekday})::VARCHAR, carrier, origin, dest]) AS bin FROM {rows})
         GROUP BY feature, bin"""
 

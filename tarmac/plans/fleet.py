@@ -48,7 +48,8 @@ def airline_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def flights_per_airplane(spark: SparkSession, data_dir: str) -> DataFrame:
     """All flights of each airplane as one sorted list. ``airplane_logbook_pages`` has no limit on its length."""
     flights = _airplane_flights(spark, data_dir)
-    logbooks = OrderedGroups(flights, ["tail_num"], _LOGBOOK_ENTRY).collect(flights, F.struct(*_LOGBOOK_ENTRY), "flights")
+    in_order = OrderedGroups(flights, ["tail_num"], _LOGBOOK_ENTRY)
+    logbooks = in_order.collect(flights, F.struct(*_LOGBOOK_ENTRY), "flights")
     return logbooks.select("tail_num", F.size("flights").cast("bigint").alias("flight_count"), "flights")
 
 
@@ -78,9 +79,8 @@ def delay_by_manufacturer_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An airplane that is registered more than once counts with its latest build year.
     """
-    preference = F.struct(
-        F.col("build_year").isNull(), -F.col("build_year").cast("bigint"), F.col("manufacturer").isNull(), "manufacturer"
-    )
+    year, maker = F.col("build_year").cast("bigint"), F.col("manufacturer")
+    preference = F.struct(year.isNull(), -year, maker.isNull(), maker)
     registry = (
         read_table(spark, data_dir, "airplanes")
         .where(is_filled("tail_num"))

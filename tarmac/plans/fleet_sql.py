@@ -15,7 +15,7 @@ AIRLINE_PROFILE = f"""
     SELECT carrier, airline_name, site_domain, site_url, logo_url, summary, fleet_count, tail_numbers
     FROM ({CARRIER_FLEET}) LEFT JOIN (SELECT DISTINCT * FROM airlines) USING (carrier)"""
 
-_ENTRY_ORDER = "carrier NULLS FIRST, flight_date NULLS FIRST, flight_num NULLS FIRST, origin NULLS FIRST, dest NULLS FIRST"
+_ENTRY_ORDER = ", ".join(f"{name} NULLS FIRST" for name in ("carrier", "flight_date", "flight_num", "origin", "dest"))
 _ENTRIES = f"list(struct_pack(carrier, flight_date, flight_num, origin, dest) ORDER BY {_ENTRY_ORDER})"
 
 FLIGHTS_PER_AIRPLANE = f"""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.calendar import HISTORY_MONDAY, calendar_features
 from tarmac.functions.values import all_of, finite, is_filled, is_known
 from tarmac.jobs.loading import merge_history
+from tarmac.ml.features import TRAINING_COLUMNS
 from tarmac.operators.distances import PAIR
 from tarmac.operators.history import FLIGHT_IDENTITY, latest_versions
 from tarmac.operators.inspection import failed_checks, null_counts, repeatable_sample, rows_with_nulls
@@ -14,17 +15,6 @@ from tarmac.operators.ranking import top_per_group
 from tarmac.sources.warehouse import read_table
 from tarmac.workspace import new_run_folder
 
-_NEEDED_FOR_TRAINING = (
-    "arr_delay",
-    "carrier",
-    "day_of_month",
-    "day_of_week",
-    "day_of_year",
-    "dep_delay",
-    "dest",
-    "distance",
-    "origin",
-)
 _FLIGHT_SUMMARY = (*FLIGHT_IDENTITY, "dest", "dep_delay", "arr_delay")
 
 
@@ -35,7 +25,7 @@ def flight_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incomplete_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flights that lack a value needed for training, and which values they lack."""
-    lacking = rows_with_nulls(read_table(spark, data_dir, "flights"), _NEEDED_FOR_TRAINING)
+    lacking = rows_with_nulls(read_table(spark, data_dir, "flights"), sorted(TRAINING_COLUMNS))
     return lacking.select("flight_id", "carrier", "flight_date", "origin", "dest", "null_columns")
 
 

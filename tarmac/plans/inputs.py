@@ -37,5 +37,5 @@ def serving_model(spark: SparkSession, data_dir: str) -> DelayClassifier:
 def score_topic(spark: SparkSession, data_dir: str, sinks: Sequence[AnswerSink]) -> None:
     """Run the streaming scorer with the model in service until it has caught up with the topic."""
     run, messages = new_run_folder(spark, "scorer"), stream_table(spark, data_dir, "request_messages")
-    scorer = start_scorer(messages, serving_model_path(data_dir), sinks, f"{run}/quarantine", Progress(f"{run}/progress"))
-    scorer.awaitTermination()
+    model_path, progress = serving_model_path(data_dir), Progress(f"{run}/progress")
+    start_scorer(messages, model_path, sinks, f"{run}/quarantine", progress).awaitTermination()

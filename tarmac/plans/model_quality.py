@@ -14,7 +14,7 @@ from tarmac.sources.warehouse import read_table
 def score_flights_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight's predicted class and its four class probabilities."""
     scored = serving_model(spark, data_dir).score_flights(read_table(spark, data_dir, "flights"))
-    probabilities = (F.col("probabilities")[number].alias(f"probability_{number}") for number in range(len(FOUR_CLASSES)))
+    probabilities = (F.col("probabilities")[n].alias(f"probability_{n}") for n in range(len(FOUR_CLASSES)))
     return scored.select("flight_id", "prediction", *probabilities)
 
 

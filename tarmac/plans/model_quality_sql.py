@@ -39,7 +39,8 @@ CLASS_RANKING_QUALITY = f"""
                 + (count(*) OVER (PARTITION BY delay_class, round(probability, 6)) - 1) / 2 AS middle_rank
         FROM {_PER_CLASS})
     SELECT delay_class, count(*) FILTER (positive) AS positives, count(*) FILTER (NOT positive) AS negatives,
-        (sum(middle_rank) FILTER (positive) - positives * (positives + 1) / 2) / nullif(positives * negatives, 0) AS roc_area
+        (sum(middle_rank) FILTER (positive) - positives * (positives + 1) / 2)
+            / nullif(positives * negatives, 0) AS roc_area
     FROM (SELECT range::INT AS delay_class FROM range(4)) LEFT JOIN ranked USING (delay_class) GROUP BY delay_class"""
 
 _DEFECTIVE = f"""(

@@ -9,7 +9,7 @@ from tarmac.operators.distances import PAIR
 from tarmac.operators.graph import best_paths, connected_components, pagerank
 from tarmac.operators.joins import fits_broadcast, lookup
 from tarmac.sources.warehouse import read_table
-from tarmac.workspace import materialize
+from tarmac.workspace import materialize, materialize_table
 
 
 def airport_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,19 +55,14 @@ def shortest_route_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def earliest_arrivals_from_hub(spark: SparkSession, data_dir: str, connection_minutes: int = 45) -> DataFrame:
     """For every day, how early and in how few legs each airport can be reached from the busiest one."""
-    legs = (
+    legs = materialize_table(
         read_table(spark, data_dir, "flights")
         .where(is_known("flight_date", *PAIR) & (F.col("crs_arr_time") > F.col("crs_dep_time")))
-        .select(
-            "flight_id",
-            "flight_date",
-            "origin",
-            F.col("dest").alias("airport"),
-            F.unix_micros("crs_dep_time").alias("leaves"),
-            F.unix_micros("crs_arr_time").alias("cost"),
-        )
+        .groupBy("flight_date", "origin", F.col("dest").alias("airport"), F.unix_micros("crs_dep_time").alias("leaves"))
+        .agg(F.min(F.unix_micros("crs_arr_time")).alias("cost"), F.count("*").alias("flights"))
     )
-    busiest = legs.groupBy("origin").count().orderBy(F.desc("count"), "origin").first()
+    departures = legs.groupBy("origin").agg(F.sum("flights").alias("flights"))
+    busiest = departures.orderBy(F.desc("flights"), "origin").first()
     hub = F.lit(busiest["origin"] if busiest else None)
     legs = legs.where(F.col("airport") != hub)
 
@@ -77,7 +72,8 @@ def earliest_arrivals_from_hub(spark: SparkSession, data_dir: str, connection_mi
         return joined.where(F.col("leaves") >= F.col("ready"))
 
     journeys = best_paths(legs.where(F.col("origin") == hub), ["flight_date", "airport"], connect)
-    return journeys.select("flight_date", "airport", F.timestamp_micros("cost").alias("earliest_arrival"), "fewest_legs")
+    arrival = F.timestamp_micros("cost").alias("earliest_arrival")
+    return journeys.select("flight_date", "airport", arrival, "fewest_legs")
 
 
 def missing_route_distances(spark: SparkSession, data_dir: str) -> DataFrame:

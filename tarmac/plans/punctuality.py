@@ -56,7 +56,10 @@ def route_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     delay, copies, flights = F.col("arr_delay"), F.col("count"), F.col("flight_count")
     histogram = materialize(_arrivals(spark, data_dir, *PAIR).groupBy(*PAIR, "arr_delay", "carrier").count())
     cumulative = OrderedGroups(histogram, PAIR, ["arr_delay", "carrier"]).scan(
-        histogram, below=before(total(copies)), flight_count=overall(total(copies)), minutes=overall(total(copies * delay))
+        histogram,
+        below=before(total(copies)),
+        flight_count=overall(total(copies)),
+        minutes=overall(total(copies * delay)),
     )
     mean = F.col("minutes") / flights
 

@@ -11,7 +11,7 @@ from tarmac.ml.regression import fit_delay_regression
 from tarmac.operators.distances import PAIR
 from tarmac.operators.ordered import greatest, measure_periods, total
 from tarmac.operators.ranking import frequent_values
-from tarmac.operators.requests import ACCEPTED, decode_messages, judge_forms, rejected_messages
+from tarmac.operators.requests import decode_messages, judge_forms, rejected_messages
 from tarmac.plans.inputs import accepted_messages, complete_flights, serving_model
 from tarmac.sources.tables import FolderTable
 from tarmac.sources.topics import FolderTopic
@@ -59,8 +59,10 @@ def regress_request_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_route_track_record(spark: SparkSession, data_dir: str, hours: int = 720) -> DataFrame:
     """How each form's route had done in the hours before it was asked: no later flight leaks in."""
-    forms = read_table(spark, data_dir, "request_forms").select("form_id", *PAIR, F.unix_micros("received_at").alias("asked"))
-    first, last = (F.timestamp_micros(F.lit(time)) for time in forms.agg(F.min("asked") - hours * HOUR, F.max("asked")).first())
+    forms = read_table(spark, data_dir, "request_forms").select("form_id", *PAIR, "received_at")
+    asked = F.unix_micros("received_at")
+    reach = forms.agg(F.min(asked) - hours * HOUR, F.max(asked)).first()
+    first, last = (F.timestamp_micros(F.lit(micros)) for micros in reach)
     arrivals = materialize(
         read_table(spark, data_dir, "flights")
         .where(is_known(*PAIR) & is_finite("arr_delay") & F.col("crs_arr_time").between(first, last))
@@ -76,7 +78,7 @@ def request_route_track_record(spark: SparkSession, data_dir: str, hours: int =
         periods=forms,
         events=arrivals,
         keys=PAIR,
-        period_end=F.col("asked"),
+        period_end=asked,
         event_time=F.unix_micros("crs_arr_time"),
         length=hours * HOUR,
         recent_flights=total("flights"),
@@ -94,11 +96,7 @@ def request_route_track_record(spark: SparkSession, data_dir: str, hours: int =
 
 def decode_request_messages(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """The whole topic as typed columns with a verdict per message. Rejected messages are quarantined."""
-    decoded = materialize_table(
-        decode_messages(read_table(spark, data_dir, "request_messages")).withColumn(
-            "payload", F.when(F.col("verdict") != ACCEPTED, F.col("payload"))
-        )
-    )
+    decoded = materialize_table(decode_messages(read_table(spark, data_dir, "request_messages")))
     rejected = rejected_messages(decoded)
     FolderTable(spark, quarantine_path or new_run_folder(spark, "quarantine"), rejected.schema).replace(rejected)
     return decoded.drop("appended_at", "payload")

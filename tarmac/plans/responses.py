@@ -7,7 +7,7 @@ from tarmac.functions.calendar import utc_day
 from tarmac.functions.delay_classes import FOUR_CLASSES
 from tarmac.functions.values import is_finite, is_known
 from tarmac.jobs.batch_scoring import rescore_store
-from tarmac.operators.ordered import OrderedGroups, after, least
+from tarmac.operators.ordered import with_next_event
 from tarmac.operators.responses import find_responses, with_envelope, with_status
 from tarmac.plans.inputs import serving_model
 from tarmac.sources.stores import ResponseFolder
@@ -31,8 +31,9 @@ def prediction_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stored answers fall in each class, and their share of all answers."""
     counts = read_table(spark, data_dir, "stored_responses").groupBy(F.col("prediction").cast("int")).count()
     # A stored class is one byte, so the list below has 257 entries at most.
-    with_total = counts.agg(F.collect_list(F.struct("prediction", "count")).alias("classes"), F.sum("count").alias("all"))
-    return with_total.select("all", F.inline("classes")).select(
+    classes = F.collect_list(F.struct("prediction", "count")).alias("classes")
+    with_total = counts.agg(classes, F.sum("count").alias("all")).select("all", F.inline("classes"))
+    return with_total.select(
         "prediction",
         FOUR_CLASSES.label("prediction").alias("delay_label"),
         F.col("count").alias("response_count"),
@@ -41,25 +42,21 @@ def prediction_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored answer beside the first flight of its carrier, route and day that left after it was asked.
-
-    Answers and flights are laid on one timeline, where an answer only has to look for the next flight.
-    """
+    """Each stored answer beside the first flight of its carrier, route and day that left after it was asked."""
     service = ["carrier", "origin", "dest", "flight_date"]
-    answers = read_table(spark, data_dir, "stored_responses").withColumn("flight_date", utc_day("flight_date"))
-    flights = read_table(spark, data_dir, "flights").where(is_known(*service, "crs_dep_time") & is_finite("arr_delay"))
-    timeline = answers.select(*service, F.col("search_timestamp").alias("time"), "request_id", "prediction").unionByName(
-        flights.select(*service, F.col("crs_dep_time").alias("time"), "flight_id", "arr_delay"), allowMissingColumns=True
+    answers = (
+        read_table(spark, data_dir, "stored_responses")
+        .withColumn("flight_date", utc_day("flight_date"))
+        .select(*service, F.col("search_timestamp").alias("time"), "request_id", F.col("prediction").cast("int"))
     )
-    is_flight = is_known("flight_id")
-    earliest_then_last_loaded = F.when(is_flight, F.struct("time", F.bitwise_not("flight_id"), "flight_id", "arr_delay"))
-    matched = (
-        OrderedGroups(timeline, service, ["time", "flight_id", "request_id"])
-        .scan(timeline, next=after(least(earliest_then_last_loaded)))
-        .where(~is_flight)
-        .withColumn("next", F.when(is_known("time"), F.col("next")))
-        .select("request_id", F.col("prediction").cast("int"), "next.flight_id", "next.arr_delay")
+    last_loaded_first = F.struct(F.bitwise_not("flight_id"), "flight_id", "arr_delay")
+    flights = (
+        read_table(spark, data_dir, "flights")
+        .where(is_known(*service, "crs_dep_time") & is_finite("arr_delay"))
+        .select(*service, F.col("crs_dep_time").alias("time"), last_loaded_first.alias("flight"))
     )
+    matched = with_next_event(answers, flights, service, "time", "flight")
+    matched = matched.select("request_id", "prediction", "flight.flight_id", "flight.arr_delay")
     return matched.withColumn("actual_class", FOUR_CLASSES.classify()).withColumn(
         "is_correct", F.col("prediction") == F.col("actual_class")
     )
@@ -68,6 +65,6 @@ def stored_prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def rescore_stored_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored answer's class before and after a working copy of the store is scored by today's model."""
     store = ResponseFolder(spark, new_run_folder(spark, "responses"))
-    store.replace(read_table(spark, data_dir, "stored_responses"))
+    store.start_from(read_table(spark, data_dir, "stored_responses"))
     rescored = rescore_store(store, serving_model(spark, data_dir))
     return rescored.select("request_id", "old_prediction", F.col("prediction").alias("new_prediction"), "changed")

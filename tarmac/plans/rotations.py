@@ -25,7 +25,8 @@ def inbound_delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knock_on_delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of two or more connected legs of one airplane and day that all arrived very late."""
-    legs, rotations = _legs(read_table(spark, data_dir, "flights"), previous_columns=["arr_delay", "flight_date", "dest"])
+    flights = read_table(spark, data_dir, "flights")
+    legs, rotations = _legs(flights, previous_columns=["arr_delay", "flight_date", "dest"])
     continues = (
         is_very_late("previous.arr_delay")
         & (F.col("previous.flight_date") == F.col("flight_date"))
@@ -69,7 +70,8 @@ def airplane_carrier_periods(spark: SparkSession, data_dir: str) -> DataFrame:
         position=before(row_count()),
         all_flights=overall(row_count()),
     ).where(~F.col("previous.carrier").eqNullSafe(F.col("carrier")))
-    periods = in_time.scan(changes, earlier=before(row_count()), next=after(least(F.struct("position", "crs_dep_time"))))
+    next_change = after(least(F.struct("position", "crs_dep_time")))
+    periods = in_time.scan(changes, earlier=before(row_count()), next=next_change)
     return periods.select(
         "tail_num",
         (F.col("earlier") + 1).cast("int").alias("period_no"),

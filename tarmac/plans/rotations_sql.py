@@ -28,7 +28,8 @@ KNOCK_ON_DELAY_CHAINS = f"""
 
 AIRPLANE_CARRIER_PERIODS = """
     WITH marked AS (
-        SELECT *, if(lag(carrier) OVER (PARTITION BY tail_num ORDER BY crs_dep_time, flight_id) = carrier, 0, 1) AS starts
+        SELECT *,
+            if(lag(carrier) OVER (PARTITION BY tail_num ORDER BY crs_dep_time, flight_id) = carrier, 0, 1) AS starts
         FROM flights WHERE tail_num <> '' AND carrier IS NOT NULL AND crs_dep_time IS NOT NULL),
     numbered AS (
         SELECT *, sum(starts) OVER (PARTITION BY tail_num ORDER BY crs_dep_time, flight_id)::INT AS period_no

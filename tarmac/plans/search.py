@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.values import is_filled
-from tarmac.operators.joins import lookup
+from tarmac.operators.joins import join_many_to_many
 from tarmac.operators.search import SearchForm, SearchLog, with_navigation
 from tarmac.sources.warehouse import read_table
 from tarmac.workspace import materialize
@@ -33,7 +33,8 @@ def search_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_page_navigation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight search's number of hits and the ranges of its next and previous pages."""
-    totals = SearchLog(_searches(spark, data_dir, "flights"), FLIGHT_SEARCH).totals(read_table(spark, data_dir, "flights"))
+    log = SearchLog(_searches(spark, data_dir, "flights"), FLIGHT_SEARCH)
+    totals = log.totals(read_table(spark, data_dir, "flights"))
     return with_navigation(totals, FLIGHT_SEARCH.page_size).drop("start", "end")
 
 
@@ -42,7 +43,7 @@ def flight_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     key = ["carrier", "day", "flight_num"]
     asked = _searches(spark, data_dir, "flight").withColumnRenamed("flight_date", "day").where(is_filled(*key))
     flights = read_table(spark, data_dir, "flights").select(*_DETAILS, F.col("flight_date").cast("string").alias("day"))
-    return lookup(flights, asked.select("search_id", *key), key, "inner").select("search_id", *_DETAILS)
+    return join_many_to_many(flights, asked.select("search_id", *key), key).select("search_id", *_DETAILS)
 
 
 def search_airplanes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 
 def _searches(page_kind: str, page_size: int) -> str:
     return f"""(
-        SELECT *, greatest(start_offset, 0)::BIGINT AS page_start, coalesce(end_offset, page_start + {page_size}) AS page_end
+        SELECT *, greatest(start_offset, 0)::BIGINT AS page_start,
+            coalesce(end_offset, page_start + {page_size}) AS page_end
         FROM search_requests WHERE page_kind = '{page_kind}')"""
 
 
@@ -35,7 +36,8 @@ SEARCH_FLIGHTS = f"""
 SEARCH_PAGE_NAVIGATION = _navigation("flights", 15, _FLIGHT_MATCHES)
 
 FLIGHT_DETAIL = """
-    SELECT search_id, flight_id, f.carrier, f.flight_num, f.origin, f.dest, f.tail_num, f.flight_date, air_time, distance
+    SELECT search_id, flight_id, f.carrier, f.flight_num, f.origin, f.dest, f.tail_num, f.flight_date,
+        air_time, distance
     FROM search_requests s JOIN flights f
         ON s.carrier = f.carrier AND s.flight_date = f.flight_date::VARCHAR AND s.flight_num = f.flight_num
     WHERE page_kind = 'flight' AND s.carrier <> '' AND s.flight_num <> ''"""

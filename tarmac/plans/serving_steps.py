@@ -42,7 +42,8 @@ def enrich_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stamp_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each form's id, supplied or new, and its time."""
-    return materialize(stamp(read_table(spark, data_dir, "request_forms")).select("form_id", "request_id", "request_time"))
+    stamped = stamp(read_table(spark, data_dir, "request_forms"))
+    return materialize(stamped.select("form_id", "request_id", "request_time"))
 
 
 def encode_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +64,8 @@ def read_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """An archive of every message that a subscriber to the topic receives."""
     run = new_run_folder(spark, "topic-archive")
     archive = FolderTable(spark, f"{run}/messages", TABLES["request_messages"])
-    start(stream_table(spark, data_dir, "request_messages"), archive.append, Progress(f"{run}/progress")).awaitTermination()
+    messages = stream_table(spark, data_dir, "request_messages")
+    start(messages, archive.append, Progress(f"{run}/progress")).awaitTermination()
     return archive.read()
 
 
@@ -82,7 +84,8 @@ def load_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid form's class under the model in service, once that has been loaded from a model folder."""
     path = new_run_folder(spark, "model")
     serving_model(spark, data_dir).save(spark, path)
-    return DelayClassifier.load(spark, path).score_requests(enriched_forms(spark, data_dir)).select("form_id", "prediction")
+    model = DelayClassifier.load(spark, path)
+    return model.score_requests(enriched_forms(spark, data_dir)).select("form_id", "prediction")
 
 
 def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,4 +54,5 @@ SINK_CONSOLE = f"SELECT prediction, count(*) AS answer_count FROM {SCORED_MESSAG
 SCAN_RESPONSES = "SELECT * FROM stored_responses"
 
 LABEL_PREDICTIONS = f"""
-    SELECT request_id, prediction::INT AS prediction, {delay_label("prediction")} AS delay_label FROM stored_responses"""
+    SELECT request_id, prediction::INT AS prediction, {delay_label("prediction")} AS delay_label
+    FROM stored_responses"""

@@ -49,7 +49,8 @@ def _int(name: str) -> str:
 
 
 def _instant(name: str) -> str:
-    return f"CASE WHEN regexp_full_match({_text(name)}, '{_ISO_INSTANT}') THEN try_cast({_text(name)} AS TIMESTAMPTZ) END"
+    text = _text(name)
+    return f"CASE WHEN regexp_full_match({text}, '{_ISO_INSTANT}') THEN try_cast({text} AS TIMESTAMPTZ) END"
 
 
 HISTORY = f"""(

@@ -20,7 +20,7 @@ from tarmac.workspace import new_run_folder
 def score_stream_to_keyed_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response store after the request stream has been scored into it: the last answer per id."""
     store = ResponseFolder(spark, new_run_folder(spark, "responses"))
-    store.replace(read_table(spark, data_dir, "stored_responses"))
+    store.start_from(read_table(spark, data_dir, "stored_responses"))
     score_topic(spark, data_dir, [store, Console()])
     return store.read()
 

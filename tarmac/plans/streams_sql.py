@@ -3,7 +3,8 @@
 from tarmac.plans.shared_sql import ACCEPTED, HISTORY, MESSAGES, SCORED_MESSAGES
 
 RESPONSE_COLUMNS = """
-    request_id, origin, try_cast(day_of_week AS TINYINT) AS day_of_week, try_cast(day_of_year AS SMALLINT) AS day_of_year,
+    request_id, origin, try_cast(day_of_week AS TINYINT) AS day_of_week,
+    try_cast(day_of_year AS SMALLINT) AS day_of_year,
     try_cast(day_of_month AS TINYINT) AS day_of_month, dest, try_cast(trunc(dep_delay) AS SMALLINT) AS dep_delay,
     request_time AS search_timestamp, flight_date::TIMESTAMPTZ AS flight_date, carrier, distance,
     origin || '-' || dest AS route, prediction::TINYINT AS prediction"""

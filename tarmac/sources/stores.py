@@ -29,14 +29,26 @@ class AnswerSink(Protocol):
         """Take one micro-batch of scored requests. Writing the same batch again must do no harm."""
 
 
-class ResponseFolder(KeyedTable):
-    """The keyed store as Parquet files."""
+class ResponseFolder:
+    """The keyed store as Parquet files.
+
+    Its ``table`` also notes which message each row answers, so the last message of a request wins even when
+    the files of a backlog are scored out of order.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, TABLES["stored_responses"], ["request_id"])
+        schema = f"{TABLES['stored_responses']}, message_id bigint"
+        self.table = KeyedTable(spark, path, schema, ["request_id"], sequence="message_id")
+
+    def start_from(self, responses: DataFrame) -> None:
+        """Make these responses the whole store. Any message replaces them."""
+        self.table.replace(responses.withColumn("message_id", F.lit(None)))
 
     def write(self, scored: DataFrame, batch: Batch) -> None:
-        self.upsert(as_responses(last_per_request(scored)), batch)
+        self.table.upsert(as_responses(last_per_request(scored), "message_id"), batch)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("message_id")
 
 
 class DocumentFolder:
@@ -92,16 +104,18 @@ class MongoDocuments:
         return from_documents(reader.options(**self._options).load())
 
 
-class AnswerLog(FolderTable):
+class AnswerLog:
     """An audit trail of which model version gave which answer to which message."""
 
-    _SCHEMA = "message_id bigint, request_id string, model_version int, prediction int"
-
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, self._SCHEMA)
+        schema = "message_id bigint, request_id string, model_version int, prediction int"
+        self._table = FolderTable(spark, path, schema)
 
     def write(self, scored: DataFrame, batch: Batch) -> None:
-        self.append(scored.select(*self._schema.names), batch)
+        self._table.append(scored.select("message_id", "request_id", "model_version", "prediction"), batch)
+
+    def read(self) -> DataFrame:
+        return self._table.read()
 
 
 class Console:

@@ -102,17 +102,24 @@ class FolderTable:
 class KeyedTable(FolderTable):
     """A table with one row per key, where a later write replaces the whole row.
 
-    An upsert writes only its own rows, and reading picks each key's newest. The rows of one write must
-    have distinct keys, so no key has more stored rows than there are writes.
+    An upsert writes only its own rows, and reading picks each key's newest. With a ``sequence`` column its
+    highest value wins instead, in whatever order the writes came. The rows of one write must have
+    distinct keys, so no key has more stored rows than there are writes.
     """
 
+    # The writes are folded into one when they are at least this many, and so many that rewriting the
+    # table costs no more than this for each of them.
     COMPACT_AFTER_WRITES = 100
+    COMPACT_BYTES_PER_WRITE = 128 * 2**20
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], sequence: str | None = None
+    ) -> None:
         super().__init__(spark, path, schema)
-        self._keys = list(keys)
         self._columns = self._schema.fieldNames()
         self._schema = StructType([*self._schema, *StructType.fromDDL("_withdrawn boolean, _version bigint")])
+        precedence = [sequence, "_version"] if sequence else ["_version"]
+        self._newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, precedence))
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """All rows, or those that equal one of the distinct ``matching`` rows, made of key columns."""
@@ -121,8 +128,7 @@ class KeyedTable(FolderTable):
         if live and matching is not None:
             stored = lookup(stored, matching, matching.columns, "left_semi")
         if len(live) > 1:
-            age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("_version")))
-            stored = stored.withColumn("_age", age).where(F.col("_age") == 1)
+            stored = stored.withColumn("_age", F.row_number().over(self._newest_first)).where(F.col("_age") == 1)
         return stored.where(~F.col("_withdrawn")).select(*self._columns)
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -130,10 +136,15 @@ class KeyedTable(FolderTable):
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None, withdraw: Column | bool = False) -> None:
         """Insert or replace ``rows``, but take out the keys of those for which ``withdraw`` is true."""
-        if len(self._live()) >= self.COMPACT_AFTER_WRITES:
+        if self._is_fragmented():
             self.replace(self.read())
         self._write_once(rows.withColumn("_withdrawn", F.lit(withdraw)), batch)
 
+    def _is_fragmented(self) -> bool:
+        live = self._live()
+        affordable = len(live) * self.COMPACT_BYTES_PER_WRITE
+        return len(live) >= self.COMPACT_AFTER_WRITES and self._folder.size_in_bytes(live[-1]) <= affordable
+
     def _save(self, rows: DataFrame, version: Version) -> None:
         numbered = rows.withColumn("_version", F.lit(version.number))
         super()._save(numbered.select(*(F.col(field.name).cast(field.dataType) for field in self._schema)), version)

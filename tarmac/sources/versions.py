@@ -1,8 +1,7 @@
 """Writing to a location so that readers see all of a write or none of it.
 
-Every write goes to a new subfolder and counts once an empty marker of the same name stands in
-``_committed``. A write that stops midway is never seen, and nothing is overwritten or deleted.
-A location has one writer at a time.
+Every write goes to a new subfolder and counts once that holds a ``_COMMITTED`` marker. A write that
+stops midway is never seen, and nothing is overwritten or deleted. A location has one writer at a time.
 """
 
 import uuid
@@ -12,6 +11,8 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+_MARKER = "_COMMITTED"
+
 
 class Version(NamedTuple):
     """One committed write. ``tag`` is the writer's note on it and holds no dot or slash."""
@@ -28,11 +29,12 @@ class VersionedFolder:
         self._files = self._hadoop_path(self._root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def newest_first(self) -> Iterator[Version]:
-        markers = self._files.globStatus(self._hadoop_path(f"{self._root}/_committed/*"))
-        for index in reversed(range(len(markers))):
-            name = markers[index].getPath().getName()
-            number, tag, _ = name.split(".")
-            yield Version(int(number), tag, f"{self._root}/{name}")
+        folders = self._files.globStatus(self._hadoop_path(f"{self._root}/[0-9]*.*.*"))
+        for index in reversed(range(len(folders))):
+            name = folders[index].getPath().getName()
+            if self._files.exists(self._hadoop_path(f"{self._root}/{name}/{_MARKER}")):
+                number, tag, _ = name.split(".")
+                yield Version(int(number), tag, f"{self._root}/{name}")
 
     def newest(self) -> Version | None:
         return next(self.newest_first(), None)
@@ -42,9 +44,12 @@ class VersionedFolder:
         """A version to write to, committed when the block ends without an error."""
         newest = self.newest()
         number = newest.number + 1 if newest else 1
-        name = f"{number:010d}.{tag}.{uuid.uuid4().hex[:8]}"
-        yield Version(number, tag, f"{self._root}/{name}")
-        self.write_text(f"{self._root}/_committed/{name}", "")
+        version = Version(number, tag, f"{self._root}/{number:010d}.{tag}.{uuid.uuid4().hex[:8]}")
+        yield version
+        self.write_text(f"{version.path}/{_MARKER}", "")
+
+    def size_in_bytes(self, version: Version) -> int:
+        return self._files.getContentSummary(self._hadoop_path(version.path)).getLength()
 
     def write_text(self, path: str, text: str) -> None:
         """Create a small file, such as a model's settings."""

@@ -51,7 +51,8 @@ def start_route_board(messages: DataFrame, model: DelayClassifier, path: str, pr
     keys = ["carrier", "origin", "dest"]
     latest = F.max(F.struct("request_time", "message_id", "request_id", "dep_delay", "prediction"))
     shown = (latest[name].alias(name) for name in ("request_id", "request_time", "dep_delay", "prediction"))
-    board = _scored(messages, model, "request_time", *keys).groupBy(*keys).agg(F.count("*").alias("request_count"), *shown)
+    scored = _scored(messages, model, "request_time", *keys)
+    board = scored.groupBy(*keys).agg(F.count("*").alias("request_count"), *shown)
     return _keep_current(board, keys, path, progress)
 
 

@@ -1,6 +1,6 @@
 """Starting a checkpointed streaming query that hands each micro-batch to a function."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -72,6 +72,17 @@ def start_stateful(
     return TableJob(start(stream, handle, progress, output_mode), table)
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all the queries have ended. The first failure stops the others and is raised."""
+    waiting = list(queries)
+    try:
+        while waiting:
+            waiting = [query for query in waiting if not query.awaitTermination(1)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 @contextmanager
 def running(query: StreamingQuery) -> Iterator[None]:
     """Let a query run during the block, then catch up with all that was sent in it, and stop it."""

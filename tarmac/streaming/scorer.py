@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.ml.classifier import DelayClassifier
 from tarmac.ml.model_folder import ModelFolder
-from tarmac.operators.requests import ACCEPTED, accepted_requests, decode_messages, rejected_messages
+from tarmac.operators.requests import accepted_requests, decode_messages, rejected_messages
 from tarmac.sources.stores import AnswerSink
 from tarmac.sources.tables import Batch, FolderTable
 from tarmac.streaming.runner import Progress, start
@@ -39,9 +39,7 @@ def start_scorer(
         nonlocal model
         if follow_model and (saved := models.current()) and saved.version != model.version:
             model = DelayClassifier.load(spark, model_path)
-        scored = model.score_requests(decoded).withColumns(
-            {"model_version": F.lit(model.version), "payload": F.when(F.col("verdict") != ACCEPTED, F.col("payload"))}
-        )
+        scored = model.score_requests(decoded).withColumn("model_version", F.lit(model.version))
         with cached(scored):
             quarantine.append(rejected_messages(scored), batch)
             for sink in sinks:

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tarmac.ml.features import CATEGORIES, FEATURES
+from tarmac.ml.forest import Node
 from tarmac.schemas import TABLES
 
 _ARROW_TYPES = {
@@ -39,13 +40,15 @@ _NOT_FINITE = [None, math.nan, math.inf, -math.inf]
 _TYPED_NUMBERS = ["5", "-7.9", " 12 ", "+.5", "1e2", "90", "40000", "1e999", "1d", "nan", "7,5", "\t3", "", None]
 _TYPED_DATES = ["2024-12-11", "2024-02-29", "20241225", "2024-12-15T23:15:00-08:00", "1500-03-01", "9999-12-31"]
 _BAD_DATES = ["2024-02-30", "2024-1211", " 2024-12-11", "2024-12-11 ", "2024", "0000-01-01", "", None]
+_MISTYPED = [None, "n/a", "12", True, 2.5, 7310, 2**31 - 1, [1], {"a": 1}]
 _BROKEN_JSON = ["", "  ", "null", "[]", "12", "ping", '{"UUID": "cut', '{"Dest": "AAA"} more', '[{"Dest": "AAA"}]']
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Add one Parquet file to each named table. Columns that a row leaves out are null."""
     for name, rows in tables.items():
-        schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in re.findall(r"(\w+) ([\w<>]+)", TABLES[name]))
+        columns = re.findall(r"(\w+) ([\w<>]+)", TABLES[name])
+        schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in columns)
         # A running stream must not see the file before it is whole.
         hidden = folder / f"{name}.parquet" / "_unfinished"
         hidden.parent.mkdir(parents=True, exist_ok=True)
@@ -107,8 +110,7 @@ def awkward_tables(seed: int = 7, size: int = 900) -> dict[str, list[dict]]:
 
 
 def _leaf(tree_id: int, node_id: int, class_counts: list[float]) -> dict:
-    blank = {"node_kind": "leaf", "feature": "", "threshold": 0.0, "left_values": [], "left_child": -1, "right_child": -1}
-    return {"tree_id": tree_id, "node_id": node_id, "class_counts": class_counts, **blank}
+    return Node(tree_id, node_id, "leaf", "", 0.0, [], -1, -1, class_counts)._asdict()
 
 
 class _Draw(random.Random):
@@ -158,7 +160,7 @@ class _Draw(random.Random):
         if self.random() < 0.05:
             return self.choice(_BROKEN_JSON)
         if self.random() < 0.3:
-            record[self.choice(list(record))] = self.choice([None, "n/a", "12", True, 2.5, 7310, 2**31 - 1, [1], {"a": 1}])
+            record[self.choice(list(record))] = self.choice(_MISTYPED)
         if self.random() < 0.1:
             del record[self.choice(list(record))]
         return json.dumps(record | self.mostly({}, [{"Source": {"Origin": "nested"}}, {"origin": "lower"}]))
@@ -214,7 +216,8 @@ class _Draw(random.Random):
     def response(self, request_id: str, flights: list[dict]) -> dict:
         flight = self.choice(flights)
         day, leaves = flight["flight_date"], flight["crs_dep_time"]
-        return {name: flight[name] for name in ("carrier", "origin", "dest", "distance", "day_of_month", "day_of_year")} | {
+        copied = ("carrier", "origin", "dest", "distance", "day_of_month", "day_of_year")
+        return {name: flight[name] for name in copied} | {
             "request_id": request_id,
             "day_of_week": self.choice([0, 3, 6, 127, None]),
             "dep_delay": self.choice([-20, 0, 45, None]),

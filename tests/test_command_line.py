@@ -4,6 +4,7 @@ The real connectors need servers. In their place the tests register data sources
 in files. That checks the options, column names and types that are handed over.
 """
 
+import bz2
 import json
 import uuid
 from pathlib import Path
@@ -22,6 +23,7 @@ from pyspark.sql.datasource import (
 
 from tarmac.cli import main
 from tarmac.sources.stores import CassandraResponses, DocumentFolder, MongoDocuments
+from tarmac.sources.tables import FolderTable
 from tarmac.sources.topics import KafkaTopic
 from tests.comparison import assert_rows
 from tests.made_up import NOON, read_rows, stump
@@ -89,7 +91,10 @@ def stand_in(format_name, root, address_options, declared_schema):
 def data_dir(warehouse):
     form = {"received_at": NOON, "carrier": "X1", "flight_date": "2024-12-12", "origin": "HUB", "dest": "Zürich"}
     return warehouse(
-        request_forms=[form | {"form_id": 1, "request_id": "late", "dep_delay": "90"}, form | {"form_id": 2, "dep_delay": "0"}],
+        request_forms=[
+            form | {"form_id": 1, "request_id": "late", "dep_delay": "90"},
+            form | {"form_id": 2, "dep_delay": "0"},
+        ],
         route_distances=[],
         forest_nodes=stump(),
     )
@@ -121,7 +126,8 @@ def test_from_raw_files_to_a_reply_on_folders(spark, tiny_dir, data_dir, tmp_pat
 def test_publishing_and_scoring_through_connectors(spark, data_dir, tmp_path, capsys, monkeypatch):
     for connector in (KafkaTopic, CassandraResponses, MongoDocuments):
         monkeypatch.setattr(connector, "FORMAT", f"files_for_{connector.__name__}")
-    spark.dataSource.register(stand_in(KafkaTopic.FORMAT, tmp_path, ["kafka.bootstrap.servers", "topic", "subscribe"], RECORD))
+    topic_options = ["kafka.bootstrap.servers", "topic", "subscribe"]
+    spark.dataSource.register(stand_in(KafkaTopic.FORMAT, tmp_path, topic_options, RECORD))
     spark.dataSource.register(stand_in(CassandraResponses.FORMAT, tmp_path, ["keyspace", "table"], KEYED_TABLE))
     spark.dataSource.register(stand_in(MongoDocuments.FORMAT, tmp_path, ["database", "collection"], None))
     topic, store, documents = "kafka://broker/requests", "cassandra://space/responses", "mongo://base/answers"
@@ -133,7 +139,8 @@ def test_publishing_and_scoring_through_connectors(spark, data_dir, tmp_path, ca
     folders = {name: tmp_path / name for name in ("quarantine", "progress")}
     run("score", topic=topic, model=f"{data_dir}/forest_nodes.parquet", store=store, documents=documents, **folders)
     assert reply(capsys, store, "late")["prediction"].items() >= {"Dest": "Zürich", "Prediction": 3}.items()
-    assert_rows(MongoDocuments(spark, "base", "answers").read().select("dep_delay", "prediction"), [(90.0, 3.0), (0.0, 1.0)])
+    collection = MongoDocuments(spark, "base", "answers").read()
+    assert_rows(collection.select("dep_delay", "prediction"), [(90.0, 3.0), (0.0, 1.0)])
     assert len(set(pq.read_table(tmp_path / "base" / "answers")["_id"].to_pylist())) == 2
 
 
@@ -142,3 +149,18 @@ def test_queries_and_the_daily_batch(spark, data_dir, tmp_path, capsys):
     assert pq.read_table(tmp_path / "result")["verdict"].to_pylist() == ["ok", "ok"]
     run("daily", data=data_dir, model=f"{data_dir}/forest_nodes.parquet", output=tmp_path / "daily", day=NOON.date())
     assert "Very Late (30+ Minutes Late)" in capsys.readouterr().out
+
+
+def test_watching_the_topic_and_the_history_folder(spark, data_dir, tmp_path, capsys):
+    model, topic = f"{data_dir}/forest_nodes.parquet", tmp_path / "topic"
+    run("publish", data=data_dir, topic=topic, output=tmp_path / "publisher")
+    run("watch", topic=topic, model=model, output=tmp_path / "figures", progress=tmp_path / "watched")
+    assert FolderTable(spark, tmp_path / "figures" / "health").read().first()["accepted"] == 2
+
+    folders = {name: tmp_path / name for name in ("input", "table", "quarantine", "progress")}
+    folders["input"].mkdir()
+    for delay in (10, 45):
+        line = json.dumps({"Origin": "HUB", "Dest": "AAA", "FlightDate": "2024-05-02T00:00:00Z", "ArrDelay": delay})
+        (folders["input"] / f"{delay}.jsonl.bz2").write_bytes(bz2.compress(line.encode()))
+        run("route-totals", **folders)
+    assert "27.5" in capsys.readouterr().out

@@ -21,10 +21,8 @@ from tests.made_up import NOON, read_rows, write_tables
 def crowded_dir(tmp_path_factory):
     """Enough different delays and airplanes at one airport that the sketches can no longer be exact."""
     draw = random.Random(11)
-    flights = [
-        {"origin": "HUB", "flight_date": NOON.date(), "arr_delay": draw.gauss(0, 30), "tail_num": f"N{draw.getrandbits(17)}"}
-        for _ in range(150_000)
-    ]
+    hub = {"origin": "HUB", "flight_date": NOON.date()}
+    flights = [hub | {"arr_delay": draw.gauss(0, 30), "tail_num": f"N{draw.getrandbits(17)}"} for _ in range(150_000)]
     return write_tables(tmp_path_factory.mktemp("crowded"), flights=flights)
 
 
@@ -77,7 +75,7 @@ def test_popular_routes(spark, request, folder):
 def test_frequent_values_among_far_more_values_than_the_sketches_hold(spark):
     place = F.col("id") % 1000
     origin = F.when(place < 333, "hot").when(place < 338, "just enough").when(place < 341, "too few")
-    rows = spark.range(1_000_000).select(F.coalesce(origin, F.col("id").cast("string")).alias("a"), F.lit("").alias("b"))
+    rows = spark.range(1_000_000).select(F.coalesce(origin, F.col("id").cast("string")), F.lit("")).toDF("a", "b")
     counts = Counter({("hot", ""): 333_000, ("just enough", ""): 5000, ("too few", ""): 3000})
     counts |= Counter((number, "") for number in range(659_000))
     assert_frequent(frequent_values(rows, ["a", "b"], 0.005), counts)

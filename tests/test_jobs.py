@@ -33,14 +33,16 @@ BAD_FORMS = f"SELECT * FROM request_forms SEMI JOIN (FROM {TYPED_FORMS} WHERE fl
 
 def history_file(data_dir, folder):
     path = folder / "history.jsonl.bz2"
-    path.write_bytes(bz2.compress("".join(f"{row['raw_line']}\n" for row in read_rows(data_dir, "history_lines")).encode()))
+    text = "".join(f"{row['raw_line']}\n" for row in read_rows(data_dir, "history_lines"))
+    path.write_bytes(bz2.compress(text.encode()))
     return str(path)
 
 
 def test_ingest_types_every_line_or_quarantines_it_and_a_rerun_replaces_both(spark, awkward_dir, tmp_path):
     for _ in range(2):
         ingest_history(spark, history_file(awkward_dir, tmp_path), tmp_path / "table", tmp_path / "quarantine")
-    assert_matches_sql(FolderTable(spark, tmp_path / "table").read(), f"SELECT * EXCLUDE (line_id) FROM {HISTORY}", awkward_dir)
+    records = f"SELECT * EXCLUDE (line_id) FROM {HISTORY}"
+    assert_matches_sql(FolderTable(spark, tmp_path / "table").read(), records, awkward_dir)
     malformed = f"SELECT raw_line, 'malformed' AS reason FROM history_lines ANTI JOIN {HISTORY} USING (line_id)"
     assert_matches_sql(FolderTable(spark, tmp_path / "quarantine").read(), malformed, awkward_dir)
 
@@ -53,7 +55,8 @@ def test_distances_are_upserted_and_loading_twice_changes_nothing(spark, tmp_pat
     assert_rows(load("first.csv", "A,B,900", "B,A,910"), [("A", "B", 900.0), ("B", "A", 910.0)])
     for name in ("second.csv", "again.csv"):
         load(name, "A,B,100", "", "A,B,200", "A,C,5", "A,D,far")
-        assert_rows(distance_table(spark, tmp_path / "table").read(), [("A", "B", 200.0), ("B", "A", 910.0), ("A", "C", 5.0)])
+        stored = distance_table(spark, tmp_path / "table").read()
+        assert_rows(stored, [("A", "B", 200.0), ("B", "A", 910.0), ("A", "C", 5.0)])
         assert_rows(FolderTable(spark, tmp_path / "quarantine").read(), [("A,D,far",)])
 
 
@@ -155,7 +158,7 @@ def test_rerunning_a_day_replaces_only_that_day(strained, awkward_dir, tmp_path)
 def test_rescoring_touches_only_the_class_and_only_once(spark, awkward_dir, tmp_path):
     stored, model = read_table(spark, awkward_dir, "stored_responses"), serving_model(spark, awkward_dir)
     store = ResponseFolder(spark, tmp_path)
-    store.replace(stored)
+    store.start_from(stored)
     first = rescore_store(store, model)
     assert_rows(store.read().drop("prediction"), rows_of(stored.drop("prediction")))
     assert rescore_store(store, model).where("changed").isEmpty()
@@ -167,7 +170,8 @@ def test_unanswered_requests_are_replayed_unchanged(spark, awkward_dir, tmp_path
     topic = FolderTopic(str(tmp_path))
     backlog = replay_unanswered(*tables, topic)
     payloads = {row["message_id"]: row["payload"] for row in read_rows(awkward_dir, "request_messages")}
-    assert_rows(topic.read(spark).select("payload"), [(payloads[row["replay_message_id"]],) for row in backlog.collect()])
+    expected = [(payloads[row["replay_message_id"]],) for row in backlog.collect()]
+    assert_rows(topic.read(spark).select("payload"), expected)
 
 
 def test_decoding_the_topic_quarantines_what_it_rejects(spark, awkward_dir, tmp_path):
@@ -181,7 +185,8 @@ def test_a_poll_gets_its_prediction_or_is_told_to_wait(spark, warehouse):
         stored_responses=[{"request_id": "known", "search_timestamp": NOON, "prediction": 2}],
         status_polls=[{"request_id": name, "polled_at": NOON} for name in ("known", "KNOWN")],
     )
-    replies = {row["request_id"]: json.loads(row["envelope"]) for row in responses.request_status(spark, data_dir).collect()}
+    answered = responses.request_status(spark, data_dir).collect()
+    replies = {row["request_id"]: json.loads(row["envelope"]) for row in answered}
     prediction = replies["known"].pop("prediction")
     assert replies == {"known": {"status": "OK", "id": "known"}, "KNOWN": {"status": "WAIT", "id": "KNOWN"}}
     assert len(prediction) == 13

@@ -46,7 +46,7 @@ def made_up_flight(number, **changes):
 
 
 def test_a_request_gets_the_features_that_its_flight_had_in_training(spark, warehouse):
-    form = {"form_id": 1, "dep_delay": "5", "carrier": "X1", "flight_date": "2024-12-15", "origin": "HUB", "dest": "AAA"}
+    form = made_up_flight(1, dep_delay="5", flight_date="2024-12-15")
     data_dir = warehouse(flights=[made_up_flight(1)], request_forms=[form], route_distances=[made_up_flight(1)])
     flights = complete_flights(spark, data_dir)
     vocabularies = Vocabularies.fit(flights)
@@ -183,7 +183,8 @@ def test_quarterly_backtest(spark, sample_dir):
             FROM flights WHERE {COMPLETE})
         SELECT quarter_start, (SELECT count(*) FROM dated WHERE quarter_start < d.quarter_start) AS train_rows,
             count(*) AS test_rows,
-            avg((class = (SELECT mode(class) FROM dated WHERE quarter_start < d.quarter_start))::INT) AS baseline_accuracy
+            avg((class = (SELECT mode(class) FROM dated WHERE quarter_start < d.quarter_start))::INT)
+                AS baseline_accuracy
         FROM dated d WHERE quarter_start > (SELECT min(quarter_start) FROM dated) GROUP BY quarter_start"""
     assert_matches_sql(result.drop("accuracy"), statement, sample_dir)
     gains = rows_of(result.where("train_rows >= 10000").selectExpr("accuracy - baseline_accuracy"))
@@ -252,4 +253,5 @@ def test_a_least_squares_fit_is_null_unless_it_is_unique(spark):
     regressors = {"exact": lambda x: x * x, "constant": lambda x: 0.1, "collinear": lambda x: 0.3 * x + 700}
     rows = [(name, 1 + 2 * x + 3 * z(x), x, z(x)) for name, z in regressors.items() for x in map(float, range(40))]
     fits = least_squares_by_group(spark.createDataFrame(rows, ["key", "y", "x", "z"]), "key", "y", "x", "z")
-    assert_rows(fits, [("exact", 40, 1.0, 2.0, 3.0, 0.0), *((name, 40, *[None] * 4) for name in ("constant", "collinear"))])
+    no_fit = (40, None, None, None, None)
+    assert_rows(fits, [("exact", 40, 1.0, 2.0, 3.0, 0.0), ("constant", *no_fit), ("collinear", *no_fit)])

@@ -32,13 +32,14 @@ def assert_reads(spark, reader, expected, kind="string"):
 
 def test_typed_numbers(spark):
     readable = {"5": 5.0, " -7.25 ": -7.25, "+.5": 0.5, "5.": 5.0, "1.5E1": 15.0, "007": 7.0, "1e-400": 0.0}
-    unreadable = ["", " ", ".", "1d", "1f", "0x10", "nan", "inf", "1e999", "1e", "7,5", "1 2", "5\n", "\t5", "٥", "1_0", None]
+    unreadable = ["", " ", ".", "1d", "1f", "0x10", "nan", "inf", "1e999", "1e", "7,5", "1 2"]
+    unreadable += ["5\n", "\t5", "٥", "1_0", None]
     assert_reads(spark, typed_number, readable | dict.fromkeys(unreadable))
 
 
 def test_typed_dates(strained):
-    day = dt.date(2024, 2, 29)
-    readable = dict.fromkeys(["2024-02-29", "20240229", "2024-02-29T", "20240229T23:15:00-08:00", "2024-02-29T\nx"], day)
+    spellings = ["2024-02-29", "20240229", "2024-02-29T", "20240229T23:15:00-08:00", "2024-02-29T\nx"]
+    readable = dict.fromkeys(spellings, dt.date(2024, 2, 29))
     unreadable = ["2023-02-29", "2024-0229", "202402-29", "2024-2-29", " 2024-02-29", "2024-02-29 ", "2024-02-29\n"]
     unreadable += ["2024-02-29 10:00", "2024-02-29t", "2024", "0000-01-01", "+2024-02-29", "today", "", None]
     assert_reads(strained, typed_date, readable | dict.fromkeys(unreadable))
@@ -54,7 +55,8 @@ def test_instants_do_not_depend_on_the_session_zone(strained):
 
 def test_days_and_hours_round_down_before_1970(strained):
     instant = F.lit(utc(1969, 12, 31, 23, 59, 59, 999999))
-    assert_rows(strained.range(1).select(utc_day(instant), utc_hour(instant)), [(dt.date(1969, 12, 31), utc(1969, 12, 31, 23))])
+    rounded = strained.range(1).select(utc_day(instant), utc_hour(instant))
+    assert_rows(rounded, [(dt.date(1969, 12, 31), utc(1969, 12, 31, 23))])
 
 
 @pytest.mark.parametrize(("monday", "thursday", "sunday"), [(REQUEST_MONDAY, 3, 6), (HISTORY_MONDAY, 4, 7)])
@@ -64,7 +66,8 @@ def test_calendar_features(spark, monday, thursday, sunday):
 
 
 def test_a_split_belongs_to_the_class_above_it(spark):
-    four = {-math.inf: 0, -15.01: 0, -15.0: 1, -0.01: 1, -0.0: 2, 29.99: 2, 30.0: 3, math.inf: 3, math.nan: None, None: None}
+    four = {-math.inf: 0, -15.01: 0, -15.0: 1, -0.01: 1, -0.0: 2, 29.99: 2, 30.0: 3, math.inf: 3}
+    four |= {math.nan: None, None: None}
     assert_reads(spark, FOUR_CLASSES.classify, four, "double")
     assert_reads(spark, THREE_CLASSES.classify, {14.9: 0, 15.0: 1, 59.9: 1, 60.0: 2}, "double")
 
@@ -105,7 +108,8 @@ def test_json_corner_cases(spark):
         json.dumps({"Remark": "long " * 200_000, "I": 4}),
     ]
     others = [None, "", " ", "null", "12", '"text"', "[]", '[{"D": 1}]', '{"D": 1', '{"D": "x", "I": 2', '{"S": "cut']
-    others += ['{"D": 1} x', '{"D": 1}{"D": 2}', '{"D": 1},{"D": 2}', '{"D": 1}}', '{"D": 1}]', '{"D": 1},{}]', '{"D": 1,}']
+    others += ['{"D": 1} x', '{"D": 1}{"D": 2}', '{"D": 1},{"D": 2}']
+    others += ['{"D": 1}}', '{"D": 1}]', '{"D": 1},{}]', '{"D": 1,}']
     others += ["{'D': 1}", "{D: 1}", '{"D": 01}', '{"S": "a\tb"}', '{"S": "a\t,"I": 3}', '{"D": 1 /* note */}']
     assert_decodes_like_python(spark, objects + others)
 
@@ -128,7 +132,8 @@ def test_a_flights_date_is_the_utc_day_of_its_instant(strained):
 
 
 def test_csv_lines_are_split_like_python_does(spark):
-    lines = ["A,B,1", '"A","B","2"', '"A, old",B,3', " A,B ,4", "A,B, 5 ", '"A ""x""",B,6', "a\\,b,7", "#A,B,8", "é,B,9"]
+    lines = ["A,B,1", '"A","B","2"', '"A, old",B,3', " A,B ,4", "A,B, 5 ", '"A ""x""",B,6']
+    lines += ["a\\,b,7", "#A,B,8", "é,B,9"]
     lines += ["A,B", "A,B,1,", "A,B,1,mi", ",B,1", '"",B,1', "A,B,", 'A,B,"1,204"', "A;B;1", " ", '"A,B,1', " ,B,1"]
 
     def expected(line):

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tarmac.operators.joins import fits_broadcast, lookup, measured_bytes
+from tarmac.operators.joins import fits_broadcast, join_many_to_many, lookup, measured_bytes
 from tarmac.operators.ordered import OrderedGroups, after, before, greatest, least, measure_periods, overall, total
 from tests.comparison import assert_rows
 
@@ -74,7 +74,7 @@ def test_measures_of_periods(session):
 
 
 def test_a_huge_value_outside_a_period_does_not_blur_its_sum(spark):
-    events = spark.createDataFrame([("k", 0, 1e300), ("k", 5, 0.25), ("k", 12, 0.5)], "key string, time bigint, value double")
+    events = spark.createDataFrame([("k", 0, 1e300), ("k", 5, 0.25), ("k", 12, 0.5)], ["key", "time", "value"])
     periods = spark.createDataFrame([("k", 13)], "key string, time bigint")
     measured = measure_periods(periods, events, ["key"], F.col("time"), F.col("time"), 10, value_sum=total("value"))
     assert measured.first()["value_sum"] == 0.75
@@ -91,12 +91,20 @@ def test_no_slice_holds_more_than_a_fair_share(spark):
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(strained, how):
     rows = strained.createDataFrame(skewed_rows(600, seed=4), SCHEMA)
-    table = strained.createDataFrame([("hot", 1), ("hot", 2), ("cold-3", 3), (None, 4), ("unused", 5)], "key string, n int")
+    table = strained.createDataFrame([("hot", 1), ("hot", 2), ("cold-3", 3), (None, 4), ("unused", 5)], ["key", "n"])
     joined = lookup(rows, table, ["key"], how)
     assert "_salt" in plan_of(joined)
     assert_rows(joined, [tuple(row) for row in rows.join(table, "key", how).collect()])
 
 
+def test_a_join_with_hot_keys_on_both_sides_equals_a_plain_join(strained):
+    larger = strained.createDataFrame(skewed_rows(300, seed=5), SCHEMA)
+    smaller = strained.createDataFrame(skewed_rows(100, seed=6), SCHEMA).select("key", F.col("id").alias("other_id"))
+    joined = join_many_to_many(larger, smaller, ["key"])
+    assert "_larger_salt" in plan_of(joined) and "_smaller_salt" in plan_of(joined)
+    assert_rows(joined, [tuple(row) for row in larger.join(smaller, "key").collect()])
+
+
 def test_long_text_counts_against_the_broadcast_limit(spark):
     few_long_rows = spark.range(80).select(F.repeat(F.lit("x"), 2**20).alias("text"))
     assert measured_bytes(few_long_rows) > 80 * 2**20

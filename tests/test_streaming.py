@@ -35,7 +35,8 @@ class Jobs:
         return stream_table(self.spark, self.data_dir, table)
 
     def score(self, *sinks):
-        start_scorer(self.stream(), serving_model_path(self.data_dir), sinks, self.quarantine, self.progress).awaitTermination()
+        model_path = serving_model_path(self.data_dir)
+        start_scorer(self.stream(), model_path, sinks, self.quarantine, self.progress).awaitTermination()
         return sinks[0].read()
 
     def monitor(self, start):
@@ -75,7 +76,8 @@ class Jobs:
 
 
 QUARANTINED = {
-    "score_stream_to_documents": f"SELECT message_id, appended_at, payload, verdict FROM {MESSAGES} WHERE verdict <> 'accepted'",
+    "score_stream_to_documents": f"""
+        SELECT message_id, appended_at, payload, verdict FROM {MESSAGES} WHERE verdict <> 'accepted'""",
     "stream_history_route_totals": f"SELECT raw_line FROM history_lines ANTI JOIN {HISTORY} USING (line_id)",
 }
 
@@ -98,16 +100,11 @@ def crash_after_writing(monkeypatch):
 
 
 @pytest.mark.parametrize("job", [name for name in vars(Jobs) if hasattr(streams_sql, name.upper())])
-def test_three_batches_and_a_crash_give_the_same_result_as_one_pass(spark, warehouse, tmp_path, crash_after_writing, job):
+def test_batches_out_of_order_and_a_crash_change_nothing(spark, warehouse, tmp_path, crash_after_writing, job):
     tables = awkward_tables(seed=8, size=450)
-    messages = sorted(tables["request_messages"], key=lambda row: row["message_id"])
     jobs = Jobs(spark, warehouse(forest_nodes=tables["forest_nodes"]), tmp_path)
     for part in range(3):
-        warehouse(
-            request_messages=messages[75 * part : 75 * (part + 1)],
-            status_polls=tables["status_polls"][part::3],
-            history_lines=tables["history_lines"][part::3],
-        )
+        warehouse(**{name: tables[name][part::3] for name in ("request_messages", "status_polls", "history_lines")})
         if part == 1:
             crash_after_writing()
             with pytest.raises(StreamingQueryException, match="power cut"):
@@ -133,7 +130,8 @@ def test_a_failing_store_stops_the_scorer_and_no_request_is_lost(spark, warehous
 
     assert_rows(store.read().select("request_id", "dep_delay", "prediction"), [("first", 5, 1), ("meanwhile", 30, 3)])
     on_disk = spark.read.json(f"{tmp_path}/documents/0*")
-    assert_rows(on_disk.select("UUID", "Timestamp"), [(name, "2024-12-11T12:00:00.000000") for name in ("first", "meanwhile")])
+    noon = "2024-12-11T12:00:00.000000"
+    assert_rows(on_disk.select("UUID", "Timestamp"), [("first", noon), ("meanwhile", noon)])
     assert "meanwhile" in capsys.readouterr().out
 
 
@@ -149,7 +147,8 @@ def test_an_alert_is_withdrawn_when_calm_requests_outnumber_it(spark, warehouse,
 
 def test_a_late_poll_joins_two_sessions(spark, warehouse, tmp_path):
     def polls(*seconds):
-        return warehouse(status_polls=[{"request_id": "r", "polled_at": NOON + dt.timedelta(seconds=s)} for s in seconds])
+        times = (NOON + dt.timedelta(seconds=offset) for offset in seconds)
+        return warehouse(status_polls=[{"request_id": "r", "polled_at": time} for time in times])
 
     jobs = Jobs(spark, polls(0, 60, 90.000001), tmp_path)
     assert jobs.stream_poll_sessions().count() == 3
@@ -158,7 +157,7 @@ def test_a_late_poll_joins_two_sessions(spark, warehouse, tmp_path):
 
 
 @pytest.mark.parametrize(("follow_model", "second_answer"), [(False, (1, 1)), (True, (2, 3))])
-def test_a_running_scorer_moves_to_a_new_model_only_if_asked_to(spark, warehouse, tmp_path, follow_model, second_answer):
+def test_a_running_scorer_changes_model_only_if_asked_to(spark, warehouse, tmp_path, follow_model, second_answer):
     def save_model(threshold):
         DelayClassifier(Forest([Node(**node) for node in stump(threshold)])).save(spark, tmp_path / "model")
 
@@ -175,5 +174,12 @@ def test_a_running_scorer_moves_to_a_new_model_only_if_asked_to(spark, warehouse
 
 def test_retraining_while_serving_answers_every_request_once(spark, tiny_dir):
     answers = streams.retrain_while_serving(spark, tiny_dir)
-    assert_matches_sql(answers.select("message_id", "request_id"), f"SELECT message_id, request_id FROM {ACCEPTED}", tiny_dir)
+    accepted = f"SELECT message_id, request_id FROM {ACCEPTED}"
+    assert_matches_sql(answers.select("message_id", "request_id"), accepted, tiny_dir)
     assert_rows(answers.select("model_version").distinct(), [(1,), (2,)])
+
+
+def test_deduplication_keeps_its_state_on_disk_without_changing_the_session(spark, warehouse, tmp_path):
+    Jobs(spark, warehouse(request_messages=[message(1, "only")]), tmp_path).stream_deduplicate_requests()
+    assert "RocksDB" in (tmp_path / "progress" / "offsets" / "0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
