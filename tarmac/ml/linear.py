@@ -7,6 +7,7 @@ feature and needs only a few passes, and the effects stay in a distributed table
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -14,33 +15,46 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions.values import is_finite, or_zero
+from tarmac.functions.values import all_of, is_finite, or_zero
 from tarmac.ml.categories import category_values, look_up_categories
 from tarmac.ml.features import Features
 from tarmac.ml.model_folder import ModelFolder
-from tarmac.workspace import materialize
+from tarmac.workspace import cached, materialize
 
-# No real delay in minutes or distance in miles is larger. Clipping keeps typing errors from overflowing.
-_LARGEST_NUMBER = 20_000.0
+# No real delay in minutes or distance in miles comes near this. Larger numbers are not learnt from.
+_LARGEST_NUMBER = 1e6
 # A value's effect is computed as if this many average rows had it too.
 _PRIOR_ROWS = 50
 _EFFECTS_SCHEMA = "feature string, category string, seen struct<excess: double, rows: bigint>"
 
 
+class Span(NamedTuple):
+    """What training saw of a numeric feature."""
+
+    low: float
+    mean: float
+    high: float
+
+    def confine(self, number: Column) -> Column:
+        """The number held within the span, or the mean if it is missing."""
+        inside = F.greatest(F.least(number, F.lit(self.high)), F.lit(self.low))
+        return F.when(is_finite(number), inside).otherwise(self.mean)
+
+
 @dataclass(frozen=True)
 class LinearModel:
-    """``means`` names the numeric features; the other ``weights`` belong to categories."""
+    """``spans`` names the numeric features; the other ``weights`` belong to categories."""
 
     intercept: float
     weights: dict[str, float]
-    means: dict[str, float]
+    spans: dict[str, Span]
     logistic: bool
     effects: DataFrame
 
     def predict(self, rows: DataFrame, features: Features, output: str) -> DataFrame:
-        """Add the estimate. A missing number counts as its training mean and an unseen value as average."""
-        categories = {name: features[name] for name in self.weights if name not in self.means}
-        inputs = {name: _number(features[name], mean) for name, mean in self.means.items()}
+        """Add the estimate, which is always finite. An unseen value counts as an average one."""
+        categories = {name: features[name] for name in self.weights if name not in self.spans}
+        inputs = {name: span.confine(features[name]) for name, span in self.spans.items()}
         inputs |= {name: _effect(name) for name in categories}
         estimate = sum((inputs[name] * weight for name, weight in self.weights.items()), F.lit(self.intercept))
         if self.logistic:
@@ -56,7 +70,9 @@ class LinearModel:
         saved = ModelFolder(spark, path).current()
         if saved is None:
             raise FileNotFoundError(f"No model has been saved to {path}.")
-        return cls(**saved.settings, effects=spark.read.schema(_EFFECTS_SCHEMA).parquet(f"{saved.path}/effects"))
+        spans = {name: Span(*span) for name, span in saved.settings["spans"].items()}
+        effects = spark.read.schema(_EFFECTS_SCHEMA).parquet(f"{saved.path}/effects")
+        return cls(**saved.settings | {"spans": spans}, effects=effects)
 
 
 def fit_linear(
@@ -71,16 +87,19 @@ def fit_linear(
 
     Effects are measured on ``signal``, by default the target. Nothing in the fit is random.
     """
-    target = _number(target)
-    signal = target if signal is None else _number(signal)
-    numbers = {name: value for name, value in features.items() if name not in categories}
-    texts = {name: features[name] for name in categories}
-
-    mean_signal, *found = rows.agg(F.avg(signal), *(F.avg(_number(value)) for value in numbers.values())).first()
+    numbers = [name for name in features if name not in categories]
+    texts = {name: F.col(name) for name in categories}
+    rows = rows.select(
+        *(value.alias(name) for name, value in features.items()),
+        target.cast("double").alias("label"),
+        (target if signal is None else signal).cast("double").alias("signal"),
+    ).where(all_of(F.col(name).between(-_LARGEST_NUMBER, _LARGEST_NUMBER) for name in (*numbers, "label")))
+
+    extents = (F.array(F.min(name), F.avg(name), F.max(name)) for name in numbers)
+    mean_signal, *found = rows.agg(F.avg("signal"), *extents).first()
     if mean_signal is None:
         raise ValueError("There are no rows to learn from.")
-    means = {name: mean or 0.0 for name, mean in zip(numbers, found)}
-    excess = or_zero(signal - mean_signal)
+    excess = F.col("signal") - mean_signal
     effects = materialize(
         category_values(rows, texts, [excess.alias("excess")])
         .groupBy("feature", "category")
@@ -88,21 +107,14 @@ def fit_linear(
     )
 
     # A row is left out of its own effects. Otherwise a rare value would give the row's target away.
-    inputs = {name: _number(value, means[name]) for name, value in numbers.items()}
-    inputs |= {name: _effect(name, own_excess=excess) for name in texts}
-    examples = look_up_categories(rows, texts, effects, "seen").select(
-        target.alias("label"), array_to_vector(F.array(*inputs.values())).alias("features")
-    )
+    inputs = F.array(*numbers, *(_effect(name, own_excess=excess) for name in texts))
+    examples = look_up_categories(rows, texts, effects, "seen")
     estimator = LogisticRegression(family="binomial") if logistic else LinearRegression(solver="normal")
-    fitted = estimator.setRegParam(1e-4).fit(examples)
-    weights = dict(zip(inputs, fitted.coefficients.toArray().tolist()))
-    return LinearModel(fitted.intercept, weights, means, logistic, effects)
-
-
-def _number(value: Column, otherwise: float | None = None) -> Column:
-    value = value.cast("double")
-    clipped = F.greatest(F.least(value, F.lit(_LARGEST_NUMBER)), F.lit(-_LARGEST_NUMBER))
-    return F.when(is_finite(value), clipped).otherwise(otherwise)
+    with cached(examples.select("label", array_to_vector(inputs).alias("features"))) as vectors:
+        fitted = estimator.setRegParam(1e-4).fit(vectors)
+    weights = dict(zip((*numbers, *texts), fitted.coefficients.toArray().tolist()))
+    spans = {name: Span(*extent) for name, extent in zip(numbers, found)}
+    return LinearModel(fitted.intercept, weights, spans, logistic, effects)
 
 
 def _effect(feature: str, own_excess: Column | None = None) -> Column:

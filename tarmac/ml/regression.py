@@ -18,10 +18,12 @@ def fit_delay_regression(flights: DataFrame) -> LinearModel:
     """Arrival delay of complete flights from the nine features.
 
     Categories are described by the time their flights gain or lose after departure, which is the part
-    of the arrival delay that the departure delay does not already explain.
+    of the arrival delay that the departure delay does not already explain. A flight that gains or
+    loses more than a day is a recording error, and a single one could bend the whole fit.
     """
-    arr_delay = F.col("arr_delay")
-    return fit_linear(flights, flight_features(), CATEGORIES, arr_delay, signal=arr_delay - F.col("dep_delay"))
+    lost = F.col("arr_delay") - F.col("dep_delay")
+    credible = flights.where(F.abs(lost) <= 24 * 60)
+    return fit_linear(credible, flight_features(), CATEGORIES, F.col("arr_delay"), signal=lost)
 
 
 def schedule_features() -> Features:

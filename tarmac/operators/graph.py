@@ -40,13 +40,14 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
         .union(nodes.select(restart, "node", F.lit(damping / node_count)))
         .union(restart_node.select("node", restart, F.lit(1 - damping)))
     )
-    few_moves = fits_broadcast(moves)
+    joined_moves = F.broadcast(moves) if fits_broadcast(moves) else moves
 
     # "change" is the difference from the step before, and moves along the links like the mass itself.
+    passed = [F.sum(F.col(name) * F.col("share")).alias(name) for name in ("mass", "change")]
+    receiver = F.col("target").alias("node")
+
     def step(state: DataFrame) -> DataFrame:
-        passed = (F.sum(F.col(name) * F.col("share")).alias(name) for name in ("mass", "change"))
-        joined = state.join(F.broadcast(moves) if few_moves else moves, "node")
-        return joined.groupBy(F.col("target").alias("node")).agg(*passed)
+        return state.join(joined_moves, "node").groupBy(receiver).agg(*passed)
 
     even = moves.where(F.col("node") == _RESTART).select("target", "share", "share").toDF("node", "mass", "change")
     state = step(even).union(even.select("node", F.lit(0.0), -F.col("change")))

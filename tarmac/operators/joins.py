@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
@@ -13,13 +13,18 @@ _ROW_BYTES = 32
 _FIELD_BYTES = 8
 
 
-def measured_bytes(table: DataFrame) -> int:
-    """The size of ``table`` in memory, from a pass over its rows rather than from an estimate."""
-    row_bytes = F.lit(_ROW_BYTES + _FIELD_BYTES * len(table.columns)).cast("bigint")
+def row_bytes(table: DataFrame) -> Column:
+    """About how much memory a row of ``table`` takes."""
+    size = F.lit(_ROW_BYTES + _FIELD_BYTES * len(table.columns)).cast("bigint")
     for field in table.schema:
         if isinstance(field.dataType, StringType) or not isinstance(field.dataType, AtomicType):
-            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+            size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+    return size
+
+
+def measured_bytes(table: DataFrame) -> int:
+    """The size of ``table`` in memory, from a pass over its rows rather than from the planner's estimate."""
+    return table.agg(F.sum(row_bytes(table))).first()[0] or 0
 
 
 def fits_broadcast(table: DataFrame) -> bool:

@@ -144,8 +144,7 @@ def with_next_event(rows: DataFrame, events: DataFrame, keys: Sequence[str], tim
     """
     is_event = F.col(event).isNotNull()
     timeline = rows.unionByName(events.select(*keys, time, event), allowMissingColumns=True)
-    # The hash only serves to slice a crowd of rows that share one time.
-    order = [time, is_event, F.hash(*timeline.columns)]
+    order = [time, is_event, _tie_breaker(timeline)]
     following = after(least(F.when(is_event, F.struct(time, event))))
     matched = OrderedGroups(timeline, keys, order).scan(timeline, _next=following).where(~is_event)
     return matched.select(*rows.columns, F.when(F.col(time).isNotNull(), F.col("_next")[event]).alias(event))
@@ -183,7 +182,8 @@ def measure_periods(
         parts[f"_head_{name}"] = before(measure._replace(value=F.when(ago == 0, value)))
         parts[f"_tail_{name}"] = after(measure._replace(value=F.when(ago == 1, value)))
     # A period has no "_blocks_ago", so it sorts ahead of the events at its own offset.
-    scanned = OrderedGroups(timeline, [*keys, "_block"], ["_offset", "_blocks_ago"]).scan(timeline, **parts)
+    order = ["_offset", "_blocks_ago", _tie_breaker(timeline)]
+    scanned = OrderedGroups(timeline, [*keys, "_block"], order).scan(timeline, **parts)
     return scanned.where(F.col("_blocks_ago").isNull()).select(
         *periods.columns,
         *(
@@ -191,3 +191,8 @@ def measure_periods(
             for name, measure in columns.items()
         ),
     )
+
+
+def _tie_breaker(rows: DataFrame) -> Column:
+    """An arbitrary but fixed order for rows that share a time, so that a crowd of them can be sliced."""
+    return F.hash(*rows.columns)

@@ -12,8 +12,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac import settings
 from tarmac.functions.values import ColumnOrName, all_of, floor_div, or_zero
-from tarmac.operators.joins import fits_broadcast, lookup
+from tarmac.operators.joins import lookup, row_bytes
 from tarmac.operators.ordered import OrderedGroups, before, row_count
 from tarmac.workspace import materialize, materialize_table
 
@@ -65,7 +66,15 @@ class SearchLog:
             .withColumn("_pattern", pattern)
             .withColumn("_key", self._key({term: self._hash(term, wanted) for term, wanted in self._wanted.items()}))
         )
-        self._few_queries = fits_broadcast(self._queries)
+
+        # Even in a huge log the coarse patterns have few queries. As many patterns as fit are broadcast.
+        sizes = self._queries.groupBy("_pattern").agg(F.sum(row_bytes(self._queries)).alias("size")).collect()
+        self._broadcast_patterns, self._shuffled_patterns = [], []
+        room = settings.broadcast_bytes(searches.sparkSession)
+        for number, size in sorted(sizes, key=lambda row: row["size"]):
+            room -= size
+            (self._broadcast_patterns if room >= 0 else self._shuffled_patterns).append(number)
+        self._few_queries = not self._shuffled_patterns
 
     def totals(self, records: DataFrame) -> DataFrame:
         """``search_id``, ``start``, ``end`` and ``total_hits`` of every search."""
@@ -140,18 +149,19 @@ class SearchLog:
         if not self._few_queries:
             noted = materialize_table(noted)
 
-        patterns = self._queries.agg(F.collect_set("_pattern")).first()[0]
-        probes = (
-            noted.withColumns({f"_hash_{term}": self._hash(term, text) for term, text in texts.items()})
-            .withColumn("_pattern", F.explode(F.lit(patterns).cast("array<int>")))
-            .where(possible)
-            .withColumn("_key", self._key({term: F.col(f"_hash_{term}") for term in texts}))
-            .select("_key", *keep, *texts.values())
-        )
         # Joining on one number is much cheaper than on all the terms, which then only have to be confirmed.
+        hashed = noted.withColumns({f"_hash_{term}": self._hash(term, text) for term, text in texts.items()})
+        key = self._key({term: F.col(f"_hash_{term}") for term in texts}).alias("_key")
         confirmed = all_of(~self._supplies(term) | (F.col(self._wanted[term]) == F.col(texts[term])) for term in texts)
-        matched = lookup(probes, self._queries, ["_key"], "inner", small=self._few_queries).where(confirmed)
-        return matched.select("query_id", "_reach", *keep)
+
+        def match(patterns: list[int], small: bool) -> DataFrame:
+            probes = hashed.withColumn("_pattern", F.explode(F.lit(patterns).cast("array<int>"))).where(possible)
+            queries = self._queries.where(F.col("_pattern").isin(patterns))
+            joined = lookup(probes.select(key, *keep, *texts.values()), queries, ["_key"], "inner", small=small)
+            return joined.where(confirmed).select("query_id", "_reach", *keep)
+
+        matched = match(self._broadcast_patterns, small=True)
+        return matched if self._few_queries else matched.union(match(self._shuffled_patterns, small=False))
 
     def _supplies(self, term: str) -> Column:
         return F.col("_pattern").bitwiseAND(self._bits[term]) != 0

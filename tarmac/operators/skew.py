@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 
 from tarmac import settings
 
-_SLICES_PER_TASK = 4
+_SLICES_PER_TASK = 8
 _SAMPLES_PER_SLICE = 25
 
 
 @dataclass(frozen=True)
 class HotGroups:
-    """The groups that fill two slices or more, a slice being a quarter of one task's fair share of the rows.
+    """The groups that fill two slices or more, a slice being an eighth of one task's fair share of the rows.
 
     ``table`` has each group's hash and the ascending positions that cut it into slices. There are about
-    four cuts per task in all, however large the data, so the table is safe to broadcast. Two groups whose
+    eight cuts per task in all, however large the data, so the table is safe to broadcast. Two groups whose
     hashes collide are merely cut at the same positions.
     """
 

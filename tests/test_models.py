@@ -19,7 +19,7 @@ from tarmac.ml.classifier import DelayClassifier
 from tarmac.ml.features import FEATURES, flight_features, request_features
 from tarmac.ml.forest import Forest, Node
 from tarmac.ml.forest_training import fit_classifier, training_examples
-from tarmac.ml.regression import fit_very_late_risk, least_squares_by_group, schedule_features
+from tarmac.ml.regression import fit_delay_regression, fit_very_late_risk, least_squares_by_group, schedule_features
 from tarmac.ml.validation import FoldResult, best_depth
 from tarmac.plans import experiments, requests, serving_steps, training_steps
 from tarmac.plans.inputs import complete_flights, enriched_forms
@@ -66,11 +66,11 @@ def test_the_node_table_predicts_what_the_fitted_mllib_model_does(spark, tiny_di
     assert_rows(model.score_flights(flights).select("flight_id", "probabilities"), rows_of(by_mllib))
 
 
-def test_fitting_is_repeatable_and_a_saved_model_is_whole(strained, awkward_dir, tmp_path):
+def test_fitting_ignores_the_layout_and_a_saved_model_is_whole(strained, awkward_dir, tmp_path):
     flights = complete_flights(strained, awkward_dir)
     model = fit_classifier(flights, THREE_CLASSES)
     stump_model().save(strained, tmp_path)
-    fit_classifier(flights, THREE_CLASSES).save(strained, tmp_path)
+    fit_classifier(flights.repartition(5), THREE_CLASSES).save(strained, tmp_path)
     loaded = DelayClassifier.load(strained, tmp_path)
     assert (loaded.version, loaded.classes) == (2, THREE_CLASSES)
     assert_rows(loaded.vocabularies, rows_of(model.vocabularies))
@@ -235,6 +235,20 @@ def test_every_valid_form_gets_a_finite_delay(strained, awkward_dir):
     assert all(math.isfinite(row[-1]) for row in rows_of(result))
 
 
+def test_a_recording_error_does_not_bend_the_regression(spark, warehouse):
+    rows = [made_up_flight(number, dep_delay=float(number), arr_delay=number - 5.0) for number in range(100)]
+    flights = complete_flights(spark, warehouse(flights=[*rows, made_up_flight(100, dep_delay=9999.0)]))
+    predicted = fit_delay_regression(flights).predict(flights, flight_features(), "minutes")
+    assert dict(rows_of(predicted.select("flight_id", "minutes"))) == pytest.approx(
+        {number: min(number, 99) - 5 for number in range(101)}, abs=0.01
+    )
+
+
+def test_risk_is_nil_where_no_flight_was_ever_very_late(spark, warehouse):
+    flights = complete_flights(spark, warehouse(flights=[made_up_flight(number) for number in range(5)]))
+    assert fit_very_late_risk(flights).predict(flights, schedule_features(), "risk").first()["risk"] == 0
+
+
 def test_risk_ranks_very_late_flights_higher_and_is_calibrated(spark, sample_dir):
     rows = rows_of(experiments.very_late_risk_before_departure(spark, sample_dir))
     late, others = (np.array([risk for _, very_late, risk in rows if very_late is side]) for side in (True, False))

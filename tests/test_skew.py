@@ -5,9 +5,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tarmac import settings
 from tarmac.operators.joins import fits_broadcast, join_many_to_many, lookup, measured_bytes
 from tarmac.operators.ordered import OrderedGroups, after, before, greatest, least, measure_periods, overall, total
-from tests.comparison import assert_rows
+from tarmac.plans import search, search_sql
+from tests.comparison import assert_matches_sql, assert_rows
 
 SCHEMA = "key string, time bigint, id bigint, value bigint"
 
@@ -105,6 +107,11 @@ def test_a_join_with_hot_keys_on_both_sides_equals_a_plain_join(strained):
     assert_rows(joined, [tuple(row) for row in larger.join(smaller, "key").collect()])
 
 
+def test_search_with_some_patterns_broadcast_and_the_others_shuffled(strained, awkward_dir):
+    strained.conf.set(settings.BROADCAST_BYTES, "4000")
+    assert_matches_sql(search.search_flights(strained, awkward_dir), search_sql.SEARCH_FLIGHTS, awkward_dir)
+
+
 def test_long_text_counts_against_the_broadcast_limit(spark):
     few_long_rows = spark.range(80).select(F.repeat(F.lit("x"), 2**20).alias("text"))
     assert measured_bytes(few_long_rows) > 80 * 2**20
