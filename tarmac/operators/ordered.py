@@ -76,11 +76,13 @@ class OrderedGroups:
     then accept these rows or any that are derived from them.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> None:
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], slices: int | None = None
+    ) -> None:
         self._keys = list(keys)
         self._order = [as_column(column) for column in order]
         self._position = F.struct(*(column.alias(f"by_{i}") for i, column in enumerate(self._order)))
-        self._hot = HotGroups.find(rows, keys, self._position)
+        self._hot = HotGroups.find(rows, keys, self._position, slices)
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``, which never falls along a group's order. Rows that tie share a slice."""

@@ -18,6 +18,7 @@ from tarmac.operators.joins import lookup, row_bytes
 from tarmac.operators.ordered import OrderedGroups, before, row_count
 from tarmac.workspace import materialize, materialize_table
 
+_COUNTING_SLICES = 64
 _HITS_PER_BLOCK = 128
 
 
@@ -92,7 +93,8 @@ class SearchLog:
         first just counted per slice. Only the slices that a page reaches are then shuffled and ranked.
         """
         records = records.withColumn("_all", F.lit(True))
-        matches = self._matches(OrderedGroups(records, ["_all"], order).sliced(records), [*keep, "_slice"])
+        sliced = OrderedGroups(records, ["_all"], order, _COUNTING_SLICES).sliced(records)
+        matches = self._matches(sliced, [*keep, "_slice"])
         if not self._few_queries:
             matches = materialize_table(matches)
 

@@ -31,11 +31,13 @@ class HotGroups:
     most_cuts: int
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], position: Column | None = None) -> "HotGroups | None":
-        """Count and sample ``rows``. None if no group is hot."""
+    def find(
+        cls, rows: DataFrame, keys: Sequence[str], position: Column | None = None, slices: int | None = None
+    ) -> "HotGroups | None":
+        """Count and sample ``rows``; None if no group is hot. ``slices`` overrides how many the rows fill."""
         spark = rows.sparkSession
         total = rows.count()
-        slices = _SLICES_PER_TASK * settings.shuffle_tasks(spark)
+        slices = slices or _SLICES_PER_TASK * settings.shuffle_tasks(spark)
         slice_rows = max(total // slices, settings.min_slice_rows(spark))
         if total < 2 * slice_rows:
             return None
@@ -69,7 +71,9 @@ class HotGroups:
             further = passed + 2**bit
             below = F.get(cuts, further - 1) < F.col("_position")
             searched = searched.withColumn("_passed", F.when(below, further).otherwise(passed))
-        return searched.select(*rows.columns, (passed + cuts.isNotNull().cast("int")).alias("_slice"))
+        # Filters cannot pass a generator. Pushed through the steps, one would triple in size at each.
+        number = F.explode(F.array(passed + cuts.isNotNull().cast("int")))
+        return searched.select(*rows.columns, number.alias("_slice"))
 
     def _joined(self, rows: DataFrame, table: DataFrame) -> DataFrame:
         return rows.select("*", _group_hash(self.keys)).join(F.broadcast(table), "_group", "left").drop("_group")

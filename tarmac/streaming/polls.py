@@ -48,7 +48,12 @@ def start_poll_sessions(polls: DataFrame, path: str, progress: Progress, gap_sec
         spans = _with_session_start(materialize(spans), gap)
         merged = (
             spans.groupBy("request_id", F.col("session_start").alias("first_poll"))
-            .agg(F.max("last_poll").alias("last_poll"), F.sum("poll_count").alias("poll_count"))
+            .agg(
+                F.max("last_poll").alias("last_poll"),
+                F.sum("poll_count").alias("poll_count"),
+                F.bool_and("stored").alias("unchanged"),
+            )
+            .where(~F.col("unchanged"))
             .withColumn("wait_seconds", elapsed("first_poll", "last_poll", SECOND))
         )
         absorbed = spans.where(F.col("stored") & (F.col("first_poll") != F.col("session_start")))

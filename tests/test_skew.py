@@ -90,6 +90,14 @@ def test_no_slice_holds_more_than_a_fair_share(spark):
     assert sizes.where("key <> -1 and _slice <> 0").isEmpty()
 
 
+def test_plans_stay_small_with_as_many_slices_as_a_large_cluster_needs(strained, monkeypatch):
+    monkeypatch.setattr(settings, "shuffle_tasks", lambda _: 8000)
+    rows = strained.range(60_000).select(F.lit("hot").alias("key"), "id")
+    numbered = OrderedGroups(rows, ["key"], ["id"]).scan(rows, number=before(total(F.lit(1))))
+    assert len(plan_of(numbered)) < 50_000
+    assert numbered.where("number <> id").isEmpty()
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(strained, how):
     rows = strained.createDataFrame(skewed_rows(600, seed=4), SCHEMA)
