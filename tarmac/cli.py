@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.functions.values import nulls_last
 from tarmac.jobs.batch_scoring import predict_daily
 from tarmac.jobs.console import show
 from tarmac.jobs.loading import distance_table, ingest_history, load_distances
@@ -15,11 +16,13 @@ from tarmac.jobs.service import train_and_serve
 from tarmac.jobs.training import train_and_report
 from tarmac.ml.classifier import DelayClassifier
 from tarmac.operators.responses import with_envelope, with_status
+from tarmac.operators.search import search_once
 from tarmac.plans.catalog import named_queries
+from tarmac.plans.search import FLIGHT_ORDER, FLIGHT_SEARCH, LISTED_COLUMNS
 from tarmac.settings import build_session
-from tarmac.sources.stores import CassandraResponses, Console, DocumentFolder, MongoDocuments, ResponseFolder
+from tarmac.sources.locations import open_documents, open_keyed_store, open_topic
+from tarmac.sources.stores import Console
 from tarmac.sources.text_files import stream_lines
-from tarmac.sources.topics import FolderTopic, KafkaTopic, Topic
 from tarmac.sources.warehouse import read_table, stream_table
 from tarmac.streaming import monitors
 from tarmac.streaming.route_totals import start_route_totals
@@ -65,23 +68,23 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
         distances = distance_table(spark, args.distances).read()
     else:
         distances = read_table(spark, args.data, "route_distances")
-    publisher = RequestPublisher(spark, distances, _topic(args.topic), args.output)
+    publisher = RequestPublisher(spark, distances, open_topic(args.topic), args.output)
     publisher.publish(stream_table(spark, args.data, "request_forms"), args.interval).awaitTermination()
 
 
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score the request topic into the keyed store, the document collection or both, and to the console."""
-    sinks = [_store(spark, args.store)] if args.store else []
+    sinks = [open_keyed_store(spark, args.store)] if args.store else []
     if args.documents:
-        address = _address("mongo", args.documents)
-        sinks.append(MongoDocuments(spark, *address) if address else DocumentFolder(spark, args.documents))
-    messages, progress = _topic(args.topic).stream(spark), Progress(args.progress, args.interval)
-    start_scorer(messages, args.model, [*sinks, Console()], args.quarantine, progress).awaitTermination()
+        sinks.append(open_documents(spark, args.documents))
+    messages, progress = open_topic(args.topic).stream(spark), Progress(args.progress, args.interval)
+    scorer = start_scorer(messages, args.model, [*sinks, Console()], args.quarantine, progress, args.follow_model)
+    scorer.awaitTermination()
 
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the topic's health, hourly counts, route board and very-late alerts current."""
-    messages, model = _topic(args.topic).stream(spark), DelayClassifier.load(spark, args.model)
+    messages, model = open_topic(args.topic).stream(spark), DelayClassifier.load(spark, args.model)
 
     def places(name: str) -> tuple[str, Progress]:
         return f"{args.output}/{name}", Progress(f"{args.progress}/{name}", args.interval)
@@ -103,7 +106,7 @@ def route_totals(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def status(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the JSON reply to a poll for one request."""
-    stored = _store(spark, args.store).read().where(F.col("request_id") == args.id)
+    stored = open_keyed_store(spark, args.store).read().where(F.col("request_id") == args.id)
     asked = spark.range(1).select(F.lit(args.id).alias("request_id"))
     print(with_envelope(with_status(asked, stored)).first()["envelope"])
 
@@ -120,6 +123,14 @@ def serve(spark: SparkSession, args: argparse.Namespace) -> None:
     show("Answers", train_and_serve(*tables, args.output).groupBy("status", "response.prediction").count())
 
 
+def search(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show one page of the flights that match all the given terms."""
+    terms, start = {term: getattr(args, term) for term in FLIGHT_SEARCH.terms}, max(args.start, 0)
+    flights = read_table(spark, args.data, "flights")
+    page, total = search_once(flights, terms, nulls_last(*FLIGHT_ORDER), start, start + FLIGHT_SEARCH.page_size)
+    show(f"{total} flights", page.select(*LISTED_COLUMNS))
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query and show its first rows, or write all of them as Parquet to a new folder."""
     result = named_queries()[args.name](spark, args.data)
@@ -151,28 +162,20 @@ def _parser() -> argparse.ArgumentParser:
     add("load-distances", load, ["input", "table", "quarantine"])
     add("train", train, ["input", "model"])
     add("publish", publish, ["data", "topic", "output"], ["distances", "interval"])
-    add("score", score, ["topic", "model", "quarantine", "progress"], ["store", "documents", "interval"])
+    scoring = add("score", score, ["topic", "model", "quarantine", "progress"], ["store", "documents", "interval"])
+    scoring.add_argument("--follow-model", action="store_true", help="move to a newly saved model without a restart")
     add("watch", watch, ["topic", "model", "output", "progress"], ["interval"])
     add("route-totals", route_totals, ["input", "table", "quarantine", "progress"], ["interval"])
     add("status", status, ["store", "id"])
     add("daily", daily, ["data", "model", "output"], ["day"])
     add("serve", serve, ["data", "output"])
+
+    searching = add("search", search, ["data"])
+    searching.add_argument("--start", type=int, default=0, help="the number of hits to skip")
+    for term in FLIGHT_SEARCH.terms:
+        searching.add_argument(f"--{term.replace('_', '-')}")
+
     queries, named = named_queries(), add("query", query, ["data"], ["output"])
     named.add_argument("name", choices=queries, metavar="NAME")
     named.epilog = "\n".join(f"{name}: {inspect.getdoc(run).splitlines()[0]}" for name, run in queries.items())
     return parser
-
-
-def _address(scheme: str, location: str) -> list[str] | None:
-    """The two parts of ``scheme://first/second``; None for a location of any other kind."""
-    return location.removeprefix(f"{scheme}://").rsplit("/", 1) if location.startswith(f"{scheme}://") else None
-
-
-def _topic(location: str) -> Topic:
-    address = _address("kafka", location)
-    return KafkaTopic(*address) if address else FolderTopic(location)
-
-
-def _store(spark: SparkSession, location: str) -> CassandraResponses | ResponseFolder:
-    address = _address("cassandra", location)
-    return CassandraResponses(spark, *address) if address else ResponseFolder(spark, location)

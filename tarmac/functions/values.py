@@ -62,6 +62,11 @@ def bin_index(number: ColumnOrName, edges: Sequence[float]) -> Column:
     return index.otherwise(len(edges))
 
 
+def nulls_last(*names: str) -> list[Column]:
+    """Ascending sort keys that put nulls last, for operators that take no sort directions."""
+    return [key for name in names for key in (F.col(name).isNull(), F.col(name))]
+
+
 def row_per_value(values: Mapping[str, Column]) -> Column:
     """A generator of one row per entry, with two columns: its name and its value as text."""
     names, texts = F.lit(list(values)), F.array(*(value.cast("string") for value in values.values()))

@@ -1,21 +1,19 @@
-"""Answering a whole log of paged searches at once.
+"""Paged search: for one search, or for a whole log of them at once.
 
-A search matches the records that equal all the terms it supplies. Identical searches are one
-*query*, and which terms a query supplies is its *pattern*. A record can match at most one query per
-pattern, so matching is an equi-join and its size does not depend on how many searches there are.
+A search matches the records that equal all the terms it supplies. There are no wildcards.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac import settings
-from tarmac.functions.values import ColumnOrName, all_of, floor_div, or_zero
-from tarmac.operators.joins import lookup, row_bytes
+from tarmac.functions.values import ColumnOrName, floor_div, or_zero
+from tarmac.operators.inspection import first_rows
+from tarmac.operators.joins import lookup
 from tarmac.operators.ordered import OrderedGroups, before, row_count
+from tarmac.operators.term_matching import TermQueries
 from tarmac.workspace import materialize, materialize_table
 
 _COUNTING_SLICES = 64
@@ -50,52 +48,52 @@ def with_navigation(pages: DataFrame, page_size: int) -> DataFrame:
     return pages
 
 
+def search_once(
+    records: DataFrame, terms: Mapping[str, str], order: Sequence[ColumnOrName], start: int, end: int
+) -> tuple[DataFrame, int]:
+    """One search's hits from ``start`` to below ``end``, and its total. The terms are pushed down to the scan."""
+    for term, text in terms.items():
+        if text:
+            value = F.lit(text).try_cast(records.schema[term].dataType)
+            records = records.where((F.col(term) == value) & (value.cast("string") == text))
+    return first_rows(records, order, max(end - start, 0), skip=start), records.count()
+
+
 class SearchLog:
-    """Searches with ``search_id``, the form's terms (null or empty if not supplied) and offsets."""
+    """Searches with ``search_id``, the form's terms (null or empty if not supplied) and offsets.
+
+    Searches with the same terms are answered once, as one query whose ``_reach`` is their furthest page end.
+    """
 
     def __init__(self, searches: DataFrame, form: SearchForm) -> None:
-        self._form = form
-        self._bits = {term: 1 << place for place, term in enumerate(form.terms)}
-        self._wanted = {term: f"_wanted_{term}" for term in form.terms}
-        typed = (F.coalesce(term, F.lit("")).alias(wanted) for term, wanted in self._wanted.items())
-        self._searches = with_page_range(searches, form.page_size).select("search_id", "start", "end", *typed)
-
-        pattern = sum((F.col(self._wanted[term]) != "").cast("int") * bit for term, bit in self._bits.items())
-        self._queries = materialize(
-            self._searches.groupBy(*self._wanted.values())
-            .agg(F.min("search_id").alias("query_id"), F.max("end").alias("_reach"))
-            .withColumn("_pattern", pattern)
-            .withColumn("_key", self._key({term: self._hash(term, wanted) for term, wanted in self._wanted.items()}))
+        self._terms = list(form.terms)
+        pages = with_page_range(searches, form.page_size).select("search_id", "start", "end", *form.terms)
+        self._searches = pages.fillna("", self._terms)
+        distinct = self._searches.groupBy(*form.terms).agg(
+            F.min("search_id").alias("query_id"), F.max("end").alias("_reach")
         )
-
-        # Even in a huge log the coarse patterns have few queries. As many patterns as fit are broadcast.
-        sizes = self._queries.groupBy("_pattern").agg(F.sum(row_bytes(self._queries)).alias("size")).collect()
-        self._broadcast_patterns, self._shuffled_patterns = [], []
-        room = settings.broadcast_bytes(searches.sparkSession)
-        for number, size in sorted(sizes, key=lambda row: row["size"]):
-            room -= size
-            (self._broadcast_patterns if room >= 0 else self._shuffled_patterns).append(number)
-        self._few_queries = not self._shuffled_patterns
+        self._queries = TermQueries(distinct, form.terms, form.selective_terms)
 
     def totals(self, records: DataFrame) -> DataFrame:
         """``search_id``, ``start``, ``end`` and ``total_hits`` of every search."""
-        if self._few_queries:
+        if self._queries.are_few:
             records = records.withColumn("count", F.lit(1))
         else:
-            records = materialize_table(records.groupBy(*self._form.terms).count())
-        counts = self._matches(records, ["count"]).groupBy("query_id").agg(F.sum("count").alias("total_hits"))
-        return self._with_totals(counts).drop("query_id")
+            # Matching will shuffle, so records with the same terms go through it as one.
+            records = materialize_table(records.groupBy(*self._terms).count())
+        matches = self._queries.matches(records, ["count"])
+        return self._with_totals(matches.groupBy("query_id").agg(F.sum("count").alias("total_hits"))).drop("query_id")
 
     def ranked_hits(self, records: DataFrame, order: Sequence[ColumnOrName], keep: Sequence[str]) -> DataFrame:
         """``query_id``, ``hit_index``, ``total_hits`` and ``keep``, up to each query's last wanted page.
 
         ``order`` may only use the ``keep`` columns. The records are cut into slices along it and hits are
-        first just counted per slice. Only the slices that a page reaches are then shuffled and ranked.
+        first just counted per slice. Only the slices that a page reaches are then sorted and ranked.
         """
         records = records.withColumn("_all", F.lit(True))
         sliced = OrderedGroups(records, ["_all"], order, _COUNTING_SLICES).sliced(records)
-        matches = self._matches(sliced, [*keep, "_slice"])
-        if not self._few_queries:
+        matches = self._queries.matches(sliced, [*keep, "_slice"])
+        if not self._queries.are_few:
             matches = materialize_table(matches)
 
         reach = F.col("_reach")
@@ -108,13 +106,16 @@ class SearchLog:
             .groupBy("query_id")
             .agg(F.sum("count").alias("total_hits"), last_slice.alias("_last_slice"))
         )
-        reached = lookup(matches, extents, ["query_id"], "inner", small=self._few_queries)
+        reached = lookup(matches, extents, ["query_id"], "inner", small=self._queries.are_few)
         reached = materialize(reached.where(F.col("_slice") <= F.col("_last_slice")).drop("_slice", "_last_slice"))
         ranked = OrderedGroups(reached, ["query_id"], order).scan(reached, hit_index=before(row_count()))
         return ranked.where(F.col("hit_index") < reach).select("query_id", "hit_index", "total_hits", *keep)
 
     def pages(self, hits: DataFrame) -> DataFrame:
-        """Give each ``search_id`` the rows of ``ranked_hits`` that lie on its page."""
+        """Give each ``search_id`` the rows of ``ranked_hits`` that lie on its page.
+
+        Searches are joined to the blocks of hits that their page overlaps, not to all hits of their query.
+        """
         hits = materialize(hits)
         start, end, hit_index = F.col("start"), F.least("end", "total_hits"), F.col("hit_index")
         blocks = F.sequence(floor_div(start, _HITS_PER_BLOCK), floor_div(end - 1, _HITS_PER_BLOCK))
@@ -131,48 +132,7 @@ class SearchLog:
         )
 
     def _with_totals(self, counts: DataFrame) -> DataFrame:
-        queries = self._queries.join(counts, "query_id", "left")
-        return lookup(self._searches, queries, list(self._wanted.values()), small=self._few_queries).select(
+        counted = self._queries.table.join(counts, "query_id")
+        return lookup(self._searches, counted, self._terms, small=self._queries.are_few).select(
             "search_id", "query_id", "start", "end", or_zero("total_hits").alias("total_hits")
         )
-
-    def _matches(self, records: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """One row of ``query_id``, ``_reach`` and ``keep`` for each query that a record matches."""
-        texts = {term: f"_text_{term}" for term in self._form.terms}
-        records = records.select(*keep, *(F.col(term).cast("string").alias(text) for term, text in texts.items()))
-
-        # Most patterns with a selective term can be ruled out by that term's value alone.
-        noted, possible = records, F.lit(True)
-        for term in self._form.selective_terms:
-            searched = self._queries.where(self._supplies(term)).groupBy(F.col(self._wanted[term]).alias(texts[term]))
-            searched = searched.agg(F.collect_set("_pattern").alias(f"_patterns_{term}"))
-            noted = lookup(noted, searched, [texts[term]], small=self._few_queries, keys_from=records)
-            possible &= ~self._supplies(term) | F.array_contains(f"_patterns_{term}", F.col("_pattern"))
-        if not self._few_queries:
-            noted = materialize_table(noted)
-
-        # Joining on one number is much cheaper than on all the terms, which then only have to be confirmed.
-        hashed = noted.withColumns({f"_hash_{term}": self._hash(term, text) for term, text in texts.items()})
-        key = self._key({term: F.col(f"_hash_{term}") for term in texts}).alias("_key")
-        confirmed = all_of(~self._supplies(term) | (F.col(self._wanted[term]) == F.col(texts[term])) for term in texts)
-
-        def match(patterns: list[int], small: bool) -> DataFrame:
-            probes = hashed.withColumn("_pattern", F.explode(F.lit(patterns).cast("array<int>"))).where(possible)
-            queries = self._queries.where(F.col("_pattern").isin(patterns))
-            joined = lookup(probes.select(key, *keep, *texts.values()), queries, ["_key"], "inner", small=small)
-            return joined.where(confirmed).select("query_id", "_reach", *keep)
-
-        matched = match(self._broadcast_patterns, small=True)
-        return matched if self._few_queries else matched.union(match(self._shuffled_patterns, small=False))
-
-    def _supplies(self, term: str) -> Column:
-        return F.col("_pattern").bitwiseAND(self._bits[term]) != 0
-
-    def _hash(self, term: str, text: str) -> Column:
-        """A hash of a term's text whose lowest bits are left free for the pattern."""
-        return F.shiftleft(F.xxhash64(F.lit(term), text), len(self._bits))
-
-    def _key(self, hashes: dict[str, Column]) -> Column:
-        """The pattern combined with the hashes of the terms that it supplies."""
-        supplied = (F.when(self._supplies(term), hashed).otherwise(0) for term, hashed in hashes.items())
-        return reduce(lambda key, hashed: key.bitwiseXOR(hashed), supplied, F.col("_pattern"))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions.values import is_filled
+from tarmac.functions.values import is_filled, nulls_last
+from tarmac.operators.distances import PAIR
 from tarmac.operators.joins import join_many_to_many
 from tarmac.operators.search import SearchForm, SearchLog, with_navigation
 from tarmac.sources.warehouse import read_table
@@ -16,19 +17,19 @@ FLIGHT_SEARCH = SearchForm(
 )
 AIRPLANE_SEARCH = SearchForm(terms=("tail_num", "manufacturer", "model_name"), page_size=5)
 
-_LISTED = ("carrier", "flight_num", "origin", "dest", "flight_date", "dep_time", "tail_num", "air_time", "distance")
-_DETAILS = ("flight_id", "carrier", "flight_num", "origin", "dest", "tail_num", "flight_date", "air_time", "distance")
+FLIGHT_ORDER = ("crs_dep_time", "flight_id")
+LISTED_COLUMNS = ("carrier", "flight_num", *PAIR, "flight_date", "dep_time", "tail_num", "air_time", "distance")
+_DETAILS = ("flight_id", "carrier", "flight_num", *PAIR, "tail_num", "flight_date", "air_time", "distance")
 
 
 def search_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight search's page of hits, in order of scheduled departure, and its total."""
     flights = read_table(spark, data_dir, "flights")
     log = SearchLog(_searches(spark, data_dir, "flights"), FLIGHT_SEARCH)
-    order = [F.col("crs_dep_time").isNull(), "crs_dep_time", "flight_id"]
-    # Hits are ranked by id and time alone; the other columns are fetched for those that are left.
-    hits = log.ranked_hits(flights, order, keep=["flight_id", "crs_dep_time"]).drop("crs_dep_time")
-    pages = log.pages(hits.join(flights.select("flight_id", *_LISTED), "flight_id"))
-    return pages.select("search_id", "hit_index", "total_hits", "flight_id", *_LISTED)
+    # Hits are ranked by time and id alone; the other columns are fetched for those that are left.
+    hits = log.ranked_hits(flights, nulls_last(*FLIGHT_ORDER), keep=FLIGHT_ORDER).drop("crs_dep_time")
+    pages = log.pages(hits.join(flights.select("flight_id", *LISTED_COLUMNS), "flight_id"))
+    return pages.select("search_id", "hit_index", "total_hits", "flight_id", *LISTED_COLUMNS)
 
 
 def search_page_navigation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,25 +49,30 @@ def flight_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_airplanes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registry search's page of airplanes, in order of their columns, and its total."""
-    airplanes = read_table(spark, data_dir, "airplanes")
-    log = SearchLog(_searches(spark, data_dir, "airplanes"), AIRPLANE_SEARCH)
-    nulls_last = [part for name in airplanes.columns for part in (F.col(name).isNull(), name)]
-    # Identical rows may come in any order, but need one so that a flood of them can be sliced.
-    numbered = materialize(airplanes.withColumn("row_id", F.monotonically_increasing_id()))
-    return log.pages(log.ranked_hits(numbered, [*nulls_last, "row_id"], keep=numbered.columns).drop("row_id"))
+    return _airplane_pages(_airplane_log(spark, data_dir), read_table(spark, data_dir, "airplanes"))
 
 
 def paginate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registry search's number of hits and the ranges of its next and previous pages."""
-    log = SearchLog(_searches(spark, data_dir, "airplanes"), AIRPLANE_SEARCH)
-    totals = log.totals(read_table(spark, data_dir, "airplanes"))
+    totals = _airplane_log(spark, data_dir).totals(read_table(spark, data_dir, "airplanes"))
     return with_navigation(totals, AIRPLANE_SEARCH.page_size).drop("start", "end")
 
 
 def hits_with_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like ``search_airplanes``, but a search with an empty page still gives a row with its total."""
-    totals = paginate(spark, data_dir).select("search_id", "total_hits")
-    return totals.join(search_airplanes(spark, data_dir).drop("total_hits"), "search_id", "left")
+    log, airplanes = _airplane_log(spark, data_dir), read_table(spark, data_dir, "airplanes")
+    totals = log.totals(airplanes).select("search_id", "total_hits")
+    return totals.join(_airplane_pages(log, airplanes).drop("total_hits"), "search_id", "left")
+
+
+def _airplane_log(spark: SparkSession, data_dir: str) -> SearchLog:
+    return SearchLog(_searches(spark, data_dir, "airplanes"), AIRPLANE_SEARCH)
+
+
+def _airplane_pages(log: SearchLog, airplanes: DataFrame) -> DataFrame:
+    # Identical rows may come in any order, but need one so that a flood of them can be sliced.
+    numbered = materialize(airplanes.withColumn("row_id", F.monotonically_increasing_id()))
+    return log.pages(log.ranked_hits(numbered, nulls_last(*numbered.columns), keep=numbered.columns).drop("row_id"))
 
 
 def _searches(spark: SparkSession, data_dir: str, page_kind: str) -> DataFrame:

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from tarmac.jobs.service import rehearse_retraining, train_and_serve
 from tarmac.plans.inputs import score_topic, serving_model, serving_model_path
+from tarmac.sources.locations import open_documents, open_keyed_store, open_topic
 from tarmac.sources.stores import Console, DocumentFolder, ResponseFolder
-from tarmac.sources.topics import FolderTopic
 from tarmac.sources.warehouse import read_table, stream_table
 from tarmac.streaming import monitors
 from tarmac.streaming.deduplication import start_deduplication
 from tarmac.streaming.polls import start_poll_matching, start_poll_sessions
 from tarmac.streaming.route_totals import start_route_totals
-from tarmac.streaming.runner import Progress, running
+from tarmac.streaming.runner import Progress, catch_up_and_stop
 from tarmac.streaming.scorer import start_scorer
 from tarmac.workspace import new_run_folder
 
@@ -41,18 +41,21 @@ def fan_out_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read().select("request_id", F.col("prediction").cast("int")).join(documents, "request_id", "full")
 
 
-def live_topic_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answers of a scorer that is already running when the logged messages are published to its topic.
+def live_topic_scoring(
+    spark: SparkSession, data_dir: str, topic: str | None = None, store: str | None = None, documents: str | None = None
+) -> DataFrame:
+    """The keyed store after the scorer, running continuously as it does in deployment, has caught up.
 
-    Topic and store are folders here. ``python -m tarmac score`` runs the same job on a broker and databases.
+    The locations may name a Kafka topic, a Cassandra table and a MongoDB collection; see ``sources.locations``.
+    By default the topic is the warehouse's message table, the store is a new folder and no documents are kept.
     """
     run = new_run_folder(spark, "live")
-    topic, store = FolderTopic(f"{run}/topic"), ResponseFolder(spark, f"{run}/responses")
+    messages = open_topic(topic).stream(spark) if topic else _messages(spark, data_dir)
+    responses = open_keyed_store(spark, store or f"{run}/responses")
+    sinks = [responses, open_documents(spark, documents)] if documents else [responses]
     progress = Progress(f"{run}/progress", interval="200 milliseconds")
-    scorer = start_scorer(topic.stream(spark), serving_model_path(data_dir), [store], f"{run}/quarantine", progress)
-    with running(scorer):
-        topic.publish(read_table(spark, data_dir, "request_messages"))
-    return store.read()
+    catch_up_and_stop(start_scorer(messages, serving_model_path(data_dir), sinks, f"{run}/quarantine", progress))
+    return responses.read()
 
 
 def train_and_serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,13 +83,20 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-@contextmanager
-def running(query: StreamingQuery) -> Iterator[None]:
-    """Let a query run during the block, then catch up with all that was sent in it, and stop it."""
+def catch_up_and_stop(query: StreamingQuery) -> None:
+    """Let a continuously running query work off all that has been sent so far, then stop it."""
     try:
-        yield
         # The first wait can be ended by a look at the source that began before the last input arrived.
         query.processAllAvailable()
         query.processAllAvailable()
     finally:
         query.stop()
+
+
+@contextmanager
+def running(query: StreamingQuery) -> Iterator[None]:
+    """Let a query run during the block, and catch up and stop it afterwards, even if the block fails."""
+    try:
+        yield
+    finally:
+        catch_up_and_stop(query)

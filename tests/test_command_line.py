@@ -6,6 +6,7 @@ in files. That checks the options, column names and types that are handed over.
 
 import bz2
 import json
+import re
 import uuid
 from pathlib import Path
 
@@ -164,3 +165,15 @@ def test_watching_the_topic_and_the_history_folder(spark, data_dir, tmp_path, ca
         (folders["input"] / f"{delay}.jsonl.bz2").write_bytes(bz2.compress(line.encode()))
         run("route-totals", **folders)
     assert "27.5" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(("day", "total"), [("2024-12-11", 20), ("2024-12-11 ", 0), ("soon", 0), ("", 20)])
+def test_a_single_search_shows_its_page_and_total(spark, warehouse, capsys, day, total):
+    flights = [
+        {"flight_id": number, "flight_num": f"no.{number}", "flight_date": NOON.date(), "origin": origin}
+        for number, origin in enumerate(["HUB", "hub"] * 20)
+    ]
+    run("search", f"--flight-date={day}", data=warehouse(flights=flights), origin="HUB", start=18)
+    printed = capsys.readouterr().out
+    assert printed.startswith(f"{total} flights")
+    assert re.findall(r"no\.\d+", printed) == (["no.36", "no.38"] if total else [])
