@@ -7,7 +7,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions.values import nulls_last
 from tarmac.jobs.batch_scoring import predict_daily
 from tarmac.jobs.console import show
 from tarmac.jobs.loading import distance_table, ingest_history, load_distances
@@ -127,7 +126,7 @@ def search(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show one page of the flights that match all the given terms."""
     terms, start = {term: getattr(args, term) for term in FLIGHT_SEARCH.terms}, max(args.start, 0)
     flights = read_table(spark, args.data, "flights")
-    page, total = search_once(flights, terms, nulls_last(*FLIGHT_ORDER), start, start + FLIGHT_SEARCH.page_size)
+    page, total = search_once(flights, terms, FLIGHT_ORDER, start, start + FLIGHT_SEARCH.page_size)
     show(f"{total} flights", page.select(*LISTED_COLUMNS))
 
 

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.values import ColumnOrName, floor_div, or_zero
+from tarmac.functions.values import floor_div, nulls_last, or_zero
 from tarmac.operators.inspection import first_rows
 from tarmac.operators.joins import lookup
 from tarmac.operators.ordered import OrderedGroups, before, row_count
@@ -17,6 +17,7 @@ from tarmac.operators.term_matching import TermQueries
 from tarmac.workspace import materialize, materialize_table
 
 _COUNTING_SLICES = 64
+_FIRST_NULL_SLICE = 2**30
 _HITS_PER_BLOCK = 128
 
 
@@ -49,14 +50,14 @@ def with_navigation(pages: DataFrame, page_size: int) -> DataFrame:
 
 
 def search_once(
-    records: DataFrame, terms: Mapping[str, str], order: Sequence[ColumnOrName], start: int, end: int
+    records: DataFrame, terms: Mapping[str, str], by: Sequence[str], start: int, end: int
 ) -> tuple[DataFrame, int]:
     """One search's hits from ``start`` to below ``end``, and its total. The terms are pushed down to the scan."""
     for term, text in terms.items():
         if text:
             value = F.lit(text).try_cast(records.schema[term].dataType)
             records = records.where((F.col(term) == value) & (value.cast("string") == text))
-    return first_rows(records, order, max(end - start, 0), skip=start), records.count()
+    return first_rows(records, nulls_last(*by), max(end - start, 0), skip=start), records.count()
 
 
 class SearchLog:
@@ -84,15 +85,17 @@ class SearchLog:
         matches = self._queries.matches(records, ["count"])
         return self._with_totals(matches.groupBy("query_id").agg(F.sum("count").alias("total_hits"))).drop("query_id")
 
-    def ranked_hits(self, records: DataFrame, order: Sequence[ColumnOrName], keep: Sequence[str]) -> DataFrame:
-        """``query_id``, ``hit_index``, ``total_hits`` and ``keep``, up to each query's last wanted page.
+    def ranked_hits(self, records: DataFrame, by: Sequence[str]) -> DataFrame:
+        """``query_id``, ``hit_index``, ``total_hits`` and the ``by`` columns, up to each query's last wanted page.
 
-        ``order`` may only use the ``keep`` columns. The records are cut into slices along it and hits are
-        first just counted per slice. Only the slices that a page reaches are then sorted and ranked.
+        Hits ascend by those columns, nulls last. The records are cut into slices along that order and hits
+        are first just counted per slice. Only the slices that a page reaches are then sorted and ranked.
         """
-        records = records.withColumn("_all", F.lit(True))
-        sliced = OrderedGroups(records, ["_all"], order, _COUNTING_SLICES).sliced(records)
-        matches = self._queries.matches(sliced, [*keep, "_slice"])
+        order = nulls_last(*by)
+        records = records.withColumn("_first_slice", F.when(F.col(by[0]).isNull(), _FIRST_NULL_SLICE).otherwise(0))
+        sliced = OrderedGroups(records, ["_first_slice"], order, _COUNTING_SLICES).sliced(records)
+        sliced = sliced.withColumn("_slice", F.col("_first_slice") + F.col("_slice"))
+        matches = self._queries.matches(sliced, [*by, "_slice"])
         if not self._queries.are_few:
             matches = materialize_table(matches)
 
@@ -109,7 +112,7 @@ class SearchLog:
         reached = lookup(matches, extents, ["query_id"], "inner", small=self._queries.are_few)
         reached = materialize(reached.where(F.col("_slice") <= F.col("_last_slice")).drop("_slice", "_last_slice"))
         ranked = OrderedGroups(reached, ["query_id"], order).scan(reached, hit_index=before(row_count()))
-        return ranked.where(F.col("hit_index") < reach).select("query_id", "hit_index", "total_hits", *keep)
+        return ranked.where(F.col("hit_index") < reach).select("query_id", "hit_index", "total_hits", *by)
 
     def pages(self, hits: DataFrame) -> DataFrame:
         """Give each ``search_id`` the rows of ``ranked_hits`` that lie on its page.

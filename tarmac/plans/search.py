@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions.values import is_filled, nulls_last
+from tarmac.functions.values import is_filled
 from tarmac.operators.distances import PAIR
 from tarmac.operators.joins import join_many_to_many
 from tarmac.operators.search import SearchForm, SearchLog, with_navigation
@@ -27,7 +27,7 @@ def search_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     flights = read_table(spark, data_dir, "flights")
     log = SearchLog(_searches(spark, data_dir, "flights"), FLIGHT_SEARCH)
     # Hits are ranked by time and id alone; the other columns are fetched for those that are left.
-    hits = log.ranked_hits(flights, nulls_last(*FLIGHT_ORDER), keep=FLIGHT_ORDER).drop("crs_dep_time")
+    hits = log.ranked_hits(flights, FLIGHT_ORDER).drop("crs_dep_time")
     pages = log.pages(hits.join(flights.select("flight_id", *LISTED_COLUMNS), "flight_id"))
     return pages.select("search_id", "hit_index", "total_hits", "flight_id", *LISTED_COLUMNS)
 
@@ -72,7 +72,7 @@ def _airplane_log(spark: SparkSession, data_dir: str) -> SearchLog:
 def _airplane_pages(log: SearchLog, airplanes: DataFrame) -> DataFrame:
     # Identical rows may come in any order, but need one so that a flood of them can be sliced.
     numbered = materialize(airplanes.withColumn("row_id", F.monotonically_increasing_id()))
-    return log.pages(log.ranked_hits(numbered, nulls_last(*numbered.columns), keep=numbered.columns).drop("row_id"))
+    return log.pages(log.ranked_hits(numbered, numbered.columns).drop("row_id"))
 
 
 def _searches(spark: SparkSession, data_dir: str, page_kind: str) -> DataFrame:

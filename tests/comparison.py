@@ -22,6 +22,10 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def plan_of(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as sorted tuples, with instants in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

@@ -9,7 +9,7 @@ from tarmac import settings
 from tarmac.operators.joins import fits_broadcast, join_many_to_many, lookup, measured_bytes
 from tarmac.operators.ordered import OrderedGroups, after, before, greatest, least, measure_periods, overall, total
 from tarmac.plans import search, search_sql
-from tests.comparison import assert_matches_sql, assert_rows
+from tests.comparison import assert_matches_sql, assert_rows, plan_of
 
 SCHEMA = "key string, time bigint, id bigint, value bigint"
 
@@ -28,10 +28,6 @@ def skewed_rows(count, seed):
     ]
 
 
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture(params=["spark", "strained"])
 def session(request):
     return request.getfixturevalue(request.param)
