@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tarmac.jobs.batch_scoring import predict_daily
 from tarmac.jobs.console import show
-from tarmac.jobs.loading import distance_table, ingest_history, load_distances
+from tarmac.jobs.loading import ingest_history, load_distances
 from tarmac.jobs.publishing import RequestPublisher
 from tarmac.jobs.service import train_and_serve
 from tarmac.jobs.training import train_and_report
@@ -19,7 +19,7 @@ from tarmac.operators.search import search_once
 from tarmac.plans.catalog import named_queries
 from tarmac.plans.search import FLIGHT_ORDER, FLIGHT_SEARCH, LISTED_COLUMNS
 from tarmac.settings import build_session
-from tarmac.sources.locations import open_documents, open_keyed_store, open_topic
+from tarmac.sources.locations import open_distances, open_documents, open_keyed_store, open_topic
 from tarmac.sources.stores import Console
 from tarmac.sources.text_files import stream_lines
 from tarmac.sources.warehouse import read_table, stream_table
@@ -31,7 +31,7 @@ from tarmac.streaming.scorer import start_scorer
 _ARGUMENTS = {
     "input": "a raw file or a folder of them",
     "data": "the warehouse folder",
-    "table": "the folder of the table to write",
+    "table": "the folder of the table to write; for distances also cassandra://KEYSPACE/TABLE",
     "model": "a model folder, or a Parquet table of tree nodes",
     "output": "the folder for the job's tables",
     "quarantine": "the folder for input that cannot be used",
@@ -64,7 +64,7 @@ def train(spark: SparkSession, args: argparse.Namespace) -> None:
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish posted forms to the request topic."""
     if args.distances:
-        distances = distance_table(spark, args.distances).read()
+        distances = open_distances(spark, args.distances).read()
     else:
         distances = read_table(spark, args.data, "route_distances")
     publisher = RequestPublisher(spark, distances, open_topic(args.topic), args.output)

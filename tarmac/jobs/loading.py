@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.values import is_known
-from tarmac.operators.distances import PAIR, decode_distances, distance_per_pair
+from tarmac.operators.distances import decode_distances, distance_per_pair
 from tarmac.operators.history import FLIGHT_IDENTITY, HISTORY_COLUMNS, decode_history, merge_feed
-from tarmac.schemas import TABLES
-from tarmac.sources.tables import FolderTable, KeyedTable
+from tarmac.sources.locations import open_distances
+from tarmac.sources.tables import FolderTable
 from tarmac.sources.text_files import read_lines
 from tarmac.workspace import materialize_table
 
@@ -45,16 +45,11 @@ def merge_history(flights: DataFrame, lines: DataFrame, table_path: str, quarant
     return FolderTable(flights.sparkSession, table_path, merged.schema).replace(merged)
 
 
-def distance_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The distance table, keyed by origin and destination. It is empty until something is loaded."""
-    return KeyedTable(spark, path, TABLES["route_distances"], PAIR)
-
-
 def load_distances(spark: SparkSession, input_path: str, table_path: str, quarantine_path: str) -> DataFrame:
     """Upsert the pairs of CSV files into the distance table and return the whole table."""
     decoded = decode_distances(read_lines(spark, input_path))
     rejected = decoded.where(~F.col("valid")).select("raw_line")
     FolderTable(spark, quarantine_path, rejected.schema).replace(rejected)
-    table = distance_table(spark, table_path)
+    table = open_distances(spark, table_path)
     table.upsert(distance_per_pair(decoded))
     return table.read()

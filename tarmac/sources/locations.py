@@ -1,8 +1,11 @@
-"""Opening a topic or store by its location: the address of a server, or else a folder."""
+"""Opening a topic, store or distance table by its location: the address of a server, or else a folder."""
 
 from pyspark.sql import SparkSession
 
-from tarmac.sources.stores import CassandraResponses, DocumentFolder, MongoDocuments, ResponseFolder
+from tarmac.operators.distances import PAIR
+from tarmac.schemas import TABLES
+from tarmac.sources.stores import CassandraResponses, CassandraTable, DocumentFolder, MongoDocuments, ResponseFolder
+from tarmac.sources.tables import KeyedTable
 from tarmac.sources.topics import FolderTopic, KafkaTopic, Topic
 
 
@@ -24,8 +27,14 @@ def open_documents(spark: SparkSession, location: str) -> MongoDocuments | Docum
     return MongoDocuments(spark, *address) if address else DocumentFolder(spark, location)
 
 
+def open_distances(spark: SparkSession, location: str) -> CassandraTable | KeyedTable:
+    """``cassandra://KEYSPACE/TABLE`` or a folder, which the first load creates. The key is origin and destination."""
+    address, schema = _address("cassandra", location), TABLES["route_distances"]
+    return CassandraTable(spark, *address, schema) if address else KeyedTable(spark, location, schema, PAIR)
+
+
 def _address(scheme: str, location: str) -> tuple[str, str] | None:
-    if not location.startswith(f"{scheme}://"):
+    if not str(location).startswith(f"{scheme}://"):
         return None
     first, _, second = location.removeprefix(f"{scheme}://").rpartition("/")
     if not (first and second):

@@ -64,23 +64,38 @@ class DocumentFolder:
         return from_documents(self._table.read())
 
 
-class CassandraResponses:
-    """The keyed store as a Cassandra table keyed by ``Identifier``. Needs the Spark Cassandra connector."""
+class CassandraTable:
+    """An existing Cassandra table. Needs the Spark Cassandra connector.
+
+    ``names`` says what the columns of ``schema`` are called there, where that differs.
+    """
 
     FORMAT = "org.apache.spark.sql.cassandra"
 
-    def __init__(self, spark: SparkSession, keyspace: str, table: str) -> None:
+    def __init__(
+        self, spark: SparkSession, keyspace: str, table: str, schema: str, names: Mapping[str, str] | None = None
+    ) -> None:
         self._spark = spark
         self._options = {"keyspace": keyspace, "table": table}
+        self._names = {column: (names or {}).get(column, column) for column in StructType.fromDDL(schema).names}
 
-    def write(self, scored: DataFrame, batch: Batch) -> None:
-        rows = as_responses(last_per_request(scored)).withColumnsRenamed(KEYED_NAMES)
-        rows.write.format(self.FORMAT).options(**self._options).mode("append").save()
+    def upsert(self, rows: DataFrame) -> None:
+        """Append the rows, which the table's primary key turns into an upsert."""
+        rows.withColumnsRenamed(self._names).write.format(self.FORMAT).options(**self._options).mode("append").save()
 
     def read(self) -> DataFrame:
-        columns = StructType.fromDDL(TABLES["stored_responses"]).names
         stored = self._spark.read.format(self.FORMAT).options(**self._options).load()
-        return stored.select(*(F.col(KEYED_NAMES[name]).alias(name) for name in columns))
+        return stored.select(*self._names.values()).toDF(*self._names)
+
+
+class CassandraResponses(CassandraTable):
+    """The keyed store as a Cassandra table whose primary key is ``Identifier``."""
+
+    def __init__(self, spark: SparkSession, keyspace: str, table: str) -> None:
+        super().__init__(spark, keyspace, table, TABLES["stored_responses"], KEYED_NAMES)
+
+    def write(self, scored: DataFrame, batch: Batch) -> None:
+        self.upsert(as_responses(last_per_request(scored)))
 
 
 class MongoDocuments:

@@ -14,6 +14,7 @@ from tarmac.schemas import TABLES
 from tarmac.sources.warehouse import MAX_BATCH_BYTES
 
 _PARTITION_BITS = 16
+_MAX_BATCH_MESSAGES = 200_000_000
 
 
 class Topic(Protocol):
@@ -64,7 +65,12 @@ class KafkaTopic:
         return _as_messages(spark.read.format(self.FORMAT).options(**self._with(subscribe=self.name)).load())
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        options = self._with(subscribe=self.name, startingOffsets="earliest")
+        options = self._with(
+            subscribe=self.name,
+            startingOffsets="earliest",
+            maxOffsetsPerTrigger=str(_MAX_BATCH_MESSAGES),
+            minPartitions=str(spark.sparkContext.defaultParallelism),
+        )
         return _as_messages(spark.readStream.format(self.FORMAT).options(**options).load())
 
     def _with(self, **defaults: str) -> dict[str, str]:

@@ -1,6 +1,7 @@
 """Starting a checkpointed streaming query that hands each micro-batch to a function."""
 
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Future
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -37,20 +38,18 @@ def start(
     stream: DataFrame, handle: Callable[[DataFrame, Batch], object], progress: Progress, output_mode: str = "append"
 ) -> StreamingQuery:
     """Start the query. If ``handle`` raises, the query fails and a restart replays that batch."""
-    context = stream.sparkSession.sparkContext
-
-    def handle_batch(rows: DataFrame, number: int) -> None:
-        # The query id lives in the progress folder: it survives restarts, and a new folder gets a new one.
-        handle(rows, Batch(context.getLocalProperty("sql.streaming.queryId"), number))
-
+    # The query id lives in the progress folder: it survives restarts, and a new folder gets a new one.
+    query_id: Future[str] = Future()
     pace = {"processingTime": progress.interval} if progress.interval else {"availableNow": True}
-    return (
+    query = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", str(progress.path))
         .trigger(**pace)
-        .foreachBatch(handle_batch)
+        .foreachBatch(lambda rows, number: handle(rows, Batch(query_id.result(), number)))
         .start()
     )
+    query_id.set_result(query.id)
+    return query
 
 
 def start_stateful(

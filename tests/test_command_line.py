@@ -23,13 +23,14 @@ from pyspark.sql.datasource import (
 )
 
 from tarmac.cli import main
-from tarmac.sources.stores import CassandraResponses, DocumentFolder, MongoDocuments
+from tarmac.sources.stores import CassandraResponses, CassandraTable, DocumentFolder, MongoDocuments
 from tarmac.sources.tables import FolderTable
 from tarmac.sources.topics import KafkaTopic
 from tests.comparison import assert_rows
 from tests.made_up import NOON, read_rows, stump
 
 RECORD = "value binary, partition int, offset bigint, timestamp timestamp"
+DISTANCE_TABLE = "origin string, dest string, distance double"
 KEYED_TABLE = """Identifier string, Origin string, DayOfWeek tinyint, DayOfYear smallint, DayOfMonth tinyint,
     Dest string, DepDelay smallint, SearchTimestamp timestamp, FlightDate timestamp, Carrier string,
     Distance double, Route string, Prediction tinyint"""
@@ -125,21 +126,25 @@ def test_from_raw_files_to_a_reply_on_folders(spark, tiny_dir, data_dir, tmp_pat
 
 
 def test_publishing_and_scoring_through_connectors(spark, data_dir, tmp_path, capsys, monkeypatch):
-    for connector in (KafkaTopic, CassandraResponses, MongoDocuments):
+    for connector in (KafkaTopic, CassandraTable, CassandraResponses, MongoDocuments):
         monkeypatch.setattr(connector, "FORMAT", f"files_for_{connector.__name__}")
     topic_options = ["kafka.bootstrap.servers", "topic", "subscribe"]
     spark.dataSource.register(stand_in(KafkaTopic.FORMAT, tmp_path, topic_options, RECORD))
     spark.dataSource.register(stand_in(CassandraResponses.FORMAT, tmp_path, ["keyspace", "table"], KEYED_TABLE))
+    spark.dataSource.register(stand_in(CassandraTable.FORMAT, tmp_path, ["keyspace", "table"], DISTANCE_TABLE))
     spark.dataSource.register(stand_in(MongoDocuments.FORMAT, tmp_path, ["database", "collection"], None))
     topic, store, documents = "kafka://broker/requests", "cassandra://space/responses", "mongo://base/answers"
+    distances, csv = "cassandra://space/distances", tmp_path / "distances.csv"
+    csv.write_text("HUB,Zürich,4700", encoding="utf-8")
 
-    run("publish", data=data_dir, topic=topic, output=tmp_path / "publisher")
+    run("load-distances", input=csv, table=distances, quarantine=tmp_path / "bad-distances")
+    run("publish", data=data_dir, distances=distances, topic=topic, output=tmp_path / "publisher")
     assert pq.read_table(tmp_path / "broker" / "requests").column_names == ["value"]
     assert KafkaTopic("broker", "requests").read(spark).count() == 2
 
     folders = {name: tmp_path / name for name in ("quarantine", "progress")}
     run("score", topic=topic, model=f"{data_dir}/forest_nodes.parquet", store=store, documents=documents, **folders)
-    assert reply(capsys, store, "late")["prediction"].items() >= {"Dest": "Zürich", "Prediction": 3}.items()
+    assert reply(capsys, store, "late")["prediction"].items() >= {"Distance": 4700.0, "Prediction": 3}.items()
     collection = MongoDocuments(spark, "base", "answers").read()
     assert_rows(collection.select("dep_delay", "prediction"), [(90.0, 3.0), (0.0, 1.0)])
     assert len(set(pq.read_table(tmp_path / "base" / "answers")["_id"].to_pylist())) == 2

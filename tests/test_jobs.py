@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac.jobs.batch_scoring import predict_daily, rescore_store
-from tarmac.jobs.loading import distance_table, ingest_history, load_distances, merge_history
+from tarmac.jobs.loading import ingest_history, load_distances, merge_history
 from tarmac.jobs.publishing import RequestPublisher, replay_unanswered
 from tarmac.jobs.service import train_and_serve
 from tarmac.jobs.training import train_and_report
@@ -21,6 +21,7 @@ from tarmac.plans import requests, responses, serving_steps
 from tarmac.plans.inputs import enriched_forms, serving_model
 from tarmac.plans.shared_sql import COMPLETE, DELAY_CLASS, ENRICHED_FORMS, HISTORY, MESSAGES, TYPED_FORMS
 from tarmac.schemas import SENT_FIELDS
+from tarmac.sources.locations import open_distances
 from tarmac.sources.stores import ResponseFolder
 from tarmac.sources.tables import DailyTable, FolderTable
 from tarmac.sources.topics import FolderTopic
@@ -55,7 +56,7 @@ def test_distances_are_upserted_and_loading_twice_changes_nothing(spark, tmp_pat
     assert_rows(load("first.csv", "A,B,900", "B,A,910"), [("A", "B", 900.0), ("B", "A", 910.0)])
     for name in ("second.csv", "again.csv"):
         load(name, "A,B,100", "", "A,B,200", "A,C,5", "A,D,far")
-        stored = distance_table(spark, tmp_path / "table").read()
+        stored = open_distances(spark, tmp_path / "table").read()
         assert_rows(stored, [("A", "B", 200.0), ("B", "A", 910.0), ("A", "C", 5.0)])
         assert_rows(FolderTable(spark, tmp_path / "quarantine").read(), [("A,D,far",)])
 
