@@ -19,7 +19,7 @@ def with_clusters(rows: DataFrame, columns: Sequence[str], clusters: int, seed:
     although there are enough different points is replaced by another.
     """
     vector = array_to_vector(F.array(*columns)).alias("features")
-    points = materialize(rows.groupBy(*columns).count()).select(vector, "count")
+    points = materialize(rows.groupBy(*columns).count().sortWithinPartitions(*columns)).select(vector, "count")
     usable = min(clusters, points.count())
     if usable < 2:
         return rows.withColumn("cluster_id", F.lit(0))

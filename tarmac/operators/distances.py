@@ -13,6 +13,8 @@ UNKNOWN_ROUTE_DISTANCE = 0.0
 CSV_HEADER = "Origin,Dest,Distance"
 _CSV_SCHEMA = "origin string, dest string, distance string, _wrong_field_count string"
 _CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "_wrong_field_count"}
+# Spark's CSV parser fails the whole job on a line with many more fields than this.
+_MAX_COMMAS = 20_000
 
 
 def decode_distances(lines: DataFrame) -> DataFrame:
@@ -21,10 +23,11 @@ def decode_distances(lines: DataFrame) -> DataFrame:
     Empty lines are skipped, and so are headers wherever they stand, as in files that were concatenated.
     """
     line, record = F.col("raw_line"), F.col("record")
+    parsable = F.regexp_count(line, F.lit(",")) < _MAX_COMMAS
     valid = record["_wrong_field_count"].isNull() & is_filled(*PAIR) & is_known("distance")
     return (
         lines.where(~line.isin("", CSV_HEADER))
-        .withColumn("record", F.from_csv(line, _CSV_SCHEMA, _CSV_OPTIONS))
+        .withColumn("record", F.from_csv(F.when(parsable, line), _CSV_SCHEMA, _CSV_OPTIONS))
         .select("*", "record.origin", "record.dest", typed_number(record["distance"]).alias("distance"))
         .withColumn("valid", F.coalesce(valid, F.lit(False)))
         .drop("record")

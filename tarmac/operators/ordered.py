@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.values import ColumnOrName, as_column, floor_div, or_zero
 from tarmac.operators.skew import HotGroups
+from tarmac.workspace import materialize
 
 
 class Measure(NamedTuple):
@@ -79,6 +80,7 @@ class OrderedGroups:
     def __init__(
         self, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], slices: int | None = None
     ) -> None:
+        self._rows = rows
         self._keys = list(keys)
         self._order = [as_column(column) for column in order]
         self._position = F.struct(*(column.alias(f"by_{i}") for i, column in enumerate(self._order)))
@@ -94,7 +96,9 @@ class OrderedGroups:
         """Add one column per running measure."""
         sliced, partition = rows, self._keys
         if self._hot is not None:
-            sliced, partition = self._with_carry(self.sliced(rows), columns), [*self._keys, "_slice"]
+            # The slice totals take a pass of their own, for which derived rows should not be computed again.
+            stored = rows if rows is self._rows else materialize(rows)
+            sliced, partition = self._with_carry(self.sliced(stored), columns), [*self._keys, "_slice"]
         results = []
         for name, running in columns.items():
             value, aggregate, merge = running.measure

@@ -32,7 +32,10 @@ def knock_on_delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
         & (F.col("previous.flight_date") == F.col("flight_date"))
         & (F.col("previous.dest") == F.col("origin"))
     )
-    late = legs.where(is_very_late()).withColumn("starts", F.when(continues, 0).otherwise(1))
+    starts = F.when(continues, 0).otherwise(1).alias("starts")
+    late = legs.where(is_very_late()).select(
+        "tail_num", "crs_dep_time", "flight_id", "flight_date", "origin", "dest", "arr_delay", starts
+    )
     return (
         rotations.scan(late, earlier_starts=before(total("starts")))
         .groupBy("tail_num", "flight_date", F.col("earlier_starts") + F.col("starts"))

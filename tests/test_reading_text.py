@@ -145,3 +145,12 @@ def test_csv_lines_are_split_like_python_does(spark):
     decoded = decode_distances(rows)
     assert decoded.count() == len(lines)
     assert_rows(decoded.where("valid").drop("valid"), [row for line in lines for row in expected(line)])
+
+
+def test_monstrous_lines_are_rejected_without_stopping_the_job(spark):
+    monsters = ["A," * 50_000, '{"D":' * 5000, '{"S": "' + "\\" * 100_001, "1" * 100_000 + "x", "\x00\ufeff"]
+    lines = spark.createDataFrame([(text,) for text in monsters], "raw_line string")
+    assert [row["valid"] for row in decode_distances(lines).collect()] == [False] * len(monsters)
+    assert decode_json(lines, "raw_line", FIELDS).where("well_formed").isEmpty()
+    for reader in (typed_number, typed_date, iso_instant):
+        assert_reads(spark, reader, dict.fromkeys(monsters))
