@@ -18,9 +18,9 @@ from tarmac.ml.categories import Vocabularies
 from tarmac.ml.classifier import DelayClassifier
 from tarmac.ml.features import FEATURES, flight_features, request_features
 from tarmac.ml.forest import Forest, Node
-from tarmac.ml.forest_training import fit_classifier, training_examples
+from tarmac.ml.forest_training import fit_classifier, with_feature_vectors
 from tarmac.ml.regression import fit_delay_regression, fit_very_late_risk, least_squares_by_group, schedule_features
-from tarmac.ml.validation import FoldResult, best_depth
+from tarmac.ml.validation import FoldResult, best_depth, split_by_date
 from tarmac.plans import experiments, requests, serving_steps, training_steps
 from tarmac.plans.inputs import complete_flights, enriched_forms
 from tarmac.plans.shared_sql import COMPLETE, DELAY_CLASS, ENRICHED_FORMS, SCORED_FLIGHTS
@@ -60,8 +60,7 @@ def test_the_node_table_predicts_what_the_fitted_mllib_model_does(spark, tiny_di
     monkeypatch.setattr(RandomForestClassifier, "fit", lambda *args: fitted.append(fit(*args)) or fitted[0])
     flights = complete_flights(spark, tiny_dir)
     model = fit_classifier(flights)
-    examples = training_examples(flights, model.vocabularies, model.classes)
-    vectors = examples.withColumn("features", array_to_vector("features"))
+    vectors = with_feature_vectors(flights, model).withColumn("features", array_to_vector("features"))
     by_mllib = fitted[0].transform(vectors).select("flight_id", vector_to_array("probability"))
     assert_rows(model.score_flights(flights).select("flight_id", "probabilities"), rows_of(by_mllib))
 
@@ -108,6 +107,13 @@ def test_thousands_of_categories_are_told_apart(spark, warehouse):
     assert gain_over_commonest_class(rows_of(scored.select("actual_class", "prediction"))) > 0.45
 
 
+def test_routes_that_are_flown_only_once_are_not_learnt_by_heart(spark, sample_dir):
+    flights = complete_flights(spark, sample_dir).withColumn("dest", F.col("flight_id").cast("string"))
+    training, test = split_by_date(flights, experiments.FIRST_TEST_DAY)
+    scored = fit_classifier(training).score_flights(test)
+    assert gain_over_commonest_class(rows_of(scored.select("actual_class", "prediction"))) >= 0.08
+
+
 def test_cutting_a_forest_turns_its_last_level_into_leaves(spark, warehouse):
     flights = complete_flights(spark, warehouse(flights=[made_up_flight(1)]))
     forest = stump_model().forest
