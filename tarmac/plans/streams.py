@@ -109,7 +109,7 @@ def stream_deduplicate_requests(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_poll_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions in which clients kept polling for an answer."""
     polls = stream_table(spark, data_dir, "status_polls")
-    return start_poll_sessions(polls, *_locations(spark, "poll-sessions")).result()
+    return start_poll_sessions(polls, *_locations(spark, "poll-sessions")).result().drop("last_micros")
 
 
 def stream_request_poll_join(spark: SparkSession, data_dir: str) -> DataFrame:

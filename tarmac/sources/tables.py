@@ -121,10 +121,13 @@ class KeyedTable(FolderTable):
         precedence = [sequence, "_version"] if sequence else ["_version"]
         self._newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, precedence))
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """All rows, or those that equal one of the distinct ``matching`` rows, made of key columns."""
+    def read(self, matching: DataFrame | None = None, having: Column | bool = True) -> DataFrame:
+        """All rows, or those that equal one of the distinct ``matching`` rows, made of key columns.
+
+        ``having`` is pushed down to the files. Once it is true of a key, it must be so in all later writes.
+        """
         live = self._live()
-        stored = self._load(live)
+        stored = self._load(live).where(F.lit(having))
         if live and matching is not None:
             stored = lookup(stored, matching, matching.columns, "left_semi")
         if len(live) > 1:

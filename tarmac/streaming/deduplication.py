@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.requests import accepted_requests, decode_messages
 from tarmac.sources.tables import FolderTable
-from tarmac.streaming.runner import Progress, TableJob, start_stateful
+from tarmac.streaming.runner import Progress, TableJob, start_aggregation
 
 REQUEST_IDENTITY = ("request_id", "request_time", "carrier", "origin", "dest", "flight_date", "dep_delay")
 
-_SALTS = 1024
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -20,22 +19,23 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 def start_deduplication(messages: DataFrame, path: str, progress: Progress) -> TableJob:
     """Append each distinct request once, however far apart its copies come. An amended request is distinct.
 
-    A streaming ``dropDuplicates`` sends all copies of a request to one task. A salted one in front of it
-    thins out a flood of copies in parallel first.
+    A streaming ``dropDuplicates`` would send a flood of copies to one task. An aggregation merges them before
+    the shuffle. It reports every request that a batch mentions, and the new ones are those that no other
+    batch has mentioned.
     """
-    salt = F.pmod(F.xxhash64("message_id"), F.lit(_SALTS))
+    # In a stream this is the time of the batch, which a replay keeps.
+    batch_time = F.current_timestamp().alias("batch_time")
     distinct = (
         accepted_requests(decode_messages(messages))
-        # State keys are compared bit by bit; adding zero turns a negative zero into the usual one.
-        .withColumn("dep_delay", F.col("dep_delay") + 0.0)
-        .select(*REQUEST_IDENTITY, salt.alias("salt"))
-        .dropDuplicates()
-        .drop("salt")
-        .dropDuplicates()
+        .select(*REQUEST_IDENTITY, batch_time)
+        .groupBy(*REQUEST_IDENTITY)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
     )
     table = FolderTable(messages.sparkSession, path, distinct.schema)
     with _state_on_disk(messages.sparkSession):
-        return start_stateful(distinct, table, table.append, progress, "append")
+        return start_aggregation(distinct, table, table.append, progress)
 
 
 @contextmanager

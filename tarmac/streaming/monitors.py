@@ -16,7 +16,7 @@ from tarmac.functions.values import is_known
 from tarmac.ml.classifier import DelayClassifier
 from tarmac.operators.requests import ACCEPTED, MESSAGE_VERDICTS, accepted_requests, decode_messages
 from tarmac.sources.tables import Batch, KeyedTable
-from tarmac.streaming.runner import Progress, TableJob, start_stateful
+from tarmac.streaming.runner import Progress, TableJob, start_aggregation
 
 
 def start_topic_health(messages: DataFrame, path: str, progress: Progress, late_seconds: int = 600) -> TableJob:
@@ -83,7 +83,7 @@ def start_very_late_alerts(
         too_few = very_late < min_share * F.col("request_count")
         alerts.upsert(changed.where(very_late >= min_requests), batch, withdraw=too_few)
 
-    return start_stateful(windows, alerts, update_alerts, progress)
+    return start_aggregation(windows, alerts, update_alerts, progress)
 
 
 def _scored(messages: DataFrame, model: DelayClassifier, *required: str) -> DataFrame:
@@ -92,4 +92,4 @@ def _scored(messages: DataFrame, model: DelayClassifier, *required: str) -> Data
 
 def _keep_current(figures: DataFrame, keys: Sequence[str], path: str, progress: Progress) -> TableJob:
     table = KeyedTable(figures.sparkSession, path, figures.schema, keys)
-    return start_stateful(figures, table, table.upsert, progress)
+    return start_aggregation(figures, table, table.upsert, progress)

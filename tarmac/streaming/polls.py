@@ -17,7 +17,9 @@ from tarmac.sources.tables import Batch, FolderTable, KeyedTable
 from tarmac.streaming.runner import Progress, TableJob, start
 from tarmac.workspace import materialize
 
-_SESSIONS = "request_id string, first_poll timestamp, last_poll timestamp, poll_count bigint, wait_seconds double"
+# Times that are searched by are also stored as numbers, for which Parquet keeps statistics.
+_SESSIONS = """request_id string, first_poll timestamp, last_poll timestamp, poll_count bigint, wait_seconds double,
+    last_micros bigint"""
 _MATCHES = "message_id bigint, request_id string, poll_count bigint, wait_seconds double"
 _EVENTS = "request_id string, micros bigint, message_id bigint, copies bigint"
 
@@ -43,7 +45,8 @@ def start_poll_sessions(polls: DataFrame, path: str, progress: Progress, gap_sec
             )
             .drop("cell")
         )
-        stored = sessions.read(matching=cells.select("request_id").distinct()).drop("wait_seconds")
+        reachable = F.col("last_micros") >= F.lit(cells.agg(F.min(F.unix_micros("first_poll")) - gap).first()[0])
+        stored = sessions.read(cells.select("request_id").distinct(), having=reachable).select(*cells.columns)
         spans = cells.withColumn("stored", F.lit(False)).unionByName(stored.withColumn("stored", F.lit(True)))
         spans = _with_session_start(materialize(spans), gap)
         merged = (
@@ -57,7 +60,8 @@ def start_poll_sessions(polls: DataFrame, path: str, progress: Progress, gap_sec
             .withColumn("wait_seconds", elapsed("first_poll", "last_poll", SECOND))
         )
         absorbed = spans.where(F.col("stored") & (F.col("first_poll") != F.col("session_start")))
-        changes = merged.unionByName(absorbed.select("request_id", "first_poll"), allowMissingColumns=True)
+        changes = merged.unionByName(absorbed.select("request_id", "first_poll", "last_poll"), allowMissingColumns=True)
+        changes = changes.withColumn("last_micros", F.unix_micros("last_poll"))
         sessions.upsert(changes, batch, withdraw=F.col("poll_count").isNull())
 
     return TableJob(start(polls, add_polls, progress), sessions)

@@ -52,14 +52,10 @@ def start(
     return query
 
 
-def start_stateful(
-    stream: DataFrame,
-    table: FolderTable,
-    write: Callable[[DataFrame, Batch], object],
-    progress: Progress,
-    output_mode: str = "update",
+def start_aggregation(
+    stream: DataFrame, table: FolderTable, write: Callable[[DataFrame, Batch], object], progress: Progress
 ) -> TableJob:
-    """Start a query that keeps state in Spark and whose output ``write`` puts into ``table``."""
+    """Start a streaming aggregation whose changed rows ``write`` puts into ``table``."""
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         if table.holds(batch):
@@ -68,7 +64,7 @@ def start_stateful(
         else:
             write(rows, batch)
 
-    return TableJob(start(stream, handle, progress, output_mode), table)
+    return TableJob(start(stream, handle, progress, "update"), table)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

@@ -17,7 +17,7 @@ from tarmac.jobs.training import train_and_report
 from tarmac.ml.classifier import DelayClassifier
 from tarmac.operators.history import HISTORY_COLUMNS
 from tarmac.operators.requests import accepted_requests, decode_messages
-from tarmac.plans import requests, responses, serving_steps
+from tarmac.plans import features, features_sql, requests, responses, serving_steps
 from tarmac.plans.inputs import enriched_forms, serving_model
 from tarmac.plans.shared_sql import COMPLETE, DELAY_CLASS, ENRICHED_FORMS, HISTORY, MESSAGES, TYPED_FORMS
 from tarmac.schemas import SENT_FIELDS
@@ -202,3 +202,9 @@ def test_the_whole_service_answers_like_its_model_does_in_batch(spark, tiny_dir,
     form_ids = [row["form_id"] for row in read_rows(tiny_dir, "request_forms")]
     assert_rows(answers, [(form_id, *answered.get(form_id, ("REJECTED", None, None))) for form_id in form_ids])
     assert train_and_serve(*tables, tmp_path).count() == len(form_ids)
+
+
+def test_vocabularies_are_saved_over_earlier_ones(spark, tiny_dir, awkward_dir, tmp_path):
+    for data_dir in (tiny_dir, awkward_dir):
+        features.category_vocabularies(spark, data_dir, tmp_path)
+    assert_matches_sql(FolderTable(spark, tmp_path).read(), features_sql.CATEGORY_VOCABULARIES, awkward_dir)

@@ -64,7 +64,8 @@ class Jobs:
         return start_deduplication(self.stream(), self.output, self.progress).result()
 
     def stream_poll_sessions(self):
-        return start_poll_sessions(self.stream("status_polls"), self.output, self.progress).result()
+        job = start_poll_sessions(self.stream("status_polls"), self.output, self.progress)
+        return job.result().drop("last_micros")
 
     def stream_request_poll_join(self):
         polls = self.stream("status_polls")
@@ -154,6 +155,22 @@ def test_a_late_poll_joins_two_sessions(spark, warehouse, tmp_path):
     assert jobs.stream_poll_sessions().count() == 3
     polls(30)
     assert_rows(jobs.stream_poll_sessions().select("poll_count", "wait_seconds"), [(3, 60.0), (1, 0.0)])
+    polls(90)
+    assert_rows(jobs.stream_poll_sessions().select("poll_count", "wait_seconds"), [(5, 90.000001)])
+    polls(120, 500)
+    assert_rows(jobs.stream_poll_sessions().select("poll_count", "wait_seconds"), [(6, 120.0), (1, 0.0)])
+
+
+def test_polls_find_their_request_whichever_comes_first(spark, warehouse, tmp_path):
+    def polls(*seconds):
+        return [{"request_id": "r", "polled_at": NOON + dt.timedelta(seconds=offset)} for offset in seconds]
+
+    jobs = Jobs(spark, warehouse(status_polls=polls(-0.000001, 0, 3), request_messages=[]), tmp_path)
+    assert jobs.stream_request_poll_join().isEmpty()
+    warehouse(request_messages=[message(1, "r"), message(2, "unwatched")])
+    assert_rows(jobs.stream_request_poll_join(), [(1, "r", 2, 3.0), (2, "unwatched", 0, None)])
+    warehouse(status_polls=polls(600, 600.000001))
+    assert_rows(jobs.stream_request_poll_join(), [(1, "r", 3, 600.0), (2, "unwatched", 0, None)])
 
 
 @pytest.mark.parametrize(("follow_model", "second_answer"), [(False, (1, 1)), (True, (2, 3))])
