@@ -3,6 +3,7 @@
 from tarmac.plans.shared_sql import ACCEPTED, COMPLETE, DELAY_CLASS, ENRICHED_FORMS, category_values, delay_label
 
 _CATEGORIES = {"carrier": "carrier", "origin": "origin", "dest": "dest", "route": "origin || '-' || dest"}
+_DRIFTING = "['dep_delay', 'distance', 'day_of_week', 'carrier', 'origin', 'dest']"
 _COMPLETE_FLIGHTS = f"(SELECT * FROM flights WHERE {COMPLETE})"
 
 
@@ -40,7 +41,7 @@ def _bins(rows: str, weekday: str) -> str:
 
     return f"""
         SELECT feature, bin, count(*) / (SELECT count(*) FROM {rows}) AS share
-        FROM (SELECT unnest(['dep_delay', 'distance', 'day_of_week', 'carrier', 'origin', 'dest']) AS feature,
+        FROM (SELECT unnest({_DRIFTING}) AS feature,
                 unnest([{binned("dep_delay", "[-15, 0, 15, 30, 60]")},
                     {binned("distance", "[1, 250, 500, 1000, 2000]")},
                     ({weekday})::VARCHAR, carrier, origin, dest]) AS bin FROM {rows})
@@ -69,10 +70,11 @@ REQUEST_FEATURE_DRIFT = f"""
     WITH requests AS MATERIALIZED {ACCEPTED},
     flown AS ({_bins("flights", "day_of_week")}),
     asked AS ({_bins("requests", "day_of_week::BIGINT + 1")})
-    SELECT feature, count(*) AS bin_count,
+    SELECT feature, count(p) AS bin_count,
         if(count(flown) > 0 AND count(asked) > 0, sum((q - p) * ln(q / p)), NULL) AS stability_index
     FROM (
         SELECT coalesce(f.feature, a.feature) AS feature, f.share AS flown, a.share AS asked,
             greatest(f.share, 0.0001) AS p, greatest(a.share, 0.0001) AS q
         FROM flown f FULL JOIN asked a ON f.feature = a.feature AND f.bin IS NOT DISTINCT FROM a.bin)
+    RIGHT JOIN (SELECT unnest({_DRIFTING}) AS feature) USING (feature)
     GROUP BY feature"""
