@@ -112,14 +112,14 @@ class SearchLog:
         reached = lookup(matches, extents, ["query_id"], "inner", small=self._queries.are_few)
         reached = materialize(reached.where(F.col("_slice") <= F.col("_last_slice")).drop("_slice", "_last_slice"))
         ranked = OrderedGroups(reached, ["query_id"], order).scan(reached, hit_index=before(row_count()))
-        return ranked.where(F.col("hit_index") < reach).select("query_id", "hit_index", "total_hits", *by)
+        return materialize(ranked.where(F.col("hit_index") < reach).select("query_id", "hit_index", "total_hits", *by))
 
     def pages(self, hits: DataFrame) -> DataFrame:
         """Give each ``search_id`` the rows of ``ranked_hits`` that lie on its page.
 
         Searches are joined to the blocks of hits that their page overlaps, not to all hits of their query.
+        ``hits`` are read more than once, so materialize them again after adding columns.
         """
-        hits = materialize(hits)
         start, end, hit_index = F.col("start"), F.least("end", "total_hits"), F.col("hit_index")
         blocks = F.sequence(floor_div(start, _HITS_PER_BLOCK), floor_div(end - 1, _HITS_PER_BLOCK))
         wanted = (

@@ -157,6 +157,12 @@ def test_queries_and_the_daily_batch(spark, data_dir, tmp_path, capsys):
     assert "Very Late (30+ Minutes Late)" in capsys.readouterr().out
 
 
+def test_the_whole_service(spark, tiny_dir, tmp_path, capsys):
+    run("serve", data=tiny_dir, output=tmp_path)
+    printed = capsys.readouterr().out
+    assert "OK" in printed and "WAIT" not in printed
+
+
 def test_watching_the_topic_and_the_history_folder(spark, data_dir, tmp_path, capsys):
     model, topic = f"{data_dir}/forest_nodes.parquet", tmp_path / "topic"
     run("publish", data=data_dir, topic=topic, output=tmp_path / "publisher")
