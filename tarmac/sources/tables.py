@@ -23,8 +23,8 @@ class Batch(NamedTuple):
     number: int
 
 
-class FolderTable:
-    """A table that can be replaced or appended to.
+class ResultTable:
+    """A table made of the committed writes to a folder. Its subclasses say which kinds of write there are.
 
     Without a ``schema`` the table takes that of its Parquet files and cannot be read before its first write.
     """
@@ -46,15 +46,8 @@ class FolderTable:
     def read(self) -> DataFrame:
         return self._load(self._live())
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored."""
-        return self._load([self._write(rows, _WHOLE)])
-
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
-        """Add ``rows`` and return them as stored. A replayed batch returns what it stored the first time."""
-        return self._load([self._write_once(rows, batch)])
-
     def holds(self, batch: Batch) -> bool:
+        """Whether the batch has been written already, so that this is a replay."""
         return self._written_by(batch) is not None
 
     def superseded(self) -> list[str]:
@@ -99,7 +92,19 @@ class FolderTable:
         return self._spark.createDataFrame([], self._schema).limit(0)
 
 
-class KeyedTable(FolderTable):
+class FolderTable(ResultTable):
+    """A table that can be replaced or appended to."""
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table and return them as stored."""
+        return self._load([self._write(rows, _WHOLE)])
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+        """Add ``rows`` and return them as stored. A replayed batch returns what it stored the first time."""
+        return self._load([self._write_once(rows, batch)])
+
+
+class KeyedTable(ResultTable):
     """A table with one row per key, where a later write replaces the whole row.
 
     An upsert writes only its own rows, and reading picks each key's newest. With a ``sequence`` column its
@@ -134,8 +139,9 @@ class KeyedTable(FolderTable):
             stored = stored.withColumn("_age", F.row_number().over(self._newest_first)).where(F.col("_age") == 1)
         return stored.where(~F.col("_withdrawn")).select(*self._columns)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        return super().replace(rows.withColumn("_withdrawn", F.lit(False))).select(*self._columns)
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        self._write(rows.withColumn("_withdrawn", F.lit(False)), _WHOLE)
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None, withdraw: Column | bool = False) -> None:
         """Insert or replace ``rows``, but take out the keys of those for which ``withdraw`` is true."""
@@ -153,7 +159,7 @@ class KeyedTable(FolderTable):
         super()._save(numbered.select(*(F.col(field.name).cast(field.dataType) for field in self._schema)), version)
 
 
-class DailyTable(FolderTable):
+class DailyTable(ResultTable):
     """A table partitioned by a date column, in which a single day can be replaced."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, day_column: str) -> None:

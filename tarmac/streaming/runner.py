@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tarmac.sources.tables import Batch, FolderTable
+from tarmac.sources.tables import Batch, ResultTable
 
 
 class Progress(NamedTuple):
@@ -26,7 +26,7 @@ class TableJob(NamedTuple):
     """A running query and the table that it keeps current."""
 
     query: StreamingQuery
-    table: FolderTable
+    table: ResultTable
 
     def result(self) -> DataFrame:
         """Wait for the query to end, raising if it failed, and read the table."""
@@ -53,7 +53,7 @@ def start(
 
 
 def start_aggregation(
-    stream: DataFrame, table: FolderTable, write: Callable[[DataFrame, Batch], object], progress: Progress
+    stream: DataFrame, table: ResultTable, write: Callable[[DataFrame, Batch], object], progress: Progress
 ) -> TableJob:
     """Start a streaming aggregation whose changed rows ``write`` puts into ``table``."""
 
