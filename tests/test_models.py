@@ -170,6 +170,11 @@ def test_tuning_saves_a_model_of_the_best_depth(spark, tiny_dir, tmp_path):
     assert nodes.groupBy("tree_id").count().agg(F.max("count")).first()[0] == 7
 
 
+def test_tuning_needs_two_folds(spark, warehouse, tmp_path):
+    with pytest.raises(ValueError, match="two folds"):
+        tune_depth(complete_flights(spark, warehouse(flights=[made_up_flight(1)])), tmp_path / "model")
+
+
 def test_the_smaller_depth_wins_a_tie():
     results = [FoldResult(7, 0, 1, 1, 0.5), FoldResult(5, 0, 1, 1, 0.5), FoldResult(3, 0, 1, 1, 0.4)]
     assert best_depth(results) == 5
