@@ -65,6 +65,8 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish posted forms to the request topic."""
     if args.distances:
         distances = open_distances(spark, args.distances).read()
+        if distances.isEmpty():
+            raise SystemExit(f"No distances have been loaded into {args.distances}; every route would get 0.")
     else:
         distances = read_table(spark, args.data, "route_distances")
     publisher = RequestPublisher(spark, distances, open_topic(args.topic), args.output)

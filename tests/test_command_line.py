@@ -150,6 +150,11 @@ def test_publishing_and_scoring_through_connectors(spark, data_dir, tmp_path, ca
     assert len(set(pq.read_table(tmp_path / "base" / "answers")["_id"].to_pylist())) == 2
 
 
+def test_publishing_refuses_a_distance_table_that_was_never_loaded(spark, data_dir, tmp_path):
+    with pytest.raises(SystemExit, match="No distances"):
+        run("publish", data=data_dir, distances=tmp_path / "typo", topic=tmp_path / "topic", output=tmp_path / "out")
+
+
 def test_queries_and_the_daily_batch(spark, data_dir, tmp_path, capsys):
     run("query", "validate_request_forms", data=data_dir, output=tmp_path / "result")
     assert pq.read_table(tmp_path / "result")["verdict"].to_pylist() == ["ok", "ok"]
