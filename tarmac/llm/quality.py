@@ -46,7 +46,7 @@ def resample_by_importance(
     texts = texts_of(docs)
     examples = labelled_sample(texts, labels, "quality", max_labelled)
     log_ratios = _log_ratios(texts.join(examples, "doc_id", "left").fillna({"label": 0}), buckets)
-    sums = stored(_summed(texts, log_ratios))
+    sums = stored(_summed(texts, log_ratios).withColumn("corpus", F.lit(0)))
     has_text = F.col("n_grams") > 0
     level = _separating_level(sums.where(has_text).join(examples, "doc_id"))
     weights = sums.withColumn("log_weight", F.col("log_ratio") - (level or 0.0) * F.col("n_grams"))
@@ -54,7 +54,8 @@ def resample_by_importance(
         keep = weights.where(has_text & (F.lit(level is None) | (F.col("log_weight") > 0))).count()
 
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + 0.5) / 2**52
-    keyed = weights.withColumns({"sampling_key": F.col("log_weight") - F.log(-F.log(uniform)), "corpus": F.lit(0)})
+    keyed = weights.withColumn("sampling_key", F.col("log_weight") - F.log(-F.log(uniform)))
+    # The corpus is one group, which is ranked in slices.
     turns = OrderedGroups(keyed, ["corpus"], [~has_text, -F.col("sampling_key"), "doc_id"])
     draw = F.col("earlier") + 1
     return turns.scan(keyed, earlier=before(row_count())).select(
