@@ -26,9 +26,14 @@ def texts_of(docs: DataFrame) -> DataFrame:
     )
 
 
+def join_by_id(texts: DataFrame, facts: DataFrame, how: str = "inner", id_column: str = "doc_id") -> DataFrame:
+    """Join texts to ``facts`` about their ids. Facts grow with the corpus, so they are never broadcast."""
+    return texts.join(facts.hint("merge"), id_column, how)
+
+
 def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is in ``chosen``, with all their columns in their order."""
-    wanted = chosen.select("doc_id").alias("wanted")
+    wanted = chosen.select("doc_id").hint("merge").alias("wanted")
     return one_row_per_id(docs).alias("docs").join(wanted, F.col("docs.doc_id") == F.col("wanted.doc_id"), "left_semi")
 
 

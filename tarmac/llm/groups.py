@@ -26,7 +26,7 @@ def salted_join(
     ``sizes`` counts the rows of each key as ``members``; by default ``table`` does. A key is hot if it exceeds
     a quarter of a task's fair share. There are thus fewer than four hot keys per task, however large the
     data, and only their hashes are broadcast. A row's salt is a hash of its values, so a retried task sends
-    it where it went before. ``how`` must not keep unmatched rows of ``table``.
+    it where it went before. Both sides are shuffled at every size. ``how`` must not keep unmatched rows of ``table``.
     """
     sizes = table if sizes is None else sizes
     total = sizes.agg(F.sum("members")).first()[0] or 0
@@ -41,7 +41,7 @@ def salted_join(
 
     spread = with_salt(rows, F.pmod(F.xxhash64(*rows.columns), salts))
     copied = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def numbered(rows: DataFrame, key: str, identity: Sequence[str], name: str) -> DataFrame:

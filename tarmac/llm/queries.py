@@ -1,13 +1,21 @@
 """Each corpus operator applied to its whole table in a warehouse folder, with the settings used in production."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.decontamination import find_contamination
 from tarmac.llm.exact_dedup import DigestIndex
+from tarmac.llm.line_dedup import deduplicate_lines
+from tarmac.llm.near_dedup import group_near_duplicates
+from tarmac.llm.packing import pack_pieces
 from tarmac.llm.quality import resample_by_importance
 from tarmac.llm.sharding import ShardDirectory, text_bytes
+from tarmac.llm.substring_dedup import remove_repeated_substrings
+from tarmac.llm.tokens import token_pieces
 from tarmac.llm.toxicity import score_toxicity, train_toxicity_model
+from tarmac.llm.web_archives import read_index, read_records, with_originals, write_packages
 from tarmac.sources.warehouse import table_path
 from tarmac.workspace import new_run_folder
 
@@ -35,6 +43,25 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("doc_id", "n_bytes", "shard", "depth", "shard_bytes", "shard_rows")
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages in ZIP packages, with repeated payloads as revisits, and describe each as it reads back."""
+    packages = write_packages(read_corpus_table(spark, data_dir, "pages"), new_run_folder(spark, "packages"))
+    records = read_records(read_index(packages)).withColumn("n_bytes", F.length("payload").cast("bigint"))
+    return with_originals(records.drop("payload"), ["page_id", "n_bytes", "payload_digest"]).select(
+        "page_id",
+        F.coalesce("original.n_bytes", "n_bytes").alias("payload_bytes"),
+        F.coalesce("original.payload_digest", "payload_digest").alias("payload_digest"),
+        "record_type",
+        F.col("original.page_id").alias("refers_to"),
+        "url",
+    )
+
+
+def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from every document the lines that differ from an earlier line by at most one word."""
+    return deduplicate_lines(read_corpus_table(spark, data_dir))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, with a model that has not seen the labels of one fifth of them."""
     docs = read_corpus_table(spark, data_dir)
@@ -59,3 +86,30 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place the tokens of all documents in as few sequences of 2,048 as possible."""
+    return placed_pieces(read_corpus_table(spark, data_dir))
+
+
+def placed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each piece's place and the checksum of its ids. The tokenizer's folder defaults to ``$TOKENIZER_DIR``."""
+    pieces = token_pieces(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose three-word shingles have a similarity of 0.85 or more."""
+    return group_near_duplicates(read_corpus_table(spark, data_dir), shingle_words=3, threshold=0.85)
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every 100 bytes that occurred before, and sum up what each document loses and keeps."""
+    return remove_repeated_substrings(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
