@@ -10,22 +10,24 @@ from pyspark.sql import functions as F
 from tarmac.workspace import materialize
 
 _ATTEMPTS = 10
+# Lloyd's algorithm always converges, so only its tolerance ends a fit.
+_NO_ITERATION_LIMIT = 2**31 - 1
 
 
 def with_clusters(rows: DataFrame, columns: Sequence[str], clusters: int, seed: int = 18) -> DataFrame:
     """Add ``cluster_id`` from k-means on the unscaled ``columns``. ``rows`` are read twice.
 
     The fit runs on the distinct points, weighted by their rows. A start that leaves a cluster empty
-    although there are enough different points is replaced by another.
+    although there are enough different points is replaced by another, and it is an error if all starts do.
     """
     vector = array_to_vector(F.array(*columns)).alias("features")
     points = materialize(rows.groupBy(*columns).count().sortWithinPartitions(*columns)).select(vector, "count")
     usable = min(clusters, points.count())
     if usable < 2:
         return rows.withColumn("cluster_id", F.lit(0))
-    estimator = KMeans(k=usable, weightCol="count", predictionCol="cluster_id", maxIter=100, tol=1e-3)
+    estimator = KMeans(k=usable, weightCol="count", predictionCol="cluster_id", maxIter=_NO_ITERATION_LIMIT, tol=1e-3)
     for attempt in range(_ATTEMPTS):
         model = estimator.setSeed(seed + attempt).setInitMode("random" if attempt else "k-means||").fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == usable:
-            break
-    return model.transform(rows.select("*", vector)).drop("features")
+            return model.transform(rows.select("*", vector)).drop("features")
+    raise RuntimeError(f"None of {_ATTEMPTS} starts of k-means used all {usable} clusters.")

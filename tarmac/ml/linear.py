@@ -2,12 +2,12 @@
 
 A category enters as one number, its *effect*: how far a signal lies from its overall mean among the
 rows with that value, shrunk toward zero for rare values. The fit therefore has one coefficient per
-feature and needs only a few passes, and the effects stay in a distributed table.
+feature and reads its rows twice, and the effects stay in a distributed table.
 """
 
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -15,48 +15,38 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions.values import all_of, is_finite, or_zero
+from tarmac.functions.values import finite, or_zero
 from tarmac.ml.categories import category_values, look_up_categories
 from tarmac.ml.features import Features
 from tarmac.ml.model_folder import ModelFolder
 from tarmac.workspace import cached, materialize
 
-# No real delay in minutes or distance in miles comes near this. Larger numbers are not learnt from.
-_LARGEST_NUMBER = 1e6
 # A value's effect is computed as if this many average rows had it too.
 _PRIOR_ROWS = 50
-_EFFECTS_SCHEMA = "feature string, category string, seen struct<excess: double, rows: bigint>"
-
-
-class Span(NamedTuple):
-    """What training saw of a numeric feature."""
-
-    low: float
-    mean: float
-    high: float
-
-    def confine(self, number: Column) -> Column:
-        """The number held within the span, or the mean if it is missing."""
-        inside = F.greatest(F.least(number, F.lit(self.high)), F.lit(self.low))
-        return F.when(is_finite(number), inside).otherwise(self.mean)
+# Terms are added in this unit, a power of two, so that the largest finite inputs cannot overflow on the way.
+_UNIT = 2.0**64
+_EFFECTS_SCHEMA = "feature string, category string, seen struct<excess: double, weight: double>"
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """``spans`` names the numeric features; the other ``weights`` belong to categories."""
+    """``means`` names the numeric features; the other ``weights`` belong to categories."""
 
     intercept: float
     weights: dict[str, float]
-    spans: dict[str, Span]
+    means: dict[str, float]
     logistic: bool
+    training_rows: int
     effects: DataFrame
 
     def predict(self, rows: DataFrame, features: Features, output: str) -> DataFrame:
-        """Add the estimate, which is always finite. An unseen value counts as an average one."""
-        categories = {name: features[name] for name in self.weights if name not in self.spans}
-        inputs = {name: span.confine(features[name]) for name, span in self.spans.items()}
+        """Add the estimate, which is always finite. A missing or unseen value counts as an average one."""
+        categories = {name: features[name] for name in self.weights if name not in self.means}
+        inputs = {name: F.coalesce(finite(features[name]), F.lit(mean)) for name, mean in self.means.items()}
         inputs |= {name: _effect(name) for name in categories}
-        estimate = sum((inputs[name] * weight for name, weight in self.weights.items()), F.lit(self.intercept))
+        terms = sum(inputs[name] * (weight / _UNIT) for name, weight in self.weights.items())
+        largest = F.lit(sys.float_info.max)
+        estimate = F.greatest(F.least(self.intercept + terms * _UNIT, largest), -largest)
         if self.logistic:
             estimate = 1 / (1 + F.exp(-estimate))
         return look_up_categories(rows, categories, self.effects, "seen").select(*rows.columns, estimate.alias(output))
@@ -70,9 +60,7 @@ class LinearModel:
         saved = ModelFolder(spark, path).current()
         if saved is None:
             raise FileNotFoundError(f"No model has been saved to {path}.")
-        spans = {name: Span(*span) for name, span in saved.settings["spans"].items()}
-        effects = spark.read.schema(_EFFECTS_SCHEMA).parquet(f"{saved.path}/effects")
-        return cls(**saved.settings | {"spans": spans}, effects=effects)
+        return cls(**saved.settings, effects=spark.read.schema(_EFFECTS_SCHEMA).parquet(f"{saved.path}/effects"))
 
 
 def fit_linear(
@@ -81,45 +69,53 @@ def fit_linear(
     categories: Sequence[str],
     target: Column,
     signal: Column | None = None,
+    weight: Column | float = 1.0,
     logistic: bool = False,
 ) -> LinearModel:
-    """Fit ``target`` on the features, of which those named in ``categories`` are text.
+    """Fit ``target`` on the features of all rows, each with its ``weight``. Those named in ``categories`` are text.
 
     Effects are measured on ``signal``, by default the target. Nothing in the fit is random.
     """
     numbers = [name for name in features if name not in categories]
     texts = {name: F.col(name) for name in categories}
+    signal = (target if signal is None else signal).cast("double")
     rows = rows.select(
         *(value.alias(name) for name, value in features.items()),
         target.cast("double").alias("label"),
-        (target if signal is None else signal).cast("double").alias("signal"),
-    ).where(all_of(F.col(name).between(-_LARGEST_NUMBER, _LARGEST_NUMBER) for name in (*numbers, "label")))
-
-    extents = (F.array(F.min(name), F.avg(name), F.max(name)) for name in numbers)
-    mean_signal, *found = rows.agg(F.avg("signal"), *extents).first()
-    if mean_signal is None:
-        raise ValueError("There are no rows to learn from.")
-    excess = F.col("signal") - mean_signal
-    effects = materialize(
-        category_values(rows, texts, [excess.alias("excess")])
+        F.lit(weight).alias("weight"),
+        or_zero(finite(signal * weight)).alias("signal"),
+    )
+    weight, signal = F.col("weight"), F.col("signal")
+    sums = materialize(
+        category_values(rows, texts, [signal, weight])
         .groupBy("feature", "category")
-        .agg(F.struct(F.sum("excess").alias("excess"), F.count("*").alias("rows")).alias("seen"))
+        .agg(F.sum(signal).alias("signal"), F.sum(weight).alias("weight"))
     )
+    of_feature = sums.groupBy("feature").agg(F.sum(signal).alias("signal"), F.sum(weight).alias("weight"))
+    all_weight, mean_signal = of_feature.agg(F.max(weight), F.max_by(F.try_divide(signal, weight), weight)).first()
+    if mean_signal is None:
+        raise ValueError("There are no rows to learn from.")
+    own = F.struct((signal - mean_signal * weight).alias("excess"), weight)
+    effects = sums.select("feature", "category", own.alias("seen"))
 
     # A row is left out of its own effects. Otherwise a rare value would give the row's target away.
-    inputs = F.array(*numbers, *(_effect(name, own_excess=excess) for name in texts))
-    examples = look_up_categories(rows, texts, effects, "seen")
+    examples = look_up_categories(rows, texts, effects, "seen").select(
+        "label", weight, *numbers, *(_effect(name, own, all_weight).alias(name) for name in texts)
+    )
     estimator = LogisticRegression(family="binomial") if logistic else LinearRegression(solver="normal")
-    with cached(examples.select("label", array_to_vector(inputs).alias("features"))) as vectors:
-        fitted = estimator.setRegParam(1e-4).fit(vectors)
+    with cached(examples):
+        count, *means = examples.agg(F.count("*"), *(F.sum(weight * F.col(x)) / F.sum(weight) for x in numbers)).first()
+        vectors = examples.withColumn("features", array_to_vector(F.array(*numbers, *texts)))
+        fitted = estimator.setRegParam(1e-4).setWeightCol("weight").fit(vectors)
     weights = dict(zip((*numbers, *texts), fitted.coefficients.toArray().tolist()))
-    spans = {name: Span(*extent) for name, extent in zip(numbers, found)}
-    return LinearModel(fitted.intercept, weights, spans, logistic, effects)
+    return LinearModel(fitted.intercept, weights, dict(zip(numbers, means)), logistic, count, effects)
 
 
-def _effect(feature: str, own_excess: Column | None = None) -> Column:
+def _effect(feature: str, left_out: Column | None = None, all_weight: float = 0.0) -> Column:
     seen = F.col(f"{feature}_seen")
-    excess, rows = seen["excess"], seen["rows"]
-    if own_excess is not None:
-        excess, rows = excess - own_excess, rows - 1
-    return or_zero(excess / (rows + _PRIOR_ROWS))
+    excess, weight = seen["excess"], seen["weight"]
+    if left_out is not None:
+        # The row also leaves the overall mean, so a value that all rows have keeps an effect of nothing.
+        elsewhere = F.when(weight < all_weight * (1 - 1e-9), 1 - weight / all_weight)
+        excess, weight = excess - left_out["excess"] * elsewhere, weight - left_out["weight"]
+    return or_zero(excess / (weight + _PRIOR_ROWS))

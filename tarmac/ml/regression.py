@@ -12,25 +12,31 @@ from tarmac.workspace import materialize
 
 # Two regressors whose squared correlation is this close to 1 are linear functions of each other.
 _COLLINEAR = 1e-12
+# The sizes at which a value starts to look like a recording error: minutes, miles and days.
+_USUAL_MINUTES_LOST = 360
+_USUAL_SIZES = {"dep_delay": 2880, "distance": 25_000, "day_of_month": 300, "day_of_week": 70, "day_of_year": 3660}
 
 
 def fit_delay_regression(flights: DataFrame) -> LinearModel:
-    """Arrival delay of complete flights from the nine features.
+    """Arrival delay of all complete flights from the nine features, by robustly weighted least squares.
 
     Categories are described by the time their flights gain or lose after departure, which is the part
-    of the arrival delay that the departure delay does not already explain. A flight that gains or
-    loses more than a day is a recording error, and a single one could bend the whole fit.
+    of the arrival delay that the departure delay does not already explain.
+
+    One recording error could bend a plain fit, and a Huber loss does not help if it lies in a feature. So a
+    flight's weight falls smoothly, as under the Geman-McClure loss, with how far its values lie beyond the usual.
     """
     lost = F.col("arr_delay") - F.col("dep_delay")
-    credible = flights.where(F.abs(lost) <= 24 * 60)
-    return fit_linear(credible, flight_features(), CATEGORIES, F.col("arr_delay"), signal=lost)
+    relative = [lost / _USUAL_MINUTES_LOST, *(F.col(name) / usual for name, usual in _USUAL_SIZES.items())]
+    weight = F.pow(1 + sum(value * value for value in relative), -2)
+    return fit_linear(flights, flight_features(), CATEGORIES, F.col("arr_delay"), signal=lost, weight=weight)
 
 
 def schedule_features() -> Features:
     """What is known of a flight as soon as it is scheduled."""
     hours_into_day = elapsed(utc_midnight("flight_date"), "crs_dep_time", HOUR)
     return {
-        "distance": F.col("distance"),
+        "log_distance": F.signum("distance") * F.log1p(F.abs("distance")),
         "departure_hour": F.floor(hours_into_day).cast("string"),
         "weekday": F.col("day_of_week").cast("string"),
         "carrier": F.col("carrier"),
@@ -42,7 +48,7 @@ def schedule_features() -> Features:
 def fit_very_late_risk(flights: DataFrame) -> LinearModel:
     """The probability of a very late arrival from ``schedule_features``."""
     features = schedule_features()
-    categories = [name for name in features if name != "distance"]
+    categories = [name for name in features if name != "log_distance"]
     return fit_linear(flights, features, categories, is_very_late(), logistic=True)
 
 

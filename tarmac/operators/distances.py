@@ -13,8 +13,10 @@ UNKNOWN_ROUTE_DISTANCE = 0.0
 CSV_HEADER = "Origin,Dest,Distance"
 _CSV_SCHEMA = "origin string, dest string, distance string, _wrong_field_count string"
 _CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "_wrong_field_count"}
-# Spark's CSV parser fails the whole job on a line with many more fields than this.
-_MAX_COMMAS = 20_000
+# Spark's CSV parser fails the whole job on a line with many more fields than this. A line with so many commas
+# is parsed only if it has three fields, with all other commas in quotes; otherwise it is invalid anyway.
+_PARSER_FIELDS = 20_000
+_FIELD = '(?:"(?:[^"]++|"")*+"|[^,"][^,]*+)'
 
 
 def decode_distances(lines: DataFrame) -> DataFrame:
@@ -23,7 +25,7 @@ def decode_distances(lines: DataFrame) -> DataFrame:
     Empty lines are skipped, and so are headers wherever they stand, as in files that were concatenated.
     """
     line, record = F.col("raw_line"), F.col("record")
-    parsable = F.regexp_count(line, F.lit(",")) < _MAX_COMMAS
+    parsable = (F.regexp_count(line, F.lit(",")) < _PARSER_FIELDS) | line.rlike(f"^{_FIELD},{_FIELD},{_FIELD}$")
     valid = record["_wrong_field_count"].isNull() & is_filled(*PAIR) & is_known("distance")
     return (
         lines.where(~line.isin("", CSV_HEADER))

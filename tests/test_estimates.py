@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeansSummary
 from pyspark.sql import functions as F
 
 from tarmac.ml.clustering import with_clusters
@@ -118,3 +119,9 @@ def test_few_points_use_as_many_clusters_as_they_can(spark, distinct):
     points = [(number / 10,) for number in range(distinct) for _ in range(1 if number else 500)]
     clustered = with_clusters(spark.createDataFrame(points, "x double"), ["x"], 4)
     assert_rows(clustered.select("cluster_id").distinct(), [(number,) for number in range(min(distinct, 4))])
+
+
+def test_clustering_fails_rather_than_use_too_few_clusters(spark, monkeypatch):
+    monkeypatch.setattr(KMeansSummary, "clusterSizes", [9, 0, 0, 0])
+    with pytest.raises(RuntimeError, match="all 4 clusters"):
+        with_clusters(spark.range(9, numPartitions=1).selectExpr("double(id) AS x"), ["x"], 4)
