@@ -3,6 +3,7 @@
 A search matches the records that equal all the terms it supplies. There are no wildcards.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -12,11 +13,11 @@ from pyspark.sql import functions as F
 from tarmac.functions.values import floor_div, nulls_last, or_zero
 from tarmac.operators.inspection import first_rows
 from tarmac.operators.joins import lookup
-from tarmac.operators.ordered import OrderedGroups, before, row_count
+from tarmac.operators.ordered import OrderedGroups
 from tarmac.operators.term_matching import TermQueries
 from tarmac.workspace import materialize, materialize_table
 
-_COUNTING_SLICES = 64
+_LEAST_SLICES = 64
 _FIRST_NULL_SLICE = 2**30
 _HITS_PER_BLOCK = 128
 
@@ -60,19 +61,22 @@ def search_once(
     return first_rows(records, nulls_last(*by), max(end - start, 0), skip=start), records.count()
 
 
+def slice_count(records: int) -> int:
+    """Growing with the square root keeps both the counts per query and the rows sorted for one page small."""
+    return _LEAST_SLICES + math.isqrt(records) // 16
+
+
 class SearchLog:
     """Searches with ``search_id``, the form's terms (null or empty if not supplied) and offsets.
 
-    Searches with the same terms are answered once, as one query whose ``_reach`` is their furthest page end.
+    Searches with the same terms are answered once, as one query.
     """
 
     def __init__(self, searches: DataFrame, form: SearchForm) -> None:
         self._terms = list(form.terms)
         pages = with_page_range(searches, form.page_size).select("search_id", "start", "end", *form.terms)
         self._searches = pages.fillna("", self._terms)
-        distinct = self._searches.groupBy(*form.terms).agg(
-            F.min("search_id").alias("query_id"), F.max("end").alias("_reach")
-        )
+        distinct = self._searches.groupBy(*form.terms).agg(F.min("search_id").alias("query_id"))
         self._queries = TermQueries(distinct, form.terms, form.selective_terms)
 
     def totals(self, records: DataFrame) -> DataFrame:
@@ -86,33 +90,28 @@ class SearchLog:
         return self._with_totals(matches.groupBy("query_id").agg(F.sum("count").alias("total_hits"))).drop("query_id")
 
     def ranked_hits(self, records: DataFrame, by: Sequence[str]) -> DataFrame:
-        """``query_id``, ``hit_index``, ``total_hits`` and the ``by`` columns, up to each query's last wanted page.
+        """``query_id``, ``hit_index``, ``total_hits`` and the ``by`` columns of the hits on or near a wanted page.
 
-        Hits ascend by those columns, nulls last. The records are cut into slices along that order and hits
-        are first just counted per slice. Only the slices that a page reaches are then sorted and ranked.
+        Hits ascend by those columns, nulls last. The records are cut into slices along that order, more of them
+        as the records grow, and hits are first just counted per slice. Only the slices that overlap a page are
+        then sorted, each on its own, and ranked from the number of hits before them.
         """
-        order = nulls_last(*by)
+        order, slices = nulls_last(*by), slice_count(records.count())
         records = records.withColumn("_first_slice", F.when(F.col(by[0]).isNull(), _FIRST_NULL_SLICE).otherwise(0))
-        sliced = OrderedGroups(records, ["_first_slice"], order, _COUNTING_SLICES).sliced(records)
+        sliced = OrderedGroups(records, ["_first_slice"], order, slices).sliced(records)
         sliced = sliced.withColumn("_slice", F.col("_first_slice") + F.col("_slice"))
         matches = self._queries.matches(sliced, [*by, "_slice"])
         if not self._queries.are_few:
             matches = materialize_table(matches)
 
-        reach = F.col("_reach")
-        ahead = F.sum("count").over(Window.partitionBy("query_id").orderBy("_slice")) - F.col("count")
-        last_slice = F.max(F.when(F.col("ahead") < reach, F.col("_slice")))
-        extents = (
-            matches.groupBy("query_id", "_reach", "_slice")
-            .count()
-            .withColumn("ahead", ahead)
-            .groupBy("query_id")
-            .agg(F.sum("count").alias("total_hits"), last_slice.alias("_last_slice"))
+        wanted = materialize(self._slices_on_pages(matches.groupBy("query_id", "_slice").count()))
+        place = F.row_number().over(Window.partitionBy("query_id", "_slice").orderBy(*order))
+        return materialize(
+            lookup(matches, wanted, ["query_id", "_slice"], "inner")
+            .withColumn("hit_index", F.col("_ahead") + place - 1)
+            .where(F.col("hit_index") < F.col("_reach"))
+            .select("query_id", "hit_index", "total_hits", *by)
         )
-        reached = lookup(matches, extents, ["query_id"], "inner", small=self._queries.are_few)
-        reached = materialize(reached.where(F.col("_slice") <= F.col("_last_slice")).drop("_slice", "_last_slice"))
-        ranked = OrderedGroups(reached, ["query_id"], order).scan(reached, hit_index=before(row_count()))
-        return materialize(ranked.where(F.col("hit_index") < reach).select("query_id", "hit_index", "total_hits", *by))
 
     def pages(self, hits: DataFrame) -> DataFrame:
         """Give each ``search_id`` the rows of ``ranked_hits`` that lie on its page.
@@ -123,7 +122,7 @@ class SearchLog:
         start, end, hit_index = F.col("start"), F.least("end", "total_hits"), F.col("hit_index")
         blocks = F.sequence(floor_div(start, _HITS_PER_BLOCK), floor_div(end - 1, _HITS_PER_BLOCK))
         wanted = (
-            self._with_totals(hits.where(hit_index == 0).select("query_id", "total_hits"))
+            self._with_totals(hits.select("query_id", "total_hits").distinct())
             .where(start < end)
             .select("search_id", "query_id", "start", "end", F.explode(blocks).alias("_block"))
         )
@@ -134,6 +133,26 @@ class SearchLog:
             .select("search_id", *hits.drop("query_id").columns)
         )
 
+    def _slices_on_pages(self, counts: DataFrame) -> DataFrame:
+        """The slices that overlap a page, with the hits ``_ahead`` of each and the ``_reach`` of those pages.
+
+        Each query's slices and distinct pages are swept in order of position, so they are never paired: a slice
+        is wanted if, of the pages that start before its end, the one that reaches furthest ends after its start.
+        """
+        of_query, count = Window.partitionBy("query_id"), F.col("count")
+        through = F.sum(count).over(of_query.orderBy("_slice"))
+        filled_pages = self._searches.where(F.col("start") < F.col("end"))
+        ends = filled_pages.groupBy(*self._terms, "start").agg(F.max("end").alias("end"))
+        pages = lookup(ends, self._queries.table, self._terms, "inner", small=self._queries.are_few)
+        position = F.coalesce(F.col("start"), F.col("_ahead") + count - 1)
+        return (
+            counts.unionByName(pages.select("query_id", "start", "end"), allowMissingColumns=True)
+            .withColumns({"_ahead": through - count, "total_hits": F.sum(count).over(of_query)})
+            .withColumn("_reach", F.max("end").over(of_query.orderBy(position)))
+            .where(F.col("_ahead") < F.col("_reach"))
+            .select("query_id", "_slice", "_ahead", "_reach", "total_hits")
+        )
+
     def _with_totals(self, counts: DataFrame) -> DataFrame:
         counted = self._queries.table.join(counts, "query_id")
         return lookup(self._searches, counted, self._terms, small=self._queries.are_few).select(
