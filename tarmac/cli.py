@@ -1,12 +1,14 @@
 """The command line: ``python -m tarmac <command> --help`` explains each command."""
 
 import argparse
+import datetime
 import inspect
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.jobs.archiving import archive_responses
 from tarmac.jobs.batch_scoring import predict_daily
 from tarmac.jobs.console import show
 from tarmac.jobs.loading import ingest_history, load_distances
@@ -22,6 +24,7 @@ from tarmac.settings import build_session
 from tarmac.sources.locations import open_distances, open_documents, open_keyed_store, open_topic
 from tarmac.sources.stores import Console
 from tarmac.sources.text_files import stream_lines
+from tarmac.sources.topics import Topic
 from tarmac.sources.warehouse import read_table, stream_table
 from tarmac.streaming import monitors
 from tarmac.streaming.route_totals import start_route_totals
@@ -32,7 +35,7 @@ _ARGUMENTS = {
     "input": "a raw file or a folder of them",
     "data": "the warehouse folder",
     "table": "the folder of the table to write; for distances also cassandra://KEYSPACE/TABLE",
-    "model": "a model folder, or a Parquet table of tree nodes",
+    "model": "a model folder or a Parquet table of tree nodes; to score, also a folder of MLlib artifacts",
     "output": "the folder for the job's tables",
     "quarantine": "the folder for input that cannot be used",
     "progress": "the folder in which the stream records how far it has come",
@@ -43,6 +46,8 @@ _ARGUMENTS = {
     "interval": "keep running with a batch this often, such as '3 seconds'; by default stop when caught up",
     "day": "an ISO date; by default all days",
     "id": "a request id",
+    "archive": "the folder of the monthly archive",
+    "cutoff": "an ISO date or time, in UTC unless it has an offset",
 }
 
 
@@ -69,7 +74,7 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
             raise SystemExit(f"No distances have been loaded into {args.distances}; every route would get 0.")
     else:
         distances = read_table(spark, args.data, "route_distances")
-    publisher = RequestPublisher(spark, distances, open_topic(args.topic), args.output)
+    publisher = RequestPublisher(spark, distances, _topic(args), args.output)
     publisher.publish(stream_table(spark, args.data, "request_forms"), args.interval).awaitTermination()
 
 
@@ -78,14 +83,15 @@ def score(spark: SparkSession, args: argparse.Namespace) -> None:
     sinks = [open_keyed_store(spark, args.store)] if args.store else []
     if args.documents:
         sinks.append(open_documents(spark, args.documents))
-    messages, progress = open_topic(args.topic).stream(spark), Progress(args.progress, args.interval)
-    scorer = start_scorer(messages, args.model, [*sinks, Console()], args.quarantine, progress, args.follow_model)
+    messages, progress = _topic(args).stream(spark), Progress(args.progress, args.interval)
+    sinks.append(Console())
+    scorer = start_scorer(messages, args.model, sinks, args.quarantine, progress, args.follow_model, args.from_newest)
     scorer.awaitTermination()
 
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the topic's health, hourly counts, route board and very-late alerts current."""
-    messages, model = open_topic(args.topic).stream(spark), DelayClassifier.load(spark, args.model)
+    messages, model = _topic(args).stream(spark), DelayClassifier.load(spark, args.model)
 
     def places(name: str) -> tuple[str, Progress]:
         return f"{args.output}/{name}", Progress(f"{args.progress}/{name}", args.interval)
@@ -107,11 +113,16 @@ def route_totals(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def status(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the JSON reply to a poll for one request."""
-    stored = open_keyed_store(spark, args.store).read().where(F.col("request_id") == args.id)
+    stored = open_keyed_store(spark, args.store).find(args.id)
     asked = spark.range(1).select(F.lit(args.id).alias("request_id"))
     print(with_envelope(with_status(asked, stored)).first()["envelope"])
 
 
+def archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move the responses about flights before a cutoff from a store folder to a monthly archive."""
+    archive_responses(spark, args.store, args.archive, datetime.datetime.fromisoformat(args.cutoff))
+
+
 def daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store and score the forms of one day, or of all days, in batch."""
     forms, distances = (read_table(spark, args.data, name) for name in ("request_forms", "route_distances"))
@@ -146,6 +157,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.run(build_session(f"tarmac {args.command}"), args)
 
 
+def _topic(args: argparse.Namespace) -> Topic:
+    return open_topic(args.topic, dict(option.split("=", 1) for option in args.topic_option))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tarmac", description="Flight-delay analytics and prediction on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -157,6 +172,9 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         for argument in (*required, *optional):
             command.add_argument(f"--{argument}", required=argument in required, help=_ARGUMENTS[argument])
+        if "topic" in required:
+            purpose = "an option for the Kafka connector; may be repeated"
+            command.add_argument("--topic-option", action="append", default=[], metavar="NAME=VALUE", help=purpose)
         return command
 
     add("ingest", ingest, ["input", "table", "quarantine"])
@@ -165,9 +183,11 @@ def _parser() -> argparse.ArgumentParser:
     add("publish", publish, ["data", "topic", "output"], ["distances", "interval"])
     scoring = add("score", score, ["topic", "model", "quarantine", "progress"], ["store", "documents", "interval"])
     scoring.add_argument("--follow-model", action="store_true", help="move to a newly saved model without a restart")
+    scoring.add_argument("--from-newest", action="store_true", help="on the first start, skip the messages so far")
     add("watch", watch, ["topic", "model", "output", "progress"], ["interval"])
     add("route-totals", route_totals, ["input", "table", "quarantine", "progress"], ["interval"])
     add("status", status, ["store", "id"])
+    add("archive", archive, ["store", "archive", "cutoff"])
     add("daily", daily, ["data", "model", "output"], ["day"])
     add("serve", serve, ["data", "output"])
 

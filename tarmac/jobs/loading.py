@@ -31,8 +31,14 @@ def sift_history(lines: DataFrame, usable: Column, quarantine_path: str) -> Data
 
 def ingest_history(spark: SparkSession, input_path: str, table_path: str, quarantine_path: str) -> DataFrame:
     """Turn JSON Lines files, compressed or not, into the typed table, replacing any earlier one."""
-    records = sift_history(read_lines(spark, input_path), F.lit(True), quarantine_path).select(*HISTORY_COLUMNS)
-    return FolderTable(spark, table_path, records.schema).replace(records)
+    decoded = decode_history(read_lines(spark, input_path))
+    decoded = decoded.withColumn("raw_line", F.when(~F.col("well_formed"), F.col("raw_line")))
+
+    def set_aside(malformed: DataFrame) -> None:
+        FolderTable(spark, quarantine_path).replace(malformed.select("raw_line", F.lit("malformed").alias("reason")))
+
+    table = FolderTable(spark, table_path, decoded.select(*HISTORY_COLUMNS).schema)
+    return table.replace_sifted(decoded, "well_formed", set_aside)
 
 
 def merge_history(flights: DataFrame, lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tarmac.jobs.publishing import RequestPublisher
 from tarmac.jobs.training import train_from_lines
+from tarmac.ml.model_folder import ModelFolder
 from tarmac.operators.responses import with_status
 from tarmac.sources.stores import AnswerLog, ResponseFolder
 from tarmac.sources.topics import FolderTopic
@@ -18,11 +19,13 @@ def train_and_serve(history_lines: DataFrame, forms: DataFrame, distances: DataF
     """Train and save a model, publish the forms, score the topic and answer every form from the store.
 
     Returns ``form_id``, ``status`` and the stored ``response``. Each form gets a fresh id, so none can
-    overwrite the answer of another. Running again on the same ``path`` carries on where it stopped.
+    overwrite the answer of another. Running again on the same ``path`` carries on where it stopped, with
+    the model that it has.
     """
     spark = forms.sparkSession
     model_path, topic, store = f"{path}/model", FolderTopic(f"{path}/topic"), ResponseFolder(spark, f"{path}/responses")
-    train_from_lines(history_lines, model_path)
+    if ModelFolder(spark, model_path).current() is None:
+        train_from_lines(history_lines, model_path)
 
     publisher = RequestPublisher(spark, distances, topic, f"{path}/publisher")
     publisher.publish(forms.withColumn("request_id", F.lit(None).cast("string")))

@@ -21,10 +21,15 @@ def category_values(rows: DataFrame, features: Features, keep: Sequence[ColumnOr
     return rows.select(row_per_value(features).alias("feature", "category"), *keep).where(is_known("category"))
 
 
-def look_up_categories(rows: DataFrame, features: Features, table: DataFrame, column: str) -> DataFrame:
-    """Add ``<feature>_<column>`` for each feature: the table's entry for the row's value, or null."""
+def look_up_categories(
+    rows: DataFrame, features: Features, table: DataFrame, column: str, small: bool | None = None
+) -> DataFrame:
+    """Add ``<feature>_<column>`` for each feature: the table's entry for the row's value, or null.
+
+    Pass ``small`` to reuse an earlier measurement of the table.
+    """
     # If the whole table is too large to broadcast, each feature's part is measured on its own.
-    small, found = fits_broadcast(table) or None, rows
+    small, found = (fits_broadcast(table) if small is None else small) or None, rows
     for name, value in features.items():
         entries = table.where(F.col("feature") == name).select("category", F.col(column).alias(f"{name}_{column}"))
         values = rows.select(value.alias("category"))

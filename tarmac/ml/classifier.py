@@ -1,13 +1,17 @@
 """The delay classifier as it is saved, loaded and applied."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.functions.delay_classes import FOUR_CLASSES, DelayClasses
-from tarmac.ml.features import FEATURES, flight_features, request_features
+from tarmac.functions.values import or_zero
+from tarmac.ml.categories import look_up_categories
+from tarmac.ml.features import CATEGORIES, FEATURES, Features, flight_features, request_features
 from tarmac.ml.forest import Forest, most_probable
 from tarmac.ml.model_folder import ModelFolder
+from tarmac.operators.joins import fits_broadcast
 from tarmac.schemas import TABLES
 
 _VOCABULARY_SCHEMA = "feature string, category string, flight_count bigint, lateness double, category_index int"
@@ -15,22 +19,44 @@ _VOCABULARY_SCHEMA = "feature string, category string, flight_count bigint, late
 
 @dataclass(frozen=True)
 class DelayClassifier:
-    """A forest with the classes it predicts and, if it was fitted here, the vocabularies it learnt from."""
+    """A forest with the classes it predicts.
+
+    A forest that was fitted here tests the lateness of a category, which rows get by a join with the
+    ``vocabularies``. These stay a distributed table, so they may have any size. A forest from elsewhere lists
+    its categories in its nodes and needs no vocabularies.
+    """
 
     forest: Forest
     classes: DelayClasses = FOUR_CLASSES
     vocabularies: DataFrame | None = None
     version: int = 0
 
+    def encoded(self, rows: DataFrame, features: Features) -> tuple[DataFrame, Features]:
+        """The rows, and their features as the forest tests them. An unseen category has average lateness."""
+        if self.vocabularies is None:
+            return rows, features
+        categories = {name: features[name] for name in CATEGORIES}
+        found = look_up_categories(rows, categories, self.vocabularies, "lateness", self._has_small_vocabularies)
+        return found, features | {name: or_zero(f"{name}_lateness") for name in CATEGORIES}
+
+    def with_prediction(self, rows: DataFrame, features: Features, name: str = "prediction") -> DataFrame:
+        found, features = self.encoded(rows, features)
+        return found.withColumn(name, self.forest.predict(features)).select(*dict.fromkeys([*rows.columns, name]))
+
     def score_flights(self, flights: DataFrame) -> DataFrame:
         """Add ``actual_class``, the class ``probabilities`` and the ``prediction``."""
-        return flights.withColumns(
-            {"actual_class": self.classes.classify(), "probabilities": self.forest.probabilities(flight_features())}
-        ).withColumn("prediction", most_probable("probabilities"))
+        found, features = self.encoded(flights, flight_features())
+        return (
+            found.withColumns(
+                {"actual_class": self.classes.classify(), "probabilities": self.forest.probabilities(features)}
+            )
+            .withColumn("prediction", most_probable("probabilities"))
+            .drop(*set(found.columns).difference(flights.columns))
+        )
 
     def score_requests(self, requests: DataFrame) -> DataFrame:
         """Set ``prediction`` in a table or stream of typed requests."""
-        return requests.withColumn("prediction", self.forest.predict(request_features()))
+        return self.with_prediction(requests, request_features())
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Make this the current model of the folder."""
@@ -53,3 +79,7 @@ class DelayClassifier:
         if "vocabularies" in saved.settings["tables"]:
             vocabularies = spark.read.schema(_VOCABULARY_SCHEMA).parquet(f"{saved.path}/vocabularies")
         return cls(forest, classes, vocabularies, saved.version)
+
+    @cached_property
+    def _has_small_vocabularies(self) -> bool:
+        return fits_broadcast(self.vocabularies.select("feature", "category", "lateness"))

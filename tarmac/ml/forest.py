@@ -1,12 +1,12 @@
 """A random forest as a plain table of tree nodes, and scoring with it.
 
-Category splits list their values as text, so a forest is complete without vocabularies and cannot
-be paired with the wrong ones. A number goes left if it is at most the threshold and a category if
-it is listed; everything else goes right, null and NaN included.
+A number goes left if it is at most the threshold and a category if it is listed; everything else goes
+right, null and NaN included. A forest that was fitted here lists no categories, since it gets them as
+numbers, so its size follows from its trees and depth alone.
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +22,7 @@ from tarmac.schemas import TABLES
 
 NUMBER, CATEGORY, LEAF = "number", "category", "leaf"
 
-# Every scoring task holds the whole forest.
+# Every scoring task holds the whole forest. Only one from elsewhere, which lists its categories, can come near this.
 MAX_FOREST_BYTES = 512 * 2**20
 
 
@@ -37,9 +37,6 @@ class Node(NamedTuple):
     right_child: int
     class_counts: list[float]
 
-    def as_leaf(self) -> "Node":
-        return self._replace(node_kind=LEAF, feature="", threshold=0.0, left_values=[], left_child=-1, right_child=-1)
-
     def weighted_gini(self) -> float:
         rows = sum(self.class_counts)
         return rows - sum(count**2 for count in self.class_counts) / rows
@@ -49,54 +46,102 @@ class Forest:
     def __init__(self, nodes: list[Node]) -> None:
         if not nodes:
             raise ValueError("A forest needs at least one tree.")
-        self._nodes = sorted(nodes)
-        self._places = {(node.tree_id, node.node_id): place for place, node in enumerate(self._nodes)}
+        self.nodes = sorted(nodes)
+        self._places = {(node.tree_id, node.node_id): place for place, node in enumerate(self.nodes)}
         self._roots = sorted({tree: place for (tree, _), place in reversed(self._places.items())}.values())
+        self._listed = set(CATEGORIES).difference(node.feature for node in nodes if node.node_kind == NUMBER)
 
     @classmethod
     def from_table(cls, nodes: DataFrame) -> "Forest":
-        size = measured_bytes(nodes)
-        if size > MAX_FOREST_BYTES:
-            raise ValueError(f"A forest of {size} bytes is too large to send to every task.")
+        _check_size(measured_bytes(nodes))
         return cls([Node(**row) for row in nodes.select(*Node._fields).toArrow().to_pylist()])
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        rows = pa.Table.from_pylist([node._asdict() for node in self._nodes])
+        rows = pa.Table.from_pylist([node._asdict() for node in self.nodes])
         return spark.createDataFrame(rows, TABLES["forest_nodes"])
 
-    def cut_to(self, depth: int) -> "Forest":
-        """The forest as it stood when it had been grown to ``depth``."""
-        kept = []
-        for level, places in zip(range(depth + 1), self._levels()):
-            kept += [self._nodes[place].as_leaf() if level == depth else self._nodes[place] for place in places]
-        return Forest(kept)
+    def trees(self) -> list[list[Node]]:
+        """The nodes of each tree, parents before their children."""
+        trees = {}
+        for level in self._levels():
+            for place in level:
+                trees.setdefault(self.nodes[place].tree_id, []).append(self.nodes[place])
+        return list(trees.values())
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the decrease in Gini impurity; equal shares if nothing is split."""
         decrease = Counter()
-        for place, node in enumerate(self._nodes):
+        for place, node in enumerate(self.nodes):
             if node.node_kind != LEAF:
-                below = sum(self._nodes[child].weighted_gini() for child in self._children(place))
+                below = sum(self.nodes[child].weighted_gini() for child in self._children(place))
                 decrease[node.feature] += max(node.weighted_gini() - below, 0.0)
         whole = decrease.total()
         return {name: decrease[name] / whole if whole else 1 / len(FEATURES) for name in FEATURES}
 
     def probabilities(self, features: Features) -> Column:
-        """An array with each class's share in the leaf reached, averaged over the trees.
+        """An array with each class's share in the leaf reached, averaged over the trees."""
+        leaves_of, shares = self._walk(), self._shares()
+
+        @F.arrow_udf("array<double>")
+        def class_probabilities(*columns: pa.Array) -> pa.Array:
+            leaves = leaves_of(columns)
+            means = sum(shares.take(leaf, axis=0) for leaf in leaves) / len(leaves)
+            return pa.ListArray.from_arrays(np.arange(0, means.size + 1, means.shape[1], np.int32), means.ravel())
+
+        return class_probabilities(*self._inputs(features))
+
+    def predict(self, features: Features) -> Column:
+        return most_probable(self.probabilities(features))
+
+    def raw_scores(self, probabilities: ColumnOrName) -> Column:
+        """The shares summed over the trees, rather than averaged."""
+        return F.transform(probabilities, lambda probability: probability * len(self._roots))
 
-        Batches of rows descend the trees level by level in NumPy. Written as SQL, a forest becomes one
-        generated method that is too large for the JVM to compile and runs several times slower.
+    def explanation(self, features: Features) -> Column:
+        """A struct of the ``prediction``, its ``probability``, and the ``baseline`` and effects that add up to it.
+
+        The baseline is the class's mean share in the roots. Each step down a tree changes that share, and the
+        change is credited to the feature that was tested. A feature's effect is its credit per tree.
+        """
+        leaves_of, shares = self._walk(), self._shares()
+        baselines, credits = shares[self._roots].mean(axis=0), np.zeros((*shares.shape, len(FEATURES)))
+        for level in self._levels():
+            for place in level:
+                for child in set(self._children(place)) - {place}:
+                    credits[child] = credits[place]
+                    credits[child, :, FEATURES.index(self.nodes[place].feature)] += shares[child] - shares[place]
+        numbers = ["probability", "baseline", *(f"{name}_effect" for name in FEATURES)]
+
+        @F.arrow_udf(", ".join(["prediction int", *(f"{name} double" for name in numbers)]))
+        def explained(*columns: pa.Array) -> pa.Array:
+            leaves = leaves_of(columns)
+            means = sum(shares.take(leaf, axis=0) for leaf in leaves) / len(leaves)
+            best = means.argmax(axis=1).astype(np.int32)
+            effects = sum(credits[leaf, best] for leaf in leaves) / len(leaves)
+            values = [best, means.max(axis=1), baselines[best], *effects.T]
+            return pa.StructArray.from_arrays(values, ["prediction", *numbers])
+
+        return explained(*self._inputs(features))
+
+    def _inputs(self, features: Features) -> list[Column]:
+        return [features[name].cast("string" if name in self._listed else "double") for name in FEATURES]
+
+    def _shares(self) -> np.ndarray:
+        counts = np.array([node.class_counts for node in self.nodes])
+        return counts / counts.sum(axis=1, keepdims=True)
+
+    def _walk(self) -> Callable[[Sequence[pa.Array]], list[np.ndarray]]:
+        """A function from a batch's feature columns to the leaf that each row reaches, for each tree.
+
+        Rows descend level by level in NumPy. Written as SQL, a forest becomes one generated method that is too
+        large for the JVM to compile and runs several times slower.
         """
         known, feature_at, offset_at, goes_right = self._decision_table()
-        children = np.array([self._children(place) for place in range(len(self._nodes))]).ravel()
-        counts = np.array([node.class_counts for node in self._nodes])
-        shares = counts / counts.sum(axis=1, keepdims=True)
+        children = np.array([self._children(place) for place in range(len(self.nodes))]).ravel()
         roots, depth = self._roots, len(list(self._levels())) - 1
 
         # Uses only the arrays above, so executors do not need this package.
-        @F.arrow_udf("array<double>")
-        def class_probabilities(*columns: pa.Array) -> pa.Array:
-            size = len(columns[0])
+        def leaves_of(columns: Sequence[pa.Array]) -> list[np.ndarray]:
             codes = np.column_stack(
                 [
                     np.searchsorted(values, column.to_numpy(zero_copy_only=False))
@@ -105,27 +150,20 @@ class Forest:
                     for column, values in zip(columns, known)
                 ]
             ).ravel()
-            row_starts = np.arange(size) * len(columns)
-            sums = np.zeros((size, shares.shape[1]))
+            row_starts, leaves = np.arange(0, len(codes), len(columns)), []
             for root in roots:
-                at = np.full(size, root)
+                at = np.full(len(row_starts), root)
                 for _ in range(depth):
                     code = codes.take(row_starts + feature_at.take(at))
                     at = children.take(2 * at + goes_right.take(offset_at.take(at) + code))
-                sums += shares.take(at, axis=0)
-            offsets = np.arange(size + 1, dtype=np.int32) * shares.shape[1]
-            return pa.ListArray.from_arrays(offsets, (sums / len(roots)).ravel())
+                leaves.append(at)
+            return leaves
 
-        return class_probabilities(
-            *(features[name].cast("string" if name in CATEGORIES else "double") for name in FEATURES)
-        )
-
-    def predict(self, features: Features) -> Column:
-        return most_probable(self.probabilities(features))
+        return leaves_of
 
     def _children(self, place: int) -> tuple[int, int]:
         """Where a node leads; a leaf leads to itself."""
-        node = self._nodes[place]
+        node = self.nodes[place]
         if node.node_kind == LEAF:
             return place, place
         return self._places[node.tree_id, node.left_child], self._places[node.tree_id, node.right_child]
@@ -144,13 +182,14 @@ class Forest:
         Returns those thresholds or values per feature, each node's feature and offset, and the table.
         """
         tested = {name: set() for name in FEATURES}
-        for node in self._nodes:
+        for node in self.nodes:
             if node.node_kind != LEAF:
                 tested[node.feature].update(node.left_values if node.node_kind == CATEGORY else [node.threshold])
         codes = {name: {value: code for code, value in enumerate(sorted(values))} for name, values in tested.items()}
 
+        _check_size(sum(len(codes.get(node.feature, ())) for node in self.nodes))
         decisions, feature_at = [], []
-        for node in self._nodes:
+        for node in self.nodes:
             name = FEATURES[0] if node.node_kind == LEAF else node.feature
             goes_right = np.ones(len(codes[name]) + 1, dtype=np.int8)
             if node.node_kind == NUMBER:
@@ -161,7 +200,7 @@ class Forest:
             feature_at.append(FEATURES.index(name))
 
         known = [
-            pa.array(codes[name], pa.string()) if name in CATEGORIES else np.array(list(codes[name]), dtype=float)
+            pa.array(codes[name], pa.string()) if name in self._listed else np.array(list(codes[name]), dtype=float)
             for name in FEATURES
         ]
         offsets = np.cumsum([0, *map(len, decisions[:-1])])
@@ -171,3 +210,8 @@ class Forest:
 def most_probable(probabilities: ColumnOrName) -> Column:
     """The class with the highest probability, the lowest on a tie."""
     return (F.array_position(probabilities, F.array_max(probabilities)) - 1).cast("int")
+
+
+def _check_size(size: int) -> None:
+    if size > MAX_FOREST_BYTES:
+        raise ValueError(f"A forest whose lists take {size} bytes is too large to send to every task.")

@@ -24,11 +24,11 @@ class ModelFolder:
         with self._folder.new_version("model") as version:
             for name, table in tables.items():
                 table.write.parquet(f"{version.path}/{name}")
-            self._folder.write_text(f"{version.path}/settings.json", json.dumps(settings, indent=2))
+            self._folder.files.write_text(f"{version.path}/settings.json", json.dumps(settings, indent=2))
 
     def current(self) -> SavedModel | None:
         version = self._folder.newest()
         if version is None:
             return None
-        settings = json.loads(self._folder.read_text(f"{version.path}/settings.json"))
+        settings = json.loads(self._folder.files.read_text(f"{version.path}/settings.json"))
         return SavedModel(version.number, version.path, settings)

@@ -11,6 +11,7 @@ from tarmac.operators.skew import HotGroups
 
 _ROW_BYTES = 32
 _FIELD_BYTES = 8
+_MOST_SHRINKAGE = 16
 
 
 def row_bytes(table: DataFrame) -> Column:
@@ -28,8 +29,12 @@ def measured_bytes(table: DataFrame) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether ``table`` measures small enough to send to every executor."""
-    return measured_bytes(table) <= settings.broadcast_bytes(table.sparkSession)
+    """Whether ``table`` measures small enough to send to every executor.
+
+    A table that is read from files of many times that size is taken to be too large without scanning them.
+    """
+    limit = settings.broadcast_bytes(table.sparkSession)
+    return _file_bytes(table) <= _MOST_SHRINKAGE * limit and measured_bytes(table) <= limit
 
 
 def lookup(
@@ -52,7 +57,7 @@ def lookup(
         small = fits_broadcast(table)
     if small:
         return rows.join(F.broadcast(table), list(keys), how)
-    hot = HotGroups.find(rows if keys_from is None else keys_from, keys)
+    hot = None if rows.isStreaming else HotGroups.find(rows if keys_from is None else keys_from, keys)
     if hot is None:
         return rows.join(table, list(keys), how)
     rows, table = _salted(rows, table, hot, "_salt")
@@ -73,6 +78,13 @@ def join_many_to_many(larger: DataFrame, smaller: DataFrame, keys: Sequence[str]
     return larger.join(smaller, [*keys, *salts]).drop(*salts)
 
 
+def _file_bytes(table: DataFrame) -> int:
+    """The size of the files that ``table`` reads, which Spark knows from listing them."""
+    leaves = table._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(place) for place in range(leaves.size()))
+    return sum(source.relation().sizeInBytes() for source in sources if source.nodeName() == "LogicalRelation")
+
+
 def _salted(spread: DataFrame, copied: DataFrame, hot: HotGroups, salt: str) -> tuple[DataFrame, DataFrame]:
     """Give each hot row of one side one of its key's salts, and copy the other side's rows to all of them.
 

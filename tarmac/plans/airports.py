@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.values import bin_index, finite, is_filled, is_finite, is_known
+from tarmac.operators.connections import connection_counts
 from tarmac.operators.joins import lookup
 from tarmac.operators.traffic import traffic_by_departure_time
 from tarmac.sources.warehouse import read_table
@@ -23,6 +24,12 @@ def departure_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(flights.select("flight_id", *slot), traffic, slot, "inner").drop(*slot)
 
 
+def missed_connections(spark: SparkSession, data_dir: str, min_layover: int = 45, max_layover: int = 180) -> DataFrame:
+    """How many scheduled connections delays break, per carrier, airport and month."""
+    counts = connection_counts(read_table(spark, data_dir, "flights"), min_layover, max_layover)
+    return counts.withColumn("missed_share", F.try_divide("missed", F.col("connection_count") - F.col("unflown")))
+
+
 def rolling_origin_delay(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
     """Each airport's daily departure delay beside its trailing mean. The window runs over daily totals."""
     daily = (

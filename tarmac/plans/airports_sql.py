@@ -37,3 +37,14 @@ WEATHER_DISRUPTION_SPELLS = """
         sum(hits)::BIGINT AS hit_count, sum(minutes) AS weather_minutes
     FROM (SELECT *, sum(starts) OVER (PARTITION BY origin ORDER BY flight_date) AS spell FROM marked)
     GROUP BY origin, spell"""
+
+MISSED_CONNECTIONS = """
+    WITH legs AS (FROM flights WHERE carrier || origin || dest IS NOT NULL AND crs_arr_time > crs_dep_time),
+    connections AS (
+        SELECT a.carrier, a.dest AS airport, date_trunc('month', a.crs_arr_time)::DATE AS month_start,
+            (epoch_us(d.crs_dep_time) - epoch_us(a.crs_arr_time)) / 60e6 AS layover,
+            if(isfinite(a.arr_delay) AND isfinite(d.dep_delay), a.arr_delay - d.dep_delay, NULL) AS lost
+        FROM legs a JOIN legs d ON a.carrier = d.carrier AND a.dest = d.origin WHERE layover BETWEEN 45 AND 180)
+    SELECT carrier, airport, month_start, count(*) AS connection_count, count(*) - count(lost) AS unflown,
+        count(*) FILTER (lost > layover - 45) AS missed, missed / nullif(count(lost), 0) AS missed_share
+    FROM connections GROUP BY carrier, airport, month_start"""

@@ -57,6 +57,12 @@ def serving_skew_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def explain_request_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each accepted message gets its class: what each feature adds to that class's baseline probability."""
+    explanation = serving_model(spark, data_dir).forest.explanation(request_features())
+    return accepted_messages(spark, data_dir).withColumn("why", explanation).select("message_id", "request_id", "why.*")
+
+
 def _scored_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals = read_table(spark, data_dir, "flights").where(is_finite("arr_delay"))
     return serving_model(spark, data_dir).score_flights(arrivals)

@@ -1,6 +1,15 @@
 """What the queries in ``model_quality`` return, in DuckDB SQL."""
 
-from tarmac.plans.shared_sql import ACCEPTED, DELAY_CLASS, SCORED_FLIGHTS, SCORED_MESSAGES, scored
+from tarmac.ml.features import FEATURES
+from tarmac.plans.shared_sql import (
+    ACCEPTED,
+    DELAY_CLASS,
+    REQUEST_WEEKDAY,
+    SCORED_FLIGHTS,
+    SCORED_MESSAGES,
+    scored,
+    walk,
+)
 
 _ARRIVALS = f"(SELECT *, {DELAY_CLASS} AS actual_class FROM {SCORED_FLIGHTS} WHERE isfinite(arr_delay))"
 _PER_CLASS = f"""(
@@ -53,3 +62,21 @@ _DEFECTIVE = f"""(
 SERVING_SKEW_IMPACT = f"""
     SELECT defect, proper.prediction AS proper_class, skewed.prediction AS skewed_class, count(*) AS message_count
     FROM {SCORED_MESSAGES} proper JOIN {scored(_DEFECTIVE, "variant")} skewed USING (message_id) GROUP BY ALL"""
+
+_PARENT_SHARE = "parent.class_counts[prediction + 1] / list_sum(parent.class_counts)"
+_EFFECTS = ", ".join(
+    f"sum(if(parent.feature = '{name}', share - {_PARENT_SHARE}, 0)) / count(DISTINCT steps.tree_id) AS {name}_effect"
+    for name in FEATURES
+)
+
+EXPLAIN_REQUEST_PREDICTIONS = f"""
+    SELECT message_id, request_id, prediction, avg(share) FILTER (steps.node_kind = 'leaf') AS probability,
+        avg(share) FILTER (parent.feature IS NULL) AS baseline, {_EFFECTS}
+    FROM (
+        SELECT message_id, request_id, prediction, tree_id, node_id, node_kind,
+            class_counts[prediction + 1] / list_sum(class_counts) AS share
+        FROM ({walk(ACCEPTED, "message_id", REQUEST_WEEKDAY)} FROM walk) JOIN forest_nodes USING (tree_id, node_id)
+        JOIN {SCORED_MESSAGES} ON message_id = example) steps
+    LEFT JOIN (SELECT *, unnest([left_child, right_child]) AS child FROM forest_nodes WHERE node_kind <> 'leaf') parent
+        ON parent.tree_id = steps.tree_id AND child = steps.node_id
+    GROUP BY message_id, request_id, prediction"""

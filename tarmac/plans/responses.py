@@ -1,11 +1,14 @@
 """The response store: what it answers, whether it was right, and bringing it up to date."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.calendar import utc_day
 from tarmac.functions.delay_classes import FOUR_CLASSES
 from tarmac.functions.values import is_finite, is_known
+from tarmac.jobs.archiving import archive_responses
 from tarmac.jobs.batch_scoring import rescore_store
 from tarmac.operators.ordered import with_next_event
 from tarmac.operators.responses import find_responses, with_envelope, with_status
@@ -68,3 +71,15 @@ def rescore_stored_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     store.start_from(read_table(spark, data_dir, "stored_responses"))
     rescored = rescore_store(store, serving_model(spark, data_dir))
     return rescored.select("request_id", "old_prediction", F.col("prediction").alias("new_prediction"), "changed")
+
+
+def archive_past_responses(
+    spark: SparkSession, data_dir: str, cutoff: datetime.datetime = datetime.datetime(2024, 10, 1)
+) -> DataFrame:
+    """Where each response ends up when those about flights before the cutoff leave a working copy of the store."""
+    run, responses = new_run_folder(spark, "archiving"), read_table(spark, data_dir, "stored_responses")
+    ResponseFolder(spark, f"{run}/responses").start_from(responses)
+    store, archive = archive_responses(spark, f"{run}/responses", f"{run}/archive", cutoff)
+    moved = archive.read().withColumn("kept_in", F.lit("archive"))
+    both = moved.unionByName(store.read().withColumn("kept_in", F.lit("store")), allowMissingColumns=True)
+    return both.select("request_id", "kept_in", "archive_month", *responses.drop("request_id").columns)

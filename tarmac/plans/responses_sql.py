@@ -21,3 +21,8 @@ RESCORE_STORED_RESPONSES = f"""
     SELECT request_id, old_prediction::INT AS old_prediction, prediction AS new_prediction,
         old_prediction IS DISTINCT FROM prediction AS changed
     FROM {scored_requests("(SELECT * RENAME (prediction AS old_prediction) FROM stored_responses)", "request_id")}"""
+
+ARCHIVE_PAST_RESPONSES = """
+    SELECT request_id, if(flight_date < '2024-10-01', 'archive', 'store') AS kept_in,
+        if(kept_in = 'archive', date_trunc('month', flight_date)::DATE, NULL) AS archive_month, * EXCLUDE (request_id)
+    FROM stored_responses"""

@@ -10,15 +10,15 @@ from tarmac.ml.features import request_features
 from tarmac.ml.forest_training import fit_classifier
 from tarmac.ml.regression import fit_delay_regression
 from tarmac.operators.distances import PAIR, with_distance
-from tarmac.operators.requests import decode_messages, encode_requests, stamp, type_forms
-from tarmac.operators.responses import KEYED_NAMES, as_documents, as_responses
+from tarmac.operators.requests import accepted_requests, decode_messages, encode_requests, stamp, type_forms
+from tarmac.operators.responses import KEYED_NAMES, as_documents, as_responses, from_documents
 from tarmac.plans.inputs import accepted_messages, complete_flights, enriched_forms, score_topic, serving_model
 from tarmac.schemas import MESSAGE_FIELDS, TABLES
 from tarmac.sources.stores import AnswerLog, Console, DocumentFolder, ResponseFolder
 from tarmac.sources.tables import FolderTable
 from tarmac.sources.topics import FolderTopic
 from tarmac.sources.warehouse import read_table, stream_table
-from tarmac.streaming.runner import Progress, start
+from tarmac.streaming.runner import Progress, TableJob, start
 from tarmac.workspace import materialize, new_run_folder
 
 
@@ -89,10 +89,12 @@ def load_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The class that the streaming scorer gives each accepted message."""
-    answers = AnswerLog(spark, new_run_folder(spark, "answers"))
-    score_topic(spark, data_dir, [answers])
-    return answers.read().drop("model_version")
+    """The 13-column prediction of each accepted message, from the model applied to the stream itself."""
+    run, messages = new_run_folder(spark, "predictions"), stream_table(spark, data_dir, "request_messages")
+    scored = serving_model(spark, data_dir).score_requests(accepted_requests(decode_messages(messages)))
+    predictions = from_documents(as_documents(scored)).drop("message_id")
+    table = FolderTable(spark, f"{run}/output", predictions.schema)
+    return TableJob(start(predictions, table.append, Progress(f"{run}/progress")), table).result()
 
 
 def prune_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ FLATTEN_REQUESTS = f"""
 
 LOAD_MODEL = f"SELECT form_id, prediction FROM {scored_requests(ENRICHED_FORMS, 'form_id')}"
 
-SCORE_STREAM = f"SELECT message_id, request_id, prediction FROM {SCORED_MESSAGES}"
+SCORE_STREAM = f"SELECT * EXCLUDE (message_id) FROM ({SCORE_STREAM_TO_DOCUMENTS})"
 
 PRUNE_COLUMNS = f"""
     SELECT * FROM ({SCORE_STREAM_TO_DOCUMENTS}) documents(message_id, "UUID", "Origin", "DayOfWeek", "DayOfYear",

@@ -6,6 +6,8 @@ COMPLETE = """(isfinite(dep_delay) AND isfinite(arr_delay) AND isfinite(distance
     AND carrier IS NOT NULL AND origin IS NOT NULL AND dest IS NOT NULL
     AND day_of_month IS NOT NULL AND day_of_week IS NOT NULL AND day_of_year IS NOT NULL)"""
 
+REQUEST_WEEKDAY = "day_of_week::BIGINT + 1"
+
 DELAY_CLASS = """(CASE WHEN isnan(arr_delay) THEN NULL WHEN arr_delay < -15 THEN 0 WHEN arr_delay < 0 THEN 1
     WHEN arr_delay < 30 THEN 2 WHEN arr_delay >= 30 THEN 3 END)"""
 
@@ -98,10 +100,9 @@ def category_values(rows: str) -> str:
         WHERE category IS NOT NULL)"""
 
 
-def scored(rows: str, key: str, weekday: str = "day_of_week") -> str:
-    """``rows``, unique by ``key``, with the ``probabilities`` and ``prediction`` of the forest in service."""
-    shares = ", ".join(f"avg(class_counts[{place}] / list_sum(class_counts))" for place in range(1, 5))
-    return f"""(
+def walk(rows: str, key: str, weekday: str) -> str:
+    """A WITH clause: ``rows`` as ``examples``, and as ``walk`` every node of the forest in service that each visits."""
+    return f"""
         WITH RECURSIVE examples AS MATERIALIZED (SELECT * FROM {rows}),
         listed AS MATERIALIZED (SELECT DISTINCT tree_id, node_id, unnest(left_values) AS value FROM forest_nodes),
         walk(example, tree_id, node_id) AS (
@@ -119,7 +120,13 @@ def scored(rows: str, key: str, weekday: str = "day_of_week") -> str:
                         WHEN 'route' THEN origin || '-' || dest END AS value
                 FROM walk JOIN forest_nodes USING (tree_id, node_id) JOIN examples ON examples.{key} = example
                 WHERE node_kind <> 'leaf') s
-            LEFT JOIN listed l ON l.tree_id = s.tree_id AND l.node_id = s.node_id AND l.value = s.value)
+            LEFT JOIN listed l ON l.tree_id = s.tree_id AND l.node_id = s.node_id AND l.value = s.value)"""
+
+
+def scored(rows: str, key: str, weekday: str = "day_of_week") -> str:
+    """``rows``, unique by ``key``, with the ``probabilities`` and ``prediction`` of the forest in service."""
+    shares = ", ".join(f"avg(class_counts[{place}] / list_sum(class_counts))" for place in range(1, 5))
+    return f"""({walk(rows, key, weekday)}
         SELECT examples.*, probabilities, (list_position(probabilities, list_max(probabilities)) - 1)::INT AS prediction
         FROM examples JOIN (
             SELECT example, [{shares}] AS probabilities FROM walk JOIN forest_nodes USING (tree_id, node_id)
@@ -127,7 +134,7 @@ def scored(rows: str, key: str, weekday: str = "day_of_week") -> str:
 
 
 def scored_requests(rows: str, key: str) -> str:
-    return scored(rows, key, weekday="day_of_week::BIGINT + 1")
+    return scored(rows, key, REQUEST_WEEKDAY)
 
 
 SCORED_FLIGHTS = scored("flights", "flight_id")

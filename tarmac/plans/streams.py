@@ -42,19 +42,27 @@ def fan_out_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_topic_scoring(
-    spark: SparkSession, data_dir: str, topic: str | None = None, store: str | None = None, documents: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    topic: str | None = None,
+    store: str | None = None,
+    documents: str | None = None,
+    progress: str | None = None,
+    quarantine: str | None = None,
 ) -> DataFrame:
     """The keyed store after the scorer, running continuously as it does in deployment, has caught up.
 
     The locations may name a Kafka topic, a Cassandra table and a MongoDB collection; see ``sources.locations``.
     By default the topic is the warehouse's message table, the store is a new folder and no documents are kept.
+    Given the ``progress`` folder of an earlier call, the scorer takes up only the messages that came since.
     """
     run = new_run_folder(spark, "live")
     messages = open_topic(topic).stream(spark) if topic else _messages(spark, data_dir)
     responses = open_keyed_store(spark, store or f"{run}/responses")
     sinks = [responses, open_documents(spark, documents)] if documents else [responses]
-    progress = Progress(f"{run}/progress", interval="200 milliseconds")
-    catch_up_and_stop(start_scorer(messages, serving_model_path(data_dir), sinks, f"{run}/quarantine", progress))
+    pace = Progress(progress or f"{run}/progress", interval="200 milliseconds")
+    scorer = start_scorer(messages, serving_model_path(data_dir), sinks, quarantine or f"{run}/quarantine", pace)
+    catch_up_and_stop(scorer)
     return responses.read()
 
 
@@ -109,7 +117,7 @@ def stream_deduplicate_requests(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_poll_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions in which clients kept polling for an answer."""
     polls = stream_table(spark, data_dir, "status_polls")
-    return start_poll_sessions(polls, *_locations(spark, "poll-sessions")).result().drop("last_micros")
+    return start_poll_sessions(polls, *_locations(spark, "poll-sessions")).result()
 
 
 def stream_request_poll_join(spark: SparkSession, data_dir: str) -> DataFrame:

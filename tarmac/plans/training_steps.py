@@ -17,8 +17,15 @@ from tarmac.workspace import materialize_table, new_run_folder
 
 
 def preview_rows(spark: SparkSession, data_dir: str, count: int = 20, skip: int = 0) -> DataFrame:
-    """The first records of the file."""
-    return first_rows(_records(spark, data_dir), ["line_id"], count, skip)
+    """The first records of the file. Only the first lines are decoded, and more if too many are malformed."""
+    lines, wanted = read_table(spark, data_dir, "history_lines"), 2 * (skip + count) + 1
+    while True:
+        first_ids = first_rows(lines.select("line_id"), ["line_id"], wanted)
+        taken, last_id = first_ids.agg(F.count("*"), F.max("line_id")).first()
+        records = history_records(lines.where(F.col("line_id") <= F.lit(last_id)))
+        if taken < wanted or records.count() >= skip + count:
+            return first_rows(records, ["line_id"], count, skip)
+        wanted *= 8
 
 
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,9 +70,11 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record's class probabilities and prediction under the model in service."""
-    scored = serving_model(spark, data_dir).score_flights(_records(spark, data_dir))
-    return scored.select("line_id", "actual_class", "prediction", "probabilities")
+    """Every record's prediction, class probabilities and raw class scores under the model in service."""
+    model = serving_model(spark, data_dir)
+    raw_scores = model.forest.raw_scores("probabilities").alias("raw_scores")
+    scored = model.score_flights(_records(spark, data_dir))
+    return scored.select("line_id", "actual_class", "prediction", "probabilities", raw_scores)
 
 
 def save_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,4 +28,6 @@ APPLY_CATEGORY_INDEX = f"""
 ASSEMBLE_FEATURES = f"SELECT line_id, features FROM {_VECTORS}"
 
 SCORE_BATCH = f"""
-    SELECT line_id, {DELAY_CLASS} AS actual_class, prediction, probabilities FROM {scored(HISTORY, "line_id")}"""
+    SELECT line_id, {DELAY_CLASS} AS actual_class, prediction, probabilities,
+        [probability * trees FOR probability IN probabilities] AS raw_scores
+    FROM {scored(HISTORY, "line_id")}, (SELECT count(DISTINCT tree_id) AS trees FROM forest_nodes)"""

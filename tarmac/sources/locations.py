@@ -1,5 +1,7 @@
 """Opening a topic, store or distance table by its location: the address of a server, or else a folder."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 from tarmac.operators.distances import PAIR
@@ -9,10 +11,10 @@ from tarmac.sources.tables import KeyedTable
 from tarmac.sources.topics import FolderTopic, KafkaTopic, Topic
 
 
-def open_topic(location: str) -> Topic:
-    """``kafka://SERVERS/TOPIC`` or a folder."""
+def open_topic(location: str, options: Mapping[str, str] | None = None) -> Topic:
+    """``kafka://SERVERS/TOPIC``, with ``options`` for the connector, or a folder."""
     address = _address("kafka", location)
-    return KafkaTopic(*address) if address else FolderTopic(location)
+    return KafkaTopic(*address, options or {}) if address else FolderTopic(location)
 
 
 def open_keyed_store(spark: SparkSession, location: str) -> CassandraResponses | ResponseFolder:

@@ -50,6 +50,9 @@ class ResponseFolder:
     def read(self) -> DataFrame:
         return self.table.read().drop("message_id")
 
+    def find(self, request_id: str) -> DataFrame:
+        return self.table.find(request_id).drop("message_id")
+
 
 class DocumentFolder:
     """The document collection as JSON Lines."""
@@ -97,6 +100,9 @@ class CassandraResponses(CassandraTable):
     def write(self, scored: DataFrame, batch: Batch) -> None:
         self.upsert(as_responses(last_per_request(scored)))
 
+    def find(self, request_id: str) -> DataFrame:
+        return self.read().where(F.col("request_id") == request_id)
+
 
 class MongoDocuments:
     """The document collection in MongoDB. Needs the MongoDB connector for Spark, version 10 or later."""
@@ -133,6 +139,18 @@ class AnswerLog:
         return self._table.read()
 
 
+class ResponseLog:
+    """Every message's response, with the category indexes and raw class scores that an MLlib model gives it."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        indexes = "indexes struct<carrier: int, origin: int, dest: int, route: int>"
+        schema = f"{TABLES['stored_responses']}, message_id bigint, {indexes}, raw_scores array<double>"
+        self.table = FolderTable(spark, path, schema)
+
+    def write(self, scored: DataFrame, batch: Batch) -> None:
+        self.table.append(as_responses(scored, "message_id", "indexes", "raw_scores"), batch)
+
+
 class Console:
     """Prints the first answers of each batch."""
 

@@ -1,19 +1,23 @@
 """Result tables on plain files, with the atomic and replay-safe writes that the jobs rely on."""
 
 import datetime
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tarmac.operators.joins import lookup
+from tarmac import settings
+from tarmac.functions.values import all_of
+from tarmac.operators.joins import fits_broadcast, lookup
 from tarmac.sources.versions import Version, VersionedFolder
 
-_WHOLE = "whole"
 _ADDED = "added"
+# A write with this tag, followed by a number, takes the place of all writes from that number on.
+_SINCE = "since_"
+_WHOLE = f"{_SINCE}1"
 
 
 class Batch(NamedTuple):
@@ -26,9 +30,13 @@ class Batch(NamedTuple):
 class ResultTable:
     """A table made of the committed writes to a folder. Its subclasses say which kinds of write there are.
 
-    Without a ``schema`` the table takes that of its Parquet files and cannot be read before its first write.
+    Without a ``schema`` the table takes that of its last write and cannot be read before its first. With a
+    ``period``, a value such as a row's day, each write is partitioned by it and periods can be read alone.
     """
 
+    # At this many writes the newer ones are merged, together with any older ones that are not much larger.
+    COMPACT_AFTER_WRITES = 32
+
     def __init__(
         self,
         spark: SparkSession,
@@ -36,15 +44,20 @@ class ResultTable:
         schema: StructType | str | None = None,
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
+        period: Column | None = None,
     ) -> None:
         self._spark = spark
         self._path = path
         self._folder = VersionedFolder(spark, path)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._options = {"format": file_format, **(options or {})}
+        self._options = {"format": file_format, "recursiveFileLookup": "true", **(options or {})}
+        self._period = period
+        self._keys: Sequence[str] = ()
+        # A committed write never changes.
+        self._size, self._names_in = cache(self._folder.files.size_in_bytes), cache(self._folder.files.names_in)
 
-    def read(self) -> DataFrame:
-        return self._load(self._live())
+    def read(self, periods: Collection[int] | None = None) -> DataFrame:
+        return self._load(self._folders(self._live(), periods))
 
     def holds(self, batch: Batch) -> bool:
         """Whether the batch has been written already, so that this is a replay."""
@@ -53,43 +66,68 @@ class ResultTable:
     def superseded(self) -> list[str]:
         """Folders that new readers no longer need, for the storage's retention rules to expire."""
         live = self._live()
-        return [version.path for version in self._folder.newest_first() if version.number < live[-1].number]
+        return [version.path for version in self._folder.newest_first() if version not in live]
 
     def _live(self) -> list[Version]:
-        """The writes since the table was last replaced, newest first."""
-        live = []
-        for version in self._folder.newest_first():
+        """The writes that no later one has taken the place of, newest first."""
+        live, version = [], self._folder.newest()
+        while version:
             live.append(version)
-            if version.tag == _WHOLE:
-                break
+            version = self._folder.version(_first_covered(version) - 1) if _first_covered(version) > 1 else None
         return live
 
     def _written_by(self, batch: Batch) -> Version | None:
         for version in self._folder.newest_first():
-            stream, _, number = version.tag.rpartition("_")
+            stream, _, number = version.tag.rpartition("@")
             if stream == batch.stream and int(number) <= batch.number:
                 return version if int(number) == batch.number else None
         return None
 
     def _write_once(self, rows: DataFrame, batch: Batch | None) -> Version:
-        if batch is None:
-            return self._write(rows, _ADDED)
-        return self._written_by(batch) or self._write(rows, f"{batch.stream}_{batch.number}")
+        if batch and (earlier := self._written_by(batch)):
+            return earlier
+        self._compact()
+        return self._write(rows, f"{batch.stream}@{batch.number}" if batch else _ADDED)
 
-    def _write(self, rows: DataFrame, tag: str) -> Version:
-        with self._folder.new_version(tag) as version:
-            self._save(rows, version)
+    def _compact(self) -> None:
+        """Keep the live writes few. A large old write is rewritten only once half as much has been added."""
+        live = self._live()
+        if len(live) >= self.COMPACT_AFTER_WRITES:
+            sizes, count = [self._size(version.path) for version in live], len(live) // 2 + 1
+            while count < len(live) and sizes[count] <= 2 * sum(sizes[:count]):
+                count += 1
+            self._merge(live[:count], f"{_SINCE}{_first_covered(live[count - 1])}")
+
+    def _merge(self, versions: Sequence[Version], tag: str) -> None:
+        self._write(self._load(self._folders(versions)), tag)
+
+    def _write(self, rows: DataFrame, tag: str, part: Column | None = None) -> Version:
+        part = part if self._period is None else self._period
+        with self._folder.new_version(tag, (self._schema or rows.schema).jsonValue()) as version:
+            rows, parts = self._as_stored(rows, version), []
+            if part is not None:
+                # Rebalancing gathers each part into few files and still splits one that is very large.
+                rows, parts = rows.withColumn("_part", part).hint("rebalance", "_part"), ["_part"]
+            rows = rows.sortWithinPartitions(*parts, *self._keys) if self._keys else rows
+            rows.write.save(version.path, partitionBy=parts, **self._options)
         return version
 
-    def _save(self, rows: DataFrame, version: Version) -> None:
-        rows.write.save(version.path, **self._options)
+    def _as_stored(self, rows: DataFrame, version: Version) -> DataFrame:
+        return rows
+
+    def _folders(self, versions: Sequence[Version], periods: Collection[int] | None = None) -> list[str]:
+        if periods is None:
+            return [version.path for version in versions]
+        wanted = {f"_part={period}" for period in periods}
+        return [f"{path}/{name}" for path in self._folders(versions) for name in self._names_in(path) if name in wanted]
 
-    def _load(self, versions: Sequence[Version]) -> DataFrame:
-        if versions:
-            return self._spark.read.load([version.path for version in versions], schema=self._schema, **self._options)
-        if self._schema is None:
+    def _load(self, folders: list[str]) -> DataFrame:
+        if self._schema is None and self._folder.newest() is None:
             raise FileNotFoundError(f"Nothing has been written to {self._path}.")
-        return self._spark.createDataFrame([], self._schema).limit(0)
+        schema = self._schema or StructType.fromJson(self._folder.newest().schema)
+        if not folders:
+            return self._spark.createDataFrame([], schema).limit(0)
+        return self._spark.read.load(folders, schema=schema, **self._options)
 
 
 class FolderTable(ResultTable):
@@ -97,88 +135,133 @@ class FolderTable(ResultTable):
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        return self._load([self._write(rows, _WHOLE)])
+        return self._load([self._write(rows, _WHOLE).path])
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Add ``rows`` and return them as stored. A replayed batch returns what it stored the first time."""
-        return self._load([self._write_once(rows, batch)])
+        return self._load([self._write_once(rows, batch).path])
+
+    def replace_sifted(self, rows: DataFrame, flag: str, set_aside: Callable[[DataFrame], object]) -> DataFrame:
+        """Compute and write ``rows`` once. Those with a true ``flag`` become the table, in its declared schema.
+
+        The others are handed to ``set_aside`` first, so the table changes only if that succeeds.
+        """
+        with self._folder.new_version(_WHOLE, self._schema.jsonValue(), f"{flag}=true") as version:
+            rows.write.partitionBy(flag).parquet(version.path)
+            set_aside(self._spark.read.schema(rows.schema).parquet(version.path).where(~F.col(flag)))
+        return self.read()
 
 
 class KeyedTable(ResultTable):
     """A table with one row per key, where a later write replaces the whole row.
 
     An upsert writes only its own rows, and reading picks each key's newest. With a ``sequence`` column its
-    highest value wins instead, in whatever order the writes came. The rows of one write must have
-    distinct keys, so no key has more stored rows than there are writes.
+    highest value wins instead, in whatever order the writes came. The rows of one write must have distinct
+    keys, so no key has more stored rows than there are writes. A ``period`` must follow from the keys. Without
+    one, replaced and merged rows are split into buckets by a hash of the key.
     """
 
-    # The writes are folded into one when they are at least this many, and so many that rewriting the
-    # table costs no more than this for each of them.
-    COMPACT_AFTER_WRITES = 100
-    COMPACT_BYTES_PER_WRITE = 128 * 2**20
+    BUCKET_BYTES = 128 * 2**20
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], sequence: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        sequence: str | None = None,
+        period: Column | None = None,
     ) -> None:
-        super().__init__(spark, path, schema)
-        self._columns = self._schema.fieldNames()
+        super().__init__(spark, path, schema, period=period)
+        self._keys, self._columns = keys, self._schema.fieldNames()
         self._schema = StructType([*self._schema, *StructType.fromDDL("_withdrawn boolean, _version bigint")])
         precedence = [sequence, "_version"] if sequence else ["_version"]
         self._newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, precedence))
 
-    def read(self, matching: DataFrame | None = None, having: Column | bool = True) -> DataFrame:
-        """All rows, or those that equal one of the distinct ``matching`` rows, made of key columns.
-
-        ``having`` is pushed down to the files. Once it is true of a key, it must be so in all later writes.
-        """
+    def read(self, periods: Collection[int] | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """All rows, or those that equal one of the distinct ``matching`` rows, made of key columns."""
         live = self._live()
-        stored = self._load(live).where(F.lit(having))
-        if live and matching is not None:
-            stored = lookup(stored, matching, matching.columns, "left_semi")
-        if len(live) > 1:
-            stored = stored.withColumn("_age", F.row_number().over(self._newest_first)).where(F.col("_age") == 1)
-        return stored.where(~F.col("_withdrawn")).select(*self._columns)
+        if matching is None or not live:
+            return self._shown(self._current(live, periods))
+        stored = lookup(self._load(self._folders(live, periods)), matching, matching.columns, "left_semi")
+        return self._shown(self._newest(stored))
+
+    def find(self, *key: object) -> DataFrame:
+        """The row with this key, if any. Of a write that is split into buckets, only the key's bucket is opened."""
+        values = [F.lit(value).cast(self._schema[name].dataType).alias(name) for name, value in zip(self._keys, key)]
+        place = F.xxhash64(*self._keys) if self._period is None else self._period
+        number, folders = self._spark.range(1).select(*values).select(place).first()[0], []
+        for path in self._folders(self._live()):
+            parts = [name for name in self._names_in(path) if name.startswith("_part=")]
+            buckets = parts and parts[0].partition("_of_")[2]
+            own = f"_part={number % int(buckets)}_of_{buckets}" if buckets else f"_part={number}"
+            folders += [f"{path}/{own}"] if own in parts else [] if parts else [path]
+        has_key = all_of(F.col(name) == value for name, value in zip(self._keys, values))
+        return self._shown(self._newest(self._load(folders).where(has_key)))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows.withColumn("_withdrawn", F.lit(False)), _WHOLE)
+        bucket = self._bucket(settings.shuffle_tasks(self._spark))
+        self._write(rows.withColumn("_withdrawn", F.lit(False)), _WHOLE, bucket)
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None, withdraw: Column | bool = False) -> None:
         """Insert or replace ``rows``, but take out the keys of those for which ``withdraw`` is true."""
-        if self._is_fragmented():
-            self.replace(self.read())
         self._write_once(rows.withColumn("_withdrawn", F.lit(withdraw)), batch)
 
-    def _is_fragmented(self) -> bool:
-        live = self._live()
-        affordable = len(live) * self.COMPACT_BYTES_PER_WRITE
-        return len(live) >= self.COMPACT_AFTER_WRITES and self._folder.size_in_bytes(live[-1]) <= affordable
+    def _current(self, versions: Sequence[Version], periods: Collection[int] | None = None) -> DataFrame:
+        """Each key's newest row. If few keys changed since the oldest write, the rest of it is not shuffled."""
+        everything = self._load(self._folders(versions, periods))
+        if len(versions) < 2:
+            return everything
+        *later_sizes, oldest_size = (self._size(version.path) for version in versions)
+        later, oldest = (self._load(self._folders(some, periods)) for some in (versions[:-1], versions[-1:]))
+        changed = later.select(F.xxhash64(*self._keys).alias("_changed"))
+        if sum(later_sizes) > oldest_size or not fits_broadcast(changed):
+            return self._newest(everything)
+        touched, untouched = (
+            oldest.join(F.broadcast(changed), F.xxhash64(*self._keys) == F.col("_changed"), how)
+            for how in ("left_semi", "left_anti")
+        )
+        return untouched.union(self._newest(touched.union(later)))
+
+    def _newest(self, stored: DataFrame) -> DataFrame:
+        return stored.withColumn("_age", F.row_number().over(self._newest_first)).where("_age = 1").drop("_age")
+
+    def _shown(self, stored: DataFrame) -> DataFrame:
+        return stored.where(~F.col("_withdrawn")).select(*self._columns)
+
+    def _merge(self, versions: Sequence[Version], tag: str) -> None:
+        # A withdrawal has to stay for as long as an older write may hold its key.
+        rows = self._current(versions).where(F.lit(tag != _WHOLE) | ~F.col("_withdrawn"))
+        size = sum(self._size(version.path) for version in versions)
+        self._write(rows, tag, self._bucket(size // self.BUCKET_BYTES + 1))
 
-    def _save(self, rows: DataFrame, version: Version) -> None:
+    def _bucket(self, buckets: int) -> Column:
+        return F.concat(F.pmod(F.xxhash64(*self._keys), F.lit(buckets)).cast("string"), F.lit(f"_of_{buckets}"))
+
+    def _as_stored(self, rows: DataFrame, version: Version) -> DataFrame:
         numbered = rows.withColumn("_version", F.lit(version.number))
-        super()._save(numbered.select(*(F.col(field.name).cast(field.dataType) for field in self._schema)), version)
+        return numbered.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
 
 
 class DailyTable(ResultTable):
     """A table partitioned by a date column, in which a single day can be replaced."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, day_column: str) -> None:
-        super().__init__(spark, path, schema)
-        self._day_column = day_column
+        super().__init__(spark, path, schema, period=F.col(day_column))
 
     def read(self) -> DataFrame:
-        parts, replaced = [], set()
+        folders, replaced = [], set()
         for version in self._live():
-            if version.tag not in replaced:
-                days = sorted(map(datetime.date.fromisoformat, replaced))
-                parts.append(self._load([version]).where(~F.col(self._day_column).isin(days)))
-                replaced.add(version.tag)
-        return reduce(DataFrame.unionByName, parts, self._load([]))
+            days = {name for name in self._names_in(version.path) if name.startswith("_part=")}
+            folders += [f"{version.path}/{day}" for day in sorted(days - replaced)]
+            replaced.add(f"_part={version.tag}")
+        return self._load(folders)
 
     def replace_day(self, rows: DataFrame, day: datetime.date | None) -> DataFrame:
         """Make ``rows``, all of ``day``, that day's content and return them as stored. None means all days."""
-        return self._load([self._write(rows, day.isoformat() if day else _WHOLE)]).select(*rows.columns)
+        return self._load([self._write(rows, day.isoformat() if day else _WHOLE).path]).select(*rows.columns)
+
 
-    def _save(self, rows: DataFrame, version: Version) -> None:
-        # Rebalancing gathers each day into few files and still splits a day that is very large.
-        rows.hint("rebalance", self._day_column).write.partitionBy(self._day_column).parquet(version.path)
+def _first_covered(version: Version) -> int:
+    return int(version.tag.removeprefix(_SINCE)) if version.tag.startswith(_SINCE) else version.number

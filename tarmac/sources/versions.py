@@ -1,9 +1,11 @@
 """Writing to a location so that readers see all of a write or none of it.
 
-Every write goes to a new subfolder and counts once that holds a ``_COMMITTED`` marker. A write that
-stops midway is never seen, and nothing is overwritten or deleted. A location has one writer at a time.
+Every write goes to a new subfolder and counts once ``_commits`` has a note of it under the next number. A
+write that stops midway is never seen, and nothing is overwritten or deleted. Notes are found by number and
+read once, so no folder is ever listed to learn what is new. A location has one writer at a time.
 """
 
+import json
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -11,51 +13,85 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-_MARKER = "_COMMITTED"
+
+class Files:
+    """The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._system = self._path(str(location)).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(str(path)))
+
+    def names_in(self, folder: str) -> list[str]:
+        return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
+
+    def size_in_bytes(self, folder: str) -> int:
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
+    def make_folder(self, folder: str) -> None:
+        self._system.mkdirs(self._path(folder))
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file, which appears whole or not at all."""
+        draft = self._path(f"{path}.{uuid.uuid4().hex[:8]}")
+        with closing(self._system.create(draft, False)) as file:
+            file.write(text.encode())
+        if self.exists(path) or not self._system.rename(draft, self._path(path)):
+            raise FileExistsError(f"{path} has been written by someone else.")
+
+    def read_text(self, path: str) -> str:
+        with closing(self._system.open(self._path(path))) as file:
+            return file.readAllBytes().decode()
 
 
 class Version(NamedTuple):
-    """One committed write. ``tag`` is the writer's note on it and holds no dot or slash."""
+    """One committed write, with the writer's ``tag`` on it and, for a table, its ``schema`` as JSON."""
 
     number: int
     tag: str
     path: str
+    schema: dict | None
 
 
 class VersionedFolder:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._root = str(root).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self._root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._seen: dict[int, Version] = {}
+        self._newest = 0
+        self.files = Files(spark, self._root)
 
-    def newest_first(self) -> Iterator[Version]:
-        folders = self._files.globStatus(self._hadoop_path(f"{self._root}/[0-9]*.*.*"))
-        for index in reversed(range(len(folders))):
-            name = folders[index].getPath().getName()
-            if self._files.exists(self._hadoop_path(f"{self._root}/{name}/{_MARKER}")):
-                number, tag, _ = name.split(".")
-                yield Version(int(number), tag, f"{self._root}/{name}")
+    def version(self, number: int) -> Version:
+        if number not in self._seen:
+            tag, folder, schema = json.loads(self.files.read_text(self._note(number)))
+            self._seen[number] = Version(number, tag, f"{self._root}/{folder}", schema)
+        return self._seen[number]
 
     def newest(self) -> Version | None:
-        return next(self.newest_first(), None)
+        """Looks ahead from the last known number in growing strides, so it costs one call if nothing is new."""
+        stride = 1
+        while stride:
+            if self.files.exists(self._note(self._newest + stride)):
+                self._newest, stride = self._newest + stride, 2 * stride
+            else:
+                stride //= 2
+        return self.version(self._newest) if self._newest else None
 
-    @contextmanager
-    def new_version(self, tag: str) -> Iterator[Version]:
-        """A version to write to, committed when the block ends without an error."""
-        newest = self.newest()
-        number = newest.number + 1 if newest else 1
-        version = Version(number, tag, f"{self._root}/{number:010d}.{tag}.{uuid.uuid4().hex[:8]}")
-        yield version
-        self.write_text(f"{version.path}/{_MARKER}", "")
-
-    def size_in_bytes(self, version: Version) -> int:
-        return self._files.getContentSummary(self._hadoop_path(version.path)).getLength()
+    def newest_first(self) -> Iterator[Version]:
+        self.newest()
+        return map(self.version, range(self._newest, 0, -1))
 
-    def write_text(self, path: str, text: str) -> None:
-        """Create a small file, such as a model's settings."""
-        with closing(self._files.create(self._hadoop_path(path), False)) as file:
-            file.write(text.encode())
+    @contextmanager
+    def new_version(self, tag: str, schema: dict | None = None, subfolder: str = "") -> Iterator[Version]:
+        """A version to write to, committed when the block ends without an error; or only its ``subfolder`` is."""
+        self.newest()
+        number = self._newest + 1
+        name = f"{number:010d}.{uuid.uuid4().hex[:8]}"
+        yield Version(number, tag, f"{self._root}/{name}", schema)
+        committed = f"{name}/{subfolder}".rstrip("/")
+        self.files.make_folder(f"{self._root}/{committed}")
+        self.files.write_text(self._note(number), json.dumps([tag, committed, schema]))
 
-    def read_text(self, path: str) -> str:
-        with closing(self._files.open(self._hadoop_path(path))) as file:
-            return file.readAllBytes().decode()
+    def _note(self, number: int) -> str:
+        return f"{self._root}/_commits/{number:010d}"

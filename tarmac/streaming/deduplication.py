@@ -6,9 +6,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac import settings
 from tarmac.operators.requests import accepted_requests, decode_messages
 from tarmac.sources.tables import FolderTable
-from tarmac.streaming.runner import Progress, TableJob, start_aggregation
+from tarmac.streaming.runner import Progress, TableJob, start_stateful
 
 REQUEST_IDENTITY = ("request_id", "request_time", "carrier", "origin", "dest", "flight_date", "dep_delay")
 
@@ -19,23 +20,16 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 def start_deduplication(messages: DataFrame, path: str, progress: Progress) -> TableJob:
     """Append each distinct request once, however far apart its copies come. An amended request is distinct.
 
-    A streaming ``dropDuplicates`` would send a flood of copies to one task. An aggregation merges them before
-    the shuffle. It reports every request that a batch mentions, and the new ones are those that no other
-    batch has mentioned.
+    One ``dropDuplicates`` would send a flood of copies to a single task. Copies are therefore first dropped
+    within each of as many salts as there are tasks, which leaves at most that many for the second step.
     """
-    # In a stream this is the time of the batch, which a replay keeps.
-    batch_time = F.current_timestamp().alias("batch_time")
-    distinct = (
-        accepted_requests(decode_messages(messages))
-        .select(*REQUEST_IDENTITY, batch_time)
-        .groupBy(*REQUEST_IDENTITY)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+    salt = F.pmod(F.xxhash64("message_id"), F.lit(settings.shuffle_tasks(messages.sparkSession))).alias("salt")
+    salted = accepted_requests(decode_messages(messages)).select(*REQUEST_IDENTITY, salt)
+    # The state compares bytes, so negative zero has to become zero.
+    distinct = salted.withColumn("dep_delay", F.col("dep_delay") + 0.0).dropDuplicates().drop("salt").dropDuplicates()
     table = FolderTable(messages.sparkSession, path, distinct.schema)
     with _state_on_disk(messages.sparkSession):
-        return start_aggregation(distinct, table, table.append, progress)
+        return start_stateful(distinct, table, table.append, progress, "append")
 
 
 @contextmanager

@@ -2,13 +2,14 @@
 
 Spark's session windows and outer stream joins need a watermark and drop whatever comes after it.
 Nothing may be dropped here, so these jobs keep their state in tables and, in each batch, recompute
-only the requests that the batch touches.
+only the requests that the batch touches. The tables are partitioned by day, and a batch reads only the days
+near its own rows, however far apart those lie.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions.calendar import MINUTE, SECOND, elapsed
+from tarmac.functions.calendar import DAY, MINUTE, SECOND, elapsed
 from tarmac.functions.values import floor_div, is_known
 from tarmac.operators.joins import lookup
 from tarmac.operators.ordered import OrderedGroups, before, greatest, measure_periods, total
@@ -17,20 +18,30 @@ from tarmac.sources.tables import Batch, FolderTable, KeyedTable
 from tarmac.streaming.runner import Progress, TableJob, start
 from tarmac.workspace import materialize
 
-# Times that are searched by are also stored as numbers, for which Parquet keeps statistics.
-_SESSIONS = """request_id string, first_poll timestamp, last_poll timestamp, poll_count bigint, wait_seconds double,
-    last_micros bigint"""
+_SESSIONS = "request_id string, first_poll timestamp, last_poll timestamp, poll_count bigint, wait_seconds double"
 _MATCHES = "message_id bigint, request_id string, poll_count bigint, wait_seconds double"
 _EVENTS = "request_id string, micros bigint, message_id bigint, copies bigint"
 
 
+class SessionTable:
+    """Poll sessions. ``by_day`` holds each once for every day that it reaches into, so any of them finds it."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        keys = ["day", "request_id", "first_poll"]
+        self.by_day = KeyedTable(spark, path, f"{_SESSIONS}, day bigint", keys, period=F.col("day"))
+
+    def read(self) -> DataFrame:
+        return self.by_day.read().where(F.col("day") == floor_div(F.unix_micros("first_poll"), DAY)).drop("day")
+
+
 def start_poll_sessions(polls: DataFrame, path: str, progress: Progress, gap_seconds: int = 30) -> TableJob:
     """Keep a table of sessions: runs of polls for one id that lie at most ``gap_seconds`` apart.
 
     A late poll may extend a stored session backwards or join two; what it absorbs is withdrawn.
     """
-    sessions = KeyedTable(polls.sparkSession, path, _SESSIONS, ["request_id", "first_poll"])
-    gap = gap_seconds * SECOND
+    table = SessionTable(polls.sparkSession, path)
+    sessions, gap = table.by_day, gap_seconds * SECOND
+    first, last = F.unix_micros("first_poll"), F.unix_micros("last_poll")
 
     def add_polls(new_polls: DataFrame, batch: Batch) -> None:
         if sessions.holds(batch):
@@ -45,8 +56,8 @@ def start_poll_sessions(polls: DataFrame, path: str, progress: Progress, gap_sec
             )
             .drop("cell")
         )
-        reachable = F.col("last_micros") >= F.lit(cells.agg(F.min(F.unix_micros("first_poll")) - gap).first()[0])
-        stored = sessions.read(cells.select("request_id").distinct(), having=reachable).select(*cells.columns)
+        days = _distinct_days(cells, first - gap, last + gap)
+        stored = sessions.read(days, cells.select("request_id").distinct()).select(*cells.columns).distinct()
         spans = cells.withColumn("stored", F.lit(False)).unionByName(stored.withColumn("stored", F.lit(True)))
         spans = _with_session_start(materialize(spans), gap)
         merged = (
@@ -61,10 +72,10 @@ def start_poll_sessions(polls: DataFrame, path: str, progress: Progress, gap_sec
         )
         absorbed = spans.where(F.col("stored") & (F.col("first_poll") != F.col("session_start")))
         changes = merged.unionByName(absorbed.select("request_id", "first_poll", "last_poll"), allowMissingColumns=True)
-        changes = changes.withColumn("last_micros", F.unix_micros("last_poll"))
+        changes = changes.withColumn("day", F.explode(_days(first, last)))
         sessions.upsert(changes, batch, withdraw=F.col("poll_count").isNull())
 
-    return TableJob(start(polls, add_polls, progress), sessions)
+    return TableJob(start(polls, add_polls, progress), table)
 
 
 def _with_session_start(spans: DataFrame, gap: int) -> DataFrame:
@@ -87,8 +98,9 @@ def start_poll_matching(
     first and a restart resumes both together.
     """
     spark = messages.sparkSession
-    matches, log = KeyedTable(spark, path, _MATCHES, ["message_id"]), FolderTable(spark, events_path, _EVENTS)
     patience, micros = patience_minutes * MINUTE, F.col("micros")
+    matches = KeyedTable(spark, path, _MATCHES, ["message_id"])
+    log = FolderTable(spark, events_path, _EVENTS, period=floor_div(micros, DAY))
     requests = accepted_requests(decode_messages(messages)).where(is_known("request_time"))
     events = requests.select("request_id", F.unix_micros("request_time").alias("micros"), "message_id").union(
         polls.select("request_id", F.unix_micros("polled_at"), F.lit(None))
@@ -99,10 +111,12 @@ def start_poll_matching(
         earliest, latest = landed.agg(F.min(micros), F.max(micros)).first()
         if earliest is None or matches.holds(batch):
             return
-        nearby = log.read().where(micros.between(earliest - patience, latest + patience))
+        days = _distinct_days(landed, micros - patience, micros + patience)
+        nearby = log.read(days).where(micros.between(earliest - patience, latest + patience))
         touched = materialize(lookup(nearby, landed.select("request_id").distinct(), ["request_id"], "left_semi"))
+        has_all_polls = (micros <= latest) & F.forall(_days(micros, micros + patience), lambda day: day.isin(days))
         measured = measure_periods(
-            periods=touched.where(is_known("message_id") & (micros <= latest)).drop("copies"),
+            periods=touched.where(is_known("message_id") & has_all_polls).drop("copies"),
             events=touched.where(~is_known("message_id")),
             keys=["request_id"],
             period_end=micros + patience + 1,
@@ -114,3 +128,12 @@ def start_poll_matching(
         matches.upsert(measured.withColumn("wait_seconds", (F.col("last_poll") - micros) / SECOND), batch)
 
     return TableJob(start(events, add_events, progress), matches)
+
+
+def _days(first_micros: Column, last_micros: Column) -> Column:
+    return F.sequence(floor_div(first_micros, DAY), floor_div(last_micros, DAY))
+
+
+def _distinct_days(rows: DataFrame, first_micros: Column, last_micros: Column) -> list[int]:
+    """The days that the rows' periods reach into. The calendar bounds their number."""
+    return [row[0] for row in rows.select(F.explode(_days(first_micros, last_micros))).distinct().collect()]

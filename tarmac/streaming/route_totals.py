@@ -20,9 +20,11 @@ def start_route_totals(lines: DataFrame, path: str, quarantine_path: str, progre
     """Add each batch of ``raw_line`` to the totals of the routes and months that it mentions.
 
     The table is its own state. That lets one query, reading each file once, feed the quarantine as well.
+    It is partitioned by month, and a batch reads only the months that it mentions.
     """
     spark = lines.sparkSession
-    totals, quarantine = KeyedTable(spark, path, _TOTALS, _KEYS), FolderTable(spark, quarantine_path)
+    month = F.unix_date("month_start")
+    totals, quarantine = KeyedTable(spark, path, _TOTALS, _KEYS, period=month), FolderTable(spark, quarantine_path)
     records = decode_history(lines).select(
         "origin",
         "dest",
@@ -42,8 +44,9 @@ def start_route_totals(lines: DataFrame, path: str, quarantine_path: str, progre
                 .agg(F.count("*"), F.count("arr_delay"), F.count_if(is_very_late()), F.sum("arr_delay"))
                 .toDF(*_KEYS, *_SUMS)
             )
+            months = [row[0] for row in new_records.select(month).distinct().collect()]
             changed = (
-                added.unionByName(totals.read(matching=added.select(*_KEYS)).drop("mean_arr_delay"))
+                added.unionByName(totals.read(months, matching=added.select(*_KEYS)).drop("mean_arr_delay"))
                 .groupBy(*_KEYS)
                 .agg(*(F.sum(name).alias(name) for name in _SUMS))
                 .withColumn("mean_arr_delay", F.try_divide("total_arr_delay", "arrived"))

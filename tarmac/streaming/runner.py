@@ -3,12 +3,13 @@
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future
 from contextlib import contextmanager
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.sources.tables import Batch, ResultTable
+from tarmac.sources.versions import Files
 
 
 class Progress(NamedTuple):
@@ -22,11 +23,16 @@ class Progress(NamedTuple):
     interval: str | None = None
 
 
+class Readable(Protocol):
+    def read(self) -> DataFrame:
+        """All current rows."""
+
+
 class TableJob(NamedTuple):
     """A running query and the table that it keeps current."""
 
     query: StreamingQuery
-    table: ResultTable
+    table: Readable
 
     def result(self) -> DataFrame:
         """Wait for the query to end, raising if it failed, and read the table."""
@@ -52,10 +58,20 @@ def start(
     return query
 
 
-def start_aggregation(
-    stream: DataFrame, table: ResultTable, write: Callable[[DataFrame, Batch], object], progress: Progress
+def skip_backlog(stream: DataFrame, progress: Progress) -> None:
+    """If the job has never run, record all that has arrived as done without reading it. The job must have no state."""
+    if not Files(stream.sparkSession, progress.path).exists(f"{progress.path}/metadata"):
+        start(stream, lambda rows, batch: None, Progress(progress.path)).awaitTermination()
+
+
+def start_stateful(
+    stream: DataFrame,
+    table: ResultTable,
+    write: Callable[[DataFrame, Batch], object],
+    progress: Progress,
+    output_mode: str = "update",
 ) -> TableJob:
-    """Start a streaming aggregation whose changed rows ``write`` puts into ``table``."""
+    """Start a stream with state, such as an aggregation, whose changed rows ``write`` puts into ``table``."""
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         if table.holds(batch):
@@ -64,7 +80,7 @@ def start_aggregation(
         else:
             write(rows, batch)
 
-    return TableJob(start(stream, handle, progress, "update"), table)
+    return TableJob(start(stream, handle, progress, output_mode), table)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.ml.classifier import DelayClassifier
+from tarmac.ml.mllib_folder import ARTIFACTS, MllibModel, missing_artifacts
 from tarmac.ml.model_folder import ModelFolder
 from tarmac.operators.requests import accepted_requests, decode_messages, rejected_messages
-from tarmac.sources.stores import AnswerSink
+from tarmac.sources.stores import AnswerSink, ResponseLog
 from tarmac.sources.tables import Batch, FolderTable
-from tarmac.streaming.runner import Progress, start
+from tarmac.streaming.runner import Progress, TableJob, skip_backlog, start
 from tarmac.workspace import cached
 
 
@@ -22,18 +23,24 @@ def start_scorer(
     quarantine_path: str,
     progress: Progress,
     follow_model: bool = False,
+    from_newest: bool = False,
 ) -> StreamingQuery:
     """Score a stream of request messages and hand the answers to every sink.
 
     All sinks share one query, so a message is decoded and scored once, and a sink that fails stops the
     job instead of falling silently behind. Messages that cannot be answered go to the quarantine.
 
-    The model is loaded once at the start. With ``follow_model`` the scorer also moves to a newly saved
-    version between two batches; ``model_version`` tells the sinks which one gave an answer.
+    The model, which may be a folder of MLlib artifacts, is loaded once at the start. With ``follow_model`` the
+    scorer also moves to a newly saved version between two batches; ``model_version`` tells the sinks which one
+    gave an answer. A first start begins at the oldest message, or with ``from_newest`` after the newest. Every
+    later start resumes where the job stopped.
     """
     spark = messages.sparkSession
     models, quarantine = ModelFolder(spark, model_path), FolderTable(spark, quarantine_path)
-    model = DelayClassifier.load(spark, model_path)
+    is_mllib = len(missing_artifacts(spark, model_path)) < len(ARTIFACTS)
+    model = (MllibModel if is_mllib else DelayClassifier).load(spark, model_path)
+    if from_newest:
+        skip_backlog(messages, progress)
 
     def score_batch(decoded: DataFrame, batch: Batch) -> None:
         nonlocal model
@@ -41,8 +48,21 @@ def start_scorer(
             model = DelayClassifier.load(spark, model_path)
         scored = model.score_requests(decoded).withColumn("model_version", F.lit(model.version))
         with cached(scored):
-            quarantine.append(rejected_messages(scored), batch)
+            rejected = rejected_messages(scored)
+            if batch.number == 0 or not rejected.isEmpty():
+                quarantine.append(rejected, batch)
             for sink in sinks:
                 sink.write(accepted_requests(scored), batch)
 
     return start(decode_messages(messages), score_batch, progress)
+
+
+def serve_mllib_model(
+    messages: DataFrame, model_path: str, path: str, quarantine_path: str, progress: Progress, from_newest: bool = False
+) -> TableJob:
+    """Score with a folder of MLlib artifacts, and log every response at ``path`` with its raw class scores."""
+    if missing := missing_artifacts(messages.sparkSession, model_path):
+        raise FileNotFoundError(f"{model_path} is no MLlib model: it lacks {', '.join(missing)}.")
+    log = ResponseLog(messages.sparkSession, path)
+    scorer = start_scorer(messages, model_path, [log], quarantine_path, progress, from_newest=from_newest)
+    return TableJob(scorer, log.table)

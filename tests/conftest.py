@@ -49,12 +49,12 @@ def strained(spark: SparkSession) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample_data("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -66,3 +66,9 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def warehouse(tmp_path: Path) -> Callable[..., str]:
     """Adds rows to the tables of a warehouse that starts empty, and returns its folder."""
     return lambda **tables: write_tables(tmp_path / "warehouse", **tables)
+
+
+def _sample_data(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {size}.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], size))

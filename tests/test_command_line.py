@@ -7,6 +7,7 @@ in files. That checks the options, column names and types that are handed over.
 import bz2
 import json
 import re
+import sys
 import uuid
 from pathlib import Path
 
@@ -21,6 +22,7 @@ from pyspark.sql.datasource import (
     InputPartition,
     WriterCommitMessage,
 )
+from pyspark.sql.streaming import DataStreamReader
 
 from tarmac.cli import main
 from tarmac.sources.stores import CassandraResponses, CassandraTable, DocumentFolder, MongoDocuments
@@ -124,6 +126,17 @@ def test_from_raw_files_to_a_reply_on_folders(spark, tiny_dir, data_dir, tmp_pat
     assert reply(capsys, store, "late")["prediction"].items() >= {"Distance": 4700.0, "DepDelay": 90}.items()
     assert DocumentFolder(spark, folders["documents"]).read().count() == 2
 
+    run("archive", store=store, archive=tmp_path / "archive", cutoff="2025-01-01")
+    assert reply(capsys, store, "late")["status"] == "WAIT"
+
+
+def test_topic_options_reach_the_connector(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(DataStreamReader, "options", lambda reader, **options: sys.exit(options))
+    folders = {name: tmp_path / name for name in ("model", "quarantine", "progress")}
+    with pytest.raises(SystemExit) as stopped:
+        run("score", "--topic-option=startingOffsets=latest", "--topic-option=a=b=c", topic="kafka://k/t", **folders)
+    assert stopped.value.code.items() >= {"startingOffsets": "latest", "a": "b=c", "subscribe": "t"}.items()
+
 
 def test_publishing_and_scoring_through_connectors(spark, data_dir, tmp_path, capsys, monkeypatch):
     for connector in (KafkaTopic, CassandraTable, CassandraResponses, MongoDocuments):

@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tarmac.jobs.archiving import archive_responses
 from tarmac.jobs.batch_scoring import predict_daily, rescore_store
 from tarmac.jobs.loading import ingest_history, load_distances, merge_history
 from tarmac.jobs.publishing import RequestPublisher, replay_unanswered
@@ -17,13 +18,13 @@ from tarmac.jobs.training import train_and_report
 from tarmac.ml.classifier import DelayClassifier
 from tarmac.operators.history import HISTORY_COLUMNS
 from tarmac.operators.requests import accepted_requests, decode_messages
-from tarmac.plans import features, features_sql, requests, responses, serving_steps
+from tarmac.plans import features, features_sql, requests, responses, serving_steps, training_steps
 from tarmac.plans.inputs import enriched_forms, serving_model
 from tarmac.plans.shared_sql import COMPLETE, DELAY_CLASS, ENRICHED_FORMS, HISTORY, MESSAGES, TYPED_FORMS
 from tarmac.schemas import SENT_FIELDS
 from tarmac.sources.locations import open_distances
 from tarmac.sources.stores import ResponseFolder
-from tarmac.sources.tables import DailyTable, FolderTable
+from tarmac.sources.tables import DailyTable, FolderTable, KeyedTable
 from tarmac.sources.topics import FolderTopic
 from tarmac.sources.warehouse import read_table, stream_table
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
@@ -61,6 +62,14 @@ def test_distances_are_upserted_and_loading_twice_changes_nothing(spark, tmp_pat
         assert_rows(FolderTable(spark, tmp_path / "quarantine").read(), [("A,D,far",)])
 
 
+def test_any_number_of_quoted_commas_loads_and_bare_ones_are_set_aside(spark, tmp_path):
+    commas = "," * 25_000
+    (tmp_path / "long.csv").write_text(f'"A""{commas}",B,1\nA{commas}B,2\n"A,"x{commas}",B,3')
+    loaded = load_distances(spark, str(tmp_path / "long.csv"), tmp_path / "table", tmp_path / "quarantine")
+    assert_rows(loaded, [(f'A"{commas}', "B", 1.0)])
+    assert FolderTable(spark, tmp_path / "quarantine").read().count() == 2
+
+
 def test_merging_the_same_feed_again_changes_no_flight(spark, awkward_dir, tmp_path):
     flights, lines = read_table(spark, awkward_dir, "flights"), read_table(spark, awkward_dir, "history_lines")
     once = merge_history(flights, lines, tmp_path / "flights", tmp_path / "quarantine")
@@ -140,6 +149,65 @@ def test_stamps_stay_the_same_when_read_twice(spark, tiny_dir):
         assert rows_of(result) == rows_of(result.repartition(3)) != []
 
 
+def test_stamps_messages_and_acknowledgements_of_three_forms(spark, warehouse):
+    form = {"received_at": NOON, "dep_delay": " 5.5", "carrier": "X1", "origin": "HUB", "dest": "AAA"}
+    data_dir = warehouse(
+        request_forms=[
+            form | {"form_id": 1, "request_id": "mine", "flight_date": "20241225"},
+            form | {"form_id": 2, "request_id": "", "flight_date": "2024-12-25"},
+            form | {"form_id": 3, "request_id": "undated", "flight_date": "soon"},
+        ],
+        route_distances=[{"origin": "HUB", "dest": "AAA", "distance": 500.0}],
+    )
+    stamps = rows_of(serving_steps.stamp_requests(spark, data_dir))
+    assert stamps == [(1, "mine", NOON), (2, str(uuid.UUID(stamps[1][1], version=4)), NOON), (3, "undated", NOON)]
+    replies = rows_of(serving_steps.publish_requests(spark, data_dir))
+    assert replies == [(1, "OK", "mine"), (2, "OK", str(uuid.UUID(replies[1][2], version=4)))]
+    messages = dict(rows_of(serving_steps.encode_json(spark, data_dir)))
+    assert messages.keys() == {1, 2}
+    assert json.loads(messages[1]) == {
+        "UUID": "mine",
+        "Timestamp": "2024-12-11T12:00:00.000000",
+        "Carrier": "X1",
+        "Origin": "HUB",
+        "Dest": "AAA",
+        "FlightNum": None,
+        "FlightDate": "20241225",
+        "DepDelay": 5.5,
+        "Distance": 500.0,
+        "DayOfMonth": 25,
+        "DayOfWeek": 2,
+        "DayOfYear": 360,
+    }
+
+
+def test_the_preview_looks_past_malformed_lines(spark, warehouse):
+    lines = [{"line_id": number, "raw_line": "{}" if number % 50 == 0 else "cut"} for number in range(500)]
+    preview = training_steps.preview_rows(spark, warehouse(history_lines=lines), count=3, skip=1)
+    assert_rows(preview.select("line_id"), [(50,), (100,), (150,)])
+
+
+def test_archiving_survives_a_stop_and_the_store_stays_usable(spark, warehouse, tmp_path, monkeypatch):
+    october = dt.datetime(2024, 10, 1, tzinfo=dt.UTC)
+    dates = {"august": october.replace(month=8), "last": october - dt.timedelta(microseconds=1), "at": october}
+    rows = [{"request_id": name, "flight_date": dates.get(name)} for name in (*dates, "undated")]
+    responses = read_table(spark, warehouse(stored_responses=rows), "stored_responses")
+    paths, upsert = (tmp_path / "store", tmp_path / "archive"), KeyedTable.upsert
+    ResponseFolder(spark, paths[0]).start_from(responses)
+    archive_responses(spark, *paths, dt.datetime(2024, 9, 1))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(KeyedTable, "upsert", lambda *args, withdraw=False: 1 / 0 if withdraw else upsert(*args))
+        archive_responses(spark, *paths, october)
+    store, archive = archive_responses(spark, *paths, october)
+
+    archived = [("august", dt.date(2024, 8, 1)), ("last", dt.date(2024, 9, 1))]
+    assert_rows(archive.read().select("request_id", "archive_month"), archived)
+    assert_rows(archive.read(periods=[202409]).select("request_id"), [("last",)])
+    assert store.find("last").isEmpty()
+    store.table.upsert(responses.where("request_id = 'last'").withColumn("message_id", F.lit(1)))
+    assert_rows(store.read().select("request_id"), [("at",), ("undated",), ("last",)])
+
+
 def test_rerunning_a_day_replaces_only_that_day(strained, awkward_dir, tmp_path):
     forms, distances = (read_table(strained, awkward_dir, name) for name in ("request_forms", "route_distances"))
     model, day = serving_model(strained, awkward_dir), dt.date(2024, 10, 1)
@@ -202,6 +270,7 @@ def test_the_whole_service_answers_like_its_model_does_in_batch(spark, tiny_dir,
     form_ids = [row["form_id"] for row in read_rows(tiny_dir, "request_forms")]
     assert_rows(answers, [(form_id, *answered.get(form_id, ("REJECTED", None, None))) for form_id in form_ids])
     assert train_and_serve(*tables, tmp_path).count() == len(form_ids)
+    assert DelayClassifier.load(spark, tmp_path / "model").version == 1
 
 
 def test_vocabularies_are_saved_over_earlier_ones(spark, tiny_dir, awkward_dir, tmp_path):

@@ -14,16 +14,18 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.delay_classes import THREE_CLASSES
 from tarmac.jobs.training import challenge, tune_depth
+from tarmac.ml import forest_training
 from tarmac.ml.categories import Vocabularies
 from tarmac.ml.classifier import DelayClassifier
+from tarmac.ml.evaluation import accuracy
 from tarmac.ml.features import FEATURES, flight_features, request_features
 from tarmac.ml.forest import Forest, Node
-from tarmac.ml.forest_training import fit_classifier, with_feature_vectors
+from tarmac.ml.forest_training import ForestSettings, fit_classifier, with_feature_vectors
 from tarmac.ml.regression import fit_delay_regression, fit_very_late_risk, least_squares_by_group, schedule_features
-from tarmac.ml.validation import FoldResult, best_depth, split_by_date
+from tarmac.ml.validation import FoldResult, best_depth, cross_validate_depths, split_by_date
 from tarmac.plans import experiments, requests, serving_steps, training_steps
 from tarmac.plans.inputs import complete_flights, enriched_forms
-from tarmac.plans.shared_sql import COMPLETE, DELAY_CLASS, ENRICHED_FORMS, SCORED_FLIGHTS
+from tarmac.plans.shared_sql import ACCEPTED, COMPLETE, DELAY_CLASS, ENRICHED_FORMS, SCORED_FLIGHTS
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.made_up import stump
 
@@ -103,8 +105,9 @@ def test_thousands_of_categories_are_told_apart(spark, warehouse):
     delays = [draw.choice([-30.0, 60.0]) for _ in range(5000)]
     rows = [made_up_flight(number, dest=f"P{number // 4}", arr_delay=delays[number // 4]) for number in range(20_000)]
     flights = complete_flights(spark, warehouse(flights=rows))
-    scored = fit_classifier(flights).score_flights(flights)
-    assert gain_over_commonest_class(rows_of(scored.select("actual_class", "prediction"))) > 0.45
+    model = fit_classifier(flights)
+    assert gain_over_commonest_class(rows_of(model.score_flights(flights).select("actual_class", "prediction"))) > 0.45
+    assert not any(node.left_values for node in model.forest.nodes)
 
 
 def test_routes_that_are_flown_only_once_are_not_learnt_by_heart(spark, sample_dir):
@@ -114,13 +117,32 @@ def test_routes_that_are_flown_only_once_are_not_learnt_by_heart(spark, sample_d
     assert gain_over_commonest_class(rows_of(scored.select("actual_class", "prediction"))) >= 0.08
 
 
-def test_cutting_a_forest_turns_its_last_level_into_leaves(spark, warehouse):
-    flights = complete_flights(spark, warehouse(flights=[made_up_flight(1)]))
-    forest = stump_model().forest
-    columns = (forest.cut_to(depth).probabilities(flight_features()).alias(str(depth)) for depth in (0, 1, 2))
-    assert_rows(flights.select(*columns), [([0, 0.5, 0, 0.5], [0, 1, 0, 0], [0, 1, 0, 0])])
-    assert forest.importances() == dict.fromkeys(FEATURES, 0) | {"dep_delay": 1}
-    assert sum(forest.cut_to(0).importances().values()) == pytest.approx(1)
+def test_importance_goes_to_the_features_that_are_split():
+    assert stump_model().forest.importances() == dict.fromkeys(FEATURES, 0) | {"dep_delay": 1}
+    assert sum(Forest([Node(**stump()[-1])]).importances().values()) == pytest.approx(1)
+
+
+def test_the_size_of_the_cluster_does_not_change_the_model(spark, tiny_dir, monkeypatch):
+    forests = []
+    for cores in (2, 500):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        forests.append(fit_classifier(complete_flights(spark, tiny_dir)).forest.nodes)
+    assert forests[0] == forests[1]
+
+
+def test_a_flood_of_identical_flights_is_spread_and_counted_in_full(strained, warehouse, monkeypatch):
+    sizes, fit = [], RandomForestClassifier.fit
+
+    def measured_fit(estimator, examples):
+        sizes.extend(count for _, count in examples.groupBy(F.spark_partition_id()).count().collect())
+        return fit(estimator, examples)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", measured_fit)
+    monkeypatch.setattr(forest_training, "_ROWS_PER_TASK", 100)
+    rows = [made_up_flight(number, dep_delay=float(number % 2 * number)) for number in range(2000)]
+    fit_classifier(complete_flights(strained, warehouse(flights=rows)).repartition(12).drop("flight_id"))
+    assert sum(sizes) == 2000
+    assert max(sizes) < 500
 
 
 def test_holdout_classifier(spark, sample_dir, capsys):
@@ -170,6 +192,13 @@ def test_tuning_saves_a_model_of_the_best_depth(spark, tiny_dir, tmp_path):
     assert nodes.groupBy("tree_id").count().agg(F.max("count")).first()[0] == 7
 
 
+def test_a_cross_validated_accuracy_is_that_of_a_separate_fit(spark, tiny_dir):
+    flights, in_fold = complete_flights(spark, tiny_dir), F.col("day_of_year") % 3 == 1
+    results = {result[:2]: result.accuracy for result in cross_validate_depths(flights, (3, 5), 3)}
+    model = fit_classifier(flights.where(~in_fold), settings=ForestSettings(depth=3))
+    assert results[3, 1] == model.score_flights(flights.where(in_fold)).agg(accuracy()).first()[0]
+
+
 def test_tuning_needs_two_folds(spark, warehouse, tmp_path):
     with pytest.raises(ValueError, match="two folds"):
         tune_depth(complete_flights(spark, warehouse(flights=[made_up_flight(1)])), tmp_path / "model")
@@ -246,13 +275,33 @@ def test_every_valid_form_gets_a_finite_delay(strained, awkward_dir):
     assert all(math.isfinite(row[-1]) for row in rows_of(result))
 
 
-def test_a_recording_error_does_not_bend_the_regression(spark, warehouse):
-    rows = [made_up_flight(number, dep_delay=float(number), arr_delay=number - 5.0) for number in range(100)]
-    flights = complete_flights(spark, warehouse(flights=[*rows, made_up_flight(100, dep_delay=9999.0)]))
-    predicted = fit_delay_regression(flights).predict(flights, flight_features(), "minutes")
-    assert dict(rows_of(predicted.select("flight_id", "minutes"))) == pytest.approx(
-        {number: min(number, 99) - 5 for number in range(101)}, abs=0.01
-    )
+def test_every_accepted_message_gets_a_finite_delay(spark, awkward_dir):
+    result = serving_steps.regress_delay(spark, awkward_dir)
+    statement = f"SELECT message_id, request_id, dep_delay FROM {ACCEPTED}"
+    assert_matches_sql(result.drop("predicted_delay"), statement, awkward_dir)
+    assert all(math.isfinite(row[-1]) for row in rows_of(result))
+
+
+def test_recording_errors_enter_the_regression_without_bending_it(spark, warehouse):
+    rows = [made_up_flight(number, dep_delay=float(number), arr_delay=2 * number - 5.0) for number in range(100)]
+    errors = [{"dep_delay": 1e5}, {"arr_delay": 1e9}, {"dep_delay": -1e308, "arr_delay": 1e308}, {"distance": 1e200}]
+    flights = complete_flights(spark, warehouse(flights=rows + [made_up_flight(100, **error) for error in errors]))
+    model = fit_delay_regression(flights)
+    assert model.training_rows == 104
+
+    asked = flights.where("flight_id = 0").withColumn("dep_delay", F.explode(F.lit([50.0, 45_000.0, 1e308, -1e308])))
+    minutes = dict(rows_of(model.predict(asked, flight_features(), "minutes").select("dep_delay", "minutes")))
+    assert (minutes[50], minutes[45_000]) == pytest.approx((95, 89_995), rel=1e-3)
+    assert 1e308 < minutes[1e308] == -minutes[-1e308] < math.inf
+
+
+def test_risk_learns_from_and_answers_any_distance(spark, warehouse):
+    rows = [made_up_flight(number, distance=10.0**number, arr_delay=number * (number % 3.0)) for number in range(300)]
+    flights = complete_flights(spark, warehouse(flights=rows))
+    model = fit_very_late_risk(flights.where("flight_id < 200"))
+    risks = dict(rows_of(model.predict(flights, schedule_features(), "risk").select("flight_id", "risk")))
+    assert model.training_rows == 200
+    assert 0 < risks[199] < risks[250] < risks[299] < 1
 
 
 def test_risk_is_nil_where_no_flight_was_ever_very_late(spark, warehouse):

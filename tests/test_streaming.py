@@ -1,26 +1,31 @@
 """Batch boundaries, arrival order, restarts and replays do not change what a streaming job produces."""
 
 import datetime as dt
+import json
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 from pyspark.sql.streaming import DataStreamWriter
 
+from tarmac.jobs.service import rehearse_retraining
 from tarmac.ml.classifier import DelayClassifier
 from tarmac.ml.forest import Forest, Node
+from tarmac.ml.forest_training import fit_classifier
 from tarmac.plans import streams, streams_sql
-from tarmac.plans.inputs import serving_model, serving_model_path
+from tarmac.plans.inputs import accepted_messages, complete_flights, serving_model, serving_model_path
 from tarmac.plans.shared_sql import ACCEPTED, HISTORY, MESSAGES
 from tarmac.sources.stores import AnswerLog, Console, DocumentFolder, ResponseFolder
 from tarmac.sources.tables import FolderTable
-from tarmac.sources.warehouse import stream_table
+from tarmac.sources.warehouse import read_table, stream_table
 from tarmac.streaming import monitors
 from tarmac.streaming.deduplication import start_deduplication
 from tarmac.streaming.polls import start_poll_matching, start_poll_sessions
 from tarmac.streaming.route_totals import start_route_totals
-from tarmac.streaming.runner import Progress, running
+from tarmac.streaming.runner import Progress, TableJob, running
 from tarmac.streaming.scorer import start_scorer
-from tests.comparison import assert_matches_sql, assert_rows
+from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.made_up import NOON, awkward_tables, message, stump
 
 
@@ -64,8 +69,7 @@ class Jobs:
         return start_deduplication(self.stream(), self.output, self.progress).result()
 
     def stream_poll_sessions(self):
-        job = start_poll_sessions(self.stream("status_polls"), self.output, self.progress)
-        return job.result().drop("last_micros")
+        return start_poll_sessions(self.stream("status_polls"), self.output, self.progress).result()
 
     def stream_request_poll_join(self):
         polls = self.stream("status_polls")
@@ -161,6 +165,49 @@ def test_a_late_poll_joins_two_sessions(spark, warehouse, tmp_path):
     assert_rows(jobs.stream_poll_sessions().select("poll_count", "wait_seconds"), [(6, 120.0), (1, 0.0)])
 
 
+def test_a_session_is_found_from_any_day_that_it_reaches_into(spark, warehouse, tmp_path):
+    def polls(*hours):
+        times = (NOON + dt.timedelta(hours=offset) for offset in hours)
+        data_dir = warehouse(status_polls=[{"request_id": "r", "polled_at": time} for time in times])
+        stream = stream_table(spark, data_dir, "status_polls")
+        job = start_poll_sessions(stream, tmp_path / "output", Progress(tmp_path / "progress"), gap_seconds=36_000)
+        return job.result().selectExpr("poll_count", "wait_seconds / 3600")
+
+    assert_rows(polls(*range(0, 101, 10), 120), [(11, 100.0), (1, 0.0)])
+    assert_rows(polls(110), [(13, 120.0)])
+    assert_rows(polls(-5), [(14, 125.0)])
+
+
+@pytest.mark.parametrize("job", ["stream_poll_sessions", "stream_request_poll_join", "stream_history_route_totals"])
+def test_one_very_late_row_does_not_make_a_batch_read_the_time_between(spark, warehouse, tmp_path, monkeypatch, job):
+    def add(*months):
+        times = [NOON.replace(month=month) for month in months]
+        lines = (json.dumps({"Origin": "A", "Dest": "B", "FlightDate": time.isoformat()}) for time in times)
+        return warehouse(
+            status_polls=[{"request_id": "r", "polled_at": time} for time in times],
+            request_messages=[message(100 * len(times) + at.month, "r", Timestamp=at.isoformat()) for at in times],
+            history_lines=[{"line_id": 0, "raw_line": line} for line in lines],
+        )
+
+    jobs, opened, load = Jobs(spark, add(*range(1, 13)), tmp_path), [], DataFrameReader.load
+    getattr(jobs, job)()
+    add(1, 12)
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameReader, "load", lambda *args, **more: opened.extend(args[1]) or load(*args, **more))
+        patch.setattr(TableJob, "result", lambda running_job: running_job.query.awaitTermination() or spark.range(0))
+        getattr(jobs, job)()
+    state = [path for path in opened if "/0000000001." in path]
+    assert len(state) == 2 and all(re.search(r"/_part=\d+$", path) for path in state)
+    assert_matches_sql(getattr(jobs, job)(), getattr(streams_sql, job.upper()), jobs.data_dir)
+
+
+def test_live_scoring_resumes_from_a_given_progress_folder(spark, warehouse, tmp_path):
+    for number, request_id in enumerate(["first", "second"]):
+        data_dir = warehouse(forest_nodes=stump() * (number == 0), request_messages=[message(number, request_id)])
+        store = streams.live_topic_scoring(spark, data_dir, progress=tmp_path / "progress")
+        assert_rows(store.select("request_id"), [(request_id,)])
+
+
 def test_polls_find_their_request_whichever_comes_first(spark, warehouse, tmp_path):
     def polls(*seconds):
         return [{"request_id": "r", "polled_at": NOON + dt.timedelta(seconds=offset)} for offset in seconds]
@@ -196,6 +243,28 @@ def test_retraining_while_serving_answers_every_request_once(spark, tiny_dir):
     assert_rows(answers.select("model_version").distinct(), [(1,), (2,)])
 
 
+def test_each_answer_is_what_its_model_version_predicts(spark, tiny_dir, tmp_path):
+    old = DelayClassifier(Forest([Node(**node) for node in stump()]))
+    old.save(spark, tmp_path / "model")
+    tables = (read_table(spark, tiny_dir, name) for name in ("request_messages", "history_lines"))
+    answers = rows_of(rehearse_retraining(*tables, tmp_path / "model", tmp_path))
+    models = {1: old, 2: DelayClassifier.load(spark, tmp_path / "model")}
+    expected = {
+        version: dict(rows_of(model.score_requests(accepted_messages(spark, tiny_dir))["message_id", "prediction"]))
+        for version, model in models.items()
+    }
+    assert expected[1] != expected[2]
+    assert all(prediction == expected[version][message_id] for message_id, _, version, prediction in answers)
+
+
+def test_a_fitted_model_scores_a_stream_even_if_its_vocabularies_are_not_broadcast(strained, tiny_dir, tmp_path):
+    model = fit_classifier(complete_flights(strained, tiny_dir))
+    stream = stream_table(strained, tiny_dir, "request_messages")
+    counts = monitors.start_hourly_counts(stream, model, tmp_path / "output", Progress(tmp_path / "progress")).result()
+    in_batch = model.score_requests(accepted_messages(strained, tiny_dir).where("request_time IS NOT NULL"))
+    assert_rows(counts.groupBy("prediction").sum("request_count"), rows_of(in_batch.groupBy("prediction").count()))
+
+
 def test_deduplication_keeps_its_state_on_disk_without_changing_the_session(spark, warehouse, tmp_path):
     Jobs(spark, warehouse(request_messages=[message(1, "only")]), tmp_path).stream_deduplicate_requests()
     assert "RocksDB" in (tmp_path / "progress" / "offsets" / "0").read_text()

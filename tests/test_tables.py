@@ -4,9 +4,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tarmac import workspace
+from tarmac import settings, workspace
+from tarmac.operators.joins import fits_broadcast
 from tarmac.sources.tables import Batch, DailyTable, FolderTable, KeyedTable
-from tests.comparison import assert_rows
+from tarmac.sources.versions import Files, VersionedFolder
+from tests.comparison import assert_rows, plan_of
 
 SCHEMA = "key string, value int"
 
@@ -66,6 +68,61 @@ def test_compaction_keeps_the_rows_and_still_recognizes_a_replay(spark, rows, tm
     assert_rows(table.read(), [("latest", 4), *((f"key-{number}", number) for number in range(5))])
 
 
+def test_small_writes_are_merged_without_rewriting_a_large_one(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "COMPACT_AFTER_WRITES", 4)
+    table = KeyedTable(spark, tmp_path, SCHEMA, ["key"])
+    table.replace(spark.range(20_000).selectExpr("md5(string(id)) AS key", "id AS value").union(rows(("gone", 0))))
+    table.upsert(rows(("gone", 0)), withdraw=True)
+    for number in range(6):
+        table.upsert(rows(("latest", number)))
+    assert table.superseded() and not any("/0000000001." in path for path in table.superseded())
+    assert_rows(table.read().where("length(key) < 32"), [("latest", 5)])
+    assert table.read().count() == 20_001
+
+
+def test_appended_writes_are_merged_too(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(FolderTable, "COMPACT_AFTER_WRITES", 3)
+    table = FolderTable(spark, tmp_path, period=F.col("value") % 2)
+    for number in range(7):
+        table.append(rows(("a", number)), Batch("stream", number))
+    assert len({file.split("/")[-3] for file in table.read().inputFiles()}) <= 3
+    assert_rows(table.read(), [("a", number) for number in range(7)])
+    assert_rows(table.read(periods=[1]), [("a", 1), ("a", 3), ("a", 5)])
+
+
+def test_a_small_upsert_does_not_shuffle_the_base_and_a_lookup_opens_one_bucket(spark, rows, tmp_path):
+    table = KeyedTable(spark, tmp_path, SCHEMA, ["key"])
+    table.replace(spark.range(5000).selectExpr("id AS key", "id AS value"))
+    table.upsert(rows(("7", -7), (None, 0)))
+    untouched, _, _ = plan_of(table.read()).partition("Window")
+    assert "LeftAnti" in untouched and "Exchange hashpartitioning" not in untouched
+    assert_rows(table.read().where("key IS NULL OR key IN (7, 8)"), [("7", -7), ("8", 8), (None, 0)])
+    for key, found in {"7": [("7", -7)], "8": [("8", 8)], "absent": []}.items():
+        assert_rows(table.find(key), found)
+        assert sum("/0000000001." in file for file in table.find(key).inputFiles()) == 1
+
+
+def test_file_system_calls_per_write_do_not_grow(spark, tmp_path, monkeypatch):
+    calls, per_write, folder = [], [], VersionedFolder(spark, tmp_path)
+    for name in ("exists", "names_in", "read_text"):
+        monkeypatch.setattr(Files, name, lambda *args, call=getattr(Files, name): calls.append(0) or call(*args))
+    for _ in range(300):
+        calls.clear()
+        with folder.new_version("tag"):
+            pass
+        per_write.append(len(calls))
+    assert max(per_write[250:]) <= max(per_write[:5])
+    calls.clear()
+    assert VersionedFolder(spark, tmp_path).newest().number == 300
+    assert len(calls) < 40
+
+
+def test_a_table_in_large_files_is_not_scanned_to_be_measured(spark, tmp_path, monkeypatch):
+    spark.range(50_000).write.parquet(str(tmp_path / "large"))
+    monkeypatch.setattr(settings, "broadcast_bytes", lambda session: 1000)
+    assert not fits_broadcast(spark.read.parquet(str(tmp_path / "large")).where(F.raise_error("scanned").isNull()))
+
+
 def test_replacing_a_day_leaves_the_other_days_alone(spark, tmp_path):
     schema, (one, two, three) = "day date, value int", (dt.date(2024, 5, day) for day in (1, 2, 3))
     table = DailyTable(spark, tmp_path, schema, "day")
