@@ -23,7 +23,7 @@ from tarmac.llm.corpus import labelled_sample, texts_of
 from tarmac.llm.scratch import stored, stored_briefly
 
 # The margins, in bytes saved, among which calibration chooses.
-_MARGINS = (1, 2, 3, 4, 6, 8, 12, 16)
+_MARGINS = range(-2, 13)
 # A word is typical of toxic text if it is this many times as frequent there, with this log-likelihood ratio.
 _LEAST_LIFT, _LEAST_EVIDENCE = 8.0, 9.0
 # Empty codes that close each window. They always compress, so zstandard never stores a window as it is.
@@ -63,7 +63,7 @@ def train_toxicity_model(
             _trained_dictionary(labelled.where("label = 0"), ordinary_words),
             window_words,
         )
-        flagged = [F.size(_flagged(margin)).alias(f"by_{margin}") for margin in _MARGINS]
+        flagged = [F.size(_flagged(margin)).alias(str(margin)) for margin in _MARGINS]
         measured = window_savings(labelled, dictionaries).join(examples, "doc_id")
         counts = measured.select("doc_id", "label", F.size("savings").alias("n_windows"), *flagged).toArrow()
     _, label, n_windows, *by_margin = (column.to_numpy() for column in counts.sort_by("doc_id").columns)
@@ -116,7 +116,7 @@ def _word_codes(column: pa.Array) -> Hashes:
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
-    return zstandard.ZstdCompressor(level=5, dict_data=zstandard.ZstdCompressionDict(dictionary))
+    return zstandard.ZstdCompressor(level=5, dict_data=zstandard.ZstdCompressionDict(dictionary), write_dict_id=False)
 
 
 def _typical_words(labelled: DataFrame, max_words: int) -> tuple[np.ndarray, np.ndarray]:
