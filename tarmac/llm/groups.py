@@ -1,5 +1,6 @@
 """Joining and numbering rows by a key that may hold a large share of them. DataFrame functions only."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,24 +24,13 @@ def salted_join(
 ) -> DataFrame:
     """Join ``rows`` to ``table`` with the rows of every hot key spread over several tasks.
 
-    ``sizes`` counts the rows of each key as ``members``; by default ``table`` does. A key is hot if it exceeds
-    a quarter of a task's fair share. There are thus fewer than four hot keys per task, however large the
-    data, and only their hashes are broadcast. A row's salt is a hash of its values, so a retried task sends
-    it where it went before. Both sides are shuffled at every size. ``how`` must not keep unmatched rows of ``table``.
+    ``sizes`` counts the rows of each key as ``members``; by default ``table`` does. A row's salt is a hash of
+    its values, so a retried task sends it where it went before. Both sides are shuffled at every size. ``how``
+    must not keep unmatched rows of ``table``.
     """
-    sizes = table if sizes is None else sizes
-    total = sizes.agg(F.sum("members")).first()[0] or 0
-    slice_rows = max(total // (_SLICES_PER_TASK * settings.shuffle_tasks(rows.sparkSession)), _LEAST_SLICE_ROWS)
-    key_hash = F.xxhash64(*keys).alias("_key")
-    hot = sizes.where(F.col("members") > slice_rows).groupBy(key_hash)
-    hot = F.broadcast(hot.agg(F.ceil(F.max("members") / slice_rows).alias("_salts")))
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        return side.select("*", key_hash).join(hot, "_key", "left").select(*side.columns, salt.alias("_salt"))
-
-    spread = with_salt(rows, F.pmod(F.xxhash64(*rows.columns), salts))
-    copied = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    salts = _salt_count(table if sizes is None else sizes, keys)
+    spread = rows.withColumn("_salt", F.when(salts > 1, F.pmod(F.hash(*rows.columns), salts)).otherwise(0))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
@@ -55,3 +45,21 @@ def numbered(rows: DataFrame, key: str, identity: Sequence[str], name: str) -> D
     starts = rows.groupBy(key, "_range").count().select(key, "_range", before.alias("_before"))
     within = F.row_number().over(Window.partitionBy(key, "_range").orderBy(draw, *identity)) - 1
     return rows.join(starts, [key, "_range"]).withColumn(name, F.col("_before") + within).drop("_range", "_before")
+
+
+def _salt_count(sizes: DataFrame, keys: Sequence[str]) -> Column:
+    """Into how many slices a row's key is cut: 1, or a power of two if it exceeds a quarter of a task's fair share.
+
+    Fewer than four keys per task can be that hot, however large the data, so their hashes become literals.
+    """
+    total, largest = sizes.agg(F.sum("members"), F.max("members")).first()
+    slice_rows = max((total or 0) // (_SLICES_PER_TASK * settings.shuffle_tasks(sizes.sparkSession)), _LEAST_SLICE_ROWS)
+    # Splitting any key is harmless. With one always listed, the plan has the same shape whether or not any is hot.
+    by_count, salts = defaultdict(list, {2: ["0L"]}), F.lit(1)
+    if (largest or 0) > slice_rows:
+        hot = sizes.where(F.col("members") > slice_rows).select(F.xxhash64(*keys), "members")
+        for key_hash, members in hot.collect():
+            by_count[1 << ((members - 1) // slice_rows).bit_length()].append(f"{key_hash}L")
+    for count, hashes in by_count.items():
+        salts = F.when(F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(hashes)})"), count).otherwise(salts)
+    return salts
