@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tarmac.functions.values import ColumnOrName, as_column, floor_div, or_zero
-from tarmac.operators.skew import HotGroups
+from tarmac.operators.skew import HotGroups, SliceCount
 from tarmac.workspace import materialize
 
 
@@ -78,7 +78,7 @@ class OrderedGroups:
     """
 
     def __init__(
-        self, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], slices: int | None = None
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], slices: SliceCount | None = None
     ) -> None:
         self._rows = rows
         self._keys = list(keys)

@@ -96,9 +96,9 @@ class SearchLog:
         as the records grow, and hits are first just counted per slice. Only the slices that overlap a page are
         then sorted, each on its own, and ranked from the number of hits before them.
         """
-        order, slices = nulls_last(*by), slice_count(records.count())
+        order = nulls_last(*by)
         records = records.withColumn("_first_slice", F.when(F.col(by[0]).isNull(), _FIRST_NULL_SLICE).otherwise(0))
-        sliced = OrderedGroups(records, ["_first_slice"], order, slices).sliced(records)
+        sliced = OrderedGroups(records, ["_first_slice"], order, slice_count).sliced(records)
         sliced = sliced.withColumn("_slice", F.col("_first_slice") + F.col("_slice"))
         matches = self._queries.matches(sliced, [*by, "_slice"])
         if not self._queries.are_few:

@@ -4,7 +4,7 @@ A bounded random sample shows which groups are hot and where to cut them. The sa
 how work is spread; every row is processed and no result depends on it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow.compute as pc
@@ -16,6 +16,9 @@ from tarmac import settings
 _SLICES_PER_TASK = 8
 _SAMPLES_PER_SLICE = 25
 
+# From a number of rows to the number of slices that they should fill.
+SliceCount = Callable[[int], int]
+
 
 @dataclass(frozen=True)
 class HotGroups:
@@ -32,13 +35,13 @@ class HotGroups:
 
     @classmethod
     def find(
-        cls, rows: DataFrame, keys: Sequence[str], position: Column | None = None, slices: int | None = None
+        cls, rows: DataFrame, keys: Sequence[str], position: Column | None = None, slices: SliceCount | None = None
     ) -> "HotGroups | None":
         """Count and sample ``rows``; None if no group is hot. ``slices`` overrides how many the rows fill."""
         spark = rows.sparkSession
         total = rows.count()
-        slices = slices or _SLICES_PER_TASK * settings.shuffle_tasks(spark)
-        slice_rows = max(total // slices, settings.min_slice_rows(spark))
+        slice_count = slices(total) if slices else _SLICES_PER_TASK * settings.shuffle_tasks(spark)
+        slice_rows = max(total // slice_count, settings.min_slice_rows(spark))
         if total < 2 * slice_rows:
             return None
         step = min(_SAMPLES_PER_SLICE, slice_rows)

@@ -2,7 +2,7 @@
 
 import datetime
 from collections.abc import Callable, Collection, Mapping, Sequence
-from functools import cache
+from functools import lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -54,7 +54,8 @@ class ResultTable:
         self._period = period
         self._keys: Sequence[str] = ()
         # A committed write never changes.
-        self._size, self._names_in = cache(self._folder.files.size_in_bytes), cache(self._folder.files.names_in)
+        self._size = lru_cache(self._folder.files.size_in_bytes)
+        self._names_in = lru_cache(self._folder.files.names_in)
 
     def read(self, periods: Collection[int] | None = None) -> DataFrame:
         return self._load(self._folders(self._live(), periods))
@@ -115,11 +116,14 @@ class ResultTable:
     def _as_stored(self, rows: DataFrame, version: Version) -> DataFrame:
         return rows
 
-    def _folders(self, versions: Sequence[Version], periods: Collection[int] | None = None) -> list[str]:
-        if periods is None:
+    def _parts(self, version: Version) -> set[str]:
+        return {name.removeprefix("_part=") for name in self._names_in(version.path) if name.startswith("_part=")}
+
+    def _folders(self, versions: Sequence[Version], parts: Collection | None = None) -> list[str]:
+        if parts is None:
             return [version.path for version in versions]
-        wanted = {f"_part={period}" for period in periods}
-        return [f"{path}/{name}" for path in self._folders(versions) for name in self._names_in(path) if name in wanted]
+        wanted = set(map(str, parts))
+        return [f"{version.path}/_part={part}" for version in versions for part in self._parts(version) & wanted]
 
     def _load(self, folders: list[str]) -> DataFrame:
         if self._schema is None and self._folder.newest() is None:
@@ -190,12 +194,8 @@ class KeyedTable(ResultTable):
         """The row with this key, if any. Of a write that is split into buckets, only the key's bucket is opened."""
         values = [F.lit(value).cast(self._schema[name].dataType).alias(name) for name, value in zip(self._keys, key)]
         place = F.xxhash64(*self._keys) if self._period is None else self._period
-        number, folders = self._spark.range(1).select(*values).select(place).first()[0], []
-        for path in self._folders(self._live()):
-            parts = [name for name in self._names_in(path) if name.startswith("_part=")]
-            buckets = parts and parts[0].partition("_of_")[2]
-            own = f"_part={number % int(buckets)}_of_{buckets}" if buckets else f"_part={number}"
-            folders += [f"{path}/{own}"] if own in parts else [] if parts else [path]
+        number = self._spark.range(1).select(*values).select(place).first()[0]
+        folders = [folder for version in self._live() for folder in self._folders_for(version, number)]
         has_key = all_of(F.col(name) == value for name, value in zip(self._keys, values))
         return self._shown(self._newest(self._load(folders).where(has_key)))
 
@@ -208,6 +208,14 @@ class KeyedTable(ResultTable):
         """Insert or replace ``rows``, but take out the keys of those for which ``withdraw`` is true."""
         self._write_once(rows.withColumn("_withdrawn", F.lit(withdraw)), batch)
 
+    def _folders_for(self, version: Version, place: int) -> list[str]:
+        """Where in a write a key with this period or hash can be."""
+        parts = self._parts(version)
+        if not parts:
+            return [version.path]
+        buckets = min(parts).partition("_of_")[2]
+        return self._folders([version], [f"{place % int(buckets)}_of_{buckets}" if buckets else place])
+
     def _current(self, versions: Sequence[Version], periods: Collection[int] | None = None) -> DataFrame:
         """Each key's newest row. If few keys changed since the oldest write, the rest of it is not shuffled."""
         everything = self._load(self._folders(versions, periods))
@@ -253,9 +261,8 @@ class DailyTable(ResultTable):
     def read(self) -> DataFrame:
         folders, replaced = [], set()
         for version in self._live():
-            days = {name for name in self._names_in(version.path) if name.startswith("_part=")}
-            folders += [f"{version.path}/{day}" for day in sorted(days - replaced)]
-            replaced.add(f"_part={version.tag}")
+            folders += self._folders([version], self._parts(version) - replaced)
+            replaced.add(version.tag)
         return self._load(folders)
 
     def replace_day(self, rows: DataFrame, day: datetime.date | None) -> DataFrame:

@@ -2,13 +2,14 @@
 
 Every write goes to a new subfolder and counts once ``_commits`` has a note of it under the next number. A
 write that stops midway is never seen, and nothing is overwritten or deleted. Notes are found by number and
-read once, so no folder is ever listed to learn what is new. A location has one writer at a time.
+cached, so no folder is ever listed to learn what is new. A location has one writer at a time.
 """
 
 import json
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from functools import lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -58,15 +59,9 @@ class Version(NamedTuple):
 class VersionedFolder:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._root = str(root).rstrip("/")
-        self._seen: dict[int, Version] = {}
         self._newest = 0
         self.files = Files(spark, self._root)
-
-    def version(self, number: int) -> Version:
-        if number not in self._seen:
-            tag, folder, schema = json.loads(self.files.read_text(self._note(number)))
-            self._seen[number] = Version(number, tag, f"{self._root}/{folder}", schema)
-        return self._seen[number]
+        self.version = lru_cache(self._read_version)
 
     def newest(self) -> Version | None:
         """Looks ahead from the last known number in growing strides, so it costs one call if nothing is new."""
@@ -93,5 +88,9 @@ class VersionedFolder:
         self.files.make_folder(f"{self._root}/{committed}")
         self.files.write_text(self._note(number), json.dumps([tag, committed, schema]))
 
+    def _read_version(self, number: int) -> Version:
+        tag, folder, schema = json.loads(self.files.read_text(self._note(number)))
+        return Version(number, tag, f"{self._root}/{folder}", schema)
+
     def _note(self, number: int) -> str:
         return f"{self._root}/_commits/{number:010d}"
