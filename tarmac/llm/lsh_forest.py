@@ -88,14 +88,20 @@ def _prefix(tail: Column, depth: Column) -> Column:
 
 
 def _deepened(crowded: DataFrame, region_size: int) -> DataFrame:
-    """Each entry's shallowest region that is not crowded, or else a random part of its smallest shared one."""
+    """Each entry's shallowest region that is not crowded, or else a random part of its smallest shared one.
+
+    The depth is chosen once per distinct label, which in a crowd of near copies many entries share.
+    """
+    distinct = group_table(crowded, ["root", "tail"])
     region = F.xxhash64("root", "depth", _prefix(F.col("tail"), F.col("depth")))
-    branches = crowded.withColumn("depth", F.explode(F.lit([*range(_TAIL_DEPTH + 1)]))).withColumn("region", region)
+    branches = distinct.withColumn("depth", F.explode(F.lit([*range(_TAIL_DEPTH + 1)]))).withColumn("region", region)
+    sizes = stored(branches.groupBy("region").agg(F.sum("members").alias("members")).where("members > 1"))
     preference = F.struct(F.greatest("members", F.lit(region_size)).alias("size"), "depth", "region")
-    part = F.pmod(F.xxhash64("doc_id", "root"), F.ceil(F.col("chosen.size") / region_size))
-    return (
-        salted_join(branches, group_table(branches, ["region"], at_least=2), ["region"])
-        .groupBy("doc_id", "root", "tail", "crowded")
+    chosen = (
+        salted_join(branches.drop("members"), sizes, ["region"])
+        .groupBy("root", "tail")
         .agg(F.min(preference).alias("chosen"))
-        .select("doc_id", "tail", "crowded", F.xxhash64("chosen.region", part).alias("region"))
     )
+    part = F.pmod(F.xxhash64("doc_id", "root"), F.ceil(F.col("chosen.size") / region_size))
+    placed = salted_join(crowded, chosen, ["root", "tail"], sizes=distinct)
+    return placed.select("doc_id", "tail", "crowded", F.xxhash64("chosen.region", part).alias("region"))
