@@ -7,6 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
 # Tables from a byte to its class. A word is a run of bytes of one class other than 0.
 BY_SPACE = bytes(0 if bytes([byte]).isspace() else 1 for byte in range(256))
@@ -35,6 +36,17 @@ class Texts(NamedTuple):
         """With A to Z in lower case and every other byte unchanged."""
         return self._replace(data=self.data.lower())
 
+    def column(self) -> pa.BinaryArray:
+        buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self.offsets) - 1, buffers).cast(pa.binary())
+
+    def cut(self, row: np.ndarray, start: np.ndarray, length: np.ndarray) -> "Texts":
+        """Short pieces of the texts, which may overlap."""
+        widest = int(length.max(initial=1))
+        stretches = sliding_window_view(np.frombuffer(self.data + bytes(widest), np.uint8), widest)
+        pieces = stretches[self.offsets[row] + start][np.arange(widest, dtype=length.dtype) < length[:, None]]
+        return Texts(pieces.tobytes(), offsets_of(length))
+
 
 class Hashes(NamedTuple):
     """A list of 64-bit hashes for each text, laid end to end."""

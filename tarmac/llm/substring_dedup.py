@@ -20,16 +20,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tarmac import settings
 from tarmac.llm.arrays import Texts, chunks, expand, list_column, offsets_of
 from tarmac.llm.corpus import join_by_id, texts_of
 from tarmac.llm.groups import group_table, salted_join
 from tarmac.llm.scratch import stored, stored_briefly
-from tarmac.llm.suffixes import Runs, anchored_runs, multikey_quicksort
-
-_RUN = "doc_id bigint, start int, length int, anchor_offset int"
-_FINDINGS = pa.schema({"doc_id": pa.int64(), "start": pa.int32(), "length": pa.int32(), "context": pa.binary()})
+from tarmac.llm.suffixes import anchored_runs, multikey_quicksort
+
+_START = {"doc_id": pa.int64(), "start": pa.int32()}
+_PLACES = pa.schema(_START | {"length": pa.int32(), "anchor_offset": pa.int32(), "anchor": pa.int64()})
+_RUNS = pa.schema(_START | {"anchor_offset": pa.int32(), "context": pa.binary()})
+_FINDINGS = pa.schema(_START | {"length": pa.int32(), "context": pa.binary()})
+_RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
+_SECTION_BYTES = 2**17
 _SUFFIXES_AT_ONCE = 2**19
 
 
@@ -50,7 +55,8 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 100, bucket_run
     texts = texts_of(docs).withColumn("text", F.col("text").cast("binary"))
     shortest, *longer = sorted({-(-min_bytes // 3), -(-min_bytes * 5 // 6), min_bytes})
     runs = _runs_sharing_an_anchor(texts, min_bytes, shortest)
-    findings = [_sorted_and_compared(_with_context(runs, texts), runs.count() // bucket_runs, min_bytes, shortest)]
+    with_text = _with_context(runs, texts, min_bytes)
+    findings = [_sorted_and_compared(with_text, runs.count() // bucket_runs, min_bytes, shortest)]
     unsettled = F.col("context").isNotNull()
     for anchor_bytes in longer:
         with stored_briefly(_recut(findings[-1].where(unsettled), min_bytes, anchor_bytes)) as runs:
@@ -64,33 +70,40 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 100, bucket_run
     return (
         join_by_id(texts, by_document, "left")
         .withColumn("repeats", F.coalesce("repeats", F.array()))
-        .mapInArrow(_cut_out, "doc_id bigint, n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary")
+        .mapInArrow(_cut_out, _RESULT)
     )
 
 
-def _run_batch(doc_ids: pa.Array, runs: Runs) -> pa.RecordBatch:
-    numbers = {name: getattr(runs, name).astype(np.int32) for name in ("start", "length", "anchor_offset")}
-    return pa.record_batch({"doc_id": doc_ids.take(runs.row), **numbers})
-
-
 def _runs_sharing_an_anchor(texts: DataFrame, depth: int, anchor_bytes: int) -> DataFrame:
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            for runs in anchored_runs(Texts.of(chunk["text"]), depth, anchor_bytes):
-                anchors = pa.array(runs.anchor_hash.view(np.int64))
-                yield _run_batch(chunk["doc_id"], runs).append_column("anchor", anchors)
+            for row, *numbers, anchor_hash in anchored_runs(Texts.of(chunk["text"]), depth, anchor_bytes):
+                yield pa.record_batch([chunk["doc_id"].take(row), *numbers, anchor_hash.view(np.int64)], _PLACES)
 
-    with stored_briefly(texts.mapInArrow(emit, f"{_RUN}, anchor bigint")) as runs:
+    with stored_briefly(texts.mapInArrow(emit, from_arrow_schema(_PLACES))) as runs:
         shared = group_table(runs, ["anchor"], at_least=2)
         return stored(salted_join(runs, shared, ["anchor"], "left_semi").drop("anchor"))
 
 
-def _with_context(runs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add ``context``, the bytes that a run's suffixes cover."""
-    wanted = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length", "anchor_offset")).alias("runs"))
-    context = F.substring("text", F.col("start") + 1, F.col("length")).alias("context")
-    of_documents = join_by_id(texts, wanted).select("doc_id", "text", F.inline("runs"))
-    return of_documents.select("doc_id", "start", "anchor_offset", context)
+def _with_context(runs: DataFrame, texts: DataFrame, depth: int) -> DataFrame:
+    """Add ``context``, the bytes that a run's suffixes cover. A long text is joined in overlapping sections."""
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, size=_SECTION_BYTES):
+            row = pc.list_parent_indices(chunk["runs"]).to_numpy()
+            start, length, anchor_offset = (field.to_numpy() for field in chunk["runs"].flatten().flatten())
+            context = Texts.of(chunk["text"]).cut(row, start % _SECTION_BYTES, length).column()
+            yield pa.record_batch([chunk["doc_id"].take(row), start, anchor_offset, context], _RUNS)
+
+    wanted = runs.groupBy("doc_id", (F.col("start") - F.col("start") % _SECTION_BYTES).alias("section")).agg(
+        F.collect_list(F.struct("start", "length", "anchor_offset")).alias("runs")
+    )
+    return (
+        texts.withColumn("section", F.explode(F.sequence(F.lit(0), F.length("text"), F.lit(_SECTION_BYTES))))
+        .withColumn("text", F.substring("text", F.col("section") + 1, _SECTION_BYTES + 2 * depth))
+        .join(wanted.hint("merge"), ["doc_id", "section"])
+        .mapInArrow(emit, from_arrow_schema(_RUNS))
+    )
 
 
 def _recut(unsettled: DataFrame, depth: int, anchor_bytes: int) -> DataFrame:
@@ -98,16 +111,12 @@ def _recut(unsettled: DataFrame, depth: int, anchor_bytes: int) -> DataFrame:
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "context"):
-            for runs in anchored_runs(Texts.of(chunk["context"]), depth, anchor_bytes):
-                outer = chunk.select(["start", "context"]).take(runs.row).to_struct_array()
-                yield _run_batch(chunk["doc_id"], runs).append_column("outer", outer)
-
-    return unsettled.mapInArrow(emit, f"{_RUN}, outer struct<start:int,context:binary>").select(
-        "doc_id",
-        (F.col("outer.start") + F.col("start")).alias("start"),
-        "anchor_offset",
-        F.substring("outer.context", F.col("start") + 1, F.col("length")).alias("context"),
-    )
+            contexts, origin = Texts.of(chunk["context"]), chunk["start"].to_numpy()
+            for row, start, length, anchor_offset, _ in anchored_runs(contexts, depth, anchor_bytes):
+                context = contexts.cut(row, start, length).column()
+                yield pa.record_batch([chunk["doc_id"].take(row), origin[row] + start, anchor_offset, context], _RUNS)
+
+    return unsettled.mapInArrow(emit, from_arrow_schema(_RUNS))
 
 
 def _sorted_and_compared(runs: DataFrame, full_buckets: int, depth: int, anchor_bytes: int) -> DataFrame:
@@ -123,7 +132,7 @@ def _sorted_and_compared(runs: DataFrame, full_buckets: int, depth: int, anchor_
     return stored(
         runs.repartitionByRange(buckets, key, "doc_id", "start")
         .select("doc_id", "start", key.alias("key"))
-        .mapInArrow(sort_bucket, "doc_id bigint, start int, length int, context binary")
+        .mapInArrow(sort_bucket, from_arrow_schema(_FINDINGS))
     )
 
 
@@ -135,13 +144,15 @@ def _compare_neighbours(bucket: pa.RecordBatch, depth: int, anchor_bytes: int) -
     """
     keys, doc_id, start = Texts.of(bucket["key"]), bucket["doc_id"].to_numpy(), bucket["start"].to_numpy()
     length = np.diff(keys.offsets) - anchor_bytes
+    origin = offsets_of(np.diff(doc_id) != 0) << 32 | start
 
-    def findings(run: np.ndarray, skip: np.ndarray | int, size: np.ndarray, context: pa.Array | None = None):
-        context = pa.nulls(len(run), pa.binary()) if context is None else context
-        return pa.record_batch([doc_id[run], start[run] + skip, size, context], _FINDINGS)
+    def repeats(run: np.ndarray, skip: np.ndarray | int, size: np.ndarray | int) -> pa.RecordBatch:
+        starts, ends = _united(origin[run] + skip, origin[run] + skip + size)
+        owner = np.searchsorted(origin, starts, "right") - 1
+        return pa.record_batch([doc_id[owner], starts % 2**32, ends - starts, pa.nulls(len(owner))], _FINDINGS)
 
     order, tied = multikey_quicksort(keys.data, keys.offsets[:-1], keys.offsets[1:], np.array([0, len(start)]))
-    yield findings(order[tied], 0, length[order[tied]])
+    yield repeats(order[tied], 0, length[order[tied]])
 
     distinct = order[~tied]
     anchors = pc.binary_slice(bucket["key"], 0, anchor_bytes).take(distinct)
@@ -150,7 +161,8 @@ def _compare_neighbours(bucket: pa.RecordBatch, depth: int, anchor_bytes: int) -
     is_open = n_suffixes > _SUFFIXES_AT_ONCE
     is_open[[0, -1]] = True
     run = distinct[is_open[group]]
-    yield findings(run, 0, length[run], pc.binary_replace_slice(bucket["key"].take(run), 0, anchor_bytes, b""))
+    context = pc.binary_replace_slice(bucket["key"].take(run), 0, anchor_bytes, b"")
+    yield pa.record_batch([doc_id[run], start[run], length[run], context], _FINDINGS)
 
     contested = ~is_open & (np.bincount(group) > 1)
     runs, groups = distinct[contested[group]], group[contested[group]]
@@ -162,10 +174,15 @@ def _compare_neighbours(bucket: pa.RecordBatch, depth: int, anchor_bytes: int) -
         owner, skip = expand(length[some] - depth + 1)
         at = keys.offsets[some][owner] + anchor_bytes + skip
         order, tied = multikey_quicksort(keys.data, at, at + depth, first_suffix[low : high + 1] - first_suffix[low])
-        repeated = np.sort(order[tied])
-        heads = np.flatnonzero(np.diff(at[repeated], prepend=-2) != 1)
-        size = np.diff(heads, append=len(repeated)) + depth - 1
-        yield findings(some[owner[repeated[heads]]], skip[repeated[heads]], size)
+        yield repeats(some[owner[order[tied]]], skip[order[tied]], depth)
+
+
+def _united(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The union of intervals as sorted intervals that do not touch."""
+    starts, ends = np.sort(starts), np.sort(ends)
+    apart = np.ones(len(starts) + 1, bool)
+    apart[1:-1] = starts[1:] > ends[:-1]
+    return starts[apart[:-1]], ends[apart[1:]]
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,22 +192,18 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Documents are set one position apart, so that no span joins two of them.
         origins = texts.offsets + np.arange(chunk.num_rows + 1)
         starts = np.repeat(origins[:-1], chunk["repeats"].value_lengths()) + repeats.field("start").to_numpy()
-        starts, ends = np.sort(starts), np.sort(starts + repeats.field("length").to_numpy())
-        apart = np.append(starts, origins[-1]) > np.append(-1, ends)
-        starts, ends = starts[apart[:-1]], ends[apart[1:]]
+        starts, ends = _united(starts, starts + repeats.field("length").to_numpy())
         first_span = np.searchsorted(starts, origins)
         row, _ = expand(np.diff(first_span))
 
         between = zip([0, *(ends - row).tolist()], [*(starts - row).tolist(), len(texts.data)])
-        kept = pa.py_buffer(b"".join(texts.data[start:end] for start, end in between))
-        kept_offsets = pa.py_buffer(texts.offsets - offsets_of(ends - starts)[first_span])
+        kept = b"".join(texts.data[start:end] for start, end in between)
         spans = pa.StructArray.from_arrays([starts - origins[row], ends - origins[row]], ["start", "end"])
-        remaining = pa.Array.from_buffers(pa.large_binary(), chunk.num_rows, [None, kept_offsets, kept])
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
                 "n_bytes": np.diff(texts.offsets),
                 "spans": list_column(spans, first_span),
-                "kept": remaining.cast(pa.binary()),
+                "kept": Texts(kept, texts.offsets - offsets_of(ends - starts)[first_span]).column(),
             }
         )

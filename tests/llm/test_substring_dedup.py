@@ -54,6 +54,11 @@ def test_passages_that_span_many_buckets_agree_with_brute_force(spark, size):
     assert by_id(result, "n_bytes", "spans", "kept") == by_brute_force(texts, size)
 
 
+def test_a_long_text_of_one_letter_keeps_its_first_byte(spark):
+    result = remove_repeated_substrings(documents(spark, {1: "a" * 300_000 + "end"}))
+    assert by_id(result, "spans", "kept") == {1: ([{"start": 1, "end": 300_000}], b"aend")}
+
+
 def test_odd_rows(spark):
     result = remove_repeated_substrings(odd_documents(spark))
     assert by_id(result, "n_bytes", "spans", "kept") == by_brute_force(ODD_TEXTS, 100)
