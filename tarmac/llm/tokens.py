@@ -14,6 +14,7 @@ from tarmac.llm.corpus import texts_of
 
 _ID = np.dtype("<u4")
 _REMEMBERED_WORDS = 500_000
+_SEPARATOR = " \x07 "
 
 
 class _Encoder:
@@ -27,6 +28,7 @@ class _Encoder:
         self._tokenizer, self._known = tokenizer, known
         marks_word_ends = bool(getattr(tokenizer.model, "end_of_word_suffix", None))
         self._by_word = marks_word_ends and not self._whole(" \t\n\v\f\r")
+        self._separator = np.frombuffer(self._whole(_SEPARATOR), _ID)
 
     def encode(self, texts: pa.Array) -> Texts:
         """The ids of each text as bytes."""
@@ -48,10 +50,14 @@ class _Encoder:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, _ID).tobytes()
 
     def _each(self, words: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        data = np.array(encoding.ids, _ID).tobytes()
-        starts = _ID.itemsize * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return [data[start:end] for start, end in pairwise(starts.tolist())]
+        """Encode the words in one call with a separator after each; one by one if any has the separator's id."""
+        (encoding,) = self._tokenizer.encode_batch_fast([_SEPARATOR.join([*words, ""])], add_special_tokens=False)
+        ids = np.array(encoding.ids, _ID)
+        ends = _ID.itemsize * np.flatnonzero(np.isin(ids, self._separator))
+        if len(self._separator) != 1 or len(ends) != len(words):
+            return list(map(self._whole, words))
+        data = ids.tobytes()
+        return [data[last + _ID.itemsize : end] for last, end in pairwise([-_ID.itemsize, *ends.tolist()])]
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048, end_id: int = 0) -> DataFrame:

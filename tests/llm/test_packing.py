@@ -56,7 +56,7 @@ def test_odd_rows_get_the_ids_of_their_whole_text(spark, name):
 
 def test_encoding_word_by_word_changes_no_id(spark):
     draw = random.Random(0)
-    alphabet = [*"aAsΣİ1.' \t\n\v\f\r\x1c\x85  ̸́가😀", "<|endoftext|>", "'ll"]
+    alphabet = [*"aAsΣİ1.' \t\n\v\f\r\x07\x1c\x85  ̸́가😀", "<|endoftext|>", "'ll"]
     texts = {number: "".join(draw.choices(alphabet, k=number % 30)) for number in range(2000)}
     rows = token_pieces(documents(spark, texts), tokenizer_file()).collect()
     assert {row[:3]: row.ids for row in rows} == pieces_of(texts, tokenizer_file(), 2048)
