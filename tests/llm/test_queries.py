@@ -5,6 +5,7 @@ import corpus_pipeline
 from tarmac.llm import queries, reference_sql
 from tests.comparison import assert_rows, rows_of
 from tests.llm.made_up import ODD_TEXTS, SCHEMAS, by_id, edited, odd_documents, prose, write_corpus
+from tests.test_recovery import losing_executor_data
 
 PIECE = "doc_id:bigint,piece:int,start:bigint,length:bigint,ids_crc32:bigint,sequence_id:bigint,offset:bigint"
 COLUMNS = {
@@ -45,6 +46,13 @@ def test_queries_match_their_sql(spark, sample_dir, query):
     assert_rows(result, rows_of(expected))
 
 
+@pytest.mark.parametrize("query", [queries.exact_duplicates, queries.archived_pages, queries.repeated_substrings])
+def test_lost_shuffle_output_is_recomputed(spark, tiny_dir, query):
+    undisturbed = rows_of(query(spark, tiny_dir))
+    with losing_executor_data(spark):
+        assert_rows(query(spark, tiny_dir), undisturbed)
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     texts = {number: prose(number, 200) for number in range(60)}
     junk = {100 + number: prose(100 + number, 100).replace(" ", "### ") for number in range(10)}
