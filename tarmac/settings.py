@@ -5,16 +5,20 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.tarmac.broadcastBytes"
 MIN_SLICE_ROWS = "spark.tarmac.minSliceRows"
 
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.ui.enabled": "false",
+    # Jobs build wide expressions and repeat them batch after batch. Noting the Python call site of each costs
+    # several trips to the JVM, and the default cache of 100 generated classes does not last one job.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(name: str) -> SparkSession:
     """A session for the command line. The master and its sizing come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def broadcast_bytes(spark: SparkSession) -> int:

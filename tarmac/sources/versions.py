@@ -21,9 +21,11 @@ class Files:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(str(location)).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._is_plain_file = self._system.isFile(self._path(str(location)))
 
     def exists(self, path: str) -> bool:
-        return self._system.exists(self._path(str(path)))
+        """Whether a path inside the location exists. HDFS refuses to look inside a plain file."""
+        return not self._is_plain_file and self._system.exists(self._path(str(path)))
 
     def names_in(self, folder: str) -> list[str]:
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
