@@ -46,8 +46,8 @@ def group_near_duplicates(
     sketches = stored(_sketches(texts, shingle_words, forest))
     filled = sketches.where("n_shingles > 0")
     sets = group_table(filled, ["digest"], F.min("doc_id").alias("doc_id"))
-    distinct = filled.join(sets, "doc_id", "left_semi")
-    components = _components(distinct, texts, shingle_words, Fraction(threshold).limit_denominator(10**6), forest)
+    with stored_briefly(join_by_id(filled, sets, "left_semi")) as distinct:
+        components = _components(distinct, texts, shingle_words, Fraction(threshold).limit_denominator(10**6), forest)
 
     of_set = _labelled(sets, components).select("digest", "component_id")
     placed = salted_join(filled.select("doc_id", "n_shingles", "digest"), of_set, ["digest"], sizes=sets)
