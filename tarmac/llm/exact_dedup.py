@@ -13,35 +13,42 @@ from pyspark.sql import functions as F
 from tarmac import settings
 from tarmac.llm.corpus import texts_of
 from tarmac.llm.groups import group_table, salted_join
-from tarmac.llm.scratch import stored
-from tarmac.sources.versions import VersionedFolder
+from tarmac.llm.scratch import configured, stored
+from tarmac.sources.versions import Version, VersionedFolder
+
+# Read each bucket in one task, and trust the order of a bucket that is a single file instead of sorting it again.
+_BUCKET_BY_BUCKET = {
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+}
 
 
 class DigestIndex:
     """The digests of all texts seen so far at ``location``, each with the id of the document that holds it.
 
     ``buckets`` applies when the index is created, and defaults to the number of shuffle partitions. It is
-    saved with the index, so any later session opens it by location alone. An index has one writer at a time.
+    saved with the index, so any later session opens it by location alone. A batch adds a file to each bucket,
+    and beyond ``files_per_bucket`` of them the index is compacted. An index has one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, location: str, buckets: int | None = None) -> None:
-        layout = VersionedFolder(spark, f"{location}/layout")
-        if layout.newest() is None:
-            with layout.new_version(str(buckets or settings.shuffle_tasks(spark))):
-                pass
-        self._spark = spark
-        self._buckets = int(layout.newest().tag)
-        self._table = f"digest_index_{hashlib.sha256(str(location).encode()).hexdigest()[:24]}"
-        spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self._table} (digest BINARY, keep_id BIGINT) USING parquet
-                CLUSTERED BY (digest) SORTED BY (digest) INTO {self._buckets} BUCKETS LOCATION {{folder}}""",
-            folder=f"{location}/digests",
-        )
+    def __init__(
+        self, spark: SparkSession, location: str, buckets: int | None = None, files_per_bucket: int = 16
+    ) -> None:
+        self._spark, self._files_per_bucket = spark, files_per_bucket
+        self._versions = VersionedFolder(spark, location)
+        if self._versions.newest() is None:
+            with self._versions.new_version(str(buckets or settings.shuffle_tasks(spark))) as first:
+                self._table(first)
+
+    @property
+    def buckets(self) -> int:
+        return int(self._versions.newest().tag)
 
     def entries(self) -> DataFrame:
         """``digest`` and ``keep_id`` of every text in the index."""
-        self._spark.catalog.refreshTable(self._table)
-        return self._spark.table(self._table)
+        table = self._table(self._versions.newest())
+        self._spark.catalog.refreshTable(table)
+        return self._spark.table(table)
 
     def unseen(self, digests: DataFrame) -> DataFrame:
         """The rows whose ``digest`` is not in the index."""
@@ -59,11 +66,12 @@ class DigestIndex:
         digests = stored(texts_of(docs).select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest")))
         batch = group_table(digests, ["digest"], F.max("doc_id").alias("keep_id"))
         known = batch.drop("keep_id").join(self.entries().hint("merge"), "digest")
-        groups = stored(
-            self.unseen(batch).withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
-        )
-        new_entries = groups.where("is_new").select("digest", "keep_id")
-        new_entries.repartition(self._buckets, "digest").write.insertInto(self._table)
+        new = self.unseen(batch).withColumn("is_new", F.lit(True))
+        with configured(docs.sparkSession, _BUCKET_BY_BUCKET):
+            groups = stored(new.unionByName(known.withColumn("is_new", F.lit(False))))
+        self._append(groups.where("is_new").select("digest", "keep_id"), self._versions.newest())
+        if len(self.entries().inputFiles()) > self._files_per_bucket * self.buckets:
+            self.compact()
         return salted_join(digests, groups, ["digest"]).select(
             "doc_id",
             "keep_id",
@@ -71,3 +79,30 @@ class DigestIndex:
             (F.col("doc_id") == F.col("keep_id")).alias("kept"),
             F.lower(F.hex("digest")).alias("text_sha256"),
         )
+
+    def compact(self, buckets: int | None = None) -> None:
+        """Rewrite the index as one sorted file per bucket, in another number of ``buckets`` if it has outgrown them.
+
+        The copy takes over only once it is complete. The folder that it replaces is left for readers that have
+        it open, and is listed by ``superseded``.
+        """
+        with self._versions.new_version(str(buckets or self.buckets)) as copy:
+            self._append(self.entries(), copy)
+
+    def superseded(self) -> list[str]:
+        """The folders that compaction has replaced, which may be expired."""
+        return [version.path for version in self._versions.newest_first()][1:]
+
+    def _append(self, entries: DataFrame, version: Version) -> None:
+        with configured(entries.sparkSession, _BUCKET_BY_BUCKET):
+            entries.repartition(int(version.tag), "digest").write.insertInto(self._table(version))
+
+    def _table(self, version: Version) -> str:
+        """Declare a version's folder in the catalog, the only place from which Spark learns of buckets."""
+        name = f"digest_index_{hashlib.sha256(version.path.encode()).hexdigest()[:24]}"
+        self._spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {name} (digest BINARY, keep_id BIGINT) USING parquet
+                CLUSTERED BY (digest) SORTED BY (digest) INTO {int(version.tag)} BUCKETS LOCATION {{folder}}""",
+            folder=version.path,
+        )
+        return name

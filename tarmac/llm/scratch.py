@@ -1,9 +1,9 @@
 """Intermediate tables in the shared folder, written so that a long job's disk use does not pile up."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.workspace import new_run_folder
 
@@ -27,12 +27,20 @@ def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
-    spark = rows.sparkSession
-    earlier = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+@contextmanager
+def configured(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the actions inside the block."""
+    earlier = {key: spark.conf.get(key) for key in changes}
     try:
-        rows.write.parquet(folder)
+        for key, value in changes.items():
+            spark.conf.set(key, value)
+        yield
     finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, earlier)
-    return spark.read.schema(rows.schema).parquet(folder)
+        for key, value in earlier.items():
+            spark.conf.set(key, value)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    with configured(rows.sparkSession, {_FREE_SHUFFLE_FILES: "true"}):
+        rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

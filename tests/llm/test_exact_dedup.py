@@ -1,7 +1,10 @@
 import hashlib
 
+import pytest
+
 from tarmac.llm.exact_dedup import DigestIndex
-from tests.comparison import plan_of
+from tarmac.sources.versions import Files
+from tests.comparison import plan_of, rows_of
 from tests.llm.made_up import ODD_TEXTS, by_id, documents, odd_documents
 
 
@@ -19,7 +22,7 @@ def test_a_later_batch_is_checked_against_the_saved_index(spark, tmp_path):
 def test_the_index_is_sorted_in_buckets_and_merged_without_a_shuffle(spark, tmp_path):
     index = DigestIndex(spark, str(tmp_path), buckets=4)
     index.add(documents(spark, {number: str(number) for number in range(200)}))
-    files = list(tmp_path.glob("digests/*.parquet"))
+    files = list(tmp_path.glob("*/*.parquet"))
     assert len(files) == 4
     for file in files:
         digests = [row.digest for row in spark.read.parquet(str(file)).collect()]
@@ -29,6 +32,33 @@ def test_the_index_is_sorted_in_buckets_and_merged_without_a_shuffle(spark, tmp_
     assert plan.count("Exchange") == 1
 
 
+def test_files_do_not_pile_up_and_compaction_forgets_nothing(spark, tmp_path):
+    index = DigestIndex(spark, str(tmp_path), buckets=2, files_per_bucket=2)
+    n_files = []
+    for batch in range(4):
+        added = index.add(documents(spark, {1000 * batch + text: str(text) for text in range(30 * batch + 30)}))
+        n_files.append(len(index.entries().inputFiles()))
+    assert n_files == [2, 4, 2, 4] and len(index.superseded()) == 1
+    assert by_id(added, "keep_id") == {3000 + text: 1000 * (text // 30) + text for text in range(120)}
+
+
+def test_an_index_moves_to_more_buckets_completely_or_not_at_all(spark, tmp_path, monkeypatch):
+    def crash(*_):
+        raise OSError("Stopped before the commit")
+
+    index = DigestIndex(spark, str(tmp_path), buckets=2)
+    index.add(documents(spark, {number: str(number) for number in range(100)}))
+    entries = rows_of(index.entries())
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Files, "write_text", crash)
+        index.compact(5)
+    assert (index.buckets, rows_of(index.entries())) == (2, entries)
+
+    DigestIndex(spark, str(tmp_path)).compact(5)
+    assert (index.buckets, len(index.entries().inputFiles()), rows_of(index.entries())) == (5, 5, entries)
+    assert by_id(index.add(documents(spark, {200: "7", 201: "new"})), "keep_id") == {200: 7, 201: 201}
+
+
 def test_a_hot_group_keeps_all_its_rows(spark, tmp_path):
     texts = {number: "hot" if number % 3 == 0 else str(number) for number in range(3000)}
     result = by_id(DigestIndex(spark, str(tmp_path)).add(documents(spark, texts)), "keep_id", "group_size")
