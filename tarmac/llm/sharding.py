@@ -32,40 +32,52 @@ class ShardDirectory:
 
     shards: DataFrame
     depth: int
+    max_bytes: int
 
     @classmethod
     def build(cls, docs: DataFrame, max_bytes: int = 32 * 2**20) -> "ShardDirectory":
         """Split until the UTF-8 text of every shard is at most ``max_bytes``. An empty table has no shards."""
         if max_bytes < 1:
             raise ValueError("max_bytes must be positive")
-        rows = stored(docs.select(_hash().alias("hash"), text_bytes().alias("n_bytes")))
-        largest, most_rows = rows.agg(F.sum("n_bytes"), F.count("*")).first()
-        found, depths = [], [0]
-        while not found or most_rows:
-            halves_needed = min(math.ceil((largest or 0) / max_bytes), most_rows)
-            depth = min(depths[-1] + halves_needed.bit_length() + 1, _HASH_BITS)
-            buckets = stored(_buckets(rows, depths[-1] + bool(found), depth, max_bytes))
-            found.append(buckets.where(~F.col("splits")).drop("splits"))
-            depths.append(depth)
-            oversized = buckets.where(F.col("splits") & (F.col("depth") == depth))
-            largest, most_rows = oversized.agg(F.max("shard_bytes"), F.max("shard_rows")).first()
-            rows = rows.join(oversized, _bucket(F.col("hash"), F.lit(depth)) == F.col("shard"), "left_semi")
-        return cls(reduce(DataFrame.union, found), depths[1])
+        return cls._of(_split(stored(docs.select(*_hash_and_size())), max_bytes), max_bytes)
+
+    def extended(self, placed: DataFrame, new_docs: DataFrame) -> "ShardDirectory":
+        """The directory that ``build`` would give for ``placed``, which have their ``shard``, and ``new_docs``.
+
+        Shards that still fit only add to their totals. Of ``placed`` just the shards that overflow are needed,
+        and of the rows that ``write`` returned no others are read.
+        """
+        arriving = stored(self.route(new_docs.select("doc_id", *_hash_and_size())).select("shard", "hash", "n_bytes"))
+        added = arriving.groupBy("shard").agg(F.sum("n_bytes").alias("new_bytes"), F.count("*").alias("new_rows"))
+        size, count = F.col("shard_bytes") + F.col("new_bytes"), F.col("shard_rows") + F.col("new_rows")
+        totals = stored(
+            self.shards.join(added, "shard", "full")
+            .fillna(0)
+            .select("shard", _depth(), size.alias("shard_bytes"), count.alias("shard_rows"), "new_rows")
+        )
+        overflows = (F.col("new_rows") > 0) & (F.col("shard_bytes") > self.max_bytes)
+        overflowing = _broadcast_if_small(totals.where(overflows).select("shard"))
+        old, new = (rows.join(overflowing, "shard") for rows in (placed.select("shard", *_hash_and_size()), arriving))
+        rows = stored(old.union(new))
+        divisible = stored(rows.groupBy("shard").agg((F.min("hash") < F.max("hash")).alias("splits")).where("splits"))
+        # Every bucket above a shard that splits is oversized by that shard's rows alone, so no others are needed.
+        parts = _split(rows.join(_broadcast_if_small(divisible), "shard", "left_semi").drop("shard"), self.max_bytes)
+        return self._of(totals.drop("new_rows").join(divisible, "shard", "left_anti").union(parts), self.max_bytes)
 
     def slots(self) -> DataFrame:
-        """The directory: each ``slot`` with the shard or shards that it points to."""
+        """The directory: each ``slot`` with the shard or shards that it points to, also those still without rows."""
         spare_bits, shard = self.depth - F.col("depth"), F.col("shard")
         covered = F.sequence(_shift_left(shard, spare_bits), _shift_left(shard + 1, spare_bits) - 1)
         slots = F.when(spare_bits >= 0, covered).otherwise(F.array(_shift_right(shard, -spare_bits)))
-        return self.shards.withColumn("slot", F.explode(slots))
+        shards = self.shards.select("shard").union(self._vacant())
+        return shards.select("shard", _depth()).withColumn("slot", F.explode(slots))
 
     def route(self, docs: DataFrame) -> DataFrame:
         """``docs`` with their ``shard``, which replaces a column of that name. Only ``doc_id`` is needed.
 
-        The shard is null for an id that falls into a bucket which was empty when the directory was built.
+        Every id has a shard, also one that the directory has not seen.
         """
-        slots = self.slots().select("slot", "shard", "depth")
-        slots = F.broadcast(slots) if fits_broadcast(slots) else slots
+        slots = _broadcast_if_small(stored(self.slots()))
         rows = docs.drop("shard").select(F.struct("*").alias("row"), _hash().alias("hash"))
         in_slot = _bucket(F.col("hash"), F.lit(self.depth)) == F.col("slot")
         in_shard = _bucket(F.col("hash"), F.col("depth")) == F.col("shard")
@@ -77,11 +89,42 @@ class ShardDirectory:
         routed.repartition("shard").write.partitionBy("shard").parquet(folder)
         return docs.sparkSession.read.schema(routed.schema).parquet(folder)
 
+    @classmethod
+    def _of(cls, shards: DataFrame, max_bytes: int) -> "ShardDirectory":
+        size, count = shards.agg(F.sum("shard_bytes"), F.sum("shard_rows")).first()
+        return cls(shards, _bits_needed(size, count, max_bytes), max_bytes)
+
+    def _vacant(self) -> DataFrame:
+        """The halves that got no row when their bucket was split, or the first bucket if there are no rows."""
+        steps_up = self.shards.withColumn("steps", F.explode(F.sequence(F.lit(0), "depth")))
+        filled = steps_up.select(_shift_right(F.col("shard"), F.col("steps")).alias("shard"))
+        other_halves = filled.where("shard > 1").select(F.col("shard").bitwiseXOR(1).alias("shard"))
+        return other_halves.union(filled.sparkSession.range(1, 2, numPartitions=1)).subtract(filled)
+
 
 def text_bytes() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
 
 
+def _split(rows: DataFrame, max_bytes: int) -> DataFrame:
+    """The shards for rows of ``hash`` and ``n_bytes``. Each pass goes several bits deeper where that is needed."""
+    largest, most_rows = rows.agg(F.sum("n_bytes"), F.count("*")).first()
+    found, done = [], 0
+    while not found or most_rows:
+        depth = min(done + _bits_needed(largest, most_rows, max_bytes), _HASH_BITS)
+        buckets = stored(_buckets(rows, done + bool(found), depth, max_bytes))
+        found.append(buckets.where(~F.col("splits")).drop("splits"))
+        oversized = buckets.where(F.col("splits") & (F.col("depth") == depth))
+        largest, most_rows = oversized.agg(F.max("shard_bytes"), F.max("shard_rows")).first()
+        rows, done = rows.join(oversized, _bucket(F.col("hash"), F.lit(depth)) == F.col("shard"), "left_semi"), depth
+    return reduce(DataFrame.union, found)
+
+
+def _bits_needed(size: int | None, count: int | None, max_bytes: int) -> int:
+    """One bit more than would make a bucket fit if it split evenly."""
+    return min(math.ceil((size or 0) / max_bytes), count or 0).bit_length() + 1
+
+
 def _buckets(rows: DataFrame, first_depth: int, last_depth: int, max_bytes: int) -> DataFrame:
     """The buckets that splitting creates between two depths, and whether each ``splits`` in turn.
 
@@ -109,6 +152,18 @@ def _buckets(rows: DataFrame, first_depth: int, last_depth: int, max_bytes: int)
     )
 
 
+def _broadcast_if_small(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
+def _hash_and_size() -> tuple[Column, Column]:
+    return _hash().alias("hash"), text_bytes().alias("n_bytes")
+
+
+def _depth() -> Column:
+    return (F.length(F.bin("shard")) - 1).alias("depth")
+
+
 def _hash() -> Column:
     """A 1 followed by the bits of the id's hash."""
     bits = F.shiftrightunsigned(F.xxhash64(F.col("doc_id").cast("bigint")), 64 - _HASH_BITS)

@@ -44,6 +44,27 @@ def test_growth_moves_documents_only_within_their_shard(spark):
     assert 0 < sum(after[number] != shard for number, shard in before.items()) < 150
 
 
+@pytest.mark.parametrize("n_old, n_new, max_bytes", [(0, 40, 2000), (3, 100, 500), (200, 30, 1000), (50, 0, 1000)])
+def test_extending_a_directory_equals_building_it_anew(strained, n_old, n_new, max_bytes):
+    docs = documents(strained, uneven_texts(n_old + n_new))
+    old, new = docs.where(F.col("doc_id") < n_old), docs.where(F.col("doc_id") >= n_old)
+    directory = ShardDirectory.build(old, max_bytes)
+    extended, anew = directory.extended(directory.route(old), new), ShardDirectory.build(docs, max_bytes)
+    assert (rows_of(extended.shards), extended.depth) == (rows_of(anew.shards), anew.depth)
+
+
+def test_extending_reads_only_the_shards_that_overflow(spark, tmp_path):
+    old, new = documents(spark, uneven_texts(100)), documents(spark, {1000: "x" * 4000})
+    directory = ShardDirectory.build(old, 4000)
+    placed, target = directory.write(old, str(tmp_path / "shards")), directory.route(new).first().shard
+    others = [file for file in tmp_path.glob("shards/*/*.parquet") if file.parent.name != f"shard={target}"]
+    # The damage is made up for the test: reading one of these files would fail.
+    for file in others:
+        file.write_bytes(bytes(file.stat().st_size))
+    assert len(others) > 5
+    assert rows_of(directory.extended(placed, new).shards) == rows_of(ShardDirectory.build(old.union(new), 4000).shards)
+
+
 def test_odd_rows_are_all_written_with_one_file_per_shard(spark, tmp_path):
     docs = odd_documents(spark)
     directory = ShardDirectory.build(docs, 20_000)
