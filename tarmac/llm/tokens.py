@@ -1,6 +1,6 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import batched, pairwise
 
 import numpy as np
@@ -14,20 +14,27 @@ from tarmac.llm.corpus import texts_of
 
 _ID = np.dtype("<u4")
 _REMEMBERED_WORDS = 500_000
+_WORDS_PER_CALL = 512
 _SEPARATOR = " \x07 "
+# A plain word has only Latin-1 letters, which Unicode normalization leaves alone, and then perhaps punctuation.
+_LETTERS, _PUNCTUATION = "".join(filter(str.isalpha, map(chr, range(256)))), ".,;:!?"
+_PLAIN_WORD = f"^[{_LETTERS}]+[{_PUNCTUATION}]*$"
 
 
 class _Encoder:
     """A tokenizer inside a Python worker.
 
     One that marks word ends and drops white space encodes a word the same wherever it stands. For such a
-    tokenizer each distinct word is encoded once, and a bounded number of them is remembered.
+    tokenizer each distinct word is encoded once, and a bounded number of them is remembered. If it also ignores
+    case and ends a word at punctuation, "Word", "word," and "word." share the work for their letters.
     """
 
-    def __init__(self, tokenizer: Tokenizer, known: dict[str, bytes]) -> None:
-        self._tokenizer, self._known = tokenizer, known
-        marks_word_ends = bool(getattr(tokenizer.model, "end_of_word_suffix", None))
-        self._by_word = marks_word_ends and not self._whole(" \t\n\v\f\r")
+    def __init__(self, tokenizer: Tokenizer, word_ends: np.ndarray, known: dict[str, bytes]) -> None:
+        self._tokenizer, self._word_ends, self._known = tokenizer, word_ends, known
+        self._by_word = word_ends.any() and not self._whole(" \t\n\v\f\r")
+        ignores_form = all(self._whole(f"Zéq{mark}") == self._whole(f"zéq {mark}") for mark in _PUNCTUATION)
+        added = tokenizer.get_added_tokens_decoder().values()
+        self._by_stem = ignores_form and all(token.content.strip(_LETTERS + _PUNCTUATION) for token in added)
         self._separator = np.frombuffer(self._whole(_SEPARATOR), _ID)
 
     def encode(self, texts: pa.Array) -> Texts:
@@ -36,28 +43,63 @@ class _Encoder:
             return Texts.of(pa.array([self._whole(text) for text in texts.to_pylist()], pa.large_binary()))
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
+        in_order = Texts.of(self._words(words.dictionary).take(words.indices))
+        return Texts(in_order.data, in_order.offsets[split.offsets.to_numpy()])
+
+    def _words(self, words: pa.Array) -> pa.Array:
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False) & self._by_stem
+        plain = words.filter(is_plain)
+        stems = pc.ascii_rtrim(plain, _PUNCTUATION)
+        marks = pc.utf8_ltrim(plain, _LETTERS)
+        parts = self._remembered(pc.ascii_lower(stems), self._stems), self._remembered(marks, self._separated)
+        joined = pc.binary_join_element_wise(*parts, pa.scalar(b"", pa.large_binary()))
+        others = self._remembered(words.filter(~is_plain), self._separated)
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([joined, others]).take(places)
+
+    def _remembered(self, words: pa.Array, encode: Callable[[list[str]], list[bytes]]) -> pa.Array:
+        """The ids of each word. Only the distinct words that are not known yet are encoded."""
+        words = words.dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         ids = list(map(self._known.get, distinct))
-        for places in batched((place for place, known in enumerate(ids) if known is None), 256):
-            for place, encoded in zip(places, self._each([distinct[place] for place in places])):
+        for places in batched([place for place, known in enumerate(ids) if known is None], _WORDS_PER_CALL):
+            for place, encoded in zip(places, encode([distinct[place] for place in places])):
                 ids[place] = encoded
                 if len(self._known) < _REMEMBERED_WORDS and len(encoded) <= 64:
                     self._known[distinct[place]] = encoded
-        in_order = Texts.of(pa.array(ids, pa.large_binary()).take(words.indices))
-        return Texts(in_order.data, in_order.offsets[split.offsets.to_numpy()])
+        return pa.array(ids, pa.large_binary()).take(words.indices)
 
-    def _whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, _ID).tobytes()
-
-    def _each(self, words: list[str]) -> list[bytes]:
-        """Encode the words in one call with a separator after each; one by one if any has the separator's id."""
-        (encoding,) = self._tokenizer.encode_batch_fast([_SEPARATOR.join([*words, ""])], add_special_tokens=False)
-        ids = np.array(encoding.ids, _ID)
-        ends = _ID.itemsize * np.flatnonzero(np.isin(ids, self._separator))
-        if len(self._separator) != 1 or len(ends) != len(words):
+    def _stems(self, stems: list[str]) -> list[bytes]:
+        """Encode runs of letters in one call. Each ends with the only one of its tokens that ends a word."""
+        ids = self._ids(" ".join(stems))
+        return self._cut(stems, ids, np.flatnonzero(self._word_ends[ids]) + 1, 0)
+
+    def _separated(self, words: list[str]) -> list[bytes]:
+        """Encode any words in one call, with a separator after each."""
+        ids = self._ids(_SEPARATOR.join([*words, ""]))
+        return self._cut(words, ids, np.flatnonzero(np.isin(ids, self._separator)), 1)
+
+    def _cut(self, words: list[str], ids: np.ndarray, ends: np.ndarray, gap: int) -> list[bytes]:
+        """The ids of each word, which lie ``gap`` apart. Words without one end each are encoded one by one."""
+        if len(ends) != len(words):
             return list(map(self._whole, words))
-        data = ids.tobytes()
-        return [data[last + _ID.itemsize : end] for last, end in pairwise([-_ID.itemsize, *ends.tolist()])]
+        data, skip = ids.tobytes(), gap * _ID.itemsize
+        return [data[last + skip : end] for last, end in pairwise([-skip, *(ends * _ID.itemsize).tolist()])]
+
+    def _whole(self, text: str) -> bytes:
+        return self._ids(text).tobytes()
+
+    def _ids(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, _ID)
+
+
+def _word_ends(tokenizer: Tokenizer) -> np.ndarray:
+    """For each id, whether its token is marked as the last of a word."""
+    suffix, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+    ends = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+    return ends
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048, end_id: int = 0) -> DataFrame:
@@ -72,7 +114,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048, e
     tokenizer.no_truncation()
     tokenizer.no_padding()
     # A worker loads a broadcast value once, so the words that it remembers serve all of its tasks.
-    per_worker = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
+    per_worker = docs.sparkSession.sparkContext.broadcast((tokenizer, _word_ends(tokenizer), {}))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(*per_worker.value)

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from tarmac.llm.packing import assemble_sequences, best_fit, pack_pieces, plan_sequences
 from tarmac.llm.queries import packed_sequences, read_corpus_table
@@ -62,6 +62,17 @@ def test_encoding_word_by_word_changes_no_id(spark):
     assert {row[:3]: row.ids for row in rows} == pieces_of(texts, tokenizer_file(), 2048)
 
 
+@pytest.mark.parametrize("added", [[], [AddedToken("Ja.", normalized=False)]])
+def test_sharing_stems_between_forms_of_a_word_changes_no_id(spark, tmp_path, added):
+    tokenizer, file = Tokenizer.from_file(tokenizer_file()), str(tmp_path / "tokenizer.json")
+    tokenizer.add_tokens(added)
+    tokenizer.save(file)
+    forms = "{0} J{0} j{0} J{0}. {0}A,! A{0}z?; .{0} A.{0} it'{0}: <|ENDOFTEXT|>{0}"
+    texts = {code: forms.format(chr(code)) for code in range(0x1000)}
+    rows = token_pieces(documents(spark, texts), file).collect()
+    assert {row[:3]: row.ids for row in rows} == pieces_of(texts, file, 2048)
+
+
 def test_assembled_sequences_hold_each_piece_at_its_offset(spark):
     texts = {number: prose(number, number % 40) if number % 3 else "a hot length" for number in range(600)}
     packed = pack_pieces(token_pieces(documents(spark, texts), tokenizer_file(), 64), 64)
