@@ -6,6 +6,8 @@ unchanged. In every stage a row without an id goes, rows that share an id are on
 carried along whatever their names, texts are read whole, and no documents give no rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.llm.corpus import keep_documents
@@ -14,7 +16,7 @@ from tarmac.llm.exact_dedup import DigestIndex
 from tarmac.llm.near_dedup import group_near_duplicates
 from tarmac.llm.quality import resample_by_importance
 from tarmac.llm.queries import placed_pieces, read_corpus_table
-from tarmac.llm.scratch import stored
+from tarmac.llm.scratch import stored_once
 from tarmac.workspace import new_run_folder
 
 
@@ -54,9 +56,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table. Each result is written as Parquet and read by the next stage."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the ``documents`` table. Each result is written as Parquet and read by the next stage.
+
+    The results go to ``output``, by default a new folder in the shared one. A run that is given the folder of an
+    interrupted run over the same tables goes on after the last stage that finished there.
+    """
+    output = output or new_run_folder(spark, "pipeline")
     docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = stored_once(spark, f"{output}/{name}", partial(stage, spark, docs, sf_dir), source=str(sf_dir))
     return docs

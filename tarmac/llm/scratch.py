@@ -1,10 +1,12 @@
 """Intermediate tables in the shared folder, written so that a long job's disk use does not pile up."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from tarmac.sources.versions import VersionedFolder
 from tarmac.workspace import new_run_folder
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -27,6 +29,22 @@ def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def stored_once(spark: SparkSession, location: str, compute: Callable[[], DataFrame], source: str) -> DataFrame:
+    """The table at ``location``, computed only if no earlier run has finished it.
+
+    ``source`` names the input. Raises ValueError if the table that is there was made from another.
+    """
+    versions = VersionedFolder(spark, location)
+    if versions.newest() is None:
+        rows = compute()
+        with versions.new_version(source, rows.schema.jsonValue()) as attempt:
+            _written(rows, attempt.path)
+    finished = versions.newest()
+    if finished.tag != source:
+        raise ValueError(f"{location} holds a result for {finished.tag}, not for {source}")
+    return spark.read.schema(StructType.fromJson(finished.schema)).parquet(finished.path)
+
+
 @contextmanager
 def configured(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the actions inside the block."""

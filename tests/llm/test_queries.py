@@ -63,6 +63,29 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert by_id(corpus_pipeline.run(spark, folder), "piece").keys() == texts.keys() - {1} | {200}
 
 
+def test_an_interrupted_pipeline_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.where("doc_id > 1")
+
+    def failing_once(spark, docs, sf_dir):
+        calls.append("second")
+        return docs.where("doc_id > 2" if calls.count("second") > 1 else "assert_true(doc_id < 3) IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", failing_once)])
+    folder, output = write_corpus(tmp_path, documents=[(1, "a"), (2, "b"), (3, "c")]), str(tmp_path / "output")
+    with pytest.raises(Exception, match="is not true"):
+        corpus_pipeline.run(spark, folder, output)
+    assert rows_of(corpus_pipeline.run(spark, folder, output)) == [(3, "c")]
+    assert calls == ["first", "second", "second"]
+
+    (other := tmp_path / "other").mkdir()
+    with pytest.raises(ValueError, match="holds a result for"):
+        corpus_pipeline.run(spark, write_corpus(other), output)
+
+
 @pytest.mark.parametrize(
     "stage, dropped",
     [("quality", {-1, 0, 1, 8}), ("exact_dedup", {-(2**63), -1, 0}), ("near_dedup", {4}), ("decontamination", {2})],
