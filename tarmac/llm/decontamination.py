@@ -6,6 +6,9 @@ that are rarest in the corpus are joined: the window's prefix (Xiao et al., 2008
 the corpus therefore makes no candidates unless a window has nothing rarer. Each match fixes where the window
 would start. Bounds on length and position discard those that do not fit into the document, and the rest are
 verified on the words themselves.
+
+Windows that belong to the same items, as those of a preamble shared by thousands do, have the same ``owners``.
+A document meets those items once, however many of the windows it holds and however often.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,7 +42,8 @@ def find_contamination(
     if not (0 < containment <= 1 and window_words >= 1 and shingle_words >= 1):
         raise ValueError("containment must be in (0, 1], and windows and shingles need at least one word")
     texts = texts_of(docs)
-    windows = stored(_windows(benchmark, window_words, shingle_words, containment))
+    of_items = stored(_windows(benchmark, window_words, shingle_words, containment))
+    windows = group_table(of_items, of_items.drop("item_id").columns, _set_hash("item_id").alias("owners"))
     candidates = _candidates(texts, stored(_window_shingles(windows)))
     found = stored(_verified(candidates, texts))
 
@@ -48,9 +52,10 @@ def find_contamination(
         F.size(F.array_distinct(F.flatten(F.collect_set(F.sequence("start", last))))).alias("n_hit"),
         F.sort_array(F.collect_set(F.struct("start", "length"))).alias("occurrences"),
     )
-    met = found.select("doc_id", "window")
+    met = found.select("doc_id", "owners").distinct()
+    owners = salted_join(of_items, windows, ["window"]).select("owners", "item_id").distinct()
     items = (
-        salted_join(met, windows.select("window", "item_id"), ["window"], sizes=group_table(met, ["window"]))
+        salted_join(met, owners, ["owners"], sizes=group_table(met, ["owners"]))
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
@@ -99,10 +104,15 @@ def _windows(benchmark: DataFrame, window_words: int, shingle_words: int, contai
     )
 
 
+def _set_hash(column: str) -> Column:
+    """A 128-bit hash of a group's distinct values that is added up in parts, so the group is never gathered."""
+    return F.array(*(F.bit_xor(F.xxhash64(F.lit(half), column)) for half in range(2)))
+
+
 def _window_shingles(windows: DataFrame) -> DataFrame:
     """The distinct windows, once for each ``place`` in them where a shingle starts."""
-    distinct = windows.drop("item_id").distinct().withColumn("words", F.split("window", " "))
-    return distinct.withColumn("place", _places(F.col("length") - F.col("width") + 1))
+    with_words = windows.drop("members").withColumn("words", F.split("window", " "))
+    return with_words.withColumn("place", _places(F.col("length") - F.col("width") + 1))
 
 
 def _shingle(place: Column, widest: int) -> Column:
@@ -137,7 +147,7 @@ def _candidates(texts: DataFrame, shingles: DataFrame) -> DataFrame:
         return stored(
             salted_join(met, prefixes, ["shingle"], sizes=frequencies)
             .where(long_enough & fits_in)
-            .select("doc_id", start.alias("start"), "length", "window", "width", "may_lack")
+            .select("doc_id", start.alias("start"), "length", "window", "width", "may_lack", "owners")
         )
 
 
@@ -159,4 +169,4 @@ def _verified(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     lacking = F.size(F.filter(F.sequence(F.lit(1), F.col("length") - F.col("width") + 1), differs))
     contained = (F.col("stretch") == F.col("window")) | ((F.col("may_lack") > 0) & (lacking <= F.col("may_lack")))
     paired = candidates.join(stretches, ["doc_id", "start", "length"])
-    return paired.where(contained).select("doc_id", "start", "length", "window")
+    return paired.where(contained).select("doc_id", "start", "length", "owners")

@@ -68,3 +68,12 @@ def test_odd_rows(spark):
     found = by_id(result, "n_words", "n_hit", "item_ids")
     assert found.pop(6) == (30_000, 11, ["1"])
     assert found == {number: by_brute_force(text, items) for number, text in ODD_TEXTS.items() if number != 6}
+
+
+def test_a_preamble_shared_by_many_items_names_each_of_them_once(spark):
+    preamble = " ".join(f"preamble{place}" for place in range(30))
+    items = [(number, f"{preamble if number % 3 == 0 else ''} q{number} {prose(number, 12)}") for number in range(90)]
+    texts = {1: f"{preamble} " * 200, 2: f"{preamble} and {items[1][1]}", 3: prose(3, 12), 4: prose(1000, 50)}
+    sharing = [str(number) for number in range(0, 90, 3)]
+    found = by_id(find_contamination(documents(spark, texts), table(spark, "benchmark", items)), "n_hit", "item_ids")
+    assert found == {1: (6000, sorted(sharing)), 2: (43, sorted([*sharing, "1"])), 3: (12, ["3"]), 4: (0, [])}
