@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.values import floor_div, nulls_last, or_zero
 from tarmac.operators.inspection import first_rows
-from tarmac.operators.joins import lookup
+from tarmac.operators.joins import fits_broadcast, lookup
 from tarmac.operators.ordered import OrderedGroups
 from tarmac.operators.term_matching import TermQueries
 from tarmac.workspace import materialize, materialize_table
@@ -89,12 +89,13 @@ class SearchLog:
         matches = self._queries.matches(records, ["count"])
         return self._with_totals(matches.groupBy("query_id").agg(F.sum("count").alias("total_hits"))).drop("query_id")
 
-    def ranked_hits(self, records: DataFrame, by: Sequence[str]) -> DataFrame:
-        """``query_id``, ``hit_index``, ``total_hits`` and the ``by`` columns of the hits on or near a wanted page.
+    def ranked_hits(self, records: DataFrame, by: Sequence[str], listed: Sequence[str] = ()) -> DataFrame:
+        """``query_id``, ``hit_index``, ``total_hits``, ``by`` and ``listed`` of the hits on or near a wanted page.
 
-        Hits ascend by those columns, nulls last. The records are cut into slices along that order, more of them
-        as the records grow, and hits are first just counted per slice. Only the slices that overlap a page are
-        then sorted, each on its own, and ranked from the number of hits before them.
+        Hits ascend by the ``by`` columns, nulls last, of which the last identifies a record. The records are cut
+        into slices along that order, more of them as the records grow, and hits are first just counted per slice.
+        Only the slices that overlap a page are then sorted, each on its own, and ranked from the number of hits
+        before them.
         """
         order = nulls_last(*by)
         records = records.withColumn("_first_slice", F.when(F.col(by[0]).isNull(), _FIRST_NULL_SLICE).otherwise(0))
@@ -104,20 +105,31 @@ class SearchLog:
         if not self._queries.are_few:
             matches = materialize_table(matches)
 
-        wanted = materialize(self._slices_on_pages(matches.groupBy("query_id", "_slice").count()))
+        wanted = materialize(self._slices_on_pages(matches.groupBy("query_id", "_pattern", "_slice").count()))
+        small = fits_broadcast(wanted)
+        carried = [*by, *listed] if self._queries.are_few else by
+        if self._queries.are_few:
+            # The matches were not stored. They are found again, but only for the patterns with a page in the slice.
+            patterns = wanted.groupBy("_slice").agg(F.collect_set("_pattern").alias("_on_page"))
+            near_pages = lookup(sliced, patterns, ["_slice"], "inner", small=small or None)
+            matches = self._queries.matches(near_pages, [*carried, "_slice"], among="_on_page")
+
         place = F.row_number().over(Window.partitionBy("query_id", "_slice").orderBy(*order))
-        return materialize(
-            lookup(matches, wanted, ["query_id", "_slice"], "inner")
+        hits = materialize(
+            lookup(matches.drop("_pattern"), wanted, ["query_id", "_slice"], "inner", small=small)
             .withColumn("hit_index", F.col("_ahead") + place - 1)
             .where(F.col("hit_index") < F.col("_reach"))
-            .select("query_id", "hit_index", "total_hits", *by)
+            .select("query_id", "hit_index", "total_hits", *carried)
         )
+        if self._queries.are_few or not listed:
+            return hits
+        # Matches that are shuffled and stored stay narrow, so the other columns are fetched for the hits that are left.
+        return materialize(lookup(records.select(by[-1], *listed), hits, [by[-1]], "inner"))
 
     def pages(self, hits: DataFrame) -> DataFrame:
         """Give each ``search_id`` the rows of ``ranked_hits`` that lie on its page.
 
         Searches are joined to the blocks of hits that their page overlaps, not to all hits of their query.
-        ``hits`` are read more than once, so materialize them again after adding columns.
         """
         start, end, hit_index = F.col("start"), F.least("end", "total_hits"), F.col("hit_index")
         blocks = F.sequence(floor_div(start, _HITS_PER_BLOCK), floor_div(end - 1, _HITS_PER_BLOCK))
@@ -150,7 +162,7 @@ class SearchLog:
             .withColumns({"_ahead": through - count, "total_hits": F.sum(count).over(of_query)})
             .withColumn("_reach", F.max("end").over(of_query.orderBy(position)))
             .where(F.col("_ahead") < F.col("_reach"))
-            .select("query_id", "_slice", "_ahead", "_reach", "total_hits")
+            .select("query_id", "_pattern", "_slice", "_ahead", "_reach", "total_hits")
         )
 
     def _with_totals(self, counts: DataFrame) -> DataFrame:

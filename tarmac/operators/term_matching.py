@@ -44,11 +44,14 @@ class TermQueries:
         """Whether all the queries fit in a broadcast."""
         return not self._shuffled_patterns
 
-    def matches(self, records: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """One row per record and query that it matches: the query's other columns and the record's ``keep``."""
+    def matches(self, records: DataFrame, keep: Sequence[str], among: str | None = None) -> DataFrame:
+        """One row per record and query that it matches: the query's ``_pattern`` and other columns, and ``keep``.
+
+        ``among`` names a column that lists the only patterns to try for a record.
+        """
         texts = {term: f"_text_{term}" for term in self._bits}
-        records = records.select(*keep, *(F.col(term).cast("string").alias(text) for term, text in texts.items()))
-        records, possible = self._narrow_patterns(records, texts)
+        as_text = (F.col(term).cast("string").alias(text) for term, text in texts.items())
+        records, possible = self._narrow_patterns(records.select(*keep, *as_text, *filter(None, [among])), texts)
 
         # Joining on one number is much cheaper than on all the terms, which then only have to be confirmed.
         hashed = records.withColumns({f"_hash_{term}": self._hash(term, text) for term, text in texts.items()})
@@ -57,10 +60,11 @@ class TermQueries:
         confirmed = all_of(~self._supplies(term) | (F.col(wanted[term]) == F.col(texts[term])) for term in texts)
 
         def match(patterns: list[int], small: bool) -> DataFrame:
-            probes = hashed.withColumn("_pattern", F.explode(F.lit(patterns).cast("array<int>"))).where(possible)
+            tried = among or F.lit(patterns).cast("array<int>")
+            probes = hashed.withColumn("_pattern", F.explode(tried)).where(possible)
             queries = self.table.where(F.col("_pattern").isin(patterns)).withColumnsRenamed(wanted)
             joined = lookup(probes.select(key, *keep, *texts.values()), queries, ["_key"], "inner", small=small)
-            return joined.where(confirmed).select(*self._other_columns, *keep)
+            return joined.where(confirmed).select("_pattern", *self._other_columns, *keep)
 
         matched = match(self._broadcast_patterns, small=True)
         return matched if self.are_few else matched.union(match(self._shuffled_patterns, small=False))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.values import is_filled
 from tarmac.operators.distances import PAIR
-from tarmac.operators.joins import join_many_to_many, lookup
+from tarmac.operators.joins import join_many_to_many
 from tarmac.operators.search import SearchForm, SearchLog, with_navigation
 from tarmac.sources.warehouse import read_table
 from tarmac.workspace import materialize
@@ -26,9 +26,7 @@ def search_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight search's page of hits, in order of scheduled departure, and its total."""
     flights = read_table(spark, data_dir, "flights")
     log = SearchLog(_searches(spark, data_dir, "flights"), FLIGHT_SEARCH)
-    # Hits are ranked by time and id alone; the other columns are fetched for those that are left.
-    hits = log.ranked_hits(flights, FLIGHT_ORDER).drop("crs_dep_time")
-    pages = log.pages(materialize(lookup(flights.select("flight_id", *LISTED_COLUMNS), hits, ["flight_id"], "inner")))
+    pages = log.pages(log.ranked_hits(flights, FLIGHT_ORDER, LISTED_COLUMNS))
     return pages.select("search_id", "hit_index", "total_hits", "flight_id", *LISTED_COLUMNS)
 
 
